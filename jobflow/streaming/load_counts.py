@@ -1,0 +1,43 @@
+"""Each organization's counts of waiting and moving jobs, adjusted by the jobs that change state."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobflow import states
+from jobflow.operators.state_log import by_job_id
+from jobflow.plans.maintenance import merge_last_entries
+from jobflow.sources.store import Change
+from jobflow.streaming.runner import StreamRun
+
+LOAD_COUNTS = "load_counts"
+COUNTED_ENTRIES = "counted_entries"
+
+
+def track_load(run: StreamRun, job_state: DataFrame) -> None:
+    """Keep the table ``load_counts`` up to date from state rows that arrive in any order."""
+    run.each_batch(job_state, _apply)
+
+
+def _apply(change: Change, batch: DataFrame) -> None:
+    jobs, quotas = change.before.read_all("jobs", "organization_quota")
+    moves = (
+        merge_last_entries(change, COUNTED_ENTRIES, batch)
+        .where(F.col("change_kind") != "kept")
+        .join(by_job_id(jobs), "job_id")
+        .groupBy("organization_id")
+        .agg(_net_entries(states.IN_MOTION).alias("in_motion_jobs"), _net_entries([states.AVAILABLE]).alias("waiting_jobs"))
+    )
+    stored = change.before.read_or_empty(LOAD_COUNTS, like=moves)
+    old = stored.select("organization_id", F.struct("in_motion_jobs", "waiting_jobs").alias("old"))
+    counts = (
+        moves.join(old, "organization_id", "left")
+        .withColumns({name: F.col(name) + F.zeroifnull(f"old.{name}") for name in ("in_motion_jobs", "waiting_jobs")})
+        .join(quotas, "organization_id", "left")
+        .select(*moves.columns, (F.col("in_motion_jobs") >= F.col("slots_allowed")).alias("at_quota"))
+    )
+    change.upsert(LOAD_COUNTS, counts, ["organization_id"])
+
+
+def _net_entries(counted: list[str]) -> Column:
+    """Aggregate: the jobs that are now in one of these states, less those that were."""
+    return F.count_if(F.col("last_entry.state").isin(counted)) - F.count_if(F.col("old_state").isin(counted))
