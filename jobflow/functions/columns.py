@@ -1,7 +1,7 @@
 """General-purpose expressions: labels by rule, constant mappings and groups of columns."""
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def all_present(*names: str) -> Column:
     return reduce(and_, [F.col(name).isNotNull() for name in names])
 
 
+def contains_any(text: Column, phrases: list[str]) -> Column:
+    """Whether ``text`` contains one of the phrases."""
+    return reduce(or_, [text.contains(phrase) for phrase in phrases], F.lit(False))
+
+
 def only_if(condition: Column, *names: str) -> list[Column]:
     """The named columns, each null unless ``condition`` holds."""
     return [F.when(condition, F.col(name)).alias(name) for name in names]

@@ -1,77 +1,146 @@
 """Strict, typed reading of JSON text that may be malformed.
 
-``read_fields`` parses each text once; the other functions declare the fields it extracts::
+``read_fields`` parses each text with a schema made of the declared fields::
 
-    read_fields(rows, "body", kind=string("type"), size=integer("content.size"))
+    read_fields(rows, "body", kind=string("type"), size=integer("content.parts[0].size"))
 
 A field is null if the text is no complete JSON object, or the value is absent or of another type.
+
+Nearly all rows need only ``from_json``. The slower variant parser takes over where that cannot tell:
+for a text in which it met an error, and for a value that may or may not have been quoted.
 """
 
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobflow.functions.columns import computed_once
-from jobflow.functions.identifiers import as_integer
+from jobflow.functions.columns import computed_once, contains_any
+from jobflow.functions.identifiers import as_integer, as_uuid
 
-_DOCUMENT = "_document"
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 _WHITE_SPACE = " \t\r\n"
+_LOOKS_UNQUOTED = r"\A(\[|\{|\"|(true|false|-?[0-9][0-9.eE+-]*)\z)"
+
+
+@dataclass(frozen=True)
+class Field:
+    """A value at ``path``, parsed as ``data_type`` and then passed through ``read``."""
 
+    path: str
+    read: Callable[[Column], Column] = lambda value: value
+    data_type: str = "string"
 
-def read_fields(rows: DataFrame, text: str, /, **fields: Column) -> DataFrame:
-    """Add the declared ``fields`` of the JSON object in column ``text``, replacing namesakes."""
+    @property
+    def steps(self) -> list[str | int]:
+        return [int(index) if index else key for key, index in re.findall(r"(\w+)|\[(\d+)\]", self.path)]
+
+
+def read_fields(rows: DataFrame, column: str, /, **fields: Field) -> DataFrame:
+    """Add the declared ``fields`` of the JSON object in ``column``, replacing columns of the same name."""
     # Spark's parsers stop after the first value and ignore what follows. Parsing the text inside a
     # list that ends with a mark shows whether it was one value and nothing more.
-    mark = F.xxhash64(text)
-    marked_list = F.when(
-        F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{"),
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))),
-    )
-    document = F.when(
-        F.try_variant_get("_marked_list", "$[1]", "bigint") == mark,
-        F.try_variant_get("_marked_list", "$[0]", "variant"),
+    mark = F.xxhash64(column)
+    marked = F.when(
+        F.ltrim(column, F.lit(_WHITE_SPACE)).startswith("{"),
+        F.concat(F.lit('{"list":['), column, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]}")),
     )
+    leaves = [(field.steps, field.data_type) for field in fields.values() if field.path]
+    list_type = f"array<{_nested_type([*leaves, (['_mark'], 'bigint')])}>"
+    items = F.when(_parsed_cleanly(), F.col("_parsed.list")).otherwise(_as_variant("$.list", list_type))
+    values = {name: field.read(reduce(_step_into, field.steps, F.col("_document"))) for name, field in fields.items()}
     return (
-        rows.withColumn("_marked_list", marked_list)
-        .withColumn(_DOCUMENT, document)
-        .select(*[name for name in rows.columns if name not in fields], computed_once(**fields))
+        rows.withColumn("_marked", marked)
+        .withColumn("_parsed", F.from_json("_marked", f"list {list_type}, error string", _OPTIONS))
+        .withColumn("_items", items)
+        .withColumn("_document", F.when(F.get("_items", 1)["_mark"] == mark, F.get("_items", 0)))
+        .select(*[name for name in rows.columns if name not in fields], computed_once(**values))
     )
 
 
-def is_object() -> Column:
+def may_hold(column: str, strings: list[str]) -> Column:
+    """A cheap test that is false only for JSON text with none of these words as a string."""
+    return contains_any(F.col(column), [*[f'"{word}"' for word in strings], "\\u"])
+
+
+def is_object() -> Field:
     """Whether the whole text is one JSON object."""
-    return F.col(_DOCUMENT).isNotNull()
+    return Field("", lambda document: document.isNotNull())
 
 
-def shaped(path: str, data_type: str) -> Column:
-    """The value cast to a Spark type; the parts that do not fit are null."""
-    return F.try_variant_get(_DOCUMENT, f"$.{path}", data_type)
+def is_present(path: str) -> Field:
+    """Whether there is a value other than ``null``."""
+    return Field(path, lambda value: value.isNotNull())
 
 
-def _json_type(path: str) -> Column:
-    return F.schema_of_variant(shaped(path, "variant"))
+def text(path: str) -> Field:
+    """A string as it is, and any other value as JSON text."""
+    return Field(path)
 
 
-def string(path: str) -> Column:
+def shaped(path: str, data_type: str) -> Field:
+    """The value as a Spark type made of arrays, structs and ``text``; parts that do not fit are null."""
+    return Field(path, data_type=data_type)
+
+
+def string(path: str) -> Field:
     """The value if it is a JSON string."""
-    return F.when(_json_type(path) == "STRING", shaped(path, "string"))
+    return Field(path, lambda value: F.when(~_looks_unquoted(value) | (_json_type(path) == "STRING"), value))
+
 
+def uuid(path: str) -> Field:
+    """The value in lower case if it is a UUID."""
+    return Field(path, as_uuid)
 
-def boolean(path: str) -> Column:
+
+def boolean(path: str) -> Field:
     """The value if it is an unquoted ``true`` or ``false``."""
-    return F.when(_json_type(path) == "BOOLEAN", shaped(path, "boolean"))
+    return Field(path, lambda value: F.when(_json_type(path) == "BOOLEAN", value == "true"))
 
 
-def integer(path: str) -> Column:
+def integer(path: str) -> Field:
     """The value if it is a 64-bit integer, quoted or not."""
-    return F.when(_json_type(path) == "BIGINT", shaped(path, "bigint")).otherwise(as_integer(string(path)))
+    # The variant parser spells 1.0 as 1.
+    is_spelled_as_written = _parsed_cleanly() | _json_type(path).isin("BIGINT", "STRING")
+    return Field(path, lambda value: F.when(is_spelled_as_written, as_integer(value)))
 
 
-def list_length(path: str) -> Column:
+def list_length(path: str) -> Field:
     """The number of elements if the value is a list."""
-    return F.array_size(shaped(path, "array<variant>"))
+    return Field(path, F.array_size, "array<string>")
 
 
-def is_present(path: str) -> Column:
-    """Whether there is a value other than ``null``."""
-    value = shaped(path, "variant")
-    return value.isNotNull() & ~F.is_variant_null(value)
+def _parsed_cleanly() -> Column:
+    return F.col("_parsed.error").isNull()
+
+
+def _looks_unquoted(value: Column) -> Column:
+    return value.isNotNull() & value.rlike(_LOOKS_UNQUOTED)
+
+
+def _as_variant(path: str, data_type: str) -> Column:
+    return F.try_variant_get(F.try_parse_json("_marked"), path, data_type)
+
+
+def _json_type(path: str) -> Column:
+    return F.schema_of_variant(_as_variant(f"$.list[0].{path}", "variant"))
+
+
+def _step_into(value: Column, step: str | int) -> Column:
+    return F.get(value, step) if isinstance(step, int) else value[step]
+
+
+def _nested_type(leaves: list[tuple[list[str | int], str]]) -> str:
+    """The type that has each leaf's type at the end of its steps."""
+    steps, leaf_type = leaves[0]
+    if not steps:
+        return leaf_type
+    if isinstance(steps[0], int):
+        return f"array<{_nested_type([(steps[1:], leaf_type) for steps, leaf_type in leaves])}>"
+    members = {}
+    for (key, *rest), leaf_type in leaves:
+        members.setdefault(key, []).append((rest, leaf_type))
+    return "struct<" + ", ".join(f"`{key}`: {_nested_type(below)}" for key, below in members.items()) + ">"

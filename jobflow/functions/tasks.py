@@ -31,5 +31,6 @@ def last_value(environment: Column, name: str) -> Column:
 
 
 def has_only_whole_entries(environment: Column) -> Column:
-    """Whether every entry has a name and a value."""
-    return F.forall(environment, lambda entry: entry["name"].isNotNull() & entry["value"].isNotNull())
+    """Whether there are entries and each has a name and a value; a missing one would sort first."""
+    least_name, least_value = [F.get(F.sort_array(environment[part]), 0) for part in ("name", "value")]
+    return least_name.isNotNull() & least_value.isNotNull()

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobflow.functions.columns import contains_any
 from jobflow.functions.identifiers import UUID_PATTERN
 from jobflow.operators.keyed import lookup
-from jobflow.operators.service_log import ALARM_RULES, AlarmRule, contains_any, lines_of_level
+from jobflow.operators.service_log import ALARM_RULES, AlarmRule, lines_of_level
 from jobflow.sources.scratch import materialize
 
 WILDCARD = "<*>"
@@ -28,9 +29,9 @@ def log_templates(
     A fixed word is in ``min_share`` of its family's messages and in ``min_variants`` at least. A
     wildcard stands for ``min_variants`` messages at least; others remain templates of their own.
     """
-    alarmed = contains_any([rule.phrase for rule in rules])
+    alarmed = contains_any(F.col("line"), [rule.phrase for rule in rules])
     shapes = materialize(
-        lines_of_level(log_lines, "WARN", "ERROR")
+        lines_of_level(log_lines, ["WARN", "ERROR"])
         .groupBy("log_level", _masked(F.col("message")).alias("shape"))
         .agg(
             F.count("*").alias("line_count"),

@@ -8,7 +8,7 @@ from jobflow.functions.documents import public_job_json
 from jobflow.operators.keyed import flag_found, lookup
 from jobflow.operators.packages import PACKAGE_IN_DATASET, inferred_states
 from jobflow.operators.requests import GET_ALL_JOBS, GET_JOB, GET_PACKAGE_STATE, of_operation
-from jobflow.operators.state_log import with_current_state
+from jobflow.operators.state_log import jobs_by_id, with_current_state
 
 PUBLIC_JOB_COLUMNS = ["job_id", "organization_id", "user_id", "payload_id", "state", "created_at", "updated_at"]
 
@@ -21,6 +21,7 @@ def public_jobs(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
 def job_answers(requests: DataFrame, jobs: DataFrame, job_state: DataFrame, quotas: DataFrame) -> DataFrame:
     """Per job lookup the public record, or a ``status`` that says what was not found."""
     asked = of_operation(requests, GET_JOB).select("request_id", "organization_id", "job_id")
+    found = jobs_by_id(jobs, job_state, asked).select(PUBLIC_JOB_COLUMNS)
     asked = flag_found(asked, quotas, "organization_id", "has_quota").drop("organization_id")
     status = first_match(
         {
@@ -31,7 +32,7 @@ def job_answers(requests: DataFrame, jobs: DataFrame, job_state: DataFrame, quot
         "ok",
     )
     return (
-        lookup(asked, public_jobs(jobs, job_state), "job_id")
+        lookup(asked, found, "job_id")
         .withColumn("status", status)
         .select("request_id", "status", *only_if(F.col("status") == "ok", *PUBLIC_JOB_COLUMNS))
     )

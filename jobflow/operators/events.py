@@ -7,10 +7,10 @@ from jobflow import states
 from jobflow.functions.columns import first_match, mapped, only_if, record
 from jobflow.functions.documents import json_object, public_task
 from jobflow.functions.tasks import whole_task
-from jobflow.operators.keyed import PACKAGE, flag_found, lookup
+from jobflow.operators.keyed import PACKAGE, among, flag_found, lookup
 from jobflow.operators.manifests import read_manifest
-from jobflow.operators.payloads import APPEND, parsed_payloads
-from jobflow.operators.state_log import by_job_id, with_current_state
+from jobflow.operators.payloads import APPEND, payload_texts, read_payload
+from jobflow.operators.state_log import jobs_by_id, with_current_state
 from jobflow.sources.scratch import materialize
 
 # The kinds of event.
@@ -36,8 +36,7 @@ def _new_state() -> Column:
 
 def event_outcomes(events: DataFrame, jobs: DataFrame, job_state: DataFrame) -> DataFrame:
     """Per event its job's new ``state`` and ``task``, and 'applied' or the reason for rejecting it."""
-    stored = job_state.groupBy("job_id").agg(F.max("created_at").alias("last_stored_at"))
-    known = by_job_id(jobs).select("job_id", F.lit(True).alias("known")).join(stored, "job_id", "left")
+    known = jobs_by_id(jobs, job_state, events, "left").select("job_id", "last_stored_at", F.lit(True).alias("known"))
     updates = _once(events, "kind", "job_id", "state", "task_id", "sent_at").withColumns(
         {"state": _new_state(), "task": F.when(F.col("kind") == SUCCESSFUL, whole_task(F.col("task_id")))}
     )
@@ -75,14 +74,14 @@ def with_event_payload(events: DataFrame, payloads: DataFrame, manifests: DataFr
     The manifest stands in only for an event without a payload id; an id that names no row is an error.
     """
     fields = ["payload_type", "package_id", "dataset_id"]
-    in_table = parsed_payloads(payloads).select("payload_id", "valid", *fields)
-    in_manifest = read_manifest(manifests).select(
-        F.col("uri").alias("manifest_uri"), F.col("readable").alias("valid"), *fields
-    )
     has_id = F.col("payload_id").isNotNull()
-    resolved = lookup(events.where(has_id), in_table, "payload_id").unionByName(
-        lookup(events.where(~has_id), in_manifest, "manifest_uri")
-    )
+    by_id, by_uri = events.where(has_id), events.where(~has_id)
+    # Each text that is needed is parsed once, however many events share it.
+    texts = among(payload_texts(payloads), by_id, "payload_id")
+    documents = among(manifests.withColumnRenamed("uri", "manifest_uri"), by_uri, "manifest_uri")
+    in_table = read_payload(texts, "payload").select("payload_id", "valid", *fields)
+    in_manifest = read_manifest(documents).select("manifest_uri", F.col("readable").alias("valid"), *fields)
+    resolved = lookup(by_id, in_table, "payload_id").unionByName(lookup(by_uri, in_manifest, "manifest_uri"))
     return resolved.select(
         *events.columns,
         first_match({"table": has_id}, "manifest").alias("origin"),

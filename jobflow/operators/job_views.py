@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobflow import states
 from jobflow.functions import json_fields
 from jobflow.functions.tasks import whole_task
-from jobflow.operators.keyed import lookup
+from jobflow.operators.keyed import among, lookup
 from jobflow.operators.state_log import by_job_id, log_entry, with_current_state
 
 
@@ -33,15 +33,15 @@ def jobs_in_states(jobs: DataFrame, job_state: DataFrame, wanted: list[str]) ->
 
 def open_jobs_with_payload(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame) -> DataFrame:
     """Jobs not yet completed, with whatever can be read of their payload, valid or not."""
+    open_jobs = jobs.where(~F.col("completed"))
     described = json_fields.read_fields(
-        payloads.select(F.col("id").alias("payload_id"), "payload", "package_id"),
+        among(payloads.select(F.col("id").alias("payload_id"), "payload", "package_id"), open_jobs, "payload_id"),
         "payload",
         payload_type=json_fields.string("type"),
         dataset_id=json_fields.integer("datasetId"),
         file_count=json_fields.list_length("files"),
     )
-    open_jobs = with_current_state(jobs.where(~F.col("completed")), job_state)
-    return lookup(open_jobs, described, "payload_id", "inner").select(
+    return lookup(with_current_state(open_jobs, job_state), described, "payload_id", "inner").select(
         "job_id", "organization_id", "user_id", "state", "package_id", "payload_type", "dataset_id", "file_count"
     )
 

@@ -21,6 +21,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key occurs in ``wanted``.
+
+    If ``wanted`` is small enough to broadcast, the optimizer moves this below the aggregate that made
+    ``rows``, and a batch of requests costs a scan of the log instead of a shuffle. Otherwise it stays
+    above, where a hot key is down to one row.
+    """
+    return rows.join(wanted.select(key).distinct(), key, "left_semi")
+
+
 def flag_found(rows: DataFrame, table: DataFrame, on: str | list[str], flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether ``table``, which repeats no key, has the row's key."""
     found = table.select(on).withColumn(flag, F.lit(True))

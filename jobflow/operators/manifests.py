@@ -7,7 +7,6 @@ from jobflow import states
 from jobflow.functions import json_fields
 from jobflow.functions.columns import all_present, first_match, only_if
 from jobflow.functions.documents import manifest_json, manifest_uri
-from jobflow.functions.identifiers import as_uuid
 from jobflow.operators.keyed import lookup
 from jobflow.operators.payloads import (
     ALL_TYPES,
@@ -29,8 +28,8 @@ def read_manifest(rows: DataFrame) -> DataFrame:
     parsed = json_fields.read_fields(
         rows,
         "body",
-        manifest_type=json_fields.string("type"),
-        job_id=as_uuid(json_fields.string("importId")),
+        manifest_type=json_fields.text("type"),
+        job_id=json_fields.uuid("importId"),
         organization_id=json_fields.integer("organizationId"),
         **payload_fields("content."),
     )

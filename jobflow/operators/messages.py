@@ -11,7 +11,7 @@ from jobflow.functions.tasks import JOB_ENTRY, MANIFEST_ENTRY, has_only_whole_en
 from jobflow.functions.times import parse_iso_time
 from jobflow.operators.keyed import PACKAGE, flag_found, lookup
 from jobflow.operators.payloads import APPEND, valid_payloads
-from jobflow.operators.state_log import by_job_id
+from jobflow.operators.state_log import with_current_state
 from jobflow.sources.schemas import ENVIRONMENT
 
 DEAD_LETTER_OUTCOMES = ["unreadable", "unknown_job"]
@@ -32,9 +32,9 @@ def decode(messages: DataFrame) -> DataFrame:
         task_arn=json_fields.string("detail.taskArn"),
         cluster_arn=json_fields.string("detail.clusterArn"),
         environment=json_fields.shaped("detail.overrides.containerOverrides[0].environment", ENVIRONMENT),
-        last_status=json_fields.string("detail.containers[0].lastStatus"),
+        last_status=json_fields.text("detail.containers[0].lastStatus"),
         exit_code=json_fields.integer("detail.containers[0].exitCode"),
-        updated_at=json_fields.string("detail.updatedAt"),
+        updated_at=json_fields.text("detail.updatedAt"),
     )
     environment, last_status = F.col("environment"), F.col("last_status")
     read = parsed.select(
@@ -76,8 +76,7 @@ def readable_reports(messages: DataFrame) -> DataFrame:
 
 def monitored_jobs(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame) -> DataFrame:
     """All that the monitor needs to know of each job with state rows, in one narrow row."""
-    stored = job_state.groupBy("job_id").agg(F.max("created_at").alias("last_stored_at"))
-    known = lookup(by_job_id(jobs).join(stored, "job_id"), valid_payloads(payloads), "payload_id")
+    known = lookup(with_current_state(jobs, job_state), valid_payloads(payloads), "payload_id")
     outcome = first_match(
         {
             "no_payload": F.col("payload_type").isNull(),
@@ -135,8 +134,7 @@ def unlogged_reports(messages: DataFrame, jobs: DataFrame, job_state: DataFrame)
     # Counting reduces redeliveries to one row before the shuffle, which an anti join would not.
     logged = job_state.groupBy(change).agg(F.count("*").alias("copies"))
     missing = reported.join(logged, change, "left").where(F.col("copies").isNull())
-    newest = job_state.groupBy("job_id").agg(F.max("sent_at").alias("newest"))
-    known = by_job_id(jobs).select("job_id").join(newest, "job_id", "left")
+    known = with_current_state(jobs, job_state, F.max("sent_at").alias("newest"), how="left").select("job_id", "newest")
     would_be_current = F.col("newest").isNull() | (F.col("sent_at") > F.col("newest"))
     return lookup(missing, known, "job_id", "inner").select(
         *change, "deliveries", "first_received_at", would_be_current.alias("would_be_current")

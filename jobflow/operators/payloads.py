@@ -16,10 +16,10 @@ DISPATCHED_TYPES = [WORKFLOW, EXPORT, APPEND]
 ALL_TYPES = [UPLOAD, *DISPATCHED_TYPES]
 
 
-def payload_fields(prefix: str = "") -> dict[str, Column]:
+def payload_fields(prefix: str = "") -> dict[str, json_fields.Field]:
     """The JSON fields that every payload needs, for one that lies at ``prefix`` in its document."""
     return {
-        "payload_type": json_fields.string(f"{prefix}type"),
+        "payload_type": json_fields.text(f"{prefix}type"),
         "package_id": json_fields.integer(f"{prefix}packageId"),
         "dataset_id": json_fields.integer(f"{prefix}datasetId"),
         "payload_user_id": json_fields.integer(f"{prefix}userId"),
@@ -32,7 +32,7 @@ def has_valid_payload() -> Column:
     return complete & F.col("payload_type").isin(ALL_TYPES)
 
 
-def read_payload(rows: DataFrame, text: str, **more_fields: Column) -> DataFrame:
+def read_payload(rows: DataFrame, text: str, **more_fields: json_fields.Field) -> DataFrame:
     """Add the ``payload_fields`` of the payload in column ``text``, and whether it is ``valid``."""
     parsed = json_fields.read_fields(rows, text, **payload_fields(), **more_fields)
     return parsed.withColumn("valid", has_valid_payload())
@@ -43,13 +43,15 @@ def payload_texts(payloads: DataFrame) -> DataFrame:
     return payloads.select(F.col("id").alias("payload_id"), "payload")
 
 
-def parsed_payloads(payloads: DataFrame, **more_fields: Column) -> DataFrame:
+def parsed_payloads(payloads: DataFrame, **more_fields: json_fields.Field) -> DataFrame:
     """``read_payload`` of the payloads table. Here ``package_id`` is the one in the JSON."""
     return read_payload(payload_texts(payloads), "payload", **more_fields)
 
 
-def valid_payloads(payloads: DataFrame, types: list[str] = ALL_TYPES, **more_fields: Column) -> DataFrame:
+def valid_payloads(payloads: DataFrame, types: list[str] = ALL_TYPES, **more_fields: json_fields.Field) -> DataFrame:
     """The ``parsed_payloads`` that are valid and of one of the ``types``."""
+    if types != ALL_TYPES:
+        payloads = payloads.where(json_fields.may_hold("payload", types))
     parsed = parsed_payloads(payloads, **more_fields)
     return parsed.where(F.col("valid") & F.col("payload_type").isin(types)).drop("valid")
 

@@ -13,7 +13,7 @@ from jobflow.functions.columns import first_match, only_if
 from jobflow.functions.identifiers import as_uuid
 from jobflow.operators.keyed import PACKAGE, first_per_key, flag_found, last_per_key, lookup
 from jobflow.operators.payloads import UPLOAD, read_payload, with_payload
-from jobflow.operators.state_log import by_job_id, with_current_state
+from jobflow.operators.state_log import by_job_id, jobs_by_id
 from jobflow.sources.scratch import materialize
 
 # The operations of the request feed.
@@ -64,7 +64,7 @@ def creation_outcomes(requests: DataFrame, jobs: DataFrame, job_state: DataFrame
     """The first request for a new id creates the job; any other is accepted and changes nothing."""
     screened = materialize(screened_creations(requests))
     job_columns = ["organization_id", "user_id", "state"]
-    stored = with_current_state(jobs, job_state, how="left").select("job_id", F.struct(job_columns).alias("stored"))
+    stored = jobs_by_id(jobs, job_state, screened, "left").select("job_id", F.struct(job_columns).alias("stored"))
     is_upload = F.col("payload_type") == UPLOAD
     standing = (
         first_creations(screened)
@@ -95,11 +95,13 @@ def upload_outcomes(
     results = json_fields.read_fields(
         of_operation(requests, COMPLETE_UPLOAD), "body", succeeded=json_fields.boolean("isSuccess")
     )
-    screened = _screened(results, F.col("succeeded").isNotNull()).select(
-        *ARRIVAL, "rejection", "job_id", F.col("organization_id").alias("asking_organization"), "succeeded"
+    screened = materialize(
+        _screened(results, F.col("succeeded").isNotNull()).select(
+            *ARRIVAL, "rejection", "job_id", F.col("organization_id").alias("asking_organization"), "succeeded"
+        )
     )
     firsts = first_per_key(screened.where(F.col("rejection").isNull()), ["job_id"], ARRIVAL)
-    found = with_payload(firsts.join(with_current_state(jobs, job_state), "job_id"), payloads)
+    found = with_payload(firsts.join(jobs_by_id(jobs, job_state, screened), "job_id"), payloads)
     completions = _completions(found.where(F.col("payload").isNotNull()), packages)
 
     completes = F.col("completer") == F.col("request_id")
@@ -148,8 +150,8 @@ def _completions(first_results: DataFrame, packages: DataFrame) -> DataFrame:
 def quota_outcomes(requests: DataFrame) -> DataFrame:
     """A quota request is applied if it names an organization and a 32-bit number of slots."""
     parsed = json_fields.read_fields(
-        of_operation(requests, SET_QUOTA), "body", slots=json_fields.integer("slotsAllowed").try_cast("int")
-    )
+        of_operation(requests, SET_QUOTA), "body", slots=json_fields.integer("slotsAllowed")
+    ).withColumn("slots", F.col("slots").try_cast("int"))
     outcome = first_match(
         {"no_organization": F.col("organization_id").isNull(), "bad_body": F.col("slots").isNull()}, "applied"
     )

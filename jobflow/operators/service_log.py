@@ -3,8 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +10,6 @@ from pyspark.sql import functions as F
 from jobflow import states
 from jobflow.functions import json_fields
 from jobflow.functions.columns import only_if, record
-from jobflow.functions.identifiers import as_uuid
 from jobflow.functions.times import MICROS_PER_SECOND, plus_micros, seconds_between, window_start
 from jobflow.operators.job_views import jobs_in_states
 from jobflow.operators.keyed import last_per_key, lookup
@@ -50,7 +47,7 @@ def parse_lines(log_lines: DataFrame) -> DataFrame:
         "logger": json_fields.string("logger"),
         "message": json_fields.string("message"),
         "throwable_class": json_fields.string("throwable_class"),
-        "job_id": as_uuid(json_fields.string("context.importId")),
+        "job_id": json_fields.uuid("context.importId"),
         "organization_id": json_fields.integer("context.organizationId"),
         "user_id": json_fields.integer("context.userId"),
     }
@@ -60,16 +57,9 @@ def parse_lines(log_lines: DataFrame) -> DataFrame:
     )
 
 
-def lines_of_level(log_lines: DataFrame, *levels: str) -> DataFrame:
-    """The parsed lines with one of these levels."""
-    # Most lines need no parsing: a level is either spelled out or written with Unicode escapes.
-    may_match = contains_any([*levels, "\\u"])
-    return parse_lines(log_lines.where(may_match)).where(F.col("log_level").isin(*levels))
-
-
-def contains_any(phrases: Sequence[str]) -> Column:
-    """Whether the ``line`` contains one of the phrases."""
-    return reduce(or_, [F.col("line").contains(phrase) for phrase in phrases])
+def lines_of_level(log_lines: DataFrame, levels: list[str]) -> DataFrame:
+    """The parsed lines with one of these levels. Most others are passed over without parsing."""
+    return parse_lines(log_lines.where(json_fields.may_hold("line", levels))).where(F.col("log_level").isin(levels))
 
 
 def fired_alarms(log_lines: DataFrame, rules: Sequence[AlarmRule] = ALARM_RULES) -> DataFrame:
@@ -142,7 +132,7 @@ def failure_causes(
         )
     )
     errors = (
-        lookup(lines_of_level(log_lines, "ERROR"), failed, "job_id", "inner")
+        lookup(lines_of_level(log_lines, ["ERROR"]), failed, "job_id", "inner")
         .where(seconds_between("ts", "failed_at").between(0, look_back.total_seconds()))
         .select("job_id", F.col("ts").alias("error_at"), "line", "message", "throwable_class")
         .distinct()

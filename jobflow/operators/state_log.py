@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from jobflow.functions.columns import first_match
 from jobflow.functions.times import instant
 from jobflow.operators import ordered
-from jobflow.operators.keyed import last_per_key, lookup
+from jobflow.operators.keyed import among, last_per_key, lookup
+from jobflow.sources.scratch import materialize
 
 # The order of a job's rows: when it happened, when it was stored (nulls first), then the row id.
 LOG_ORDER = ["sent_at", "created_at", "id"]
@@ -48,14 +49,15 @@ def with_current_state(
     return by_job_id(jobs).join(current_state(job_state, *aggregates), "job_id", how)
 
 
-def with_any_state(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
-    """The jobs that have state rows; the others are invisible to callers."""
-    return by_job_id(jobs).join(job_state.select("job_id").distinct(), "job_id")
+def jobs_by_id(jobs: DataFrame, job_state: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
+    """``with_current_state`` for the ``job_id`` values in ``wanted`` only."""
+    stated = among(current_state(job_state), wanted, "job_id")
+    return among(by_job_id(jobs), wanted, "job_id").join(stated, "job_id", how)
 
 
 def rows_of(job_state: DataFrame, jobs: DataFrame) -> DataFrame:
     """The log cut down to a selection of jobs, which spares sorting the rest."""
-    return lookup(job_state, by_job_id(jobs), "job_id", "left_semi")
+    return materialize(lookup(job_state, by_job_id(jobs), "job_id", "left_semi"))
 
 
 def history(jobs: DataFrame, job_state: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from jobflow.functions.times import instant
 from jobflow.operators.job_views import jobs_in_states
 from jobflow.operators.keyed import PACKAGE, flag_found, lookup
 from jobflow.operators.payloads import APPEND, with_payload
-from jobflow.operators.state_log import by_job_id, with_any_state, with_current_state
+from jobflow.operators.state_log import by_job_id, with_current_state
 
 # How this service signs the tasks it starts, and how many tasks a cluster may run.
 OWNER = "scheduler"
@@ -104,7 +104,7 @@ def orphan_tasks(tasks: DataFrame, jobs: DataFrame, job_state: DataFrame, cutoff
         .agg(F.min("payload_id").alias("payload_id"), F.bool_or(_is_stopped()).alias("stopped"))
     )
     outcome = first_match({"stop": F.col("stopped")}, "left_running")
-    orphans = lookup(identified, with_any_state(jobs, job_state), "job_id", "left_anti")
+    orphans = lookup(identified, with_current_state(jobs, job_state), "job_id", "left_anti")
     return orphans.select("task_arn", "cluster_arn", "job_id", "payload_id", outcome.alias("outcome"))
 
 
