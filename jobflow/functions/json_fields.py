@@ -43,9 +43,9 @@ def read_fields(rows: DataFrame, column: str, /, **fields: Field) -> DataFrame:
     """Add the declared ``fields`` of the JSON object in ``column``, replacing columns of the same name."""
     # Spark's parsers stop after the first value and ignore what follows. Parsing the text inside a
     # list that ends with a mark shows whether it was one value and nothing more.
-    mark = F.xxhash64(column)
+    mark, trimmed = F.xxhash64(column), F.trim(column, F.lit(_WHITE_SPACE))
     marked = F.when(
-        F.ltrim(column, F.lit(_WHITE_SPACE)).startswith("{"),
+        trimmed.startswith("{") & trimmed.endswith("}"),
         F.concat(F.lit('{"list":['), column, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]}")),
     )
     leaves = [(field.steps, field.data_type) for field in fields.values() if field.path]

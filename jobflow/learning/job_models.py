@@ -113,7 +113,9 @@ def score_run_time(examples: DataFrame) -> Scored:
             held_out.select("job_id", "run_seconds", F.lit(1.0).alias("predicted_seconds")),
             {"log_error": None, "log_error_of_median": None},
         )
-    kinds = materialize(training.groupBy(FEATURES).agg(F.avg(F.log("run_seconds")).alias("label"), F.count("*").alias("count")))
+    kinds = materialize(
+        training.groupBy(FEATURES).agg(F.avg(F.log("run_seconds")).alias("label"), F.count("*").alias("count"))
+    )
     model = LinearRegression(weightCol="count", regParam=RUN_TIME_PENALTY, solver="normal").fit(_hashed(kinds))
     rows = _hashed(held_out).select("job_id", "run_seconds", F.exp(_linear_score(model)).alias("predicted_seconds"))
     errors = rows.agg(

@@ -77,7 +77,8 @@ def _words() -> Column:
 def _fixed_words(shapes: DataFrame, min_variants: int, min_share: float) -> DataFrame:
     """Per family the list ``fixed``, which is at most 1 / ``min_share`` times as long as its mean message."""
     sizes = shapes.groupBy(_FAMILY).agg(F.count("*").alias("family_size"))
-    counts = shapes.select(*_FAMILY, F.explode(F.array_distinct(_words())).alias("word")).groupBy(*_FAMILY, "word").count()
+    words = shapes.select(*_FAMILY, F.explode(F.array_distinct(_words())).alias("word"))
+    counts = words.groupBy(*_FAMILY, "word").count()
     return (
         lookup(counts.where(F.col("count") >= min_variants), sizes, _FAMILY, "inner")
         .where(F.col("count") >= min_share * F.col("family_size"))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from jobflow.functions.columns import first_match, only_if
 from jobflow.functions.documents import public_job_json
 from jobflow.operators.keyed import flag_found, lookup
-from jobflow.operators.packages import PACKAGE_IN_DATASET, inferred_states
+from jobflow.operators.packages import PACKAGE_IN_DATASET, inferred_states, narrowed_to_packages
 from jobflow.operators.requests import GET_ALL_JOBS, GET_JOB, GET_PACKAGE_STATE, of_operation
-from jobflow.operators.state_log import jobs_by_id, with_current_state
+from jobflow.operators.state_log import jobs_to_look_up, selection_with_state, with_current_state
 
 PUBLIC_JOB_COLUMNS = ["job_id", "organization_id", "user_id", "payload_id", "state", "created_at", "updated_at"]
 
@@ -21,7 +21,7 @@ def public_jobs(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
 def job_answers(requests: DataFrame, jobs: DataFrame, job_state: DataFrame, quotas: DataFrame) -> DataFrame:
     """Per job lookup the public record, or a ``status`` that says what was not found."""
     asked = of_operation(requests, GET_JOB).select("request_id", "organization_id", "job_id")
-    found = jobs_by_id(jobs, job_state, asked).select(PUBLIC_JOB_COLUMNS)
+    found = jobs_to_look_up(asked, jobs, job_state).select(PUBLIC_JOB_COLUMNS)
     asked = flag_found(asked, quotas, "organization_id", "has_quota").drop("organization_id")
     status = first_match(
         {
@@ -47,7 +47,7 @@ def requested_organizations(requests: DataFrame, quotas: DataFrame) -> DataFrame
 def organization_jobs(organizations: DataFrame, jobs: DataFrame, job_state: DataFrame) -> DataFrame:
     """The public records, also as ``job_json``, of all jobs of the given organizations."""
     owned = lookup(jobs, organizations, "organization_id", "left_semi")
-    return public_jobs(owned, job_state).withColumn("job_json", public_job_json())
+    return selection_with_state(owned, job_state).select(*PUBLIC_JOB_COLUMNS, public_job_json().alias("job_json"))
 
 
 def package_state_answers(
@@ -55,7 +55,7 @@ def package_state_answers(
 ) -> DataFrame:
     """Per question about a package, its state and the job that this is inferred from."""
     asked = of_operation(requests, GET_PACKAGE_STATE).select("request_id", *PACKAGE_IN_DATASET)
-    asked = flag_found(asked, quotas, "organization_id", "has_quota")
+    inferred = inferred_states(*narrowed_to_packages(asked, jobs, job_state, payloads), quotas)
     status = first_match({"no_organization": ~F.col("has_quota"), "no_job": F.col("job_id").isNull()}, "ok")
-    answered = lookup(asked, inferred_states(jobs, job_state, payloads, quotas), PACKAGE_IN_DATASET)
+    answered = lookup(flag_found(asked, quotas, "organization_id", "has_quota"), inferred, PACKAGE_IN_DATASET)
     return answered.select("request_id", status.alias("status"), "job_id", "package_state")

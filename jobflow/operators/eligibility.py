@@ -14,7 +14,7 @@ from jobflow import states
 from jobflow.functions.columns import first_match
 from jobflow.functions.times import instant
 from jobflow.operators import ordered
-from jobflow.operators.keyed import USER, flag_found, lookup
+from jobflow.operators.keyed import USER, flag_found, lookup, narrowed
 from jobflow.operators.payloads import stored_packages
 from jobflow.operators.state_log import by_job_id, with_current_state
 from jobflow.sources.scratch import materialize
@@ -39,9 +39,7 @@ def _is_counted() -> Column:
     return F.col("left_out").isNull()
 
 
-def _as_the_scheduler_sees(
-    jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quotas: DataFrame
-) -> DataFrame:
+def _as_the_scheduler_sees(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
     """The jobs with their state, package and quota; ``left_out`` says why one is not counted."""
     packages = stored_packages(payloads).withColumn(
         "package_lock", F.coalesce(F.col("package_id").cast("string"), F.lit("none"))
@@ -60,25 +58,31 @@ def _as_the_scheduler_sees(
     return seen.withColumn("left_out", left_out)
 
 
-def _open(jobs: DataFrame) -> DataFrame:
-    return jobs.where(~F.col("completed"))
+def _open(jobs: DataFrame, job_state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The jobs that are not completed, and little more of the log than their rows."""
+    open_jobs = by_job_id(jobs).where(~F.col("completed"))
+    return open_jobs, narrowed(job_state, open_jobs, "job_id")
 
 
-def busy_packages(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
-    """The packages locked by a job in motion, with the number of jobs that wait for each."""
+def package_loads(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Per package with counted jobs that move or wait, how many do, and its organization's quota."""
     return (
-        _as_the_scheduler_sees(_open(jobs), job_state, payloads, quotas)
+        _as_the_scheduler_sees(*_open(jobs, job_state), payloads, quotas)
         .where(_is_counted() & (_is_moving() | _is_waiting()))
-        .groupBy("organization_id", "package_id")
+        .groupBy("organization_id", "package_id", "slots_allowed")
         .agg(F.count_if(_is_moving()).alias("in_motion_jobs"), F.count_if(_is_waiting()).alias("waiting_jobs"))
-        .where(F.col("in_motion_jobs") > 0)
     )
 
 
+def busy_packages(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The packages locked by a job in motion, with the number of jobs that wait for each."""
+    return package_loads(jobs, job_state, payloads, quotas).where(F.col("in_motion_jobs") > 0).drop("slots_allowed")
+
+
 def quota_usage(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
     """Per quota row: slots used and free, the backlog, and the open jobs that are not counted."""
     counts = (
-        _as_the_scheduler_sees(_open(jobs), job_state, payloads, quotas)
+        _as_the_scheduler_sees(*_open(jobs, job_state), payloads, quotas)
         .groupBy("organization_id")
         .agg(
             F.count_if(_is_counted() & _is_moving()).alias("in_motion_jobs"),
@@ -133,7 +137,7 @@ def waiting_jobs(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quo
 
 def eligible_jobs(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
     """The jobs that could start now, with their organization's ``free_slots`` and ``used_share``."""
-    eligible = waiting_jobs(_open(jobs), job_state, payloads, quotas).where(F.col("reason") == "eligible")
+    eligible = waiting_jobs(*_open(jobs, job_state), payloads, quotas).where(F.col("reason") == "eligible")
     return eligible.drop("reason").withColumns(
         {
             "free_slots": F.col("slots_allowed") - F.col("in_motion_jobs"),
@@ -152,9 +156,8 @@ def _last_stored_submission() -> Column:
 
 def last_submissions(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
     """Each user's last submission over all jobs: ``stored_at`` by the column, ``logged_at`` by the log."""
-    logged = job_state.where(F.col("state") == states.SUBMITTED).groupBy("job_id").agg(
-        F.max("sent_at").alias("logged_at")
-    )
+    submissions = job_state.where(F.col("state") == states.SUBMITTED)
+    logged = submissions.groupBy("job_id").agg(F.max("sent_at").alias("logged_at"))
     return (
         _with_user(jobs)
         .join(logged, "job_id", "left")
@@ -171,7 +174,7 @@ def candidates(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quota
 
 def ranked(candidate_jobs: DataFrame) -> DataFrame:
     """Add the ``queue_rank``: longest unserved user first, then least used quota, then oldest job."""
-    return ordered.scan(candidate_jobs, [], FAIR_ORDER, queue_rank=ordered.row_number())
+    return ordered.numbered(candidate_jobs, FAIR_ORDER, "queue_rank")
 
 
 def first_in_line(candidate_jobs: DataFrame) -> DataFrame:

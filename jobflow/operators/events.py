@@ -7,10 +7,10 @@ from jobflow import states
 from jobflow.functions.columns import first_match, mapped, only_if, record
 from jobflow.functions.documents import json_object, public_task
 from jobflow.functions.tasks import whole_task
-from jobflow.operators.keyed import PACKAGE, among, flag_found, lookup
+from jobflow.operators.keyed import PACKAGE, flag_found, lookup, narrowed
 from jobflow.operators.manifests import read_manifest
 from jobflow.operators.payloads import APPEND, payload_texts, read_payload
-from jobflow.operators.state_log import jobs_by_id, with_current_state
+from jobflow.operators.state_log import jobs_to_look_up, with_current_state
 from jobflow.sources.scratch import materialize
 
 # The kinds of event.
@@ -36,7 +36,9 @@ def _new_state() -> Column:
 
 def event_outcomes(events: DataFrame, jobs: DataFrame, job_state: DataFrame) -> DataFrame:
     """Per event its job's new ``state`` and ``task``, and 'applied' or the reason for rejecting it."""
-    known = jobs_by_id(jobs, job_state, events, "left").select("job_id", "last_stored_at", F.lit(True).alias("known"))
+    known = jobs_to_look_up(events, jobs, job_state, "left").select(
+        "job_id", "last_stored_at", F.lit(True).alias("known")
+    )
     updates = _once(events, "kind", "job_id", "state", "task_id", "sent_at").withColumns(
         {"state": _new_state(), "task": F.when(F.col("kind") == SUCCESSFUL, whole_task(F.col("task_id")))}
     )
@@ -77,8 +79,8 @@ def with_event_payload(events: DataFrame, payloads: DataFrame, manifests: DataFr
     has_id = F.col("payload_id").isNotNull()
     by_id, by_uri = events.where(has_id), events.where(~has_id)
     # Each text that is needed is parsed once, however many events share it.
-    texts = among(payload_texts(payloads), by_id, "payload_id")
-    documents = among(manifests.withColumnRenamed("uri", "manifest_uri"), by_uri, "manifest_uri")
+    texts = narrowed(payload_texts(payloads), by_id, "payload_id")
+    documents = narrowed(manifests.withColumnRenamed("uri", "manifest_uri"), by_uri, "manifest_uri")
     in_table = read_payload(texts, "payload").select("payload_id", "valid", *fields)
     in_manifest = read_manifest(documents).select("manifest_uri", F.col("readable").alias("valid"), *fields)
     resolved = lookup(by_id, in_table, "payload_id").unionByName(lookup(by_uri, in_manifest, "manifest_uri"))

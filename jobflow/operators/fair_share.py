@@ -31,7 +31,7 @@ def picks_in_fixed_order(candidates: DataFrame) -> DataFrame:
     """
     line = ["last_submitted", "available_at", "job_id"]
     picks = _seated(first_per_key(candidates, LOCK, line), line).withColumn("used_share", _share_before_seat())
-    return ordered.scan(picks, [], FAIR_ORDER, pick_number=ordered.row_number())
+    return ordered.numbered(picks, FAIR_ORDER, "pick_number")
 
 
 def picks_in_turns(
@@ -58,5 +58,5 @@ def picks_in_turns(
 
     first_picks = picks.where(F.col("turn") == 1).select(*USER, _share_before_seat().alias("first_share"))
     order = ["turn", "last_submitted", "first_share", "first_age"]
-    numbered = ordered.scan(lookup(picks, first_picks, USER), [], order, pick_number=ordered.row_number())
+    numbered = ordered.numbered(lookup(picks, first_picks, USER), order, "pick_number")
     return numbered.where(F.col("pick_number") <= capacity)

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from jobflow import states
 from jobflow.functions import json_fields
 from jobflow.functions.tasks import whole_task
-from jobflow.operators.keyed import among, lookup
-from jobflow.operators.state_log import by_job_id, log_entry, with_current_state
+from jobflow.operators.keyed import lookup, narrowed
+from jobflow.operators.payloads import by_payload_id
+from jobflow.operators.state_log import by_job_id, jobs_to_look_up, log_entry, selection_with_state, with_current_state
+from jobflow.sources.scratch import materialize
 
 
 def current_jobs(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
@@ -26,6 +28,11 @@ def current_jobs(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
     )
 
 
+def jobs_by_id(jobs: DataFrame, job_state: DataFrame, ids: DataFrame) -> DataFrame:
+    """The jobs named in the column ``job_id`` of ``ids``, with their current state. Unknown ids drop out."""
+    return jobs_to_look_up(ids, jobs, job_state).join(ids.select("job_id").distinct(), "job_id")
+
+
 def jobs_in_states(jobs: DataFrame, job_state: DataFrame, wanted: list[str]) -> DataFrame:
     """The jobs whose current state is one of ``wanted``."""
     return with_current_state(jobs, job_state).where(F.col("state").isin(wanted))
@@ -35,13 +42,13 @@ def open_jobs_with_payload(jobs: DataFrame, job_state: DataFrame, payloads: Data
     """Jobs not yet completed, with whatever can be read of their payload, valid or not."""
     open_jobs = jobs.where(~F.col("completed"))
     described = json_fields.read_fields(
-        among(payloads.select(F.col("id").alias("payload_id"), "payload", "package_id"), open_jobs, "payload_id"),
+        narrowed(by_payload_id(payloads).select("payload_id", "payload", "package_id"), open_jobs, "payload_id"),
         "payload",
         payload_type=json_fields.string("type"),
         dataset_id=json_fields.integer("datasetId"),
         file_count=json_fields.list_length("files"),
     )
-    return lookup(with_current_state(open_jobs, job_state), described, "payload_id", "inner").select(
+    return lookup(selection_with_state(open_jobs, job_state), described, "payload_id", "inner").select(
         "job_id", "organization_id", "user_id", "state", "package_id", "payload_type", "dataset_id", "file_count"
     )
 
@@ -50,12 +57,12 @@ def jobs_in_motion(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
     """The jobs being launched or run, and since when without a break."""
     moving = F.col("state").isin(states.IN_MOTION)
     last_break = F.max(F.when(~moving, log_entry())).alias("last_break")
-    in_motion = (
+    in_motion = materialize(
         with_current_state(jobs, job_state, last_break)
         .where(moving)
         .select("job_id", "organization_id", "state", "last_break")
     )
-    motion_rows = job_state.where(moving).select("job_id", log_entry().alias("entry"))
+    motion_rows = narrowed(job_state.where(moving), in_motion, "job_id").select("job_id", log_entry().alias("entry"))
     return (
         lookup(motion_rows, in_motion, "job_id", "inner")
         .where(F.col("last_break").isNull() | (F.col("entry") > F.col("last_break")))

@@ -9,26 +9,41 @@ from pyspark.sql import functions as F
 USER = ["organization_id", "user_id"]
 PACKAGE = ["organization_id", "package_id"]
 
+# The most that ``narrowed`` ever broadcasts, in rows of two bigints. With ten million wanted keys about
+# one other row in twenty gets through.
+FILTER_WORDS = 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
-    Adaptive execution broadcasts the table if it measures small and otherwise splits the hot
-    partition. It can only split a join that shuffles both sides itself, so the table's keys pass
-    through an identity expression that hides the partitioning left by an earlier aggregate or join.
+    Adaptive execution broadcasts the table if it measures small and otherwise splits the hot partition.
+    But it leaves that partition whole if an aggregate or join next to this one shares its partitioning.
+    To rule that out, the two sides meet on copies of the keys which the optimizer takes for new values.
     """
     keys = [on] if isinstance(on, str) else on
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    copies = {f"_{key}": F.greatest(key, key) for key in keys}
+    return rows.withColumns(copies).join(table.withColumns(copies).drop(*keys), list(copies), how).drop(*copies)
 
 
-def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose key occurs in ``wanted``.
+def narrowed(rows: DataFrame, wanted: DataFrame, on: str | list[str]) -> DataFrame:
+    """All ``rows`` whose key is in ``wanted`` and few others, as preparation for an exact join.
 
-    If ``wanted`` is small enough to broadcast, the optimizer moves this below the aggregate that made
-    ``rows``, and a batch of requests costs a scan of the log instead of a shuffle. Otherwise it stays
-    above, where a hot key is down to one row.
+    A batch or a selection then costs a scan of a large table and not a shuffle. The keys travel as a Bloom
+    filter of bounded size: the more there are, the more other rows get through, and no wanted row is ever
+    lost. ``wanted`` is read once more for this, so it should be cheap or materialized.
     """
-    return rows.join(wanted.select(key).distinct(), key, "left_semi")
+    keys = [on] if isinstance(on, str) else on
+    digest = F.xxhash64(*[F.col(key).cast("string") for key in keys])
+    word = F.pmod(digest, FILTER_WORDS)
+    first, second, third = [
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(digest, start), 64).cast("int"))
+        for start in (40, 46, 52)
+    ]
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
 
 
 def flag_found(rows: DataFrame, table: DataFrame, on: str | list[str], flag: str) -> DataFrame:

@@ -8,11 +8,12 @@ from jobflow.functions import json_fields
 from jobflow.functions.columns import all_present, computed_once, first_match, mapped, only_if
 from jobflow.functions.identifiers import as_uuid
 from jobflow.functions.tasks import JOB_ENTRY, MANIFEST_ENTRY, has_only_whole_entries, last_value, whole_task
-from jobflow.functions.times import parse_iso_time
-from jobflow.operators.keyed import PACKAGE, flag_found, lookup
-from jobflow.operators.payloads import APPEND, valid_payloads
-from jobflow.operators.state_log import by_job_id, with_current_state
+from jobflow.functions.times import parse_iso_time, seconds_between, utc_day
+from jobflow.operators.keyed import PACKAGE, flag_found, lookup, narrowed
+from jobflow.operators.payloads import APPEND, by_payload_id, valid_payloads
+from jobflow.operators.state_log import by_job_id, jobs_to_look_up
 from jobflow.sources.schemas import ENVIRONMENT
+from jobflow.sources.scratch import materialize
 
 DEAD_LETTER_OUTCOMES = ["unreadable", "unknown_job"]
 
@@ -74,33 +75,15 @@ def readable_reports(messages: DataFrame) -> DataFrame:
     return decode(messages).where(F.col("problem").isNull())
 
 
-def monitored_jobs(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame) -> DataFrame:
-    """All that the monitor needs to know of each job with state rows, in one narrow row."""
-    known = lookup(with_current_state(jobs, job_state), valid_payloads(payloads), "payload_id")
-    outcome = first_match(
-        {
-            "no_payload": F.col("payload_type").isNull(),
-            "append_skipped": F.col("payload_type") == APPEND,
-            "package_gone": ~F.col("registered"),
-        },
-        "package_updated",
-    )
-    return flag_found(known, packages, PACKAGE, "registered").select(
-        "job_id",
-        outcome.alias("outcome"),
-        *PACKAGE,
-        whole_task(F.col("task_id")).alias("stored_task"),
-        "last_stored_at",
-    )
-
-
-def delivery_outcomes(messages: DataFrame, monitored: DataFrame) -> DataFrame:
+def delivery_outcomes(
+    messages: DataFrame, jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame
+) -> DataFrame:
     """Per delivery what it reports and its ``outcome``. Only dead letters keep their body."""
-    decoded = decode(messages)
+    decoded = materialize(decode(messages).drop("manifest_uri"))
     job_is_known = F.col("outcome").isNotNull()
     outcome = first_match({"unreadable": F.col("problem").isNotNull(), "unknown_job": ~job_is_known}, F.col("outcome"))
     package_state = mapped(F.col("state"), states.ANNOUNCED_PACKAGE_STATE)
-    return lookup(decoded, monitored, "job_id").select(
+    return lookup(decoded, _reported_jobs(decoded, jobs, job_state, payloads, packages), "job_id").select(
         "receipt",
         outcome.alias("outcome"),
         "job_id",
@@ -118,24 +101,67 @@ def delivery_outcomes(messages: DataFrame, monitored: DataFrame) -> DataFrame:
     )
 
 
+def _reported_jobs(
+    reports: DataFrame, jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame
+) -> DataFrame:
+    """One narrow row for each reported job that has state rows, with the ``outcome`` of its deliveries."""
+    their_payloads = narrowed(by_payload_id(payloads), narrowed(by_job_id(jobs), reports, "job_id"), "payload_id")
+    known = lookup(jobs_to_look_up(reports, jobs, job_state), valid_payloads(their_payloads), "payload_id")
+    outcome = first_match(
+        {
+            "no_payload": F.col("payload_type").isNull(),
+            "append_skipped": F.col("payload_type") == APPEND,
+            "package_gone": ~F.col("registered"),
+        },
+        "package_updated",
+    )
+    return flag_found(known, packages, PACKAGE, "registered").select(
+        "job_id",
+        outcome.alias("outcome"),
+        *PACKAGE,
+        whole_task(F.col("task_id")).alias("stored_task"),
+        "last_stored_at",
+    )
+
+
 def for_unknown_jobs(messages: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The readable deliveries that report a job which is not in ``jobs``."""
-    return lookup(readable_reports(messages), by_job_id(jobs), "job_id", "left_anti")
+    """The deliveries, as they came, that are readable and report a job which is not in ``jobs``."""
+    reports = readable_reports(messages).select("receipt", "job_id")
+    receipts = materialize(lookup(reports, by_job_id(jobs), "job_id", "left_anti").select("receipt"))
+    return narrowed(messages, receipts, "receipt").join(receipts, "receipt", "left_semi")
 
 
 def unlogged_reports(messages: DataFrame, jobs: DataFrame, job_state: DataFrame) -> DataFrame:
     """Reported state changes of known jobs that the log lacks, and whether each would be current."""
     change = ["job_id", "state", "sent_at"]
-    reported = (
+    reported = materialize(
         readable_reports(messages)
         .groupBy(change)
         .agg(F.count("*").alias("deliveries"), F.min("received_at").alias("first_received_at"))
     )
+    their_rows = narrowed(job_state, reported, "job_id")
     # Counting reduces redeliveries to one row before the shuffle, which an anti join would not.
-    logged = job_state.groupBy(change).agg(F.count("*").alias("copies"))
+    logged = their_rows.groupBy(change).agg(F.count("*").alias("copies"))
     missing = reported.join(logged, change, "left").where(F.col("copies").isNull())
-    known = with_current_state(jobs, job_state, F.max("sent_at").alias("newest"), how="left").select("job_id", "newest")
+    newest = their_rows.groupBy("job_id").agg(F.max("sent_at").alias("newest"))
+    known = narrowed(by_job_id(jobs).select("job_id"), reported, "job_id").join(newest, "job_id", "left")
     would_be_current = F.col("newest").isNull() | (F.col("sent_at") > F.col("newest"))
     return lookup(missing, known, "job_id", "inner").select(
         *change, "deliveries", "first_received_at", would_be_current.alias("would_be_current")
     )
+
+
+def delivery_health(messages: DataFrame, late_after_seconds: float = 60) -> DataFrame:
+    """Per day of receipt: how many deliveries were repeats, unreadable or late, and the longest delay."""
+    delay = seconds_between("sent_at", "received_at")
+    return (
+        decode(messages)
+        .groupBy(utc_day("received_at").alias("report_day"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            (F.count("*") - F.count_distinct("message_id")).alias("repeats"),
+            F.count("problem").alias("unreadable"),
+            F.count_if(delay > late_after_seconds).alias("late"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )

@@ -33,7 +33,9 @@ def _levels(owners: DataFrame, job_state: DataFrame, group: list[str], until: da
         .agg(F.sum("step").alias("step"))
         .where(F.col("step") != 0)
     )
-    levels = ordered.scan(steps, group, ["since"], jobs=ordered.running_total(F.col("step")), next=ordered.next_row("since"))
+    levels = ordered.scan(
+        steps, group, ["since"], jobs=ordered.running_total(F.col("step")), next=ordered.next_row("since")
+    )
     return levels.withColumn("micros", micros_between("since", F.coalesce("next.since", instant(until))))
 
 
@@ -78,7 +80,7 @@ def daily_slot_usage(jobs: DataFrame, job_state: DataFrame, first_day: date, las
     periods = (
         ordered.scan_stored(_motion_flags(job_state, closing), ["job_id"], LOG_ORDER, next=ordered.next_row("sent_at"))
         .where(F.col("moving") == 1)
-        .select("job_id", F.greatest("sent_at", opening).alias("start"), F.coalesce("next.sent_at", closing).alias("end"))
+        .withColumns({"start": F.greatest("sent_at", opening), "end": F.coalesce("next.sent_at", closing)})
         .where(F.col("start") < F.col("end"))
     )
     days = F.sequence(F.unix_date(utc_day("start")), F.unix_date(utc_day(plus_micros("end", -1))))

@@ -21,13 +21,14 @@ DEFAULT_SLICE_ROWS = 50_000
 # Beyond this many slices they grow instead, which bounds the cuts and the broadcast summary.
 MAX_SLICES = 50_000
 
+_GROUP = "_group"
 _SLICE = "_slice"
 
 
 class _Frames:
     """The windows of one ordered group."""
 
-    def __init__(self, group: list[Column | str], order: list[str]):
+    def __init__(self, group: list[str], order: list[str]):
         self.forward = Window.partitionBy(*group).orderBy(*order)
         self.before = self.forward.rowsBetween(Window.unboundedPreceding, -1)
         # Spark evaluates a frame that runs to the end in quadratic time, so the order is reversed.
@@ -118,8 +119,8 @@ def previous_row(*columns: str) -> Measure:
 def scan(rows: DataFrame, keys: list[str], order: list[str], /, **measures: Measure) -> DataFrame:
     """Add a column per measure, taken along ``order`` within each group of ``keys``.
 
-    The order is ascending with nulls first and must not tie within a group. Without keys all rows
-    are one group. The rows are computed once and kept in the shared folder.
+    The order is ascending with nulls first and must not tie within a group. The rows are computed once
+    and kept in the shared folder.
     """
     stored, row_count = materialize_counting(rows)
     return _scan(stored, row_count, keys, order, measures)
@@ -130,66 +131,72 @@ def scan_stored(rows: DataFrame, keys: list[str], order: list[str], /, **measure
     return _scan(rows, rows.count(), keys, order, measures)
 
 
+def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Add each row's place among all rows, from 1, as the column ``name``."""
+    return scan(rows.withColumn("_all", F.lit(0)), ["_all"], order, **{name: row_number()}).drop("_all")
+
+
 def _scan(
     rows: DataFrame, row_count: int, keys: list[str], order: list[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    group = F.struct(*keys) if keys else F.lit(0)
-    position = F.struct(group.alias("_group"), *order)
-    cuts, cut_count = _choose_cuts(rows, row_count, position)
-    if cuts is None:
-        frames = _Frames(keys or [group], order)
+    sliced = _cut_into_slices(rows, row_count, keys, order)
+    if sliced is None:
+        frames = _Frames(keys, order)
         return rows.withColumns(
             {name: each.combine(each.look(each.value, frames), F.lit(None)) for name, each in measures.items()}
         )
 
-    sliced = _number_slices(rows, position, cuts, cut_count)
-    within, across = _Frames([*keys, _SLICE], order), _Frames(["_group"], [_SLICE])
+    within, across = _Frames([*keys, _SLICE], order), _Frames(keys, [_SLICE])
     summaries = (
-        sliced.where(F.col(_SLICE).isNotNull())
-        .groupBy(group.alias("_group"), _SLICE)
+        sliced.where("_is_long")
+        .groupBy(_SLICE, *keys)
         .agg(*[each.summarize(each.value, F.struct(*order)).alias(name) for name, each in measures.items()])
     )
     near = record(**{name: each.look(each.value, within) for name, each in measures.items()})
     far = record(**{name: each.look(F.col(name), across) for name, each in measures.items()})
-    combined = {
-        name: each.combine(F.col("_near")[name], F.col("_far")[name]) for name, each in measures.items()
-    }
+    combined = {name: each.combine(F.col("_near")[name], F.col("_far")[name]) for name, each in measures.items()}
     return (
         sliced.withColumn("_near", near)
         .join(F.broadcast(summaries.select(_SLICE, far.alias("_far"))), _SLICE, "left")
         .withColumns(combined)
-        .drop(_SLICE, "_near", "_far")
+        .drop(_SLICE, "_is_long", "_near", "_far")
     )
 
 
-def _choose_cuts(rows: DataFrame, row_count: int, position: Column) -> tuple[Column | None, int]:
-    """The sorted array of positions at which long groups are cut, and its length; None if all are short."""
+def _cut_into_slices(rows: DataFrame, row_count: int, keys: list[str], order: list[str]) -> DataFrame | None:
+    """The rows with their slice, or None if no group is long enough to need cutting."""
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     slice_count = min(row_count // slice_rows, MAX_SLICES)
     if slice_count < 2:
-        return None, 0
+        return None
+    placed = rows.withColumns({_GROUP: F.struct(*keys), "_position": F.struct(*order)})
     cuts = materialize(
-        rows.sample(fraction=slice_count / row_count, seed=0)
-        .groupBy(position["_group"].alias("_group"))
-        .agg(F.collect_set(position).alias("cuts"))
+        placed.sample(fraction=slice_count / row_count, seed=0)
+        .groupBy(_GROUP)
+        .agg(F.collect_set(F.struct(_GROUP, "_position")).alias("cuts"))
         .where(F.size("cuts") > 1)
-        .agg(F.sort_array(F.flatten(F.collect_list("cuts"))).alias("cuts"))
+        .agg(F.sort_array(F.flatten(F.collect_list("cuts"))).alias("cuts"), F.max(F.size("cuts")).alias("most"))
     )
-    cut_count = cuts.select(F.size("cuts")).first()[0]
-    return (cuts.scalar() if cut_count else None), cut_count
-
-
-def _number_slices(rows: DataFrame, position: Column, cuts: Column, cut_count: int) -> DataFrame:
-    """Add the slice number: ascending along a long group, unique to it, and null in short groups."""
-    passed = F.col(_SLICE)
-    searched = rows.withColumn(_SLICE, F.lit(0))
-    # A binary search, one bit per projection, for the number of cuts at or before the row.
-    for bit in reversed(range(cut_count.bit_length())):
-        further = passed + 2**bit
-        is_passed = F.get(cuts, further - 1) <= position
-        searched = searched.withColumn(_SLICE, F.when(is_passed, further).otherwise(passed))
-    # Between two cuts one long group may end and the next begin.
-    number = F.when(F.get(cuts, passed - 1)["_group"] == position["_group"], 2 * passed).when(
-        F.get(cuts, passed)["_group"] == position["_group"], 2 * passed + 1
+    most_cuts = cuts.select("most").first()[0]
+    return _number_slices(placed, cuts, most_cuts).select(*rows.columns, "_is_long", _SLICE) if most_cuts else None
+
+
+def _number_slices(placed: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Add the index of the cut that opens the row's slice; null in short groups.
+
+    ``cuts`` is one row with the sorted array of all cuts. Rows before a group's first cut join its slice.
+    """
+    long_groups = (
+        cuts.select(F.posexplode(F.col("cuts")[_GROUP]).alias("index", _GROUP))
+        .groupBy(_GROUP)
+        .agg(F.min("index").alias("_cut"), F.max("index").alias("_last_cut"))
     )
-    return searched.select(*rows.columns, computed_once(**{_SLICE: number}))
+    positions = cuts.select(F.col("cuts")["_position"]).scalar()
+    searched = placed.join(F.broadcast(long_groups), _GROUP, "left")
+    # A binary search, one bit per projection.
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col("_cut") + 2**bit
+        is_passed = F.when(further <= F.col("_last_cut"), F.get(positions, further) <= F.col("_position"))
+        searched = searched.withColumn("_cut", F.when(is_passed, further).otherwise(F.col("_cut")))
+    is_long = F.col("_last_cut").isNotNull().alias("_is_long")
+    return searched.select("*", is_long, computed_once(**{_SLICE: F.col("_cut")}))

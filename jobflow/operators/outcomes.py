@@ -25,13 +25,17 @@ def outcome_rollup(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame) -
         "cancelled": F.count_if(state == states.CANCELLED),
     }
     detail_level = (2 - F.grouping("payload_type") - F.grouping("file_type")).cast("int")
-    # Subtotals are made from the finest groups; a rollup of the jobs would triple every row.
+    # Subtotals are made from the finest groups; a rollup of the jobs would triple every row. A group of no
+    # jobs sees to it that there is a total even then.
+    no_jobs = jobs.sparkSession.range(1, numPartitions=1).select([F.lit(0).alias(name) for name in counts])
     return (
         lookup(with_current_state(jobs, job_state), described, "payload_id", "inner")
         .groupBy("payload_type", "file_type")
         .agg(*[count.alias(name) for name, count in counts.items()])
+        .unionByName(no_jobs, allowMissingColumns=True)
         .rollup("payload_type", "file_type")
         .agg(detail_level.alias("detail_level"), *[F.sum(name).alias(name) for name in counts])
+        .where((F.col("job_count") > 0) | (F.col("detail_level") == 0))
         .select("detail_level", "payload_type", "file_type", *counts)
         .withColumn("failure_rate", F.try_divide("failed", F.col("succeeded") + F.col("failed")))
     )

@@ -6,26 +6,35 @@ from pyspark.sql import functions as F
 from jobflow import states
 from jobflow.functions import json_fields
 from jobflow.functions.columns import first_match, mapped
-from jobflow.operators.keyed import PACKAGE, flag_found, last_per_key, lookup
-from jobflow.operators.payloads import EXPORT, UPLOAD, WORKFLOW, valid_payloads
+from jobflow.operators.keyed import PACKAGE, flag_found, last_per_key, lookup, narrowed
+from jobflow.operators.payloads import EXPORT, UPLOAD, WORKFLOW, by_payload_id, valid_payloads
 from jobflow.operators.state_log import by_job_id, with_current_state
 
 PACKAGE_IN_DATASET = ["organization_id", "dataset_id", "package_id"]
 
 
+def narrowed_to_packages(
+    wanted: DataFrame, jobs: DataFrame, job_state: DataFrame, payloads: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Jobs, log and payloads cut down to little more than belongs to the ``package_id`` values in ``wanted``."""
+    their_payloads = narrowed(by_payload_id(payloads), wanted.dropna(subset="package_id"), "package_id")
+    their_jobs = narrowed(by_job_id(jobs), their_payloads, "payload_id")
+    return their_jobs, narrowed(job_state, their_jobs, "job_id"), their_payloads
+
+
 def inferred_states(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
     """Each package's state, from the current state of the job that was last recorded for it.
 
     Appends leave a package's state alone. They are known by their list of channels, whatever the type.
     """
     described = json_fields.read_fields(
-        payloads.where(F.col("package_id").isNotNull()),
+        by_payload_id(payloads).where(F.col("package_id").isNotNull()),
         "payload",
         dataset_id=json_fields.integer("datasetId"),
         is_append=json_fields.is_present("channels"),
     )
     telling = described.where(F.col("dataset_id").isNotNull() & ~F.col("is_append")).select(
-        F.col("id").alias("payload_id"), "dataset_id", "package_id"
+        "payload_id", "dataset_id", "package_id"
     )
     recorded = F.max(F.struct(F.col("created_at").isNull(), "created_at", "id")).alias("recorded")
     considered = lookup(with_current_state(jobs, job_state, recorded), telling, "payload_id", "inner")
@@ -74,7 +83,7 @@ def jobs_to_purge(payloads: DataFrame, jobs: DataFrame, packages: DataFrame) ->
 def purge_summary(purged_jobs: DataFrame, job_state: DataFrame) -> DataFrame:
     """Per purged payload, how many jobs and state rows go with it."""
     return (
-        purged_jobs.join(job_state.groupBy("job_id").count(), "job_id", "left")
+        purged_jobs.join(narrowed(job_state, purged_jobs, "job_id").groupBy("job_id").count(), "job_id", "left")
         .groupBy("payload_id", "package_id")
         .agg(F.count("*").alias("removed_jobs"), F.zeroifnull(F.sum("count")).alias("removed_state_rows"))
     )

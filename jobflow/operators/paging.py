@@ -13,6 +13,7 @@ from jobflow.functions.documents import json_object, public_job_json, with_membe
 from jobflow.operators import ordered
 from jobflow.operators.answers import public_jobs
 from jobflow.operators.keyed import lookup
+from jobflow.operators.packages import narrowed_to_packages
 from jobflow.operators.payloads import with_stored_package
 from jobflow.operators.requests import GET_PACKAGE_JOBS, of_operation
 from jobflow.sources.scratch import materialize
@@ -59,9 +60,10 @@ def all_pages(listed: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFram
     )
 
 
-def page_answers(requests: DataFrame, listed: DataFrame) -> DataFrame:
+def page_answers(requests: DataFrame, jobs: DataFrame, job_state: DataFrame, payloads: DataFrame) -> DataFrame:
     """One row per job on each requested page, or a single row with item 0 for a page without jobs."""
     asked = _page_requests(requests)
+    listed = listed_jobs(*narrowed_to_packages(of_operation(requests, GET_PACKAGE_JOBS), jobs, job_state, payloads))
     reached = materialize(_jobs_reached(asked.where(F.col("status") == "ok"), listed))
     on_page = F.col("item_number") <= F.col("size")
     items = reached.where(on_page).select(
@@ -89,9 +91,8 @@ def _page_requests(requests: DataFrame) -> DataFrame:
 def _jobs_reached(asked: DataFrame, listed: DataFrame) -> DataFrame:
     """For each request the jobs of its page and the one after, with their ``item_number``."""
     asked = asked.where(F.col("package_id").isNotNull())
-    wanted = lookup(listed, asked.select("package_id").distinct(), "package_id", "inner")
     # Each request is sorted into the listing just before the job it starts at, and so learns its place.
-    line = wanted.select("package_id", *_LISTING_ORDER, "state", F.lit(1).alias("is_job")).unionByName(
+    line = listed.select("package_id", *_LISTING_ORDER, "state", F.lit(1).alias("is_job")).unionByName(
         asked.select("package_id", "start.*", "request_id", "size", F.lit(0).alias("is_job")),
         allowMissingColumns=True,
     )

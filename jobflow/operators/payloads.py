@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from jobflow.functions import json_fields
 from jobflow.functions.columns import all_present
-from jobflow.operators.keyed import lookup
+from jobflow.operators.keyed import lookup, narrowed
+from jobflow.sources.scratch import materialize
 
 UPLOAD = "Upload"
 WORKFLOW = "Workflow"
@@ -38,9 +39,14 @@ def read_payload(rows: DataFrame, text: str, **more_fields: json_fields.Field) -
     return parsed.withColumn("valid", has_valid_payload())
 
 
+def by_payload_id(payloads: DataFrame) -> DataFrame:
+    """The payloads table with its key under the name that all other tables use."""
+    return payloads.withColumnRenamed("id", "payload_id")
+
+
 def payload_texts(payloads: DataFrame) -> DataFrame:
     """The payloads table as (payload_id, payload)."""
-    return payloads.select(F.col("id").alias("payload_id"), "payload")
+    return by_payload_id(payloads).select("payload_id", "payload")
 
 
 def parsed_payloads(payloads: DataFrame, **more_fields: json_fields.Field) -> DataFrame:
@@ -56,17 +62,19 @@ def valid_payloads(payloads: DataFrame, types: list[str] = ALL_TYPES, **more_fie
     return parsed.where(F.col("valid") & F.col("payload_type").isin(types)).drop("valid")
 
 
-def with_payload(jobs: DataFrame, payloads: DataFrame) -> DataFrame:
+def with_payload(selection: DataFrame, payloads: DataFrame) -> DataFrame:
     """Add the ``payload`` text, null without a row, and what ``read_payload`` finds in it.
 
-    Parsing follows the join, which suits a selection of jobs that is small beside the table.
+    Meant for a selection of jobs that is small beside the table: other payloads are not parsed or moved.
     """
-    return read_payload(lookup(jobs, payload_texts(payloads), "payload_id"), "payload")
+    selected = materialize(selection)
+    parsed = parsed_payloads(narrowed(by_payload_id(payloads), selected, "payload_id"))
+    return lookup(selected, parsed, "payload_id").fillna(False, ["valid"])
 
 
 def stored_packages(payloads: DataFrame) -> DataFrame:
     """The payloads table as (payload_id, package_id), by the column and not the JSON."""
-    return payloads.select(F.col("id").alias("payload_id"), "package_id")
+    return by_payload_id(payloads).select("payload_id", "package_id")
 
 
 def with_stored_package(jobs: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
-"""How the queue has treated users: waits, overtaking and evenness of service."""
+"""How the queue treats users: waits past and to come, overtaking, and evenness of service."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobflow import states
-from jobflow.functions.times import elapsed_seconds
+from jobflow.functions.columns import first_match
+from jobflow.functions.times import elapsed_seconds, micros_between, total_seconds
 from jobflow.operators import ordered
+from jobflow.operators.eligibility import package_loads
 from jobflow.operators.keyed import USER
 from jobflow.operators.state_log import by_job_id, first_sent
 
@@ -57,12 +59,52 @@ def service_fairness(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
 
 def wait_percentiles(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
     """Per organization the median and tail waits, from sketches that merge across tasks."""
-    waits = queued_jobs(jobs, job_state).select("organization_id", elapsed_seconds("available_at", "submitted_at").alias("wait"))
-    sketched = waits.dropna().groupBy("organization_id").agg(
-        F.count("*").alias("job_count"),
-        F.percentile_approx("wait", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY).alias("percentiles"),
+    shares = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
+    percentiles = F.percentile_approx("wait", list(shares.values()), PERCENTILE_ACCURACY)
+    return (
+        queued_jobs(jobs, job_state)
+        .select("organization_id", elapsed_seconds("available_at", "submitted_at").alias("wait"))
+        .dropna()
+        .groupBy("organization_id")
+        .agg(F.count("*").alias("job_count"), *[percentiles[index].alias(name) for index, name in enumerate(shares)])
     )
-    names = ["p50_seconds", "p90_seconds", "p99_seconds"]
-    return sketched.select(
-        "organization_id", "job_count", *[F.col("percentiles")[index].alias(name) for index, name in enumerate(names)]
+
+
+def drain_estimates(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Per organization with a backlog, how long that will last and whether a larger quota would help.
+
+    Jobs go in ``waves`` of at most the quota and one job per package. A wave takes as long as the
+    organization's past jobs held their slot on average. Without slots or past jobs there is no estimate.
+    """
+    package_jobs, slots = F.col("in_motion_jobs") + F.col("waiting_jobs"), F.col("slots_allowed")
+    backlogs = (
+        package_loads(jobs, job_state, payloads, quotas)
+        .groupBy("organization_id", "slots_allowed")
+        .agg(
+            F.sum("waiting_jobs").alias("waiting_jobs"),
+            F.when(slots > 0, F.ceil(F.sum(package_jobs) / slots)).alias("by_quota"),
+            F.max(F.when(F.col("waiting_jobs") > 0, package_jobs)).alias("by_package"),
+        )
+        .where(F.col("waiting_jobs") > 0)
+    )
+    waves = F.when(slots > 0, F.greatest("by_quota", "by_package"))
+    return backlogs.join(_mean_slot_times(jobs, job_state), "organization_id", "left").select(
+        "organization_id",
+        "waiting_jobs",
+        first_match({"package": F.col("by_package") >= F.col("by_quota")}, "quota").alias("limited_by"),
+        waves.alias("waves"),
+        "mean_slot_seconds",
+        (waves * F.col("mean_slot_seconds")).alias("drain_seconds"),
+    )
+
+
+def _mean_slot_times(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
+    return (
+        job_state.where(F.col("state").isin(states.SUBMITTED, *states.ENDED))
+        .groupBy("job_id")
+        .agg(micros_between(first_sent(states.SUBMITTED), first_sent(*states.ENDED)).alias("micros"))
+        .where(F.col("micros") >= 0)
+        .join(by_job_id(jobs), "job_id")
+        .groupBy("organization_id")
+        .agg((total_seconds(F.col("micros")) / F.count("*")).alias("mean_slot_seconds"))
     )

@@ -11,9 +11,9 @@ from jobflow import states
 from jobflow.functions import json_fields
 from jobflow.functions.columns import first_match, only_if
 from jobflow.functions.identifiers import as_uuid
-from jobflow.operators.keyed import PACKAGE, first_per_key, flag_found, last_per_key, lookup
-from jobflow.operators.payloads import UPLOAD, read_payload, with_payload
-from jobflow.operators.state_log import by_job_id, jobs_by_id
+from jobflow.operators.keyed import PACKAGE, first_per_key, flag_found, last_per_key, lookup, narrowed
+from jobflow.operators.payloads import UPLOAD, by_payload_id, read_payload, with_payload
+from jobflow.operators.state_log import by_job_id, jobs_to_look_up
 from jobflow.sources.scratch import materialize
 
 # The operations of the request feed.
@@ -64,7 +64,7 @@ def creation_outcomes(requests: DataFrame, jobs: DataFrame, job_state: DataFrame
     """The first request for a new id creates the job; any other is accepted and changes nothing."""
     screened = materialize(screened_creations(requests))
     job_columns = ["organization_id", "user_id", "state"]
-    stored = jobs_by_id(jobs, job_state, screened, "left").select("job_id", F.struct(job_columns).alias("stored"))
+    stored = jobs_to_look_up(screened, jobs, job_state, "left").select("job_id", F.struct(job_columns).alias("stored"))
     is_upload = F.col("payload_type") == UPLOAD
     standing = (
         first_creations(screened)
@@ -101,7 +101,7 @@ def upload_outcomes(
         )
     )
     firsts = first_per_key(screened.where(F.col("rejection").isNull()), ["job_id"], ARRIVAL)
-    found = with_payload(firsts.join(jobs_by_id(jobs, job_state, screened), "job_id"), payloads)
+    found = with_payload(firsts.join(jobs_to_look_up(screened, jobs, job_state), "job_id"), payloads)
     completions = _completions(found.where(F.col("payload").isNotNull()), packages)
 
     completes = F.col("completer") == F.col("request_id")
@@ -175,9 +175,10 @@ def quotas_after(quotas: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def payload_update_outcomes(requests: DataFrame, jobs: DataFrame, payloads: DataFrame) -> DataFrame:
     """A payload update is applied if it is valid and its job has a payloads row to replace."""
-    parsed = read_payload(of_operation(requests, UPDATE_PAYLOAD), "body").select(*ARRIVAL, "job_id", "body", "valid")
-    aimed = lookup(parsed, by_job_id(jobs).select("job_id", "payload_id"), "job_id")
-    aimed = flag_found(aimed, payloads.withColumnRenamed("id", "payload_id"), "payload_id", "is_stored")
+    updates = of_operation(requests, UPDATE_PAYLOAD)
+    targets = narrowed(by_job_id(jobs).select("job_id", "payload_id"), updates, "job_id")
+    aimed = lookup(read_payload(updates, "body").select(*ARRIVAL, "job_id", "body", "valid"), targets, "job_id")
+    aimed = flag_found(aimed, narrowed(by_payload_id(payloads), targets, "payload_id"), "payload_id", "is_stored")
     outcome = first_match(
         {
             "bad_id": F.col("job_id").isNull(),
@@ -190,14 +191,12 @@ def payload_update_outcomes(requests: DataFrame, jobs: DataFrame, payloads: Data
     return aimed.select("request_id", outcome.alias("outcome"), "received_at", "job_id", "payload_id", "body")
 
 
-def payloads_after(payloads: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The payloads table once each row's last applied update has won, with that ``request_id``."""
-    applied = outcomes.where(F.col("outcome") == "applied").select(F.col("payload_id").alias("id"), *ARRIVAL, "body")
-    return payloads.join(last_per_key(applied, ["id"], ARRIVAL), "id", "left").select(
-        "id",
-        F.coalesce("body", "payload").alias("payload"),
-        "package_id",
-        "created_at",
-        F.coalesce("received_at", "updated_at").alias("updated_at"),
+def winning_updates(outcomes: DataFrame) -> DataFrame:
+    """Per payload ``id`` its last applied update: the new ``payload``, ``updated_at`` and the ``request_id``."""
+    applied = outcomes.where(F.col("outcome") == "applied").select(
+        F.col("payload_id").alias("id"),
+        F.col("received_at").alias("updated_at"),
         "request_id",
+        F.col("body").alias("payload"),
     )
+    return last_per_key(applied, ["id"], ["updated_at", "request_id"])

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from jobflow.functions.columns import first_match
 from jobflow.functions.times import instant
 from jobflow.operators import ordered
-from jobflow.operators.keyed import among, last_per_key, lookup
-from jobflow.sources.scratch import materialize
+from jobflow.operators.keyed import last_per_key, narrowed
 
 # The order of a job's rows: when it happened, when it was stored (nulls first), then the row id.
 LOG_ORDER = ["sent_at", "created_at", "id"]
@@ -49,28 +48,38 @@ def with_current_state(
     return by_job_id(jobs).join(current_state(job_state, *aggregates), "job_id", how)
 
 
-def jobs_by_id(jobs: DataFrame, job_state: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
-    """``with_current_state`` for the ``job_id`` values in ``wanted`` only."""
-    stated = among(current_state(job_state), wanted, "job_id")
-    return among(by_job_id(jobs), wanted, "job_id").join(stated, "job_id", how)
+def selection_with_state(selection: DataFrame, job_state: DataFrame, how: str = "inner") -> DataFrame:
+    """``with_current_state`` for a small share of the jobs, which spares sorting the rest of the log."""
+    return with_current_state(selection, narrowed(job_state, by_job_id(selection), "job_id"), how=how)
 
 
-def rows_of(job_state: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The log cut down to a selection of jobs, which spares sorting the rest."""
-    return materialize(lookup(job_state, by_job_id(jobs), "job_id", "left_semi"))
+def jobs_to_look_up(wanted: DataFrame, jobs: DataFrame, job_state: DataFrame, how: str = "inner") -> DataFrame:
+    """A ``with_current_state`` table cut down to little more than the ``job_id`` values in ``wanted``."""
+    return with_current_state(
+        narrowed(by_job_id(jobs), wanted, "job_id"), narrowed(job_state, wanted, "job_id"), how=how
+    )
 
 
 def history(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
     """Every state row of the jobs as a numbered step, valid until the next one."""
+    # A job's own row has no time, so it sorts ahead of its state rows and hands its columns down to them.
+    # A join would shuffle the whole log a second time.
+    owners = by_job_id(jobs).select("job_id", "organization_id", "completed", F.lit(0).alias("is_step"))
+    line = job_state.withColumn("is_step", F.lit(1)).unionByName(owners, allowMissingColumns=True)
     steps = ordered.scan_stored(
-        job_state, ["job_id"], LOG_ORDER, step_number=ordered.row_number(), next=ordered.next_row("sent_at")
+        line,
+        ["job_id"],
+        LOG_ORDER,
+        owner=ordered.max_before(F.col("organization_id")),
+        flag=ordered.max_before(F.col("completed")),
+        step_number=ordered.running_total(F.col("is_step")),
+        next=ordered.next_row("sent_at"),
     )
-    owners = by_job_id(jobs).select("job_id", "organization_id", "completed")
-    return lookup(steps, owners, "job_id", "inner").select(
+    return steps.where(F.col("owner").isNotNull()).select(
         F.col("id").alias("state_id"),
         "job_id",
-        "organization_id",
-        "completed",
+        F.col("owner").alias("organization_id"),
+        F.col("flag").alias("completed"),
         "step_number",
         "state",
         F.col("sent_at").alias("valid_from"),
@@ -78,6 +87,12 @@ def history(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
     )
 
 
+def open_history(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
+    """The ``history`` of the jobs that are not completed."""
+    open_jobs = by_job_id(jobs).where(~F.col("completed"))
+    return history(open_jobs, narrowed(job_state, open_jobs, "job_id"))
+
+
 def state_as_of(jobs: DataFrame, job_state: DataFrame, moment: datetime) -> DataFrame:
     """Each job's state at ``moment``: as it was, and as far as it had been stored by then."""
     was_stored = F.col("created_at").isNull() | (F.col("created_at") <= instant(moment))
@@ -122,7 +137,7 @@ def last_entries(job_state: DataFrame) -> DataFrame:
 
 def merge_last_entries(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """What newly stored log rows do to a ``last_entries`` table, for the jobs that have such rows."""
-    old_entries = stored.select("job_id", F.col("last_entry").alias("old_entry"))
+    old_entries = narrowed(stored, new_rows, "job_id").select("job_id", F.col("last_entry").alias("old_entry"))
     change_kind = first_match(
         {"inserted": F.col("old_entry").isNull(), "replaced": F.col("last_entry") > F.col("old_entry")}, "kept"
     )

@@ -13,7 +13,8 @@ from jobflow.operators import ordered
 from jobflow.operators.keyed import lookup
 from jobflow.operators.manifests import read_manifest
 from jobflow.operators.payloads import UPLOAD, with_payload
-from jobflow.operators.state_log import by_job_id, log_entry, with_current_state
+from jobflow.operators.state_log import by_job_id, jobs_to_look_up, log_entry
+from jobflow.sources.scratch import materialize
 
 MAX_TRIES = 10
 
@@ -39,7 +40,7 @@ def stuck_jobs(
 
 def resend_decisions(stuck: DataFrame, payloads: DataFrame, space: int) -> DataFrame:
     """The ``space`` longest stuck uploads get their manifest again; the others are deferred."""
-    lined_up = ordered.scan_stored(stuck, [], ["first_sent_at", "job_id"], place=ordered.row_number())
+    lined_up = ordered.numbered(stuck, ["first_sent_at", "job_id"], "place")
     outcome = first_match(
         {"deferred": F.col("place") > space, "resent": F.col("valid") & (F.col("payload_type") == UPLOAD)},
         "bad_payload",
@@ -55,9 +56,11 @@ def resend_decisions(stuck: DataFrame, payloads: DataFrame, space: int) -> DataF
 
 def queue_verdicts(upload_queue: DataFrame, jobs: DataFrame, job_state: DataFrame) -> DataFrame:
     """Per queued upload message, whether it is needed or only takes the place of a resend."""
-    queued = read_manifest(upload_queue).select("message_id", "job_id", F.struct("sent_at", "message_id").alias("at"))
+    queued = materialize(
+        read_manifest(upload_queue).select("message_id", "job_id", F.struct("sent_at", "message_id").alias("at"))
+    )
     firsts = queued.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(F.min("at").alias("first_at"))
-    known = firsts.join(with_current_state(jobs, job_state), "job_id")
+    known = firsts.join(jobs_to_look_up(queued, jobs, job_state), "job_id")
     verdict = first_match(
         {
             "unreadable": F.col("job_id").isNull(),

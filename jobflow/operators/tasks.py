@@ -10,10 +10,12 @@ from jobflow.functions.columns import all_present, computed_once, first_match
 from jobflow.functions.identifiers import as_integer, as_uuid
 from jobflow.functions.tasks import JOB_ENTRY, PAYLOAD_ENTRY, entry_values, whole_environment
 from jobflow.functions.times import instant
+from jobflow.operators import ordered
 from jobflow.operators.job_views import jobs_in_states
 from jobflow.operators.keyed import PACKAGE, flag_found, lookup
 from jobflow.operators.payloads import APPEND, with_payload
-from jobflow.operators.state_log import by_job_id, with_current_state
+from jobflow.operators.state_log import by_job_id, jobs_to_look_up, selection_with_state, with_current_state
+from jobflow.sources.scratch import materialize
 
 # How this service signs the tasks it starts, and how many tasks a cluster may run.
 OWNER = "scheduler"
@@ -43,6 +45,10 @@ def _naming_a_job(tasks: DataFrame) -> DataFrame:
     return named.withColumn("job_id", as_uuid(F.col("first_entry"))).where(F.col("job_id").isNotNull())
 
 
+def _live_tasks(tasks: DataFrame) -> DataFrame:
+    return _naming_a_job(tasks.where(_is_own() & _is_running() & F.col("task_arn").isNotNull()))
+
+
 def _with_identity(tasks: DataFrame) -> DataFrame:
     """Add ``job_id`` and ``payload_id``, read by their form and not by the name of their entry.
 
@@ -71,6 +77,25 @@ def cluster_capacity(tasks: DataFrame, max_tasks: int = MAX_TASKS_PER_CLUSTER) -
     return clusters.withColumn("spare_tasks", F.greatest(max_tasks - F.col("running_tasks"), F.lit(0)))
 
 
+def awaiting_launch(jobs: DataFrame, job_state: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The open jobs that are SUBMITTED and have no running task; ``submission`` is the id of that state row."""
+    submitted = selection_with_state(jobs.where(~F.col("completed")), job_state).where(
+        F.col("state") == states.SUBMITTED
+    )
+    return submitted.join(_live_tasks(tasks).select("job_id").distinct(), "job_id", "left_anti").select(
+        "job_id", "payload_id", "state_sent_at", F.col("last_entry.id").alias("submission")
+    )
+
+
+def assign_clusters(awaiting: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Give each job in order of submission the then emptiest cluster; null once all are full."""
+    loads = F.sequence(F.col("running_tasks") + 1, F.col("running_tasks") + F.col("spare_tasks"))
+    places = clusters.where(F.col("spare_tasks") > 0).select("cluster_arn", F.explode(loads).alias("load"))
+    return ordered.numbered(awaiting, ["state_sent_at", "job_id"], "launch_number").join(
+        ordered.numbered(places, ["load", "cluster_arn"], "launch_number").drop("load"), "launch_number", "left"
+    )
+
+
 def stale_jobs(
     jobs: DataFrame, job_state: DataFrame, tasks: DataFrame, payloads: DataFrame, packages: DataFrame, cutoff: datetime
 ) -> DataFrame:
@@ -97,14 +122,14 @@ def stale_jobs(
 
 def orphan_tasks(tasks: DataFrame, jobs: DataFrame, job_state: DataFrame, cutoff: datetime) -> DataFrame:
     """This service's tasks from before ``cutoff`` whose job is unknown; only stopped ones are acted on."""
-    identified = (
+    identified = materialize(
         _with_identity(_old_own_tasks(tasks, cutoff))
         .where(F.col("job_id").isNotNull())
         .groupBy("task_arn", "cluster_arn", "job_id")
         .agg(F.min("payload_id").alias("payload_id"), F.bool_or(_is_stopped()).alias("stopped"))
     )
     outcome = first_match({"stop": F.col("stopped")}, "left_running")
-    orphans = lookup(identified, with_current_state(jobs, job_state), "job_id", "left_anti")
+    orphans = lookup(identified, jobs_to_look_up(identified, jobs, job_state), "job_id", "left_anti")
     return orphans.select("task_arn", "cluster_arn", "job_id", "payload_id", outcome.alias("outcome"))
 
 
@@ -129,10 +154,10 @@ def unidentified_tasks(tasks: DataFrame) -> DataFrame:
 
 def reconciliation(jobs: DataFrame, job_state: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per job that is in motion or has a running task, whether the two sides agree."""
-    live = _naming_a_job(tasks.where(_is_own() & _is_running() & F.col("task_arn").isNotNull()))
+    live = _live_tasks(tasks).select("job_id", "task_arn").distinct()
     launched = by_job_id(jobs).select("job_id", "task_id.task_arn")
     per_job = (
-        flag_found(live.select("job_id", "task_arn").distinct(), launched, ["job_id", "task_arn"], "is_stored")
+        flag_found(live, launched, ["job_id", "task_arn"], "is_stored")
         .groupBy("job_id")
         .agg(F.count("*").alias("live_tasks"), F.bool_or("is_stored").alias("is_stored"))
     )

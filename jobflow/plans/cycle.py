@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobflow.operators.tasks import MAX_TASKS_PER_CLUSTER
 from jobflow.plans import dead_letters, dispatch, requests, watchdogs
-from jobflow.sources.store import Tables
+from jobflow.sources.store import Store, Tables
 from jobflow.streaming import monitor
 from jobflow.streaming.runner import StreamRun
 
@@ -23,6 +23,7 @@ _DECISIONS = {
     "resend_stuck_uploads": (watchdogs.STUCK_UPLOADS, "outcome"),
     "stop_orphan_tasks": (watchdogs.ORPHAN_TASKS, "outcome"),
     "schedule_and_dispatch": (dispatch.PICKS, "new_state"),
+    "request_launches": (dispatch.LAUNCH_PLANS, "outcome"),
 }
 
 
@@ -31,6 +32,7 @@ def run_cycle(
     api_requests: DataFrame,
     status_messages: DataFrame,
     run_time: datetime,
+    bucket: str,
     max_tasks: int = MAX_TASKS_PER_CLUSTER,
 ) -> DataFrame:
     """Apply a batch of requests and a stream of status messages, run the watchdogs, then dispatch.
@@ -41,6 +43,18 @@ def run_cycle(
     if run.interval:
         raise ValueError("a cycle works off the messages that have arrived; it takes no interval")
     store = run.store
+    apply_requests(store, api_requests)
+    monitor.monitor_status(run, status_messages)
+    watchdogs.close_stale_jobs(store, run_time)
+    watchdogs.resend_stuck_uploads(store, run_time)
+    watchdogs.stop_orphan_tasks(store, run_time)
+    dispatch.schedule_and_dispatch(store, run_time, max_tasks)
+    dispatch.request_launches(store, run_time, bucket, max_tasks)
+    return decision_counts(store.tables())
+
+
+def apply_requests(store: Store, api_requests: DataFrame) -> None:
+    """Apply all requests that change something. Jobs are created first, so that the others find them."""
     requests.set_quotas(store, api_requests)
     requests.create_jobs(store, api_requests)
     if store.tables().has(dead_letters.DEAD_LETTERS):
@@ -48,12 +62,6 @@ def run_cycle(
         dead_letters.replay_dead_letters(store, created)
     requests.update_payloads(store, api_requests)
     requests.complete_uploads(store, api_requests)
-    monitor.monitor_status(run, status_messages)
-    watchdogs.close_stale_jobs(store, run_time)
-    watchdogs.resend_stuck_uploads(store, run_time)
-    watchdogs.stop_orphan_tasks(store, run_time)
-    dispatch.schedule_and_dispatch(store, run_time, max_tasks)
-    return decision_counts(store.tables())
 
 
 def decision_counts(tables: Tables) -> DataFrame:

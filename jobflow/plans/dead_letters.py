@@ -8,7 +8,7 @@ from jobflow.functions.columns import first_match
 from jobflow.functions.tasks import whole_task
 from jobflow.operators import messages
 from jobflow.operators.keyed import lookup
-from jobflow.plans.writes import patch, state_rows
+from jobflow.plans.writes import patch, state_rows, unrecorded
 from jobflow.sources.scratch import materialize
 from jobflow.sources.store import Change, Store
 
@@ -17,13 +17,14 @@ DEAD_LETTERS = "dead_letters"
 
 def set_aside(change: Change, deliveries: DataFrame, reason: Column) -> None:
     """Add deliveries to the dead letters, with their body as it came."""
-    change.append(DEAD_LETTERS, deliveries.select("receipt", "message_id", "received_at", "body", reason.alias("reason")))
+    letters = deliveries.select("receipt", "message_id", "received_at", "body", reason.alias("reason"))
+    change.append(DEAD_LETTERS, letters)
 
 
 def set_aside_unknown_jobs(store: Store, status_messages: DataFrame) -> None:
     """Make dead letters of the archived deliveries whose job is not in the store, each once."""
     with store.change() as change:
-        new = change.unrecorded(status_messages, DEAD_LETTERS, "receipt")
+        new = unrecorded(change, status_messages, DEAD_LETTERS, "receipt")
         set_aside(change, messages.for_unknown_jobs(new, change.before.read("jobs")), F.lit("unknown_job"))
 
 
@@ -37,13 +38,16 @@ def replay_dead_letters(store: Store, creations: DataFrame) -> DataFrame:
     is_recovered = F.col("request_id").isNotNull()
     with store.change() as change:
         letters = change.before.read(DEAD_LETTERS).where(F.col("reason") == "unknown_job")
-        replayed = materialize(
-            lookup(messages.decode(letters).drop("body"), created, "job_id")
-            .withColumn("outcome", first_match({"recovered": is_recovered}, "still_unknown"))
-        )
+        matched = lookup(messages.decode(letters).drop("body"), created, "job_id")
+        replayed = materialize(matched.withColumn("outcome", first_match({"recovered": is_recovered}, "still_unknown")))
         recovered, now = replayed.where(is_recovered), F.greatest("received_at", "job_created_at")
         new_states = state_rows(
-            recovered, "monitor", [F.col("state")], sent_at=F.col("sent_at"), created_at=now, sequence=F.xxhash64("receipt")
+            recovered,
+            "monitor",
+            [F.col("state")],
+            sent_at=F.col("sent_at"),
+            created_at=now,
+            sequence=F.xxhash64("receipt"),
         )
         jobs = recovered.groupBy(F.col("job_id").alias("id")).agg(
             F.max(F.when(F.col("state").isin(states.TERMINAL), True)).alias("completed"),

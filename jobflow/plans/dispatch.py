@@ -1,4 +1,4 @@
-"""Start waiting jobs in fair order."""
+"""Submit waiting jobs in fair order, and ask for the tasks that run them."""
 
 from datetime import datetime
 
@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from jobflow import states
 from jobflow.functions.columns import first_match
-from jobflow.functions.documents import manifest_json
+from jobflow.functions.documents import manifest_json, manifest_uri
 from jobflow.functions.times import plus_micros
 from jobflow.operators import eligibility, fair_share
 from jobflow.operators.payloads import DISPATCHED_TYPES, with_payload
-from jobflow.operators.tasks import MAX_TASKS_PER_CLUSTER, cluster_capacity
-from jobflow.plans.writes import after_stored_rows, patch, state_rows, timed_run
+from jobflow.operators.tasks import MAX_TASKS_PER_CLUSTER, assign_clusters, awaiting_launch, cluster_capacity
+from jobflow.plans.writes import after_stored_rows, patch, state_rows, timed_run, unrecorded
+from jobflow.sources.scratch import materialize
 from jobflow.sources.store import Change, Store
 
 PICKS = "picks"
 SINGLE_PICKS = "single_picks"
 DISPATCHED_MANIFESTS = "dispatched_manifests"
+LAUNCH_PLANS = "launch_plans"
+LAUNCH_REQUESTS = "launch_requests"
 
 SCHEDULER_TABLES = ("jobs", "job_state", "payloads", "organization_quota")
 _PICK_COLUMNS = ["job_id", "pick_number", "organization_id", "user_id", "available_at", "last_stored_at"]
@@ -61,6 +64,28 @@ def submit_next_job(store: Store, run_time: datetime) -> DataFrame:
     return timed_run(store, SINGLE_PICKS, run_time, decide, act)
 
 
+def request_launches(
+    store: Store, run_time: datetime, bucket: str, max_tasks: int = MAX_TASKS_PER_CLUSTER
+) -> DataFrame:
+    """Ask once per submission for a task on a cluster with room. Jobs that find none wait for the next run."""
+
+    def decide(change: Change) -> DataFrame:
+        jobs, job_state, tasks = change.before.read_all("jobs", "job_state", "tasks")
+        awaiting = materialize(awaiting_launch(jobs, job_state, tasks))
+        unasked = unrecorded(change, awaiting, LAUNCH_REQUESTS, "submission")
+        return assign_clusters(unasked, cluster_capacity(tasks, max_tasks)).withColumns(
+            {
+                "manifest_uri": manifest_uri(bucket, F.col("job_id")),
+                "outcome": first_match({"no_room": F.col("cluster_arn").isNull()}, "requested"),
+            }
+        )
+
+    def act(change: Change, planned: DataFrame) -> None:
+        change.append(LAUNCH_REQUESTS, planned.where(F.col("outcome") == "requested").drop("outcome"))
+
+    return timed_run(store, LAUNCH_PLANS, run_time, decide, act)
+
+
 def _submit(change: Change, picks: DataFrame, origin: str, fails: Column) -> None:
     # A microsecond between picks keeps their order in the log, where the next run looks it up.
     picked_at = F.greatest(plus_micros("run_at", F.col("pick_number") - 1), "available_at")

@@ -12,7 +12,7 @@ from jobflow import states
 from jobflow.functions.times import instant
 from jobflow.operators import events as decide
 from jobflow.operators.keyed import PACKAGE
-from jobflow.plans.writes import after_stored_rows, cancelled_if, patch, state_rows
+from jobflow.plans.writes import after_stored_rows, cancelled_if, patch, quarantine, state_rows, unrecorded
 from jobflow.sources.store import Store
 
 EVENT_OUTCOMES = "event_outcomes"
@@ -23,12 +23,11 @@ PACKAGE_EFFECTS = "package_effects"
 def apply_job_events(store: Store, events: DataFrame, run_time: datetime) -> DataFrame:
     """Append a state row per acceptable event and carry completion and tasks over to the jobs."""
     with store.change() as change:
-        new = change.unrecorded(events, EVENT_OUTCOMES, "event_id")
+        new = unrecorded(change, events, EVENT_OUTCOMES, "event_id")
         decided = decide.event_outcomes(new, *change.before.read_all("jobs", "job_state"))
         outcomes = change.append(EVENT_OUTCOMES, decided).result()
 
         is_applied = F.col("outcome") == "applied"
-        reasons = outcomes.where(~is_applied).select("event_id", F.col("outcome").alias("reason"))
         new_states = state_rows(
             outcomes.where(is_applied),
             "event",
@@ -37,7 +36,7 @@ def apply_job_events(store: Store, events: DataFrame, run_time: datetime) -> Dat
             created_at=after_stored_rows(instant(run_time)),
             sequence=F.col("event_id"),
         )
-        change.append(REJECTED_EVENTS, events.distinct().join(reasons, "event_id"))
+        quarantine(change, REJECTED_EVENTS, events.distinct(), outcomes.where(~is_applied), "event_id")
         change.append("job_state", new_states)
         patch(change, "jobs", _job_patches(outcomes.where(is_applied), run_time), ["id"])
     return outcomes
@@ -59,7 +58,7 @@ def _job_patches(applied: DataFrame, run_time: datetime) -> DataFrame:
 def sync_package_states(store: Store, events: DataFrame, run_time: datetime) -> DataFrame:
     """Give each package the state of its last event, and cancel the jobs whose package is gone."""
     with store.change() as change:
-        new = change.unrecorded(events, PACKAGE_EFFECTS, "event_id")
+        new = unrecorded(change, events, PACKAGE_EFFECTS, "event_id")
         decided = decide.package_effects(new, *change.before.read_all("payloads", "manifests", "packages"))
         effects = change.append(PACKAGE_EFFECTS, decided).result()
 

@@ -41,6 +41,12 @@ def load_job_store(store: Store, source: str) -> DataFrame:
     return reduce(DataFrame.union, verdicts).groupBy("table_name", "verdict").agg(F.count("*").alias("row_count"))
 
 
+def load_listing(store: Store, table: str, rows: DataFrame) -> DataFrame:
+    """Replace the store's copy of a table that another system owns, such as the task listing."""
+    with store.change() as change:
+        return change.replace(table, rows).result()
+
+
 def ingest_service_log(store: Store, log_lines: DataFrame) -> DataFrame:
     """Store the JSON lines of the log as typed rows, and the others as they are. Returns both kinds."""
     parsed = F.col("parsed")

@@ -13,8 +13,11 @@ from jobflow.sources.scratch import materialize
 from jobflow.sources.store import Change, Store
 
 BAD_PACKAGE_IDS = "bad_package_ids"
+PURGED_JOBS = "purged_jobs"
 LAST_ENTRIES = "last_entries"
 
+MAX_FOLDERS = 10
+
 
 def backfill_completed(store: Store, run_time: datetime) -> DataFrame:
     """Set the completed flag of every job whose current state is an end state. Returns all jobs' flags."""
@@ -54,7 +57,7 @@ def purge_gone_packages(store: Store) -> DataFrame:
     """Drop the payloads of deleted packages with their jobs and state rows. Returns what was dropped."""
     with store.change() as change:
         payloads, jobs, job_state, register = change.before.read_all("payloads", "jobs", "job_state", "packages")
-        purged = materialize(packages.jobs_to_purge(payloads, jobs, register))
+        purged = change.append(PURGED_JOBS, packages.jobs_to_purge(payloads, jobs, register)).result()
         purged_payloads = purged.select(F.col("payload_id").alias("id")).distinct()
         change.replace("payloads", payloads.join(purged_payloads, "id", "left_anti"))
         change.replace("jobs", jobs.join(purged.select(F.col("job_id").alias("id")), "id", "left_anti"))
@@ -62,15 +65,26 @@ def purge_gone_packages(store: Store) -> DataFrame:
     return packages.purge_summary(purged, job_state)
 
 
-def refresh_current_state(store: Store, new_rows: DataFrame) -> DataFrame:
+def refresh_current_state(store: Store, new_rows: DataFrame | None = None) -> DataFrame:
     """Merge newly stored log rows into the table of last entries, without reading the rest of the log.
 
-    Returns the jobs that have new rows, with the ``change_kind`` of each.
+    By default these are the rows appended to the store's log since the last such refresh. Returns the jobs
+    that have new rows, with the ``change_kind`` of each.
     """
     with store.change() as change:
+        if new_rows is None:
+            new_rows = _unmerged_rows(store, change)
         return merge_last_entries(change, LAST_ENTRIES, new_rows)
 
 
+def _unmerged_rows(store: Store, change: Change) -> DataFrame:
+    merged_version = change.progress.get(LAST_ENTRIES)
+    change.progress[LAST_ENTRIES] = change.before.version
+    if merged_version is None:
+        return change.before.read("job_state")
+    return change.before.added_since("job_state", store.tables(merged_version))
+
+
 def merge_last_entries(change: Change, table: str, new_rows: DataFrame) -> DataFrame:
     """The work of ``refresh_current_state`` as part of a larger change."""
     stored = change.before.read_or_empty(table, like=state_log.last_entries(new_rows))
@@ -79,14 +93,11 @@ def merge_last_entries(change: Change, table: str, new_rows: DataFrame) -> DataF
     return merged
 
 
-def consolidate_tables(store: Store) -> list[str]:
-    """Rewrite the tables that many changes have spread over many folders. Returns their names."""
+def consolidate_tables(store: Store, max_folders: int = MAX_FOLDERS) -> list[str]:
+    """Rewrite the Parquet tables that are spread over more than ``max_folders``. Returns their names."""
     with store.change() as change:
-        scattered = [
-            name
-            for name, layout in change.before.layouts.items()
-            if not layout.shards and len(layout.folders) + len(layout.changes) > 1
-        ]
+        layouts = change.before.layouts.items()
+        scattered = [name for name, layout in layouts if layout.folder_count > max_folders and not layout.shards]
         for name in scattered:
             change.replace(name, change.before.read(name))
     return scattered

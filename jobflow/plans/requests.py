@@ -11,7 +11,15 @@ from jobflow import states
 from jobflow.functions.documents import manifest_json
 from jobflow.operators import ordered
 from jobflow.operators import requests as decide
-from jobflow.plans.writes import after_stored_rows, cancelled_if, patch, state_rows
+from jobflow.plans.writes import (
+    after_stored_rows,
+    cancelled_if,
+    patch,
+    quarantine,
+    queue_uploads,
+    state_rows,
+    unrecorded,
+)
 from jobflow.sources.schemas import TASK_ID
 from jobflow.sources.scratch import materialize
 from jobflow.sources.store import Change, Store, Tables
@@ -27,7 +35,7 @@ PACKAGE_ACTIONS = "package_actions"
 def create_jobs(store: Store, requests: DataFrame) -> DataFrame:
     """Insert the payload, job and first state of each new id, and queue the manifests of uploads."""
     with store.change() as change:
-        new = change.unrecorded(requests, CREATE_OUTCOMES, "request_id")
+        new = unrecorded(change, requests, CREATE_OUTCOMES, "request_id")
         decided = decide.creation_outcomes(new, *change.before.read_all("jobs", "job_state"))
         outcomes = change.append(CREATE_OUTCOMES, decided).result()
         _quarantine(change, requests, outcomes.where(~F.col("outcome").isin("created", "accepted")))
@@ -40,7 +48,7 @@ def _with_payload_rows(tables: Tables, requests: DataFrame, outcomes: DataFrame)
     used_ids = tables.read("payloads").select("id").union(tables.read("jobs").select("payload_id"))
     last_id = used_ids.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
     created = outcomes.where(F.col("outcome") == "created")
-    numbered = ordered.scan_stored(created, [], decide.ARRIVAL, number=ordered.row_number())
+    numbered = ordered.numbered(created, decide.ARRIVAL, "number")
     bodies = requests.where(F.col("operation") == decide.CREATE).select("request_id", F.col("body").alias("payload"))
     return materialize(numbered.join(bodies, "request_id").withColumn("payload_id", last_id + F.col("number")))
 
@@ -62,19 +70,17 @@ def _insert_jobs(change: Change, created: DataFrame) -> None:
     first_states = state_rows(
         created, "request", [F.col("state")], sent_at=now, created_at=now, sequence=F.col("request_id")
     )
-    messages = created.where(F.col("route") == "upload_queue").select(
-        F.concat(F.lit("created-"), "job_id").alias("message_id"), now.alias("sent_at"), manifest_json().alias("body")
-    )
+    uploads = created.where(F.col("route") == "upload_queue")
     change.append("payloads", payloads)
     change.append("jobs", jobs)
     change.append("job_state", first_states)
-    change.append("upload_queue", messages)
+    queue_uploads(change, uploads, F.concat(F.lit("created-"), "job_id"), now, manifest_json())
 
 
 def complete_uploads(store: Store, requests: DataFrame) -> DataFrame:
     """Finish or fail uploading jobs, tell the register, and cancel those whose package is gone."""
     with store.change() as change:
-        new = change.unrecorded(requests, UPLOAD_OUTCOMES, "request_id")
+        new = unrecorded(change, requests, UPLOAD_OUTCOMES, "request_id")
         decided = decide.upload_outcomes(new, *change.before.read_all("jobs", "job_state", "payloads", "packages"))
         outcomes = change.append(UPLOAD_OUTCOMES, decided).result()
         _quarantine(change, requests, outcomes.where(~F.col("outcome").isin("completed", "ignored")))
@@ -101,7 +107,7 @@ def complete_uploads(store: Store, requests: DataFrame) -> DataFrame:
 def set_quotas(store: Store, requests: DataFrame) -> DataFrame:
     """Insert or update the quota of each organization from its last usable request."""
     with store.change() as change:
-        new = change.unrecorded(requests, QUOTA_OUTCOMES, "request_id")
+        new = unrecorded(change, requests, QUOTA_OUTCOMES, "request_id")
         outcomes = change.append(QUOTA_OUTCOMES, decide.quota_outcomes(new)).result()
         _quarantine(change, requests, outcomes.where(F.col("outcome") != "applied"))
         quotas = decide.quotas_after(change.before.read("organization_quota"), outcomes)
@@ -113,17 +119,13 @@ def set_quotas(store: Store, requests: DataFrame) -> DataFrame:
 def update_payloads(store: Store, requests: DataFrame) -> DataFrame:
     """Replace the text of each payload by the last valid update for one of its jobs."""
     with store.change() as change:
-        new = change.unrecorded(requests, PAYLOAD_UPDATE_OUTCOMES, "request_id")
-        jobs, payloads = change.before.read_all("jobs", "payloads")
-        decided = decide.payload_update_outcomes(new, jobs, payloads)
+        new = unrecorded(change, requests, PAYLOAD_UPDATE_OUTCOMES, "request_id")
+        decided = decide.payload_update_outcomes(new, *change.before.read_all("jobs", "payloads"))
         outcomes = change.append(PAYLOAD_UPDATE_OUTCOMES, decided).result()
         _quarantine(change, requests, outcomes.where(F.col("outcome") != "applied"))
-        changed = decide.payloads_after(payloads, outcomes).where(F.col("request_id").isNotNull())
-        change.upsert("payloads", changed.drop("request_id"), ["id"])
+        patch(change, "payloads", decide.winning_updates(outcomes).drop("request_id"), ["id"])
     return outcomes
 
 
 def _quarantine(change: Change, requests: DataFrame, rejected: DataFrame) -> None:
-    """Keep the rejected requests as they were sent, with the reason."""
-    reasons = rejected.select("request_id", F.col("outcome").alias("reason"))
-    change.append(REJECTED_REQUESTS, requests.join(reasons, "request_id"))
+    quarantine(change, REJECTED_REQUESTS, requests, rejected, "request_id")

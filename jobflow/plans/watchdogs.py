@@ -10,7 +10,7 @@ from jobflow import states
 from jobflow.functions.documents import json_object, public_task
 from jobflow.functions.times import instant
 from jobflow.operators import stuck, tasks
-from jobflow.plans.writes import after_stored_rows, announce_package_states, patch, state_rows, timed_run
+from jobflow.plans.writes import after_stored_rows, announce_package_states, patch, queue_uploads, state_rows, timed_run
 from jobflow.sources.scratch import materialize_counting
 from jobflow.sources.store import Change, Store
 
@@ -74,10 +74,8 @@ def resend_stuck_uploads(
 
     def act(change: Change, decisions: DataFrame) -> None:
         message_id = F.concat_ws("-", F.lit("resent"), "job_id", F.unix_micros("run_at"))
-        messages = decisions.where(F.col("outcome") == "resent").select(
-            message_id.alias("message_id"), F.col("run_at").alias("sent_at"), F.col("manifest").alias("body")
-        )
-        change.append("upload_queue", messages)
+        resent = decisions.where(F.col("outcome") == "resent")
+        queue_uploads(change, resent, message_id, F.col("run_at"), F.col("manifest"))
 
     return timed_run(store, STUCK_UPLOADS, run_time, decide, act)
 

@@ -1,4 +1,4 @@
-"""The writes that the jobs share: new state rows, patched columns and the reports of timed runs."""
+"""The writes that the jobs share: new state rows, patched columns, outboxes, quarantines and run reports."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -9,10 +9,25 @@ from pyspark.sql import functions as F
 from jobflow import states
 from jobflow.functions.identifiers import state_row_id
 from jobflow.functions.times import epoch_micros, instant, plus_micros
+from jobflow.operators.keyed import narrowed
 from jobflow.sources.store import Change, Store
 
-# What the package register is to be told, by whichever job found it out.
+# What the package register and the upload consumer are to be told, by whichever job found it out.
 PACKAGE_UPDATES = "package_updates"
+UPLOAD_MESSAGES = "upload_messages"
+
+
+def unrecorded(change: Change, rows: DataFrame, table: str, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is not yet in ``table``: what is left to do of a repeated batch."""
+    if not change.before.has(table):
+        return rows
+    return rows.join(narrowed(change.before.read(table), rows, key), key, "left_anti")
+
+
+def quarantine(change: Change, table: str, rows: DataFrame, rejected: DataFrame, key: str) -> None:
+    """Keep the ``rows`` that were ``rejected`` as they came, with their outcome as the ``reason``."""
+    reasons = rejected.select(key, F.col("outcome").alias("reason"))
+    change.append(table, narrowed(rows, reasons, key).join(reasons, key))
 
 
 def state_rows(
@@ -59,7 +74,8 @@ def patch(
     ``merges`` may name another way to combine a column's new and stored value.
     """
     columns = [name for name in patches.columns if name not in key]
-    joined = change.before.read(table).join(patches.select(*key, F.struct(columns).alias("new")), key)
+    stored = narrowed(change.before.read(table), patches, key)
+    joined = stored.join(patches.select(*key, F.struct(columns).alias("new")), key)
     merged = {name: merges.get(name, F.coalesce)(F.col("new")[name], F.col(name)) for name in columns}
     change.upsert(table, joined.withColumns(merged).drop("new"), key)
 
@@ -72,6 +88,12 @@ def announce_package_states(change: Change, rows: DataFrame, sent_at: Column) ->
     change.append(PACKAGE_UPDATES, updates)
 
 
+def queue_uploads(change: Change, rows: DataFrame, message_id: Column, sent_at: Column, body: Column) -> None:
+    """Send a manifest per row to the upload consumer. It counts as queued until the queue is listed anew."""
+    messages = rows.select(message_id.alias("message_id"), sent_at.alias("sent_at"), body.alias("body"))
+    change.append(UPLOAD_MESSAGES, messages, also_to=["upload_queue"])
+
+
 def timed_run(
     store: Store,
     report: str,

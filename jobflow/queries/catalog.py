@@ -20,7 +20,19 @@ from jobflow.queries import (
     watchdogs,
 )
 
-TOPICS = (jobs, requests, scheduling, watchdogs, feeds, streams, packages, service_log, maintenance, reports, predictions)
+TOPICS = (
+    jobs,
+    requests,
+    scheduling,
+    watchdogs,
+    feeds,
+    streams,
+    packages,
+    service_log,
+    maintenance,
+    reports,
+    predictions,
+)
 
 _SQL = files("jobflow.queries") / "sql"
 _USES = "-- uses:"

@@ -30,7 +30,9 @@ def trial_store(spark: SparkSession, data_dir: str | None) -> Store:
     return Store(spark, scratch_folder(spark, "store"), source=data_dir)
 
 
-def trial_stream(spark: SparkSession, data_dir: str, table: str) -> tuple[StreamRun, DataFrame]:
+def trial_stream(
+    spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
+) -> tuple[StreamRun, DataFrame]:
     """A run on a ``trial_store``, and one of its tables replayed as a stream."""
     store = trial_store(spark, data_dir)
-    return StreamRun(store, f"{store.root}/_checkpoint"), replay_table(store.tables(), table, REPLAY_BATCHES)
+    return StreamRun(store, f"{store.root}/_checkpoint"), replay_table(store.tables(), table, batches)

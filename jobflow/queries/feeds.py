@@ -39,6 +39,11 @@ def decode_status_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode(*read(spark, data_dir, "status_messages")).drop("message_id", "received_at", "body")
 
 
+def status_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many status deliveries were repeats, unreadable or late, to notice a failing queue."""
+    return messages.delivery_health(*read(spark, data_dir, "status_messages"))
+
+
 def message_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """State changes that tasks reported but that never reached the log."""
     return messages.unlogged_reports(*read(spark, data_dir, "status_messages", "jobs", "job_state"))

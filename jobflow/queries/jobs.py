@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobflow.operators import job_views, state_log
 from jobflow.queries.common import SNAPSHOT, read
@@ -26,9 +25,7 @@ def job_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_job_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered steps of the jobs that are not completed, to see how each got where it is."""
-    jobs, job_state = read(spark, data_dir, "jobs", "job_state")
-    open_jobs = jobs.where(~F.col("completed"))
-    return state_log.history(open_jobs, state_log.rows_of(job_state, open_jobs))
+    return state_log.open_history(*read(spark, data_dir, "jobs", "job_state"))
 
 
 def jobs_in_motion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +48,6 @@ def terminal_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_views.terminal_notifications(*read(spark, data_dir, "jobs", "job_state"))
 
 
-def job_state_as_of(
-    spark: SparkSession, data_dir: str, moment: datetime = SNAPSHOT - timedelta(hours=12)
-) -> DataFrame:
+def job_state_as_of(spark: SparkSession, data_dir: str, moment: datetime = SNAPSHOT - timedelta(hours=12)) -> DataFrame:
     """Each job's state at a past moment, both as it was and as the service knew it then."""
     return state_log.state_as_of(*read(spark, data_dir, "jobs", "job_state"), moment)

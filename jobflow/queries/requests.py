@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobflow.operators import answers, paging
-from jobflow.operators.requests import payloads_after, quotas_after
+from jobflow.operators.requests import quotas_after, winning_updates
 from jobflow.plans import exports, requests
 from jobflow.queries.common import read, trial_store
 
@@ -29,8 +29,9 @@ def set_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace payloads as requested, and list every payload with the request that set its text."""
-    api_requests, payloads = read(spark, data_dir, "api_requests", "payloads")
-    updated = payloads_after(payloads, requests.update_payloads(trial_store(spark, data_dir), api_requests))
+    store = trial_store(spark, data_dir)
+    winners = winning_updates(requests.update_payloads(store, store.read("api_requests")))
+    updated = store.read("payloads").join(winners.select("id", "request_id"), "id", "left")
     return updated.select(F.col("id").alias("payload_id"), "payload", "package_id", "updated_at", "request_id")
 
 
@@ -52,5 +53,4 @@ def answer_package_state_requests(spark: SparkSession, data_dir: str) -> DataFra
 
 def answer_package_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request for a page of a package's jobs, with the cursor of the page after it."""
-    api_requests, *tables = read(spark, data_dir, "api_requests", "jobs", "job_state", "payloads")
-    return paging.page_answers(api_requests, paging.listed_jobs(*tables))
+    return paging.page_answers(*read(spark, data_dir, "api_requests", "jobs", "job_state", "payloads"))

@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobflow.operators import eligibility, fair_share, tasks
+from jobflow.operators import eligibility, fair_share, queueing, tasks
 from jobflow.plans import dispatch
 from jobflow.plans.dispatch import SCHEDULER_TABLES
-from jobflow.queries.common import SNAPSHOT, read, trial_store
+from jobflow.queries.common import MANIFEST_BUCKET, SNAPSHOT, read, trial_store
 
 
 def schedule_and_dispatch(
@@ -18,6 +18,18 @@ def schedule_and_dispatch(
     return picks.select("job_id", "pick_number", "organization_id", "user_id", "manifest_type", "new_state")
 
 
+def plan_task_launches(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = SNAPSHOT,
+    bucket: str = MANIFEST_BUCKET,
+    max_tasks: int = tasks.MAX_TASKS_PER_CLUSTER,
+) -> DataFrame:
+    """Spread the submitted jobs that have no task yet over the clusters that have room."""
+    planned = dispatch.request_launches(trial_store(spark, data_dir), run_time, bucket, max_tasks)
+    return planned.select("job_id", "launch_number", "cluster_arn", "payload_id", "manifest_uri")
+
+
 def next_job(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT) -> DataFrame:
     """Submit the one job that is first in the fair order."""
     pick = dispatch.submit_next_job(trial_store(spark, data_dir), run_time)
@@ -49,6 +61,11 @@ def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return eligibility.quota_usage(*read(spark, data_dir, *SCHEDULER_TABLES))
 
 
+def backlog_drain_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each organization's backlog will last, and whether its quota or one package holds it up."""
+    return queueing.drain_estimates(*read(spark, data_dir, *SCHEDULER_TABLES))
+
+
 def busy_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packages that a job in motion has locked, and how many jobs wait behind each."""
     return eligibility.busy_packages(*read(spark, data_dir, *SCHEDULER_TABLES))

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from jobflow.plans import cycle
-from jobflow.queries.common import END_OF_FEEDS, SNAPSHOT, trial_stream
-from jobflow.streaming import aggregates, bursts, load_counts, monitor, timeouts
+from jobflow.queries.common import END_OF_FEEDS, MANIFEST_BUCKET, SNAPSHOT, trial_stream
+from jobflow.streaming import aggregates, bursts, counts, monitor, timeouts
 
 
 def status_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,8 @@ def current_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_motion_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each organization's counts of waiting and moving jobs, and whether it is at its quota."""
     run, job_state = trial_stream(spark, data_dir, "job_state")
-    load_counts.track_load(run, job_state)
-    return run.store.read(load_counts.LOAD_COUNTS)
+    counts.track_load(run, job_state)
+    return run.store.read(counts.LOAD_COUNTS)
 
 
 def job_timeout_stream(spark: SparkSession, data_dir: str, until: datetime = SNAPSHOT) -> DataFrame:
@@ -62,8 +62,8 @@ def task_runtime_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each organization's share of failed jobs in sliding one-hour windows."""
     run, job_state = trial_stream(spark, data_dir, "job_state")
-    aggregates.track_failure_rates(run, job_state)
-    return run.store.read(aggregates.FAILURE_RATES)
+    counts.track_failure_rates(run, job_state)
+    return counts.failure_rates(run.store)
 
 
 def submission_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +75,5 @@ def submission_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_service_cycle(spark: SparkSession, data_dir: str, run_time: datetime = END_OF_FEEDS) -> DataFrame:
     """Run requests, monitor, watchdogs and scheduler on one store, and count each step's outcomes."""
-    run, status_messages = trial_stream(spark, data_dir, "status_messages")
-    return cycle.run_cycle(run, run.store.read("api_requests"), status_messages, run_time)
+    run, status_messages = trial_stream(spark, data_dir, "status_messages", batches=1)
+    return cycle.run_cycle(run, run.store.read("api_requests"), status_messages, run_time, MANIFEST_BUCKET)

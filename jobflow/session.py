@@ -2,20 +2,37 @@
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# For any session that runs the jobs.
+JOB_SETTINGS = {
     # A JSON object that repeats a key is still an object.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Unlike the legacy encoding this one has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split the partition of a hot join key even where that costs a further shuffle.
+    # Split the partition of a hot join key early, and even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    # Dividing rows between a table and its quarantine then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streaming state has a row per job or message, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# For a session of the library's own: these are fixed at its start, or would change what other code writes.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the legacy encoding this one has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream that runs for months must not keep the intermediate results of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A batch or a cycle repeats several hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -25,8 +42,8 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Give the session the library's defaults, leaving alone whatever its owner has set."""
-    settings = dict(DEFAULT_SETTINGS)
+    """Give the session the ``JOB_SETTINGS``, leaving alone whatever its owner has set."""
+    settings = dict(JOB_SETTINGS)
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for name, value in settings.items():
@@ -37,14 +54,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a configured session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = (
-        SparkSession.builder.appName("jobflow")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=settings or {})
-    )
+    builder = SparkSession.builder.appName("jobflow").config(map=SESSION_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

@@ -1,36 +1,68 @@
-"""Feeds read as streams: folders into which Parquet files keep arriving."""
+"""Feeds: folders into which files of messages, requests, events, state rows or log lines keep arriving."""
 
 import math
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from jobflow.functions.times import parse_iso_time
+from jobflow.sources.files import Location
 from jobflow.sources.schemas import SCHEMAS
 from jobflow.sources.scratch import scratch_folder
 from jobflow.sources.store import Tables
 
+# "parquet" and "json" files hold rows of the table. "text" files are the log as the service writes it.
+FileFormat = Literal["parquet", "json", "text"]
+
 DEFAULT_FILES_PER_BATCH = 1000
 
 _LEAST_ROWS_PER_TASK = 20_000
 
 
+def read_files(spark: SparkSession, path: str, table: str, file_format: FileFormat = "parquet") -> DataFrame:
+    """The files at ``path`` as one batch with the schema of ``table``."""
+    return _load(spark.read, path, table, file_format)
+
+
 def read_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    file_format: FileFormat = "parquet",
 ) -> DataFrame:
     """The files in ``folder`` as a stream with the schema of ``table``, throttled per batch."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, table, file_format)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, path: str, table: str, file_format: FileFormat) -> DataFrame:
+    if file_format != "text":
+        return reader.load(path, file_format, SCHEMAS[table], mode="FAILFAST", timeZone="UTC")
+    if table != "log_lines":
+        raise ValueError(f"{table} cannot be read from plain text")
+    logged_at = parse_iso_time(F.get_json_object("value", "$.timestamp"))
+    return reader.text(path).select(
+        F.coalesce(logged_at, "_metadata.file_modification_time").alias("ts"), F.col("value").alias("line")
+    )
 
 
 def replay_table(tables: Tables, table: str, batches: int) -> DataFrame:
     """A stored table as a stream of about so many batches, to run a streaming job over history.
 
-    A folder with enough files is read in place. Anything else is first cut into files, rows unchanged.
+    A table with enough files in one place is read there. Any other is first cut into files, rows unchanged.
     """
     spark, layout, rows = tables.spark, tables.layouts[table], tables.read(table)
-    folder, file_count = layout.folders[0], len(rows.inputFiles())
-    if file_count < batches or len(layout.folders) > 1 or layout.changes:
+    path, file_count = layout.folders[0], len(rows.inputFiles())
+    if file_count < batches or layout.folder_count > 1:
         batch_rows = math.ceil(rows.count() / batches)
         tasks = min(spark.sparkContext.defaultParallelism, batch_rows // _LEAST_ROWS_PER_TASK + 1)
-        folder = scratch_folder(spark, f"{table}-feed")
-        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(folder)
-        file_count = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, table, max(1, math.ceil(file_count / batches)))
+        path = scratch_folder(spark, f"{table}-feed")
+        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(path)
+        file_count = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
+    elif not Location(spark, path).is_folder():
+        # A stream reads a folder or a pattern, so a single file is given as a pattern that matches only it.
+        parent, name = path.rsplit("/", 1)
+        path = f"{parent}/{{{name}}}"
+    return read_feed(spark, path, table, max(1, math.ceil(file_count / batches)))

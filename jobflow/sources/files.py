@@ -20,6 +20,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._system.getFileStatus(self._path).isDirectory()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -7,7 +7,7 @@ A store has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -43,6 +43,10 @@ class Layout:
     changes: list[str] = field(default_factory=list)
     shards: int = 0
 
+    @property
+    def folder_count(self) -> int:
+        return len(self.folders) + len(self.changes)
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -58,10 +62,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows, with its declared schema."""
-        layout = self.layouts[name]
-        if layout.shards:
-            return self._documents(layout.folders)
-        rows = self.spark.read.schema(layout.schema).parquet(*layout.folders)
+        layout = self._layout(name)
+        rows = self._rows_in(layout, layout.folders)
         if not layout.changes:
             return rows
         changes = _read_changes(self.spark, layout)
@@ -76,16 +78,32 @@ class Tables:
         """The table, or no rows with the columns of ``like`` if nothing has been written to it yet."""
         return self.read(name) if self.has(name) else like.where(F.lit(False))
 
+    def added_since(self, name: str, earlier: "Tables") -> DataFrame:
+        """The rows appended after an ``earlier`` version; all rows if the table has been rewritten since."""
+        layout, seen = self._layout(name), set(earlier.layouts[name].folders if earlier.has(name) else [])
+        return self._rows_in(layout, [folder for folder in layout.folders if folder not in seen])
+
     def find_documents(self, name: str, value: str | int) -> DataFrame:
         """The documents whose lookup member has this value. Only one shard is read."""
-        layout = self.layouts[name]
+        layout = self._layout(name)
         shard = self.spark.range(1).select(_shard(F.lit(value), layout.shards)).first()[0]
         folders = [f"{folder}/shard={shard}" for folder in layout.folders]
-        documents = self._documents([folder for folder in folders if Location(self.spark, folder).exists()])
+        documents = self._rows_in(layout, [folder for folder in folders if Location(self.spark, folder).exists()])
         return documents.where(F.get_json_object("document", f"$.{layout.key[0]}") == str(value))
 
-    def _documents(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(_DOCUMENT_COLUMNS).text(folders, recursiveFileLookup=True)
+    def describe(self) -> DataFrame:
+        """Per table the number of folders that a read has to open."""
+        rows = [(name, self.version, len(layout.folders), len(layout.changes)) for name, layout in self.layouts.items()]
+        return self.spark.createDataFrame(sorted(rows), "table string, version bigint, folders int, change_folders int")
+
+    def _layout(self, name: str) -> Layout:
+        if not self.has(name):
+            raise LookupError(f"there is no table {name}, only: {', '.join(sorted(self.layouts))}")
+        return self.layouts[name]
+
+    def _rows_in(self, layout: Layout, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(layout.schema)
+        return reader.text(folders, recursiveFileLookup=True) if layout.shards else reader.parquet(*folders)
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
@@ -112,6 +130,13 @@ class Store:
         if _read_version(spark, self.root) is None:
             self._publish(Tables(spark, 0, open_tables(spark, source).layouts if source else {}, {}))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "Store":
+        """The store at ``root``; a mistyped location is an error and not a new, empty store."""
+        if _read_version(spark, root) is None:
+            raise LookupError(f"there is no store at {root}")
+        return cls(spark, root)
+
     def tables(self, version: int | None = None) -> Tables:
         """The given version, by default the latest."""
         tables = _read_version(self.spark, self.root, version)
@@ -160,15 +185,12 @@ class Change:
         self.progress[job] = position
         return True
 
-    def unrecorded(self, rows: DataFrame, table: str, key: str) -> DataFrame:
-        """The ``rows`` whose ``key`` is not yet in ``table``: what is left to do of a repeated batch."""
-        return rows.join(self.before.read(table), key, "left_anti") if self.before.has(table) else rows
-
-    def append(self, name: str, rows: DataFrame) -> "Future[DataFrame]":
-        """Add rows to a table, which is created if need be."""
+    def append(self, name: str, rows: DataFrame, also_to: Sequence[str] = ()) -> "Future[DataFrame]":
+        """Add rows to a table, which is created if need be. Any further tables share the one copy."""
         folder = self._new_folder(name)
-        layout = self._layout_before(name, rows)
-        self._declare(name, replace(layout, folders=[*layout.folders, folder]))
+        for table in (name, *also_to):
+            layout = self.before.layouts.get(table) or Layout(_schema(table, rows))
+            self._declare(table, replace(layout, folders=[*layout.folders, folder]))
         return self._write(rows, folder)
 
     def replace(self, name: str, rows: DataFrame) -> "Future[DataFrame]":
@@ -213,9 +235,7 @@ class Change:
         self._declare(name, replace(layout, changes=[*layout.changes, folder]))
         self._write(changes, folder)
 
-    def export(
-        self, name: str, rows: DataFrame, text: Column | str, by: tuple[str, str], keep: bool = False
-    ) -> None:
+    def export(self, name: str, rows: DataFrame, text: Column | str, by: tuple[str, str], keep: bool = False) -> None:
         """Write the JSON in ``text`` as a table of documents, in place of the earlier ones unless ``keep``.
 
         ``by`` names a column of ``rows`` and the member of the documents that holds the same value.
@@ -235,9 +255,6 @@ class Change:
             write.result()
         return replace(self.before, layouts=self.before.layouts | self._layouts, progress=self.progress)
 
-    def _layout_before(self, name: str, rows: DataFrame) -> Layout:
-        return self.before.layouts.get(name) or Layout(_schema(name, rows))
-
     def _new_folder(self, name: str) -> str:
         return f"{self._root}/{name}/{self.before.version + 1}-{uuid4().hex}"
 

@@ -19,7 +19,6 @@ ALARMS = "alarms"
 CURRENT_STATES = "current_states"
 DISTINCT_MESSAGES = "distinct_messages"
 TASK_RUNTIMES = "task_runtimes"
-FAILURE_RATES = "failure_rates"
 
 
 def watch_alarms(
@@ -67,20 +66,3 @@ def track_task_runtimes(run: StreamRun, status_messages: DataFrame) -> None:
         )
     )
     run.keep_table(runtimes, TASK_RUNTIMES, ["job_id", "task_arn"])
-
-
-def track_failure_rates(run: StreamRun, job_state: DataFrame, length: str = "60 minutes", slide: str = "15 minutes") -> None:
-    """Keep each organization's share of failed endings in the sliding windows that have a failure."""
-    owners = state_log.by_job_id(run.store.read("jobs")).select("job_id", "organization_id")
-    rates = (
-        job_state.where(F.col("state").isin(states.TERMINAL))
-        .select("job_id", "state", "sent_at")
-        .dropDuplicates()
-        .join(owners, "job_id")
-        .groupBy("organization_id", F.window("sent_at", length, slide))
-        .agg(F.count("*").alias("endings"), F.count_if(F.col("state").isin(states.FAILURES)).alias("failures"))
-        .where(F.col("failures") > 0)
-        .select("organization_id", F.col("window.start").alias("window_start"), "endings", "failures")
-        .withColumn("failure_rate", F.col("failures") / F.col("endings"))
-    )
-    run.keep_table(rates, FAILURE_RATES, ["organization_id", "window_start"])

@@ -8,13 +8,12 @@ from jobflow.operators import messages
 from jobflow.operators.keyed import first_per_key
 from jobflow.plans.dead_letters import set_aside
 from jobflow.plans.writes import after_stored_rows, announce_package_states, cancelled_if, patch, state_rows
-from jobflow.sources.store import Change
+from jobflow.sources.store import Change, Tables
 from jobflow.streaming.runner import StreamRun
 
 DELIVERIES = "deliveries"
-MONITORED_JOBS = "monitored_jobs"
 
-_RUN_IS_OPEN = "monitor run is open"
+_OPEN_RUN = "version at which the open monitor run began"
 
 
 def monitor_status(run: StreamRun, status_messages: DataFrame) -> None:
@@ -24,24 +23,18 @@ def monitor_status(run: StreamRun, status_messages: DataFrame) -> None:
     neither arrival order nor batch size changes an outcome. A continuous run looks anew for each batch.
     """
     if run.interval:
-        run.each_batch(status_messages, lambda change, batch: _apply(change, batch, _monitored_jobs(change)))
+        run.each_batch(status_messages, lambda change, batch: _apply(change, batch, change.before))
         return
     with run.store.change() as change:
-        if not change.progress.get(_RUN_IS_OPEN):
-            change.replace(MONITORED_JOBS, _monitored_jobs(change))
-            change.progress[_RUN_IS_OPEN] = 1
-    monitored = run.store.read(MONITORED_JOBS)
-    run.each_batch(status_messages, lambda change, batch: _apply(change, batch, monitored))
+        as_it_began = run.store.tables(change.progress.setdefault(_OPEN_RUN, change.before.version))
+    run.each_batch(status_messages, lambda change, batch: _apply(change, batch, as_it_began))
     with run.store.change() as change:
-        del change.progress[_RUN_IS_OPEN]
+        del change.progress[_OPEN_RUN]
 
 
-def _monitored_jobs(change: Change) -> DataFrame:
-    return messages.monitored_jobs(*change.before.read_all("jobs", "job_state", "payloads", "packages"))
-
-
-def _apply(change: Change, batch: DataFrame, monitored: DataFrame) -> None:
-    deliveries = change.append(DELIVERIES, messages.delivery_outcomes(batch, monitored)).result()
+def _apply(change: Change, batch: DataFrame, tables: Tables) -> None:
+    outcomes = messages.delivery_outcomes(batch, *tables.read_all("jobs", "job_state", "payloads", "packages"))
+    deliveries = change.append(DELIVERIES, outcomes).result()
     is_dead = F.col("outcome").isin(messages.DEAD_LETTER_OUTCOMES)
     applied = deliveries.where(~is_dead)
     new_states = state_rows(
@@ -63,12 +56,14 @@ def _job_patches(applied: DataFrame, earlier: DataFrame) -> DataFrame:
     """A job without a task adopts that of its first delivery, in whichever batch that came."""
     arrival = ["received_at", "receipt"]
     offers = applied.unionByName(earlier).where("brings_task").select("job_id", *arrival, "task")
+    adopted = F.when(F.col("lacks_task"), F.col("task"))
     return (
         applied.groupBy("job_id")
         .agg(
             F.max(F.when(F.col("state").isin(states.TERMINAL), True)).alias("completed"),
+            F.bool_or("brings_task").alias("lacks_task"),
             F.max("received_at").alias("updated_at"),
         )
         .join(first_per_key(offers, ["job_id"], arrival), "job_id", "left")
-        .select(F.col("job_id").alias("id"), "completed", F.col("task").alias("task_id"), "updated_at")
+        .select(F.col("job_id").alias("id"), "completed", adopted.alias("task_id"), "updated_at")
     )

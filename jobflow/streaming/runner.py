@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +13,13 @@ from jobflow.sources.store import Change, Store
 class StreamRun:
     """Where a streaming job writes and where it keeps its place.
 
-    Without an ``interval`` such as "10 seconds" the job works off what has arrived and returns. With
-    one it starts at most one batch per interval until it is stopped.
+    Without an ``interval`` the job works off what has arrived and returns. With one it starts at most one
+    batch per interval until it is stopped.
     """
 
     store: Store
     checkpoint: str
-    interval: str | None = None
+    interval: timedelta | None = None
 
     def each_batch(self, stream: DataFrame, apply: Callable[[Change, DataFrame], None]) -> None:
         """Apply each batch in one change of the store.
@@ -36,9 +37,12 @@ class StreamRun:
                     # Spark's own state moves on only if the batch is read to its end.
                     batch.write.format("noop").mode("append").save()
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        writer.trigger(**trigger).foreachBatch(apply_once).start().awaitTermination()
+        if self.interval:
+            writer = writer.trigger(processingTime=f"{self.interval.total_seconds()} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        writer.foreachBatch(apply_once).start().awaitTermination()
 
     def keep_table(self, updates: DataFrame, table: str, key: list[str]) -> None:
         """Keep ``table`` equal to a streaming aggregate by upserting the rows that each batch changes."""
