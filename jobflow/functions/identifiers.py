@@ -36,4 +36,5 @@ def state_row_id(origin: str, job_id: Column, sequence: Column, step: Column) ->
     owner = F.substring(F.md5(F.concat(F.lit(f"{origin}/"), job_id)), 1, 15)
     unsigned = F.lpad(F.hex(sequence.bitwiseXOR(F.lit(SMALLEST_BIGINT))), 16, "0")
     digits = F.lower(F.concat(owner, unsigned, F.hex(step)))
-    return F.regexp_replace(digits, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    groups = [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]
+    return F.concat_ws("-", *[F.substring(digits, start, length) for start, length in groups])

@@ -9,7 +9,7 @@ from jobflow.functions.documents import json_object, public_task
 from jobflow.functions.tasks import whole_task
 from jobflow.operators.keyed import PACKAGE, flag_found, lookup, narrowed
 from jobflow.operators.manifests import read_manifest
-from jobflow.operators.payloads import APPEND, payload_texts, read_payload
+from jobflow.operators.payloads import APPEND, by_payload_id, payload_texts, read_payload
 from jobflow.operators.state_log import jobs_to_look_up, with_current_state
 from jobflow.sources.scratch import materialize
 
@@ -79,7 +79,7 @@ def with_event_payload(events: DataFrame, payloads: DataFrame, manifests: DataFr
     has_id = F.col("payload_id").isNotNull()
     by_id, by_uri = events.where(has_id), events.where(~has_id)
     # Each text that is needed is parsed once, however many events share it.
-    texts = narrowed(payload_texts(payloads), by_id, "payload_id")
+    texts = payload_texts(narrowed(by_payload_id(payloads), by_id, "payload_id"))
     documents = narrowed(manifests.withColumnRenamed("uri", "manifest_uri"), by_uri, "manifest_uri")
     in_table = read_payload(texts, "payload").select("payload_id", "valid", *fields)
     in_manifest = read_manifest(documents).select("manifest_uri", F.col("readable").alias("valid"), *fields)

@@ -42,7 +42,7 @@ def open_jobs_with_payload(jobs: DataFrame, job_state: DataFrame, payloads: Data
     """Jobs not yet completed, with whatever can be read of their payload, valid or not."""
     open_jobs = jobs.where(~F.col("completed"))
     described = json_fields.read_fields(
-        narrowed(by_payload_id(payloads).select("payload_id", "payload", "package_id"), open_jobs, "payload_id"),
+        narrowed(by_payload_id(payloads), open_jobs, "payload_id").select("payload_id", "payload", "package_id"),
         "payload",
         payload_type=json_fields.string("type"),
         dataset_id=json_fields.integer("datasetId"),

@@ -12,6 +12,9 @@ PACKAGE = ["organization_id", "package_id"]
 # The most that ``narrowed`` ever broadcasts, in rows of two bigints. With ten million wanted keys about
 # one other row in twenty gets through.
 FILTER_WORDS = 2**20
+# Shuffling fewer bytes than this is quicker than building the filter.
+FILTER_FROM_SETTING = "spark.jobflow.filterFromBytes"
+DEFAULT_FILTER_FROM = 32 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -27,12 +30,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, on: str | list[str]) -> DataFrame:
-    """All ``rows`` whose key is in ``wanted`` and few others, as preparation for an exact join.
+    """All ``rows`` whose key is in ``wanted``, and any others that are not worth removing before a join.
 
     A batch or a selection then costs a scan of a large table and not a shuffle. The keys travel as a Bloom
     filter of bounded size: the more there are, the more other rows get through, and no wanted row is ever
     lost. ``wanted`` is read once more for this, so it should be cheap or materialized.
     """
+    if _estimated_bytes(rows) < int(rows.sparkSession.conf.get(FILTER_FROM_SETTING, str(DEFAULT_FILTER_FROM))):
+        return rows
     keys = [on] if isinstance(on, str) else on
     digest = F.xxhash64(*[F.col(key).cast("string") for key in keys])
     word = F.pmod(digest, FILTER_WORDS)
@@ -46,6 +51,10 @@ def narrowed(rows: DataFrame, wanted: DataFrame, on: str | list[str]) -> DataFra
     return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def flag_found(rows: DataFrame, table: DataFrame, on: str | list[str], flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether ``table``, which repeats no key, has the row's key."""
     found = table.select(on).withColumn(flag, F.lit(True))

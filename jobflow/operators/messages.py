@@ -9,9 +9,10 @@ from jobflow.functions.columns import all_present, computed_once, first_match, m
 from jobflow.functions.identifiers import as_uuid
 from jobflow.functions.tasks import JOB_ENTRY, MANIFEST_ENTRY, has_only_whole_entries, last_value, whole_task
 from jobflow.functions.times import parse_iso_time, seconds_between, utc_day
+from jobflow.operators.job_views import jobs_by_id
 from jobflow.operators.keyed import PACKAGE, flag_found, lookup, narrowed
-from jobflow.operators.payloads import APPEND, by_payload_id, valid_payloads
-from jobflow.operators.state_log import by_job_id, jobs_to_look_up
+from jobflow.operators.payloads import APPEND, with_payload
+from jobflow.operators.state_log import by_job_id
 from jobflow.sources.schemas import ENVIRONMENT
 from jobflow.sources.scratch import materialize
 
@@ -76,14 +77,14 @@ def readable_reports(messages: DataFrame) -> DataFrame:
 
 
 def delivery_outcomes(
-    messages: DataFrame, jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame
+    decoded: DataFrame, jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame
 ) -> DataFrame:
-    """Per delivery what it reports and its ``outcome``. Only dead letters keep their body."""
-    decoded = materialize(decode(messages).drop("manifest_uri"))
+    """Per ``decoded`` delivery its ``outcome``, and what it means for the job's task and package."""
+    reports = materialize(decoded.drop("body", "manifest_uri"))
     job_is_known = F.col("outcome").isNotNull()
     outcome = first_match({"unreadable": F.col("problem").isNotNull(), "unknown_job": ~job_is_known}, F.col("outcome"))
     package_state = mapped(F.col("state"), states.ANNOUNCED_PACKAGE_STATE)
-    return lookup(decoded, _reported_jobs(decoded, jobs, job_state, payloads, packages), "job_id").select(
+    return lookup(reports, _reported_jobs(reports, jobs, job_state, payloads, packages), "job_id").select(
         "receipt",
         outcome.alias("outcome"),
         "job_id",
@@ -94,10 +95,8 @@ def delivery_outcomes(
         *PACKAGE,
         (job_is_known & F.col("stored_task").isNull()).alias("brings_task"),
         "last_stored_at",
-        "message_id",
         "received_at",
         "problem",
-        F.when(~job_is_known, F.col("body")).alias("body"),
     )
 
 
@@ -105,30 +104,26 @@ def _reported_jobs(
     reports: DataFrame, jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame
 ) -> DataFrame:
     """One narrow row for each reported job that has state rows, with the ``outcome`` of its deliveries."""
-    their_payloads = narrowed(by_payload_id(payloads), narrowed(by_job_id(jobs), reports, "job_id"), "payload_id")
-    known = lookup(jobs_to_look_up(reports, jobs, job_state), valid_payloads(their_payloads), "payload_id")
+    stored_task = whole_task(F.col("task_id")).alias("stored_task")
+    known = jobs_by_id(jobs, job_state, reports).select(
+        "job_id", "organization_id", "payload_id", stored_task, "last_stored_at"
+    )
     outcome = first_match(
         {
-            "no_payload": F.col("payload_type").isNull(),
+            "no_payload": ~F.col("valid"),
             "append_skipped": F.col("payload_type") == APPEND,
             "package_gone": ~F.col("registered"),
         },
         "package_updated",
     )
-    return flag_found(known, packages, PACKAGE, "registered").select(
-        "job_id",
-        outcome.alias("outcome"),
-        *PACKAGE,
-        whole_task(F.col("task_id")).alias("stored_task"),
-        "last_stored_at",
+    return flag_found(with_payload(known, payloads), packages, PACKAGE, "registered").select(
+        "job_id", outcome.alias("outcome"), *PACKAGE, "stored_task", "last_stored_at"
     )
 
 
 def for_unknown_jobs(messages: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The deliveries, as they came, that are readable and report a job which is not in ``jobs``."""
-    reports = readable_reports(messages).select("receipt", "job_id")
-    receipts = materialize(lookup(reports, by_job_id(jobs), "job_id", "left_anti").select("receipt"))
-    return narrowed(messages, receipts, "receipt").join(receipts, "receipt", "left_semi")
+    """The ``receipt`` of each readable delivery that reports a job which is not in ``jobs``."""
+    return lookup(readable_reports(messages), by_job_id(jobs), "job_id", "left_anti").select("receipt")
 
 
 def unlogged_reports(messages: DataFrame, jobs: DataFrame, job_state: DataFrame) -> DataFrame:

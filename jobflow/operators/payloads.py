@@ -68,8 +68,8 @@ def with_payload(selection: DataFrame, payloads: DataFrame) -> DataFrame:
     Meant for a selection of jobs that is small beside the table: other payloads are not parsed or moved.
     """
     selected = materialize(selection)
-    parsed = parsed_payloads(narrowed(by_payload_id(payloads), selected, "payload_id"))
-    return lookup(selected, parsed, "payload_id").fillna(False, ["valid"])
+    texts = payload_texts(narrowed(by_payload_id(payloads), selected, "payload_id"))
+    return read_payload(lookup(selected, texts, "payload_id"), "payload")
 
 
 def stored_packages(payloads: DataFrame) -> DataFrame:

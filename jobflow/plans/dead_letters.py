@@ -8,24 +8,19 @@ from jobflow.functions.columns import first_match
 from jobflow.functions.tasks import whole_task
 from jobflow.operators import messages
 from jobflow.operators.keyed import lookup
-from jobflow.plans.writes import patch, state_rows, unrecorded
+from jobflow.plans.writes import patch, quarantine, state_rows, unrecorded
 from jobflow.sources.scratch import materialize
-from jobflow.sources.store import Change, Store
+from jobflow.sources.store import Store
 
 DEAD_LETTERS = "dead_letters"
 
 
-def set_aside(change: Change, deliveries: DataFrame, reason: Column) -> None:
-    """Add deliveries to the dead letters, with their body as it came."""
-    letters = deliveries.select("receipt", "message_id", "received_at", "body", reason.alias("reason"))
-    change.append(DEAD_LETTERS, letters)
-
-
 def set_aside_unknown_jobs(store: Store, status_messages: DataFrame) -> None:
     """Make dead letters of the archived deliveries whose job is not in the store, each once."""
     with store.change() as change:
         new = unrecorded(change, status_messages, DEAD_LETTERS, "receipt")
-        set_aside(change, messages.for_unknown_jobs(new, change.before.read("jobs")), F.lit("unknown_job"))
+        unknown = materialize(messages.for_unknown_jobs(new, change.before.read("jobs")))
+        quarantine(change, DEAD_LETTERS, status_messages, unknown, "receipt", reason=F.lit("unknown_job"))
 
 
 def replay_dead_letters(store: Store, creations: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from jobflow import states
 from jobflow.functions.times import instant
 from jobflow.operators import events as decide
-from jobflow.operators.keyed import PACKAGE
-from jobflow.plans.writes import after_stored_rows, cancelled_if, patch, quarantine, state_rows, unrecorded
-from jobflow.sources.store import Store
+from jobflow.operators.keyed import PACKAGE, narrowed
+from jobflow.plans.writes import after_stored_rows, patch, quarantine, state_rows, unrecorded
+from jobflow.sources.store import Change, Store
 
 EVENT_OUTCOMES = "event_outcomes"
 REJECTED_EVENTS = "rejected_events"
@@ -62,16 +62,20 @@ def sync_package_states(store: Store, events: DataFrame, run_time: datetime) ->
         decided = decide.package_effects(new, *change.before.read_all("payloads", "manifests", "packages"))
         effects = change.append(PACKAGE_EFFECTS, decided).result()
 
-        # The event's own state takes the first step, so the cancellation sorts after it.
-        cancellations = state_rows(
-            effects,
-            "event",
-            [F.lit(None), cancelled_if(F.col("outcome") == "cancel_job")],
-            sent_at=F.col("sent_at"),
-            created_at=instant(run_time),
-            sequence=F.col("event_id"),
-        )
         last_states = effects.where("is_last").select(*PACKAGE, F.col("package_state").alias("state"))
-        change.append("job_state", cancellations)
+        change.append("job_state", _cancellations(change, effects.where(F.col("outcome") == "cancel_job"), run_time))
         patch(change, "packages", last_states, PACKAGE)
     return effects
+
+
+def _cancellations(change: Change, cancelling: DataFrame, run_time: datetime) -> DataFrame:
+    """A CANCELLED row per event, which sorts right behind the row of the event itself."""
+    stored_at = instant(run_time)
+    if change.before.has(EVENT_OUTCOMES):
+        applied = narrowed(change.before.read(EVENT_OUTCOMES), cancelling, "event_id")
+        cancelling = cancelling.join(applied.select("event_id", "last_stored_at"), "event_id", "left")
+        stored_at = after_stored_rows(stored_at)
+    entered = [F.lit(None), F.lit(states.CANCELLED)]
+    return state_rows(
+        cancelling, "event", entered, sent_at=F.col("sent_at"), created_at=stored_at, sequence=F.col("event_id")
+    )

@@ -24,9 +24,11 @@ def unrecorded(change: Change, rows: DataFrame, table: str, key: str) -> DataFra
     return rows.join(narrowed(change.before.read(table), rows, key), key, "left_anti")
 
 
-def quarantine(change: Change, table: str, rows: DataFrame, rejected: DataFrame, key: str) -> None:
-    """Keep the ``rows`` that were ``rejected`` as they came, with their outcome as the ``reason``."""
-    reasons = rejected.select(key, F.col("outcome").alias("reason"))
+def quarantine(
+    change: Change, table: str, rows: DataFrame, rejected: DataFrame, key: str, reason: Column | str = "outcome"
+) -> None:
+    """Keep the ``rows`` whose key is in ``rejected`` as they came, with the ``reason`` given there."""
+    reasons = rejected.select(key, reason).toDF(key, "reason")
     change.append(table, narrowed(rows, reasons, key).join(reasons, key))
 
 

@@ -11,8 +11,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
-    # Dividing rows between a table and its quarantine then needs no sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streaming state has a row per job or message, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,8 +29,6 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream that runs for months must not keep the intermediate results of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A batch or a cycle repeats several hundred generated classes.
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from jobflow import states
 from jobflow.operators import messages
 from jobflow.operators.keyed import first_per_key
-from jobflow.plans.dead_letters import set_aside
-from jobflow.plans.writes import after_stored_rows, announce_package_states, cancelled_if, patch, state_rows
+from jobflow.plans.dead_letters import DEAD_LETTERS
+from jobflow.plans.writes import after_stored_rows, announce_package_states, cancelled_if, patch, quarantine, state_rows
 from jobflow.sources.store import Change, Tables
 from jobflow.streaming.runner import StreamRun
 
@@ -33,8 +33,8 @@ def monitor_status(run: StreamRun, status_messages: DataFrame) -> None:
 
 
 def _apply(change: Change, batch: DataFrame, tables: Tables) -> None:
-    outcomes = messages.delivery_outcomes(batch, *tables.read_all("jobs", "job_state", "payloads", "packages"))
-    deliveries = change.append(DELIVERIES, outcomes).result()
+    lookups = tables.read_all("jobs", "job_state", "payloads", "packages")
+    deliveries = change.append(DELIVERIES, messages.delivery_outcomes(messages.decode(batch), *lookups)).result()
     is_dead = F.col("outcome").isin(messages.DEAD_LETTER_OUTCOMES)
     applied = deliveries.where(~is_dead)
     new_states = state_rows(
@@ -46,10 +46,10 @@ def _apply(change: Change, batch: DataFrame, tables: Tables) -> None:
         sequence=F.xxhash64("receipt"),
     )
     earlier = change.before.read_or_empty(DELIVERIES, like=deliveries)
-    patch(change, "jobs", _job_patches(applied, earlier), ["id"], updated_at=F.greatest)
     change.append("job_state", new_states)
     announce_package_states(change, applied, F.col("sent_at"))
-    set_aside(change, deliveries.where(is_dead), F.coalesce("problem", "outcome"))
+    quarantine(change, DEAD_LETTERS, batch, deliveries.where(is_dead), "receipt", F.coalesce("problem", "outcome"))
+    patch(change, "jobs", _job_patches(applied, earlier), ["id"], updated_at=F.greatest)
 
 
 def _job_patches(applied: DataFrame, earlier: DataFrame) -> DataFrame:

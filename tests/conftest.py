@@ -6,7 +6,9 @@ from pyspark.sql import SparkSession
 
 from jobflow import build_session, configure
 from jobflow.operators.contests import TASK_CLAIMS_SETTING
+from jobflow.operators.keyed import FILTER_FROM_SETTING
 from jobflow.operators.ordered import SLICE_ROWS_SETTING
+from tests.odd_world import OddWorld
 from tests.world import World
 
 
@@ -22,6 +24,7 @@ def strained_spark(spark) -> SparkSession:
     """A session in which a few rows take the paths that only huge tables take, far away from UTC."""
     session = configure(spark.newSession())
     session.conf.set(SLICE_ROWS_SETTING, "10")
+    session.conf.set(FILTER_FROM_SETTING, "0")
     session.conf.set(TASK_CLAIMS_SETTING, "4")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
@@ -33,6 +36,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_world(spark, tmp_path_factory) -> OddWorld:
+    return OddWorld(spark, tmp_path_factory.mktemp("odd")).fill(seed=1)
+
+
+@pytest.fixture(scope="session")
+def odd_folder(odd_world) -> str:
+    return odd_world.folder()
+
+
 @pytest.fixture
 def world(spark, tmp_path) -> World:
     return World(spark, tmp_path)

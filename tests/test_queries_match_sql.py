@@ -6,19 +6,18 @@ import pytest
 
 from jobflow.queries.catalog import all_queries, defining_sql
 from tests.comparison import assert_matches_sql
-from tests.odd_world import OddWorld
 from tests.world import World
 
 STATED = [name for name in all_queries() if defining_sql(name)]
 
 
 @pytest.fixture(scope="module", params=["ordinary", "odd", "empty"])
-def comparisons(request, spark, strained_spark, data_root, tmp_path_factory):
+def comparisons(request, spark, strained_spark, data_root, odd_folder, tmp_path_factory):
     """The selected comparisons, run side by side because a small query leaves most cores idle."""
     if request.param == "ordinary":
         session, folder = spark, str(data_root / "sf0.01")
     elif request.param == "odd":
-        session, folder = strained_spark, OddWorld(spark, tmp_path_factory.mktemp("odd")).fill(seed=1).folder()
+        session, folder = strained_spark, odd_folder
     else:
         session, folder = spark, World(spark, tmp_path_factory.mktemp("empty")).folder()
 

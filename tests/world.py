@@ -1,6 +1,7 @@
 """Small hand-made input tables. Every id, ARN and document in them is made up for the tests."""
 
 import json
+import os
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from itertools import count
@@ -133,6 +134,17 @@ class World:
             write_rows(table, rows, folder / f"{table}.parquet")
         return str(folder)
 
+    def feed(self, table: str, *files: list[dict]) -> str:
+        """Let files with these rows arrive, one after the other, in the table's feed folder."""
+        folder = self.root / f"{table}-feed"
+        for rows in files:
+            number = next(self._numbers)
+            draft = folder / f"_{number}"
+            write_rows(table, rows, draft)
+            os.utime(draft, (number, number))
+            draft.rename(folder / f"{number}.parquet")
+        return str(folder)
+
     def store(self) -> Store:
         return Store(self.spark, str(self.root / f"store-{next(self._numbers)}"), self.folder())
 
