@@ -27,7 +27,9 @@ def instant(moment: datetime) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """An ISO 8601 time with an offset, cut to microseconds; null for anything else."""
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)([Z+-])", "$1:00$2")
+    after_minutes = len("yyyy-MM-ddTHH:mm") + 1
+    has_seconds = F.substring(text, after_minutes, 1) == ":"
+    with_seconds = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), after_minutes, 0))
     return F.when(matches_whole(text, _ISO_WITH_OFFSET), with_seconds.try_cast("timestamp"))
 
 

@@ -2,7 +2,8 @@
 
 Ids and numbers are masked first. Messages of one level that start with the same word form a family. A
 word is a fixed part if many of the family's different messages have it; runs of other words become a
-wildcard. Counting different messages, not lines, keeps a popular file name from looking fixed.
+wildcard. Counting different messages, not lines, keeps a popular file name from looking fixed. Messages
+that find no template this way try again in families by their last word.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from jobflow.sources.scratch import materialize
 
 WILDCARD = "<*>"
 
-_FAMILY = ["log_level", "first_word"]
+_FAMILY = ["log_level", "anchor"]
 
 
 def log_templates(
@@ -26,11 +27,11 @@ def log_templates(
 ) -> DataFrame:
     """One row per level and template, with its lines and how many of them an alarm rule would count.
 
-    A fixed word is in ``min_share`` of its family's messages and in ``min_variants`` at least. A
-    wildcard stands for ``min_variants`` messages at least; others remain templates of their own.
+    A fixed word is in ``min_share`` of its family's messages and in ``min_variants`` at least. A template
+    keeps most words of ``min_variants`` messages at least; other messages remain templates of their own.
     """
     alarmed = contains_any(F.col("line"), [rule.phrase for rule in rules])
-    shapes = materialize(
+    shapes = (
         lines_of_level(log_lines, ["WARN", "ERROR"])
         .groupBy("log_level", _masked(F.col("message")).alias("shape"))
         .agg(
@@ -39,19 +40,13 @@ def log_templates(
             F.min("ts").alias("first_seen"),
             F.max("ts").alias("last_seen"),
         )
-        .withColumn("first_word", F.substring_index("shape", " ", 1))
+        .withColumn("template", F.lit(None).cast("string"))
     )
-    kept = F.transform(_words(), lambda word: F.when(F.array_contains("fixed", word), word).otherwise(WILDCARD))
-    drafted = materialize(
-        lookup(shapes, _fixed_words(shapes, min_variants, min_share), _FAMILY)
-        .withColumn("draft", F.regexp_replace(F.array_join(kept, " "), r"(?<=<\*>) <\*>", ""))
-        .drop("fixed")
-    )
-    support = drafted.groupBy(*_FAMILY, "draft").agg(F.count("*").alias("support"))
-    template = F.when(F.col("support") >= min_variants, F.col("draft")).otherwise(F.col("shape"))
+    for first_or_last in (1, -1):
+        in_families = materialize(shapes.withColumn("anchor", F.substring_index("shape", " ", first_or_last)))
+        shapes = _generalize(in_families, min_variants, min_share)
     return (
-        lookup(drafted, support, [*_FAMILY, "draft"])
-        .groupBy("log_level", template.alias("template"))
+        shapes.groupBy("log_level", F.coalesce("template", "shape").alias("template"))
         .agg(
             F.sum("line_count").alias("line_count"),
             F.count("*").alias("variants"),
@@ -74,6 +69,23 @@ def _words() -> Column:
     return F.split("shape", " ")
 
 
+def _generalize(shapes: DataFrame, min_variants: int, min_share: float) -> DataFrame:
+    """Fill in the ``template`` of those shapes that have none yet and share one within their family."""
+    unplaced = shapes.where(F.col("template").isNull()).select(*_FAMILY, "shape")
+    kept = F.transform(_words(), lambda word: F.when(F.array_contains("fixed", word), word))
+    draft = F.regexp_replace(F.array_join("kept", " ", WILDCARD), r"(?<=<\*>) <\*>", "")
+    drafts = (
+        lookup(unplaced, _fixed_words(unplaced, min_variants, min_share), _FAMILY, "inner")
+        .withColumn("kept", kept)
+        .where(2 * F.size(F.array_compact("kept")) > F.size("kept"))
+        .select("log_level", "shape", draft.alias("draft"))
+    )
+    supported = drafts.groupBy("log_level", "draft").count().where(F.col("count") >= min_variants)
+    placed = lookup(drafts, supported, ["log_level", "draft"], "left_semi")
+    with_drafts = shapes.join(placed, ["log_level", "shape"], "left")
+    return with_drafts.withColumn("template", F.coalesce("template", "draft")).drop("draft")
+
+
 def _fixed_words(shapes: DataFrame, min_variants: int, min_share: float) -> DataFrame:
     """Per family the list ``fixed``, which is at most 1 / ``min_share`` times as long as its mean message."""
     sizes = shapes.groupBy(_FAMILY).agg(F.count("*").alias("family_size"))

@@ -7,7 +7,7 @@ from jobflow import states
 from jobflow.functions import json_fields
 from jobflow.functions.tasks import whole_task
 from jobflow.operators.keyed import lookup, narrowed
-from jobflow.operators.payloads import by_payload_id
+from jobflow.operators.payloads import by_payload_id, with_payload
 from jobflow.operators.state_log import by_job_id, jobs_to_look_up, log_entry, selection_with_state, with_current_state
 from jobflow.sources.scratch import materialize
 
@@ -33,9 +33,20 @@ def jobs_by_id(jobs: DataFrame, job_state: DataFrame, ids: DataFrame) -> DataFra
     return jobs_to_look_up(ids, jobs, job_state).join(ids.select("job_id").distinct(), "job_id")
 
 
-def jobs_in_states(jobs: DataFrame, job_state: DataFrame, wanted: list[str]) -> DataFrame:
-    """The jobs whose current state is one of ``wanted``."""
-    return with_current_state(jobs, job_state).where(F.col("state").isin(wanted))
+def jobs_with_payload(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``jobs_by_id`` that have a payloads row, with its text and main fields."""
+    return with_payload(jobs_by_id(jobs, job_state, ids), payloads).where(F.col("payload").isNotNull())
+
+
+def jobs_in_states(
+    jobs: DataFrame, job_state: DataFrame, wanted: list[str], organization_id: int | None = None
+) -> DataFrame:
+    """The jobs, of one organization or of all, whose current state is one of ``wanted``."""
+    if organization_id is None:
+        stated = with_current_state(jobs, job_state)
+    else:
+        stated = selection_with_state(jobs.where(F.col("organization_id") == organization_id), job_state)
+    return stated.where(F.col("state").isin(wanted))
 
 
 def open_jobs_with_payload(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -82,6 +82,7 @@ def daily_census(jobs: DataFrame, job_state: DataFrame, first_day: date, last_da
 
 def lateness(job_state: DataFrame, late_after_seconds: float = 60) -> DataFrame:
     """Per day and state: rows stored late, and rows stored after one of their job that was sent later."""
+    # Rows that tie in both times may come in any order, so a hash of the id does as well and is shorter.
     rows = job_state.withColumn("id", F.xxhash64("id"))
     stamped = F.col("created_at").isNotNull()
     # Rows stored at the same instant come in order of sending, so none of them overtakes another.

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobflow import states
 from jobflow.functions.columns import first_match
 from jobflow.functions.tasks import whole_task
 from jobflow.operators import messages
 from jobflow.operators.keyed import lookup
-from jobflow.plans.writes import patch, quarantine, state_rows, unrecorded
+from jobflow.plans.writes import completed_patch, patch, quarantine, state_rows, unrecorded
 from jobflow.sources.scratch import materialize
 from jobflow.sources.store import Store
 
@@ -45,7 +44,7 @@ def replay_dead_letters(store: Store, creations: DataFrame) -> DataFrame:
             sequence=F.xxhash64("receipt"),
         )
         jobs = recovered.groupBy(F.col("job_id").alias("id")).agg(
-            F.max(F.when(F.col("state").isin(states.TERMINAL), True)).alias("completed"),
+            completed_patch(),
             F.min_by(F.struct("task_arn", "cluster_arn"), F.struct("received_at", "receipt")).alias("task_id"),
             F.max(now).alias("updated_at"),
         )

@@ -12,7 +12,7 @@ from jobflow import states
 from jobflow.functions.times import instant
 from jobflow.operators import events as decide
 from jobflow.operators.keyed import PACKAGE, narrowed
-from jobflow.plans.writes import after_stored_rows, patch, quarantine, state_rows, unrecorded
+from jobflow.plans.writes import after_stored_rows, completed_patch, patch, quarantine, state_rows, unrecorded
 from jobflow.sources.store import Change, Store
 
 EVENT_OUTCOMES = "event_outcomes"
@@ -47,10 +47,7 @@ def _job_patches(applied: DataFrame, run_time: datetime) -> DataFrame:
     return (
         applied.where(completes | has_task)
         .groupBy(F.col("job_id").alias("id"))
-        .agg(
-            F.max(F.when(completes, True)).alias("completed"),
-            F.max_by("task", F.when(has_task, F.col("event_id"))).alias("task_id"),
-        )
+        .agg(completed_patch(), F.max_by("task", F.when(has_task, F.col("event_id"))).alias("task_id"))
         .withColumn("updated_at", instant(run_time))
     )
 

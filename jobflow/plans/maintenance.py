@@ -62,6 +62,8 @@ def purge_gone_packages(store: Store) -> DataFrame:
         change.replace("payloads", payloads.join(purged_payloads, "id", "left_anti"))
         change.replace("jobs", jobs.join(purged.select(F.col("job_id").alias("id")), "id", "left_anti"))
         change.replace("job_state", lookup(job_state, purged, "job_id", "left_anti"))
+        if change.before.has(LAST_ENTRIES):
+            change.replace(LAST_ENTRIES, change.before.read(LAST_ENTRIES).join(purged, "job_id", "left_anti"))
     return packages.purge_summary(purged, job_state)
 
 

@@ -63,6 +63,11 @@ def cancelled_if(condition: Column) -> Column:
     return F.when(condition, states.CANCELLED)
 
 
+def completed_patch() -> Column:
+    """Aggregate: ``completed`` for a ``patch``; true if any state is terminal, and otherwise as stored."""
+    return F.max(F.when(F.col("state").isin(states.TERMINAL), True)).alias("completed")
+
+
 def after_stored_rows(now: Column) -> Column:
     """The ``created_at`` that puts a new row behind all that its job has, even if clocks disagree."""
     return F.greatest(now, plus_micros("last_stored_at", 1))

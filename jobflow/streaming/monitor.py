@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobflow import states
 from jobflow.operators import messages
 from jobflow.operators.keyed import first_per_key
 from jobflow.plans.dead_letters import DEAD_LETTERS
-from jobflow.plans.writes import after_stored_rows, announce_package_states, cancelled_if, patch, quarantine, state_rows
+from jobflow.plans.writes import (
+    after_stored_rows,
+    announce_package_states,
+    cancelled_if,
+    completed_patch,
+    patch,
+    quarantine,
+    state_rows,
+)
 from jobflow.sources.store import Change, Tables
 from jobflow.streaming.runner import StreamRun
 
@@ -59,11 +66,7 @@ def _job_patches(applied: DataFrame, earlier: DataFrame) -> DataFrame:
     adopted = F.when(F.col("lacks_task"), F.col("task"))
     return (
         applied.groupBy("job_id")
-        .agg(
-            F.max(F.when(F.col("state").isin(states.TERMINAL), True)).alias("completed"),
-            F.bool_or("brings_task").alias("lacks_task"),
-            F.max("received_at").alias("updated_at"),
-        )
+        .agg(completed_patch(), F.bool_or("brings_task").alias("lacks_task"), F.max("received_at").alias("updated_at"))
         .join(first_per_key(offers, ["job_id"], arrival), "job_id", "left")
         .select(F.col("job_id").alias("id"), "completed", adopted.alias("task_id"), "updated_at")
     )

@@ -59,13 +59,20 @@ def test_templates_keep_the_fixed_words_and_show_what_no_alarm_covers(world):
     for number, name in enumerate(["scan.csv", "é.png", "two words.txt", "a", "b"]):
         world.log(f"could not read {name} after {number} tries")
         world.log(f"GetJob failed to get job {uid(number)}")
+        world.log(f"{name} is not an image", level="WARN")
+    for unrelated in ("Scheduler lost its lease", "Scheduler is behind", "Scheduler stopped"):
+        world.log(unrelated)
     for _ in range(50):
         world.log("could not read scan.csv after 1 tries")
     world.log("disk full", level="WARN")
     world.log("all is well", level="INFO")
     world.add("log_lines", ts=ago(days=1), line=None)
     assert rows_of(world.ask(learn_log_templates), "template", "log_level", "line_count", "covered") == [
+        ("<*> is not an image", "WARN", 5, False),
         ("GetJob failed to get job <id>", "ERROR", 5, True),
+        ("Scheduler is behind", "ERROR", 1, False),
+        ("Scheduler lost its lease", "ERROR", 1, False),
+        ("Scheduler stopped", "ERROR", 1, False),
         ("could not read <*> after <number> tries", "ERROR", 55, False),
         ("disk full", "WARN", 1, False),
     ]
