@@ -16,6 +16,7 @@ from jobflow.commands import COMMANDS
 from jobflow.queries.catalog import all_queries
 from jobflow.session import build_session
 
+_SHOWN_ROWS = 50
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -86,4 +87,4 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=60)
+        result.show(_SHOWN_ROWS, truncate=60)

@@ -24,6 +24,7 @@ from jobflow.streaming.runner import StreamRun
 # Each streaming job with the table whose rows it is fed.
 STREAMS = {
     "status-monitor": (monitor.monitor_status, "status_messages"),
+    "status-backlog": (monitor.work_off_backlog, "status_messages"),
     "distinct-messages": (aggregates.deduplicate_messages, "status_messages"),
     "task-runtimes": (aggregates.track_task_runtimes, "status_messages"),
     "alarms": (aggregates.watch_alarms, "log_lines"),
@@ -95,8 +96,9 @@ def ingest_manifests(spark: SparkSession, store: str) -> DataFrame:
 def apply_requests(spark: SparkSession, store: str, source: str, file_format: FileFormat = "parquet") -> DataFrame:
     """Set quotas, create jobs, update payloads and complete uploads as a batch of requests asks."""
     target = Store.existing(spark, store)
+    start = target.tables()
     cycle.apply_requests(target, read_files(spark, source, "api_requests", file_format))
-    return cycle.decision_counts(target.tables())
+    return cycle.decision_counts(target.tables(), since=start)
 
 
 def apply_events(

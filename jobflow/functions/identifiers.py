@@ -33,8 +33,13 @@ def state_row_id(origin: str, job_id: Column, sequence: Column, step: Column) ->
     Ids break ties in the state log, so those of one ``origin`` and job sort by ``sequence`` (any
     bigint) and then by ``step`` (0 to 15).
     """
-    owner = F.substring(F.md5(F.concat(F.lit(f"{origin}/"), job_id)), 1, 15)
-    unsigned = F.lpad(F.hex(sequence.bitwiseXOR(F.lit(SMALLEST_BIGINT))), 16, "0")
-    digits = F.lower(F.concat(owner, unsigned, F.hex(step)))
-    groups = [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]
-    return F.concat_ws("-", *[F.substring(digits, start, length) for start, length in groups])
+    owner = F.substring(_hex_digits(F.xxhash64(F.lit(origin), job_id)), 1, 15)
+    text = F.lower(F.concat(owner, _hex_digits(sequence), F.hex(step)))
+    for position in (9, 14, 19, 24):
+        text = F.overlay(text, F.lit("-"), position, 0)
+    return text
+
+
+def _hex_digits(number: Column) -> Column:
+    """A bigint as sixteen digits that sort as the numbers do."""
+    return F.lpad(F.hex(number.bitwiseXOR(F.lit(SMALLEST_BIGINT))), 16, "0")

@@ -14,6 +14,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +44,9 @@ def read_fields(rows: DataFrame, column: str, /, **fields: Field) -> DataFrame:
     """Add the declared ``fields`` of the JSON object in ``column``, replacing columns of the same name."""
     # Spark's parsers stop after the first value and ignore what follows. Parsing the text inside a
     # list that ends with a mark shows whether it was one value and nothing more.
-    mark, trimmed = F.xxhash64(column), F.trim(column, F.lit(_WHITE_SPACE))
+    mark = F.xxhash64(column)
     marked = F.when(
-        trimmed.startswith("{") & trimmed.endswith("}"),
+        _may_be_object(F.col(column)),
         F.concat(F.lit('{"list":['), column, F.lit(',{"_mark":'), mark.cast("string"), F.lit("}]}")),
     )
     leaves = [(field.steps, field.data_type) for field in fields.values() if field.path]
@@ -113,6 +114,12 @@ def list_length(path: str) -> Field:
     return Field(path, F.array_size, "array<string>")
 
 
+def _may_be_object(json_text: Column) -> Column:
+    """False for most plain and cut texts, which spares the parsers a slow failure."""
+    may_close = reduce(or_, [json_text.endswith(last) for last in ["}", *_WHITE_SPACE]])
+    return F.substring(json_text, 1, 1).isin("{", *_WHITE_SPACE) & may_close
+
+
 def _parsed_cleanly() -> Column:
     return F.col("_parsed.error").isNull()
 

@@ -9,10 +9,9 @@ from jobflow.functions.columns import all_present, computed_once, first_match, m
 from jobflow.functions.identifiers import as_uuid
 from jobflow.functions.tasks import JOB_ENTRY, MANIFEST_ENTRY, has_only_whole_entries, last_value, whole_task
 from jobflow.functions.times import parse_iso_time, seconds_between, utc_day
-from jobflow.operators.job_views import jobs_by_id
 from jobflow.operators.keyed import PACKAGE, flag_found, lookup, narrowed
-from jobflow.operators.payloads import APPEND, with_payload
-from jobflow.operators.state_log import by_job_id
+from jobflow.operators.payloads import APPEND, by_payload_id, valid_payloads
+from jobflow.operators.state_log import by_job_id, with_current_state
 from jobflow.sources.schemas import ENVIRONMENT
 from jobflow.sources.scratch import materialize
 
@@ -76,15 +75,38 @@ def readable_reports(messages: DataFrame) -> DataFrame:
     return decode(messages).where(F.col("problem").isNull())
 
 
-def delivery_outcomes(
-    decoded: DataFrame, jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame
+def monitored_jobs(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame) -> DataFrame:
+    """One narrow row for each job that has state rows, with the ``outcome`` of any delivery for it."""
+    known = lookup(with_current_state(jobs, job_state), valid_payloads(payloads), "payload_id")
+    outcome = first_match(
+        {
+            "no_payload": F.col("payload_type").isNull(),
+            "append_skipped": F.col("payload_type") == APPEND,
+            "package_gone": ~F.col("registered"),
+        },
+        "package_updated",
+    )
+    stored_task = whole_task(F.col("task_id")).alias("stored_task")
+    return flag_found(known, packages, PACKAGE, "registered").select(
+        "job_id", outcome.alias("outcome"), *PACKAGE, stored_task, "last_stored_at"
+    )
+
+
+def reported_jobs(
+    reports: DataFrame, jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame
 ) -> DataFrame:
-    """Per ``decoded`` delivery its ``outcome``, and what it means for the job's task and package."""
-    reports = materialize(decoded.drop("body", "manifest_uri"))
+    """The ``monitored_jobs``, cut down to little more than those that the ``reports`` name."""
+    their_jobs = narrowed(by_job_id(jobs), reports, "job_id")
+    their_payloads = narrowed(by_payload_id(payloads), their_jobs, "payload_id")
+    return monitored_jobs(their_jobs, narrowed(job_state, reports, "job_id"), their_payloads, packages)
+
+
+def delivery_outcomes(reports: DataFrame, monitored: DataFrame) -> DataFrame:
+    """Per decoded delivery its ``outcome``, and what it means for the job's task and package."""
     job_is_known = F.col("outcome").isNotNull()
     outcome = first_match({"unreadable": F.col("problem").isNotNull(), "unknown_job": ~job_is_known}, F.col("outcome"))
     package_state = mapped(F.col("state"), states.ANNOUNCED_PACKAGE_STATE)
-    return lookup(reports, _reported_jobs(reports, jobs, job_state, payloads, packages), "job_id").select(
+    return lookup(reports, monitored, "job_id").select(
         "receipt",
         outcome.alias("outcome"),
         "job_id",
@@ -100,27 +122,6 @@ def delivery_outcomes(
     )
 
 
-def _reported_jobs(
-    reports: DataFrame, jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame
-) -> DataFrame:
-    """One narrow row for each reported job that has state rows, with the ``outcome`` of its deliveries."""
-    stored_task = whole_task(F.col("task_id")).alias("stored_task")
-    known = jobs_by_id(jobs, job_state, reports).select(
-        "job_id", "organization_id", "payload_id", stored_task, "last_stored_at"
-    )
-    outcome = first_match(
-        {
-            "no_payload": ~F.col("valid"),
-            "append_skipped": F.col("payload_type") == APPEND,
-            "package_gone": ~F.col("registered"),
-        },
-        "package_updated",
-    )
-    return flag_found(with_payload(known, payloads), packages, PACKAGE, "registered").select(
-        "job_id", outcome.alias("outcome"), *PACKAGE, "stored_task", "last_stored_at"
-    )
-
-
 def for_unknown_jobs(messages: DataFrame, jobs: DataFrame) -> DataFrame:
     """The ``receipt`` of each readable delivery that reports a job which is not in ``jobs``."""
     return lookup(readable_reports(messages), by_job_id(jobs), "job_id", "left_anti").select("receipt")

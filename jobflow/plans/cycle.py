@@ -6,18 +6,25 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobflow.operators.requests import COMPLETE_UPLOAD, CREATE, SET_QUOTA, UPDATE_PAYLOAD
 from jobflow.operators.tasks import MAX_TASKS_PER_CLUSTER
 from jobflow.plans import dead_letters, dispatch, requests, watchdogs
+from jobflow.plans.writes import unrecorded
 from jobflow.sources.store import Store, Tables
 from jobflow.streaming import monitor
 from jobflow.streaming.runner import StreamRun
 
+# Per operation its job and that job's table of outcomes. Jobs are created before anything refers to them.
+_REQUEST_JOBS = {
+    SET_QUOTA: (requests.set_quotas, requests.QUOTA_OUTCOMES),
+    CREATE: (requests.create_jobs, requests.CREATE_OUTCOMES),
+    UPDATE_PAYLOAD: (requests.update_payloads, requests.PAYLOAD_UPDATE_OUTCOMES),
+    COMPLETE_UPLOAD: (requests.complete_uploads, requests.UPLOAD_OUTCOMES),
+}
+
 # The table in which each step records its decisions, and the column that holds them.
 _DECISIONS = {
-    "set_quotas": (requests.QUOTA_OUTCOMES, "outcome"),
-    "create_jobs": (requests.CREATE_OUTCOMES, "outcome"),
-    "update_payloads": (requests.PAYLOAD_UPDATE_OUTCOMES, "outcome"),
-    "complete_uploads": (requests.UPLOAD_OUTCOMES, "outcome"),
+    **{job.__name__: (outcomes, "outcome") for job, outcomes in _REQUEST_JOBS.values()},
     "monitor_status": (monitor.DELIVERIES, "outcome"),
     "close_stale_jobs": (watchdogs.STALE_JOBS, "new_state"),
     "resend_stuck_uploads": (watchdogs.STUCK_UPLOADS, "outcome"),
@@ -38,11 +45,11 @@ def run_cycle(
     """Apply a batch of requests and a stream of status messages, run the watchdogs, then dispatch.
 
     Each step publishes its writes before the next one reads, and skips what it has done already. To
-    resume after a stop, call this again with the same arguments. Returns ``decision_counts``.
+    resume after a stop, call this again with the same arguments. Returns this call's ``decision_counts``.
     """
     if run.interval:
         raise ValueError("a cycle works off the messages that have arrived; it takes no interval")
-    store = run.store
+    store, start = run.store, run.store.tables()
     apply_requests(store, api_requests)
     monitor.monitor_status(run, status_messages)
     watchdogs.close_stale_jobs(store, run_time)
@@ -50,25 +57,27 @@ def run_cycle(
     watchdogs.stop_orphan_tasks(store, run_time)
     dispatch.schedule_and_dispatch(store, run_time, max_tasks)
     dispatch.request_launches(store, run_time, bucket, max_tasks)
-    return decision_counts(store.tables())
+    return decision_counts(store.tables(), since=start)
 
 
 def apply_requests(store: Store, api_requests: DataFrame) -> None:
-    """Apply all requests that change something. Jobs are created first, so that the others find them."""
-    requests.set_quotas(store, api_requests)
-    requests.create_jobs(store, api_requests)
-    if store.tables().has(dead_letters.DEAD_LETTERS):
-        created = store.read(requests.CREATE_OUTCOMES).where(F.col("outcome") == "created")
+    """Apply the new requests that change something, and the status messages that came ahead of their job."""
+    for operation, (job, outcomes) in _REQUEST_JOBS.items():
+        asked = api_requests.where(F.col("operation") == operation)
+        if not unrecorded(store.tables(), asked, outcomes, "request_id").isEmpty():
+            job(store, asked)
+    tables = store.tables()
+    if tables.has(dead_letters.DEAD_LETTERS) and tables.has(requests.CREATE_OUTCOMES):
+        created = tables.read(requests.CREATE_OUTCOMES).where(F.col("outcome") == "created")
         dead_letters.replay_dead_letters(store, created)
-    requests.update_payloads(store, api_requests)
-    requests.complete_uploads(store, api_requests)
 
 
-def decision_counts(tables: Tables) -> DataFrame:
-    """How often each step of the cycle has come to each outcome since the store was made."""
+def decision_counts(tables: Tables, since: Tables) -> DataFrame:
+    """How often each step of the cycle has come to each outcome after an earlier version."""
+    nothing = tables.spark.range(0).select(F.lit("").alias("step"), F.lit("").alias("outcome"))
     decisions = [
-        tables.read(table).select(F.lit(step).alias("step"), F.coalesce(column, F.lit("unchanged")).alias("outcome"))
+        tables.added_since(table, since).select(F.lit(step), F.coalesce(column, F.lit("unchanged")))
         for step, (table, column) in _DECISIONS.items()
         if tables.has(table)
     ]
-    return reduce(DataFrame.union, decisions).groupBy("step", "outcome").agg(F.count("*").alias("row_count"))
+    return reduce(DataFrame.union, decisions, nothing).groupBy("step", "outcome").agg(F.count("*").alias("row_count"))

@@ -17,7 +17,7 @@ DEAD_LETTERS = "dead_letters"
 def set_aside_unknown_jobs(store: Store, status_messages: DataFrame) -> None:
     """Make dead letters of the archived deliveries whose job is not in the store, each once."""
     with store.change() as change:
-        new = unrecorded(change, status_messages, DEAD_LETTERS, "receipt")
+        new = unrecorded(change.before, status_messages, DEAD_LETTERS, "receipt")
         unknown = materialize(messages.for_unknown_jobs(new, change.before.read("jobs")))
         quarantine(change, DEAD_LETTERS, status_messages, unknown, "receipt", reason=F.lit("unknown_job"))
 

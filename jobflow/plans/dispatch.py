@@ -72,7 +72,7 @@ def request_launches(
     def decide(change: Change) -> DataFrame:
         jobs, job_state, tasks = change.before.read_all("jobs", "job_state", "tasks")
         awaiting = materialize(awaiting_launch(jobs, job_state, tasks))
-        unasked = unrecorded(change, awaiting, LAUNCH_REQUESTS, "submission")
+        unasked = unrecorded(change.before, awaiting, LAUNCH_REQUESTS, "submission")
         return assign_clusters(unasked, cluster_capacity(tasks, max_tasks)).withColumns(
             {
                 "manifest_uri": manifest_uri(bucket, F.col("job_id")),

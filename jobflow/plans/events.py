@@ -23,7 +23,7 @@ PACKAGE_EFFECTS = "package_effects"
 def apply_job_events(store: Store, events: DataFrame, run_time: datetime) -> DataFrame:
     """Append a state row per acceptable event and carry completion and tasks over to the jobs."""
     with store.change() as change:
-        new = unrecorded(change, events, EVENT_OUTCOMES, "event_id")
+        new = unrecorded(change.before, events, EVENT_OUTCOMES, "event_id")
         decided = decide.event_outcomes(new, *change.before.read_all("jobs", "job_state"))
         outcomes = change.append(EVENT_OUTCOMES, decided).result()
 
@@ -55,7 +55,7 @@ def _job_patches(applied: DataFrame, run_time: datetime) -> DataFrame:
 def sync_package_states(store: Store, events: DataFrame, run_time: datetime) -> DataFrame:
     """Give each package the state of its last event, and cancel the jobs whose package is gone."""
     with store.change() as change:
-        new = unrecorded(change, events, PACKAGE_EFFECTS, "event_id")
+        new = unrecorded(change.before, events, PACKAGE_EFFECTS, "event_id")
         decided = decide.package_effects(new, *change.before.read_all("payloads", "manifests", "packages"))
         effects = change.append(PACKAGE_EFFECTS, decided).result()
 

@@ -35,7 +35,7 @@ PACKAGE_ACTIONS = "package_actions"
 def create_jobs(store: Store, requests: DataFrame) -> DataFrame:
     """Insert the payload, job and first state of each new id, and queue the manifests of uploads."""
     with store.change() as change:
-        new = unrecorded(change, requests, CREATE_OUTCOMES, "request_id")
+        new = unrecorded(change.before, requests, CREATE_OUTCOMES, "request_id")
         decided = decide.creation_outcomes(new, *change.before.read_all("jobs", "job_state"))
         outcomes = change.append(CREATE_OUTCOMES, decided).result()
         _quarantine(change, requests, outcomes.where(~F.col("outcome").isin("created", "accepted")))
@@ -80,7 +80,7 @@ def _insert_jobs(change: Change, created: DataFrame) -> None:
 def complete_uploads(store: Store, requests: DataFrame) -> DataFrame:
     """Finish or fail uploading jobs, tell the register, and cancel those whose package is gone."""
     with store.change() as change:
-        new = unrecorded(change, requests, UPLOAD_OUTCOMES, "request_id")
+        new = unrecorded(change.before, requests, UPLOAD_OUTCOMES, "request_id")
         decided = decide.upload_outcomes(new, *change.before.read_all("jobs", "job_state", "payloads", "packages"))
         outcomes = change.append(UPLOAD_OUTCOMES, decided).result()
         _quarantine(change, requests, outcomes.where(~F.col("outcome").isin("completed", "ignored")))
@@ -107,7 +107,7 @@ def complete_uploads(store: Store, requests: DataFrame) -> DataFrame:
 def set_quotas(store: Store, requests: DataFrame) -> DataFrame:
     """Insert or update the quota of each organization from its last usable request."""
     with store.change() as change:
-        new = unrecorded(change, requests, QUOTA_OUTCOMES, "request_id")
+        new = unrecorded(change.before, requests, QUOTA_OUTCOMES, "request_id")
         outcomes = change.append(QUOTA_OUTCOMES, decide.quota_outcomes(new)).result()
         _quarantine(change, requests, outcomes.where(F.col("outcome") != "applied"))
         quotas = decide.quotas_after(change.before.read("organization_quota"), outcomes)
@@ -119,7 +119,7 @@ def set_quotas(store: Store, requests: DataFrame) -> DataFrame:
 def update_payloads(store: Store, requests: DataFrame) -> DataFrame:
     """Replace the text of each payload by the last valid update for one of its jobs."""
     with store.change() as change:
-        new = unrecorded(change, requests, PAYLOAD_UPDATE_OUTCOMES, "request_id")
+        new = unrecorded(change.before, requests, PAYLOAD_UPDATE_OUTCOMES, "request_id")
         decided = decide.payload_update_outcomes(new, *change.before.read_all("jobs", "payloads"))
         outcomes = change.append(PAYLOAD_UPDATE_OUTCOMES, decided).result()
         _quarantine(change, requests, outcomes.where(F.col("outcome") != "applied"))

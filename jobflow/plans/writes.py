@@ -10,18 +10,16 @@ from jobflow import states
 from jobflow.functions.identifiers import state_row_id
 from jobflow.functions.times import epoch_micros, instant, plus_micros
 from jobflow.operators.keyed import narrowed
-from jobflow.sources.store import Change, Store
+from jobflow.sources.store import Change, Store, Tables
 
 # What the package register and the upload consumer are to be told, by whichever job found it out.
 PACKAGE_UPDATES = "package_updates"
 UPLOAD_MESSAGES = "upload_messages"
 
 
-def unrecorded(change: Change, rows: DataFrame, table: str, key: str) -> DataFrame:
+def unrecorded(tables: Tables, rows: DataFrame, table: str, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is not yet in ``table``: what is left to do of a repeated batch."""
-    if not change.before.has(table):
-        return rows
-    return rows.join(narrowed(change.before.read(table), rows, key), key, "left_anti")
+    return rows.join(narrowed(tables.read(table), rows, key), key, "left_anti") if tables.has(table) else rows
 
 
 def quarantine(

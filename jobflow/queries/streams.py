@@ -12,7 +12,7 @@ from jobflow.streaming import aggregates, bursts, counts, monitor, timeouts
 def status_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn task status messages into state rows, job and package updates and dead letters."""
     run, status_messages = trial_stream(spark, data_dir, "status_messages")
-    monitor.monitor_status(run, status_messages)
+    monitor.work_off_backlog(run, status_messages)
     deliveries = run.store.read(monitor.DELIVERIES)
     return deliveries.select("receipt", "outcome", "job_id", "state", "sent_at", "task.task_arn", "package_state")
 

@@ -18,7 +18,9 @@ FileFormat = Literal["parquet", "json", "text"]
 
 DEFAULT_FILES_PER_BATCH = 1000
 
-_LEAST_ROWS_PER_TASK = 20_000
+# A replayed batch has several files per core, so that they pack into tasks of even size.
+_FILES_PER_CORE = 3
+_LEAST_ROWS_PER_FILE = 10_000
 
 
 def read_files(spark: SparkSession, path: str, table: str, file_format: FileFormat = "parquet") -> DataFrame:
@@ -57,9 +59,9 @@ def replay_table(tables: Tables, table: str, batches: int) -> DataFrame:
     path, file_count = layout.folders[0], len(rows.inputFiles())
     if file_count < batches or layout.folder_count > 1:
         batch_rows = math.ceil(rows.count() / batches)
-        tasks = min(spark.sparkContext.defaultParallelism, batch_rows // _LEAST_ROWS_PER_TASK + 1)
+        files = min(_FILES_PER_CORE * spark.sparkContext.defaultParallelism, batch_rows // _LEAST_ROWS_PER_FILE + 1)
         path = scratch_folder(spark, f"{table}-feed")
-        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(path)
+        rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / files)).parquet(path)
         file_count = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     elif not Location(spark, path).is_folder():
         # A stream reads a folder or a pattern, so a single file is given as a pattern that matches only it.

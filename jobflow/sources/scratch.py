@@ -36,3 +36,10 @@ def materialize_counting(rows: DataFrame, flag: str | None = None) -> tuple[Data
     """``materialize``, with the number of rows, or of those whose column ``flag`` is true."""
     stored = materialize(rows)
     return stored, (stored.where(flag) if flag else stored).count()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet: dearer to write, but cheaper to read many times, and of known size."""
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

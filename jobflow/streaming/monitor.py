@@ -1,10 +1,14 @@
 """The status monitor: task status messages become state rows, job updates and package updates."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobflow.operators import messages
-from jobflow.operators.keyed import first_per_key
+from jobflow.operators.keyed import first_per_key, narrowed
 from jobflow.plans.dead_letters import DEAD_LETTERS
 from jobflow.plans.writes import (
     after_stored_rows,
@@ -15,35 +19,58 @@ from jobflow.plans.writes import (
     quarantine,
     state_rows,
 )
-from jobflow.sources.store import Change, Tables
+from jobflow.sources.scratch import materialize, materialize_as_table
+from jobflow.sources.store import Change, Store, Tables
 from jobflow.streaming.runner import StreamRun
 
 DELIVERIES = "deliveries"
 
+_LOOKED_UP = ("jobs", "job_state", "payloads", "packages")
 _OPEN_RUN = "version at which the open monitor run began"
 
 
 def monitor_status(run: StreamRun, status_messages: DataFrame) -> None:
     """Apply a stream of deliveries and record the outcome of each in the table ``deliveries``.
 
-    A run that works off a backlog looks jobs up as they were when it began, even after a restart, so
-    neither arrival order nor batch size changes an outcome. A continuous run looks anew for each batch.
+    A run without an interval sees the jobs as they were when it began, even after a restart, so neither
+    arrival order nor batch size changes an outcome. A continuous run sees them as they are at each batch.
     """
     if run.interval:
-        run.each_batch(status_messages, lambda change, batch: _apply(change, batch, change.before))
-        return
-    with run.store.change() as change:
-        as_it_began = run.store.tables(change.progress.setdefault(_OPEN_RUN, change.before.version))
-    run.each_batch(status_messages, lambda change, batch: _apply(change, batch, as_it_began))
-    with run.store.change() as change:
+        run.each_batch(status_messages, lambda change, batch: _apply(partial(_look_up, change.before), change, batch))
+    else:
+        with _open_run(run.store) as tables:
+            run.each_batch(status_messages, partial(_apply, partial(_look_up, tables)))
+
+
+def work_off_backlog(run: StreamRun, status_messages: DataFrame) -> None:
+    """The same as ``monitor_status``, but quicker for many batches: all jobs are looked up once, at the start."""
+    if run.interval:
+        raise ValueError("a backlog is worked off to its end; it takes no interval")
+    with _open_run(run.store) as tables:
+        monitored = materialize_as_table(messages.monitored_jobs(*tables.read_all(*_LOOKED_UP)))
+        run.each_batch(status_messages, partial(_apply, lambda reports: narrowed(monitored, reports, "job_id")))
+
+
+@contextmanager
+def _open_run(store: Store) -> Iterator[Tables]:
+    """The tables as they were when the run began. A run that is stopped stays open for the next to resume."""
+    with store.change() as change:
+        version = change.progress.setdefault(_OPEN_RUN, change.before.version)
+    yield store.tables(version)
+    with store.change() as change:
         del change.progress[_OPEN_RUN]
 
 
-def _apply(change: Change, batch: DataFrame, tables: Tables) -> None:
-    lookups = tables.read_all("jobs", "job_state", "payloads", "packages")
-    deliveries = change.append(DELIVERIES, messages.delivery_outcomes(messages.decode(batch), *lookups)).result()
+def _look_up(tables: Tables, reports: DataFrame) -> DataFrame:
+    return messages.reported_jobs(reports, *tables.read_all(*_LOOKED_UP))
+
+
+def _apply(look_up: Callable[[DataFrame], DataFrame], change: Change, batch: DataFrame) -> None:
+    reports = materialize(messages.decode(batch).drop("message_id", "body", "manifest_uri"))
+    deliveries = change.append(DELIVERIES, messages.delivery_outcomes(reports, look_up(reports))).result()
+
     is_dead = F.col("outcome").isin(messages.DEAD_LETTER_OUTCOMES)
-    applied = deliveries.where(~is_dead)
+    applied, earlier = deliveries.where(~is_dead), change.before.read_or_empty(DELIVERIES, like=deliveries)
     new_states = state_rows(
         applied,
         "monitor",
@@ -52,11 +79,10 @@ def _apply(change: Change, batch: DataFrame, tables: Tables) -> None:
         created_at=after_stored_rows(F.col("received_at")),
         sequence=F.xxhash64("receipt"),
     )
-    earlier = change.before.read_or_empty(DELIVERIES, like=deliveries)
+    patch(change, "jobs", _job_patches(applied, earlier), ["id"], updated_at=F.greatest)
     change.append("job_state", new_states)
     announce_package_states(change, applied, F.col("sent_at"))
     quarantine(change, DEAD_LETTERS, batch, deliveries.where(is_dead), "receipt", F.coalesce("problem", "outcome"))
-    patch(change, "jobs", _job_patches(applied, earlier), ["id"], updated_at=F.greatest)
 
 
 def _job_patches(applied: DataFrame, earlier: DataFrame) -> DataFrame:

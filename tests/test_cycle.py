@@ -28,7 +28,7 @@ def test_each_step_builds_on_the_ones_before_and_a_stopped_cycle_resumes(world):
 
     with stopped(store, at_change=6, published=True):
         run_cycle()
-    counts = run_cycle()
+    resumed = run_cycle()
 
     # The new jobs can start only with the new quota, and once monitor and watchdog have freed their packages.
     assert histories(store) == {
@@ -39,7 +39,8 @@ def test_each_step_builds_on_the_ones_before_and_a_stopped_cycle_resumes(world):
         second: ["AVAILABLE", "SUBMITTED"],
     }
     assert rows_of(store.read(dispatch.LAUNCH_REQUESTS), "launch_number", "job_id") == [(1, first), (2, second)]
-    assert rows_of(counts) == [
+    assert ("create_jobs",) not in rows_of(resumed, "step")
+    assert rows_of(cycle.decision_counts(store.tables(), since=store.tables(0))) == [
         ("close_stale_jobs", "LOST", 1),
         ("complete_uploads", "completed", 1),
         ("create_jobs", "created", 3),

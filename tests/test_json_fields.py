@@ -17,6 +17,7 @@ def test_only_one_whole_object_is_an_object(spark):
     objects = ["{}", ' \n{"a": 1}\r\n', '{"a": 1, "a": 2}', '{"error": 1, "list": 2, "_mark": "x"}', '{"a": "}"}']
     others = [None, "", "null", "[{}]", '{"a": 1', '{"a": {}', "{} {}", "{},{}", '{},{"_mark": 1}', "{}]}"]
     others += ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "line\nbreak"}', "{a: 1}"]
+    others += [" ", " null ", " 5 ", ' "" ', ' "{}" ', " [] ", " [{}] "]
     expected = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     assert read(spark, json_fields.is_object(), expected) == expected
 

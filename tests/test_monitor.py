@@ -7,20 +7,21 @@ from jobflow.plans import cycle, events
 from jobflow.plans.dead_letters import DEAD_LETTERS
 from jobflow.plans.writes import PACKAGE_UPDATES
 from jobflow.sources.feeds import read_feed
-from jobflow.streaming.monitor import monitor_status
+from jobflow.streaming.monitor import monitor_status, work_off_backlog
 from jobflow.streaming.runner import StreamRun
 from tests.comparison import rows_of
 from tests.stores import by_key, histories, stopped
 from tests.world import NOW, ago, later, payload, status_body, task_id, uid
 
 
-def monitor(store: Store, folder: str) -> None:
+def monitor(store: Store, folder: str, mode=monitor_status) -> None:
     run = StreamRun(store, f"{store.root}/checkpoint")
-    monitor_status(run, read_feed(store.spark, folder, "status_messages", files_per_batch=1))
+    mode(run, read_feed(store.spark, folder, "status_messages", files_per_batch=1))
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_each_delivery_takes_effect_once_although_the_monitor_is_stopped(world, published):
+@pytest.mark.parametrize("mode", [monitor_status, work_off_backlog])
+def test_each_delivery_takes_effect_once_although_the_monitor_is_stopped(world, mode, published):
     world.package(1)
     job, append = world.job("SUBMITTED"), world.job("SUBMITTED", kind="Append", task_id=task_id("stored"))
     orphaned = world.job("SUBMITTED", package=2)
@@ -34,8 +35,8 @@ def test_each_delivery_takes_effect_once_although_the_monitor_is_stopped(world,
     store, folder = world.store(), world.feed("status_messages", deliveries[:2], deliveries[2:])
 
     with stopped(store, at_change=3, published=published):
-        monitor(store, folder)
-    monitor(store, folder)
+        monitor(store, folder, mode)
+    monitor(store, folder, mode)
 
     assert histories(store) == {
         job: ["SUBMITTED", "SUCCEEDED", "FAILED"],
