@@ -12,9 +12,9 @@ PACKAGE = ["organization_id", "package_id"]
 # The most that ``narrowed`` ever broadcasts, in rows of two bigints. With ten million wanted keys about
 # one other row in twenty gets through.
 FILTER_WORDS = 2**20
-# Shuffling fewer bytes than this is quicker than building the filter.
+# Fewer bytes than this are quicker to join as they are than to filter first.
 FILTER_FROM_SETTING = "spark.jobflow.filterFromBytes"
-DEFAULT_FILTER_FROM = 32 * 2**20
+DEFAULT_FILTER_FROM = 10 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:

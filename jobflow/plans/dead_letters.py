@@ -8,7 +8,7 @@ from jobflow.functions.tasks import whole_task
 from jobflow.operators import messages
 from jobflow.operators.keyed import lookup
 from jobflow.plans.writes import completed_patch, patch, quarantine, state_rows, unrecorded
-from jobflow.sources.scratch import materialize
+from jobflow.sources.scratch import materialize, materialize_as_table
 from jobflow.sources.store import Store
 
 DEAD_LETTERS = "dead_letters"
@@ -18,7 +18,7 @@ def set_aside_unknown_jobs(store: Store, status_messages: DataFrame) -> None:
     """Make dead letters of the archived deliveries whose job is not in the store, each once."""
     with store.change() as change:
         new = unrecorded(change.before, status_messages, DEAD_LETTERS, "receipt")
-        unknown = materialize(messages.for_unknown_jobs(new, change.before.read("jobs")))
+        unknown = materialize_as_table(messages.for_unknown_jobs(new, change.before.read("jobs")))
         quarantine(change, DEAD_LETTERS, status_messages, unknown, "receipt", reason=F.lit("unknown_job"))
 
 

@@ -4,10 +4,11 @@ Each job keeps a table of outcomes by request id and skips the requests it finds
 be repeated or overlap an earlier one. It returns the outcomes of the requests that were new.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobflow import states
+from jobflow.functions.columns import record
 from jobflow.functions.documents import manifest_json
 from jobflow.operators import ordered
 from jobflow.operators import requests as decide
@@ -44,13 +45,18 @@ def create_jobs(store: Store, requests: DataFrame) -> DataFrame:
 
 
 def _with_payload_rows(tables: Tables, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The created jobs with their ``payload`` and a ``payload_id`` above all that exist or are referred to."""
-    used_ids = tables.read("payloads").select("id").union(tables.read("jobs").select("payload_id"))
-    last_id = used_ids.agg(F.greatest(F.max("id"), F.lit(0))).scalar()
-    created = outcomes.where(F.col("outcome") == "created")
-    numbered = ordered.numbered(created, decide.ARRIVAL, "number")
+    """The created jobs with their ``payload`` and a new ``payload_id``."""
+    numbered = ordered.numbered(outcomes.where(F.col("outcome") == "created"), decide.ARRIVAL, "number")
     bodies = requests.where(F.col("operation") == decide.CREATE).select("request_id", F.col("body").alias("payload"))
-    return materialize(numbered.join(bodies, "request_id").withColumn("payload_id", last_id + F.col("number")))
+    payload_id = _unused_payload_id(tables, F.col("number"))
+    return materialize(numbered.join(bodies, "request_id").withColumn("payload_id", payload_id))
+
+
+def _unused_payload_id(tables: Tables, number: Column) -> Column:
+    """An id above all that exist or are referred to; below them if 64 bits leave no room above."""
+    used_ids = tables.read("payloads").select("id").union(tables.read("jobs").select("payload_id"))
+    used = used_ids.agg(record(least=F.min("id"), greatest=F.greatest(F.max("id"), F.lit(0)))).scalar()
+    return F.coalesce(F.try_add(used["greatest"], number), used["least"] - number)
 
 
 def _insert_jobs(change: Change, created: DataFrame) -> None:

@@ -9,5 +9,6 @@ SELECT r.request_id,
     j.job_id, j.organization_id, j.user_id, j.payload_id, j.state, j.created_at, j.updated_at
 FROM parsed_requests r
 LEFT JOIN organization_quota q ON q.organization_id = r.organization_id
-LEFT JOIN stated_jobs j ON j.job_id = CASE WHEN q.organization_id IS NOT NULL THEN r.job_uuid END AND j.state IS NOT NULL
+LEFT JOIN stated_jobs j
+    ON j.job_id = CASE WHEN q.organization_id IS NOT NULL THEN r.job_uuid END AND j.state IS NOT NULL
 WHERE r.operation = 'getJob'

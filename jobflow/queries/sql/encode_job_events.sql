@@ -11,7 +11,8 @@ WITH shaped AS (
 )
 SELECT event_id, kind, job_id,
     CASE kind
-        WHEN 'Successful' THEN to_json(struct_insert(header, taskId := task, jobState := state, receiptHandle := receipt))
+        WHEN 'Successful'
+            THEN to_json(struct_insert(header, taskId := task, jobState := state, receiptHandle := receipt))
         WHEN 'LostTask' THEN to_json(struct_insert(header, jobState := state, receiptHandle := receipt))
         WHEN 'TaskCreationFailed' THEN to_json(struct_insert(header, cause := error))
         WHEN 'FailedLostTask' THEN to_json(header)

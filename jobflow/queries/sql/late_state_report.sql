@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT *, date_diff('microsecond', sent_at, created_at) / 1e6 AS lag,
         EXISTS (
-            SELECT 1 FROM job_state o WHERE o.job_id = s.job_id AND o.created_at < s.created_at AND o.sent_at > s.sent_at
+            SELECT 1 FROM job_state o
+            WHERE o.job_id = s.job_id AND o.created_at < s.created_at AND o.sent_at > s.sent_at
         ) AS out_of_order
     FROM job_state s
 )

@@ -6,5 +6,6 @@ WITH missing AS (
     WHERE problem IS NULL AND job_id IN (SELECT id FROM jobs)
     GROUP BY ALL
 )
-SELECT *, NOT EXISTS (SELECT 1 FROM job_state s WHERE s.job_id = m.job_id AND s.sent_at >= m.sent_at) AS would_be_current
+SELECT *,
+    NOT EXISTS (SELECT 1 FROM job_state s WHERE s.job_id = m.job_id AND s.sent_at >= m.sent_at) AS would_be_current
 FROM missing m

@@ -6,7 +6,8 @@ WITH deciding AS (
     JOIN job_state s ON s.job_id = j.id
     WHERE p.valid AND p.payload_type <> 'Append'
     QUALIFY row_number() OVER (
-        PARTITION BY j.organization_id, p.json_package_id ORDER BY s.sent_at DESC, s.created_at DESC NULLS LAST, s.id DESC
+        PARTITION BY j.organization_id, p.json_package_id
+        ORDER BY s.sent_at DESC, s.created_at DESC NULLS LAST, s.id DESC
     ) = 1
 )
 SELECT organization_id, package_id, k.state AS register_state,

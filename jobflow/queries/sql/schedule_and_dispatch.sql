@@ -17,7 +17,9 @@ WITH RECURSIVE clusters AS (
         []::STRUCT(number BIGINT, organization_id BIGINT, user_id BIGINT, package_id BIGINT)[] AS taken
     UNION ALL
     SELECT pick_number + 1, capacity, job_id,
-        list_append(taken, {number: pick_number + 1, organization_id: organization_id, user_id: user_id, package_id: package_id})
+        list_append(
+            taken, {number: pick_number + 1, organization_id: organization_id, user_id: user_id, package_id: package_id}
+        )
     FROM (
         SELECT p.pick_number, p.capacity, p.taken, c.*,
             [t FOR t IN p.taken IF t.organization_id = c.organization_id] AS own,

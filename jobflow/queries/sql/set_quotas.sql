@@ -6,7 +6,8 @@ WITH winners AS (
     QUALIFY row_number() OVER (PARTITION BY organization_id ORDER BY received_at DESC, request_id DESC) = 1
 )
 SELECT organization_id, coalesce(w.slots, q.slots_allowed) AS slots_allowed, q.submitted_at,
-    CASE WHEN q.slots_allowed IS NULL THEN 'inserted' WHEN w.slots <> q.slots_allowed THEN 'updated' ELSE 'unchanged' END
+    CASE WHEN q.slots_allowed IS NULL THEN 'inserted'
+        WHEN w.slots <> q.slots_allowed THEN 'updated' ELSE 'unchanged' END
         AS change_kind
 FROM organization_quota q
 FULL JOIN winners w USING (organization_id)

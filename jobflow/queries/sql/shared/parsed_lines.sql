@@ -4,6 +4,7 @@ SELECT ts, line, doc,
     nullif(regexp_extract(lower(doc ->> '$.context.importId'), '^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$'), '')
         AS job_id
 FROM (
-    SELECT *, CASE WHEN json_type(TRY_CAST(line AS JSON), '$.message') = 'VARCHAR' THEN TRY_CAST(line AS JSON) END AS doc
+    SELECT *,
+        CASE WHEN json_type(TRY_CAST(line AS JSON), '$.message') = 'VARCHAR' THEN TRY_CAST(line AS JSON) END AS doc
     FROM log_lines
 )

@@ -44,6 +44,15 @@ def test_a_created_job_gets_its_three_rows_together_and_once(world):
     }
 
 
+def test_new_payloads_find_an_id_although_the_greatest_is_taken(world):
+    world.job(payload_id=2**63 - 2)
+    for name in "ab":
+        world.request("create", uid(name), payload())
+    store = world.store()
+    requests.create_jobs(store, store.read("api_requests"))
+    assert rows_of(store.read("payloads"), "id") == [(-1,), (1,), (2**63 - 1,)]
+
+
 def test_upload_results_finish_fail_or_cancel_their_job_once(world):
     world.package(1)
     done, failed, orphaned = [world.job("UPLOADING", kind="Upload", package=package) for package in (1, 1, 2)]
