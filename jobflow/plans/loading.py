@@ -52,7 +52,8 @@ def ingest_service_log(store: Store, log_lines: DataFrame) -> DataFrame:
     parsed = F.col("parsed")
     rows = service_log.parse_lines(log_lines).withColumn("line", F.when(~parsed, F.col("line")))
     with store.change() as change:
-        return change.divide(rows, parsed, SERVICE_LOG, quarantine_of(SERVICE_LOG)).result().drop("line")
+        written = change.divide(rows, parsed, SERVICE_LOG, quarantine_of(SERVICE_LOG), ["organization_id", "job_id"])
+        return written.result().drop("line")
 
 
 def ingest_manifests(store: Store, documents: DataFrame) -> DataFrame:

@@ -199,15 +199,21 @@ class Change:
         self._declare(name, Layout(_schema(name, rows), [folder]))
         return self._write(rows, folder)
 
-    def divide(self, rows: DataFrame, accept: Column, accepted: str, rejected: str) -> "Future[DataFrame]":
-        """Replace two tables in one pass: one by the rows where ``accept`` holds, one by the others."""
+    def divide(
+        self, rows: DataFrame, accept: Column, accepted: str, rejected: str, searched_by: Sequence[str] = ()
+    ) -> "Future[DataFrame]":
+        """Replace two tables in one pass: one by the rows where ``accept`` holds, one by the others.
+
+        Each file is sorted by the columns in ``searched_by``, so that a filter on them skips most of it.
+        """
         folder = self._new_folder(accepted)
         parts = {accepted: f"{folder}/accepted=true", rejected: f"{folder}/accepted=false"}
         for name, part in parts.items():
             self._declare(name, Layout(_schema(name, rows), [part]))
 
         def write() -> DataFrame:
-            rows.withColumn("accepted", accept.eqNullSafe(True)).write.partitionBy("accepted").parquet(folder)
+            judged = rows.withColumn("accepted", accept.eqNullSafe(True))
+            judged.sortWithinPartitions("accepted", *searched_by).write.partitionBy("accepted").parquet(folder)
             for part in parts.values():
                 Location(self.before.spark, part).make_folder()
             return self.before.spark.read.schema(rows.schema).parquet(*parts.values())

@@ -7,7 +7,7 @@ has a number of rows bounded by the calendar.
 """
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,6 +36,7 @@ def watch_timeouts(
     """Keep the table ``silences``, whose rows become ``alerted`` as the clock passes their deadline.
 
     The clock is the latest ``sent_at`` seen. It stops at ``until``, and is moved there when the run ends.
+    Without ``until`` it stops at the present, so that one row dated far ahead does not time out every job.
     """
     run.each_batch(job_state, lambda change, batch: _apply(change, batch, until, limits))
     with run.store.change() as change:
@@ -54,7 +55,7 @@ def _apply(change: Change, batch: DataFrame, until: datetime | None, limits: Map
     spans = change.append(ACTIVITY_SPANS, reduced).result()
     latest = spans.agg(F.unix_micros(F.max("last.sent_at"))).first()[0]
     if latest is not None:
-        change.advance(_CLOCK, min(latest, epoch_micros(until)) if until else latest)
+        change.advance(_CLOCK, min(latest, epoch_micros(until or datetime.now(UTC))))
 
     history = change.before.read_or_empty(ACTIVITY_SPANS, like=spans).join(spans, "job_id", "left_semi")
     revised = materialize(_silences(spans.unionByName(history), limits).withColumn("alerted", _is_due(change)))

@@ -3,7 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from operator import methodcaller
 
@@ -62,6 +62,14 @@ def test_a_silent_job_is_alerted_as_time_passes_and_a_late_row_withdraws_the_ale
     assert alerted == [[], [(silent, ago(minutes=90))], []]
 
 
+def test_a_row_dated_far_ahead_times_out_no_other_job(world):
+    world.job(("RUNNING", datetime(3000, 1, 1)))
+    world.job(("AVAILABLE", datetime(9000, 1, 1)))
+    store = world.store()
+    follow(timeouts.watch_timeouts, store, "job_state", world.feed("job_state", world.rows["job_state"]))
+    assert rows_of(timeouts.alerts(store)) == []
+
+
 def test_a_late_request_joins_two_bursts(world):
     for minutes, job in [(0, "a"), (20, "a"), (10, "b")]:
         world.request("create", uid(job), payload(), received_at=later(minutes=minutes))
