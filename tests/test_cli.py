@@ -5,7 +5,7 @@ import pytest
 from jobflow import Store, cli
 from tests.comparison import rows_of
 from tests.stores import histories
-from tests.world import NOW, ago, status_body
+from tests.world import NOW, ago, payload, status_body, uid
 
 
 def test_a_query_takes_its_parameters_as_options(world):
@@ -35,6 +35,49 @@ def test_commands_build_on_one_store(world, capsys):
     assert job in capsys.readouterr().out
 
 
+def test_batch_commands_take_a_job_from_its_request_to_the_purge(world):
+    job = uid("requested")
+    world.quota()
+    world.task(uid("unknown"))
+    world.request("create", job, payload(), received_at=ago(hours=1))
+    world.request("getAllJobs")
+    world.event(job, "TaskCreationFailed", payload_id=1)
+    source, store = world.folder(), str(world.root / "store")
+
+    def run(*commands: str) -> Store:
+        for command in commands:
+            cli.main([*command.split(), "--store", store])
+        return Store.existing(world.spark, store)
+
+    served = run(
+        f"create-store --source {source}",
+        f"apply-requests --source {source}/api_requests.parquet",
+        "schedule --run-time 2025-02-28T23:30",
+        "request-launches --bucket manifests",
+        f"apply-events --source {source}/job_events.parquet",
+        "resend-stuck-uploads --max-tries 3",
+        "stop-orphan-tasks",
+        f"export-jobs --requests {source}/api_requests.parquet",
+        f"export-events --source {source}/job_events.parquet",
+        "export-manifests --bucket manifests",
+        "export-pages",
+        "refresh-current-state",
+    )
+    assert histories(served) == {job: ["AVAILABLE", "SUBMITTED", "FAILED", "CANCELLED"]}
+    written = ["launch_requests", "stop_requests", "organization_jobs", "published_events", "rebuilt_manifests"]
+    assert {served.read(table).count() for table in [*written, "package_pages", "last_entries"]} == {1}
+
+    tidied = run(
+        f"ingest-log --source {source}/log_lines.parquet",
+        "ingest-manifests",
+        *[f"backfill --column {column}" for column in ("completed", "package_id", "submitted_at")],
+        "compact-log",
+        "purge",
+        "describe-store",
+    )
+    assert {tidied.read(table).count() for table in ("jobs", "job_state", "payloads", "last_entries")} == {0}
+
+
 @pytest.mark.parametrize(
     "command", ["", "query nonsense", "schedule", "close-stale-jobs --store s --max-age soon", "backfill --column id"]
 )
