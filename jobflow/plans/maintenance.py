@@ -101,5 +101,5 @@ def consolidate_tables(store: Store, max_folders: int = MAX_FOLDERS) -> list[str
         layouts = change.before.layouts.items()
         scattered = [name for name, layout in layouts if layout.folder_count > max_folders and not layout.shards]
         for name in scattered:
-            change.replace(name, change.before.read(name))
+            change.consolidate(name)
     return scattered

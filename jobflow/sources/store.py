@@ -34,7 +34,8 @@ class Layout:
     """Where a table's rows are: whole rows in ``folders``, overridden per ``key`` by ``changes``.
 
     A table with ``shards`` holds documents for other systems instead: JSON lines, spread over that
-    many subfolders by a hash of the value they are looked up by.
+    many subfolders by a hash of the value they are looked up by. ``absorbed`` are the folders that the
+    last consolidation merged into the first one.
     """
 
     schema: str
@@ -42,6 +43,7 @@ class Layout:
     key: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     shards: int = 0
+    absorbed: list[str] = field(default_factory=list)
 
     @property
     def folder_count(self) -> int:
@@ -79,9 +81,14 @@ class Tables:
         return self.read(name) if self.has(name) else like.where(F.lit(False))
 
     def added_since(self, name: str, earlier: "Tables") -> DataFrame:
-        """The rows appended after an ``earlier`` version; all rows if the table has been rewritten since."""
+        """The rows appended after an ``earlier`` version.
+
+        These are all rows if the table has since been replaced, or consolidated more than once.
+        """
         layout, seen = self._layout(name), set(earlier.layouts[name].folders if earlier.has(name) else [])
-        return self._rows_in(layout, [folder for folder in layout.folders if folder not in seen])
+        first, *later = layout.folders
+        folders = [*layout.absorbed, *later] if layout.absorbed and first not in seen else layout.folders
+        return self._rows_in(layout, [folder for folder in folders if folder not in seen])
 
     def find_documents(self, name: str, value: str | int) -> DataFrame:
         """The documents whose lookup member has this value. Only one shard is read."""
@@ -120,7 +127,7 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
 class Store:
     """A changeable set of tables at ``root``.
 
-    A new store starts out with the tables of ``source``, a plain folder or another store. They are
+    A new store starts out with the input tables of ``source``, a plain folder or another store. They are
     referred to, not copied, and never written to.
     """
 
@@ -128,7 +135,10 @@ class Store:
         self.spark = configure(spark)
         self.root = Location(spark, root).absolute()
         if _read_version(spark, self.root) is None:
-            self._publish(Tables(spark, 0, open_tables(spark, source).layouts if source else {}, {}))
+            origin = open_tables(spark, source) if source else Tables(spark, 0, {}, {})
+            inputs = {name: layout for name, layout in origin.layouts.items() if name in SCHEMAS}
+            # Versions count on from the source's, because the higher one decides between changes of a row.
+            self._publish(Tables(spark, origin.version, inputs, {}))
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> "Store":
@@ -199,6 +209,12 @@ class Change:
         self._declare(name, Layout(_schema(name, rows), [folder]))
         return self._write(rows, folder)
 
+    def consolidate(self, name: str) -> None:
+        """Rewrite a table, with the same rows, into one folder."""
+        layout, folder = self.before.layouts[name], self._new_folder(name)
+        self._declare(name, Layout(layout.schema, [folder], absorbed=layout.folders))
+        self._write(self.before.read(name), folder)
+
     def divide(
         self, rows: DataFrame, accept: Column, accepted: str, rejected: str, searched_by: Sequence[str] = ()
     ) -> "Future[DataFrame]":

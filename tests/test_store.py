@@ -66,6 +66,37 @@ def test_a_reader_can_take_only_what_was_added(store, pairs):
     assert added == [[(1,), (2,)], [(2,)], []]
 
 
+def test_consolidation_neither_repeats_nor_hides_added_rows(store, pairs):
+    def add(key: int):
+        with store.change() as change:
+            change.append("outbox", pairs(key, value="a"))
+        return store.tables()
+
+    seen = [add(1), add(2)]
+    consolidate_tables(store, max_folders=1)
+    seen.append(store.tables())
+    latest = add(3)
+    assert [rows_of(latest.added_since("outbox", tables), "k") for tables in seen] == [[(2,), (3,)], [(3,)], [(3,)]]
+
+
+def test_a_store_started_from_another_overrides_its_rows_and_leaves_it_alone(world):
+    def set_slots(target: Store, slots: int) -> None:
+        with target.change() as change:
+            quotas = change.before.read("organization_quota").withColumn("slots_allowed", F.lit(slots))
+            change.upsert("organization_quota", quotas, ["organization_id"])
+            change.append("report", quotas)
+
+    world.quota()
+    original = world.store()
+    set_slots(original, 1)
+    set_slots(original, 2)
+    trial = Store(world.spark, str(world.root / "trial"), source=original.root)
+    set_slots(trial, 3)
+    assert rows_of(trial.read("organization_quota"), "slots_allowed") == [(3,)]
+    assert rows_of(trial.read("report"), "slots_allowed") == [(3,)]
+    assert rows_of(original.read("organization_quota"), "slots_allowed") == [(2,)]
+
+
 def test_documents_are_found_in_one_shard(store, pairs):
     with store.change() as change:
         change.export("documents", pairs(*range(50), value="é"), json_object(id=F.col("k"), v=F.col("v")), ("k", "id"))
