@@ -76,7 +76,10 @@ def refresh_current_state(store: Store, new_rows: DataFrame | None = None) -> Da
     with store.change() as change:
         if new_rows is None:
             new_rows = _unmerged_rows(store, change)
-        return merge_last_entries(change, LAST_ENTRIES, new_rows)
+        stored = change.before.read_or_empty(LAST_ENTRIES, like=state_log.last_entries(new_rows))
+        merged = materialize(state_log.merge_last_entries(stored, new_rows))
+        change.upsert(LAST_ENTRIES, merged.where(F.col("change_kind") != "kept").select(stored.columns), ["job_id"])
+    return merged
 
 
 def _unmerged_rows(store: Store, change: Change) -> DataFrame:
@@ -87,14 +90,6 @@ def _unmerged_rows(store: Store, change: Change) -> DataFrame:
     return change.before.added_since("job_state", store.tables(merged_version))
 
 
-def merge_last_entries(change: Change, table: str, new_rows: DataFrame) -> DataFrame:
-    """The work of ``refresh_current_state`` as part of a larger change."""
-    stored = change.before.read_or_empty(table, like=state_log.last_entries(new_rows))
-    merged = materialize(state_log.merge_last_entries(stored, new_rows))
-    change.upsert(table, merged.where(F.col("change_kind") != "kept").select(stored.columns), ["job_id"])
-    return merged
-
-
 def consolidate_tables(store: Store, max_folders: int = MAX_FOLDERS) -> list[str]:
     """Rewrite the Parquet tables that are spread over more than ``max_folders``. Returns their names."""
     with store.change() as change:

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from jobflow import states
 from jobflow.functions.times import window_start
 from jobflow.operators.keyed import narrowed
-from jobflow.operators.state_log import by_job_id
-from jobflow.plans.maintenance import merge_last_entries
+from jobflow.operators.state_log import by_job_id, last_entries, merge_last_entries
 from jobflow.sources.scratch import materialize
 from jobflow.sources.store import Change, Store
 from jobflow.streaming.runner import StreamRun
@@ -30,13 +29,17 @@ def track_load(run: StreamRun, job_state: DataFrame) -> None:
 
 
 def _adjust_load(change: Change, batch: DataFrame) -> None:
+    counted = change.before.read_or_empty(COUNTED_ENTRIES, like=last_entries(batch))
+    displaced = merge_last_entries(counted, batch).where(F.col("change_kind") != "kept")
+    moved = materialize(_owners(change, batch).join(displaced, "job_id"))
+    change.upsert(COUNTED_ENTRIES, moved.select(counted.columns), ["job_id"])
+
     key = ["organization_id"]
-    moved = merge_last_entries(change, COUNTED_ENTRIES, batch).where(F.col("change_kind") != "kept")
     net_moves = [
         _net_entries(states.IN_MOTION).alias("in_motion_jobs"),
         _net_entries([states.AVAILABLE]).alias("waiting_jobs"),
     ]
-    counts = _plus_stored(change, LOAD_COUNTS, _with_organization(change, moved).groupBy(key).agg(*net_moves), key)
+    counts = _plus_stored(change, LOAD_COUNTS, moved.groupBy(key).agg(*net_moves), key)
     at_quota = (F.col("in_motion_jobs") >= F.col("slots_allowed")).alias("at_quota")
     quotas = change.before.read("organization_quota")
     change.upsert(LOAD_COUNTS, counts.join(quotas, key, "left").select(*counts.columns, at_quota), key)
@@ -71,7 +74,8 @@ def _count_endings(change: Change, endings: DataFrame, length: int, slide: int)
         )
     )
     increments = (
-        _with_organization(change, per_job)
+        _owners(change, per_job)
+        .join(per_job, "job_id")
         .groupBy("organization_id", F.window("ended_at", f"{length} seconds", f"{slide} seconds"))
         .agg(F.sum("endings").alias("endings"), F.sum("failures").alias("failures"))
         .select("organization_id", F.col("window.start").alias("window_start"), "endings", "failures")
@@ -81,14 +85,14 @@ def _count_endings(change: Change, endings: DataFrame, length: int, slide: int)
     change.upsert(WINDOW_ENDINGS, counts.withColumn("failure_rate", F.col("failures") / F.col("endings")), key)
 
 
-def _with_organization(change: Change, per_job: DataFrame) -> DataFrame:
-    owners = by_job_id(change.before.read("jobs")).select("job_id", "organization_id")
-    return narrowed(owners, per_job, "job_id").join(per_job, "job_id")
+def _owners(change: Change, wanted: DataFrame) -> DataFrame:
+    return narrowed(by_job_id(change.before.read("jobs")), wanted, "job_id").select("job_id", "organization_id")
 
 
 def _plus_stored(change: Change, table: str, increments: DataFrame, key: list[str]) -> DataFrame:
     """The ``increments`` added to the counts that ``table`` has for the same keys."""
     counts = [name for name in increments.columns if name not in key]
-    stored = change.before.read_or_empty(table, like=increments).select(*key, F.struct(counts).alias("stored"))
+    touched = narrowed(change.before.read_or_empty(table, like=increments), increments, key)
+    stored = touched.select(*key, F.struct(counts).alias("stored"))
     totals = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in counts}
     return increments.join(stored, key, "left").withColumns(totals).drop("stored")

@@ -70,6 +70,16 @@ def test_a_row_dated_far_ahead_times_out_no_other_job(world):
     assert rows_of(timeouts.alerts(store)) == []
 
 
+def test_a_job_that_becomes_known_later_leaves_no_count_that_it_never_entered(world):
+    world.job("AVAILABLE", "RUNNING")
+    jobs, store = world.store().read("jobs"), world.store()
+    for known, row in zip([jobs.limit(0), jobs], world.rows["job_state"]):
+        with store.change() as change:
+            change.replace("jobs", known)
+        follow(counts.track_load, store, "job_state", world.feed("job_state", [row]))
+    assert rows_of(store.read(counts.LOAD_COUNTS), "in_motion_jobs", "waiting_jobs") == [(1, 0)]
+
+
 def test_a_late_request_joins_two_bursts(world):
     for minutes, job in [(0, "a"), (20, "a"), (10, "b")]:
         world.request("create", uid(job), payload(), received_at=later(minutes=minutes))
