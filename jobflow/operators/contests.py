@@ -88,7 +88,8 @@ def _settle_by_passes(contested: DataFrame) -> DataFrame:
     """The same for any number of claims: decide all contests from the last verdicts until none changes.
 
     Each pass gets at least the earliest undecided contest right, so the passes end, and verdicts that
-    reproduce themselves are the true ones.
+    reproduce themselves are the true ones. Scattered contests take a few passes. Users who queue for the
+    same packages in the same order take very many, and are better served by a higher limit per task.
     """
     verdicts, changed = contested.withColumn("lost", F.lit(False)), True
     while changed:
