@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,9 +25,23 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """A new folder in this one, under a name of its own, that is removed when the block ends."""
+        folder = self._new_path(self._path, f"temporary-{uuid4().hex}")
+        self._system.mkdirs(folder)
+        try:
+            yield folder.toString()
+        finally:
+            self._system.delete(folder, True)
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the small file that is last by name among those here that match the glob."""
         found = self._system.globStatus(self._new_path(self._path, pattern))

@@ -1,11 +1,16 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobflow.session import is_local
+from jobflow.sources.files import Location
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +32,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, for a result that is read several times or feeds a loop."""
+    """Compute ``rows`` now, once, for a result that is read several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -39,7 +44,28 @@ def materialize_counting(rows: DataFrame, flag: str | None = None) -> tuple[Data
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """``materialize`` as Parquet: dearer to write, but cheaper to read many times, and of known size."""
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """``materialize`` as Parquet: dearer to write, but cheaper to read many times, and of known size.
+
+    Loops need this form. A checkpoint keeps the size estimate of its plan, which every self-join squares.
+    """
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize_as_table`` for bulky rows that nothing reads after the block, which removes them."""
+    spark = rows.sparkSession
+    with Location(spark, f"{shared_folder(spark)}/jobflow").temporary_folder() as folder:
+        yield _write_and_read(rows, f"{folder}/rows")
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """The table replaces the shuffles that led to it, so their files go now and not at some garbage collection."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(folder)
