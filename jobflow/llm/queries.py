@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobflow.functions.columns import record
-from jobflow.llm import exact_dedup, licenses, pii, quality, url_filter
+from jobflow.llm import exact_dedup, jaccard, licenses, mixing, packing, pii, quality, url_filter, warc
 from jobflow.llm.license_templates import KEY_PHRASES, TEMPLATES
 from jobflow.llm.tables import read_table
+from jobflow.operators.ordered import numbered
+from jobflow.sources.scratch import scratch_folder
 
 # Action, host and path of the sections of the web that are wanted or unwanted in the corpus.
 URL_RULES = (
@@ -38,6 +40,13 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in the shared folder, and report per page what reading the archives gives back."""
+    folder = scratch_folder(spark, "archives")
+    warc.archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_pages(spark, folder, partitionBytes=16 * 2**20)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, the rule that its URL falls under and whether it is allowed, as it is without a rule."""
     listed = [record(action=F.lit(action), host=F.lit(host), path=F.lit(path)) for action, host, path in URL_RULES]
@@ -45,6 +54,26 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules).drop("url")
 
 
+def rotating_weights(docs: DataFrame) -> DataFrame:
+    """The weights 1, 2, 3, 1, ... for the sources of ``docs`` in the order of their code points, null last."""
+    sources = docs.select("source").distinct().withColumn("unnamed", F.col("source").isNull())
+    ranked = numbered(sources, ["unnamed", "source"], "place")
+    return ranked.select("source", ((F.col("place") - 1) % 3 + 1).alias("weight"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that a mix of the corpus's size takes from it, with no more than three copies."""
+    docs = read_table(spark, data_dir, "documents")
+    planned = mixing.plan_mix(docs, rotating_weights(docs), volume=1, max_copies=3)
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class and its number of links, at 90% similarity of three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard.similarity_classes(docs, shingle_words=3, threshold=0.9).drop("leads", "key")
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its entities by kind, a digest of their spans, and all spans that sanitising replaces."""
 
@@ -72,3 +101,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality.judge_quality(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def packing_report(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` with their places in sequences of 1,024 tokens, and a checksum in place of their ids."""
+    pieces = packing.cut_into_pieces(docs, max_tokens=1024, end_id=2)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens=1024)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``packing_report`` of all documents."""
+    return packing_report(read_table(spark, data_dir, "documents"))
