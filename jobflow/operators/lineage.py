@@ -1,21 +1,26 @@
 """The graph of exports: which package was made from which, followed to any depth.
 
-Chains are shortened by pointer jumping, so the number of passes grows with the logarithm of their
-length. Every pass is checkpointed.
+Unbranched chains are shortened by pointer jumping, in passes that grow with the logarithm of their length.
+A package with several sources on a path costs one pass. Each pass writes only the rows that it changed, as a
+table, so neither the plan nor its size estimate grows from pass to pass.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobflow.functions import json_fields
-from jobflow.functions.columns import record
-from jobflow.operators.keyed import PACKAGE, flag_found, lookup
+from jobflow.operators.keyed import PACKAGE, first_per_key, flag_found, lookup, narrowed
 from jobflow.operators.payloads import EXPORT, valid_payloads
-from jobflow.sources.scratch import materialize_counting
+from jobflow.sources.scratch import materialize_as_table
 
 FAILED_PACKAGE_STATES = ["PROCESSING_FAILED", "UPLOAD_FAILED"]
 
 _SOURCE = ["organization_id", "source_id"]
+_PATH = ["hops", "bad_package_id"]
+# The tables of so many passes are merged into one.
+_MAX_PARTS = 8
 
 
 def export_links(jobs: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -35,71 +40,67 @@ def _as_sources(packages: DataFrame, *columns: str) -> DataFrame:
 
 def roots(links: DataFrame) -> DataFrame:
     """Each exported package with its parent, its original and the depth; null if it descends from a cycle."""
-    parents = links.groupBy(PACKAGE).agg(F.min_by("source_id", "payload_id").alias("parent_package_id"))
-    start = {"source_id": F.col("parent_package_id"), "depth": F.lit(1).cast("bigint"), "at_root": F.lit(False)}
-    walks, arrivals = materialize_counting(parents.withColumns(start))
-    # Each pass doubles the depth up to which walks have arrived. Depths have no gaps, so a pass in
-    # which none arrives leaves only the walks that never will.
-    while arrivals:
-        at_root = F.coalesce("up.at_root", F.lit(True))
-        jumped = lookup(walks, _as_sources(walks, *start), _SOURCE).select(
-            *PACKAGE,
-            "parent_package_id",
-            F.coalesce("up.source_id", "source_id").alias("source_id"),
-            (F.col("depth") + F.zeroifnull("up.depth")).alias("depth"),
-            at_root.alias("at_root"),
-            (at_root & ~F.col("at_root")).alias("arrived"),
-        )
-        walks, arrivals = materialize_counting(jumped, "arrived")
-    return walks.select(
-        *PACKAGE,
-        "parent_package_id",
-        F.when(F.col("at_root"), F.col("source_id")).alias("root_package_id"),
-        F.when(F.col("at_root"), F.col("depth").cast("int")).alias("depth"),
+    parents = materialize_as_table(links.groupBy(PACKAGE).agg(F.min_by("source_id", "payload_id").alias("source_id")))
+    ends = _chain_ends(parents).select(
+        *PACKAGE, F.col("source_id").alias("root_package_id"), F.col("hops").cast("int").alias("depth")
     )
+    return parents.withColumnRenamed("source_id", "parent_package_id").join(ends, PACKAGE, "left")
+
+
+def _chain_ends(steps: DataFrame) -> DataFrame:
+    """For packages with one ``source_id`` each, the first source that is none of them, and the ``hops`` to it."""
+    walking = steps.select(*PACKAGE, "source_id", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
+    arrived = []
+    # Each pass doubles the length up to which walks have arrived. Lengths have no gaps, so a pass in
+    # which none arrives leaves only the walks that circle for ever.
+    while True:
+        walks = _as_sources(reduce(DataFrame.union, arrived, walking), "source_id", "hops", "ended")
+        jumped = materialize_as_table(
+            lookup(walking, walks, _SOURCE).select(
+                *PACKAGE,
+                F.coalesce("up.source_id", "source_id").alias("source_id"),
+                (F.col("hops") + F.zeroifnull("up.hops")).alias("hops"),
+                F.coalesce("up.ended", F.lit(True)).alias("ended"),
+            )
+        )
+        arrived.append(jumped.where("ended"))
+        walking = jumped.where("not ended")
+        if not jumped.agg(F.bool_or("ended") & ~F.bool_and("ended")).first()[0]:
+            return reduce(DataFrame.union, arrived)
 
 
 def tainted_packages(links: DataFrame, packages: DataFrame) -> DataFrame:
     """Every package that derives from a failed or missing one, with the nearest such and the ``hops`` to it."""
     sound = packages.where(F.col("state").isNull() | ~F.col("state").isin(FAILED_PACKAGE_STATES))
-    first = flag_found(links, sound.withColumnRenamed("package_id", "source_id"), _SOURCE, "open")
-    paths, link_count = materialize_counting(
-        first.select(*PACKAGE, "source_id", F.lit(1).cast("bigint").alias("hops"), "open")
-    )
-    improvements = link_count
-    while improvements:
-        # No shortest path is longer than all links together; longer ones only circle.
-        longer = _extend(paths).where(F.col("hops") <= link_count)
-        paths, improvements = materialize_counting(longer, "improved")
-    return paths.where(~F.col("open")).select(
-        *PACKAGE, F.col("hops").cast("int"), F.col("source_id").alias("bad_package_id")
+    shortcuts = _shortcuts(materialize_as_table(links.select(*PACKAGE, "source_id")), sound)
+    shortcuts = materialize_as_table(
+        flag_found(shortcuts, sound.withColumnRenamed("package_id", "source_id"), _SOURCE, "from_sound")
     )
-
-
-def _extend(paths: DataFrame) -> DataFrame:
-    """One pass of the search. A path is ``open`` while it ends at a sound package and closed at a bad one.
-
-    An open path takes over the best closed path of the package it ends at. If a single open path leaves
-    from there it jumps to the end of that, and if none does it is dropped. So open paths never multiply.
-    """
-    is_open, reach = F.col("open"), F.struct("hops", "source_id")
-    ends = paths.groupBy(PACKAGE).agg(
-        F.min(F.when(~is_open, reach)).alias("closed"),
-        F.min(F.when(is_open, reach)).alias("onward"),
-        F.count_if(is_open).alias("branches"),
+    direct = shortcuts.where("not from_sound").select(*PACKAGE, "hops", F.col("source_id").alias("bad_package_id"))
+    found = [materialize_as_table(_shortest([direct]))]
+    improved = found[0]
+    while not improved.isEmpty():
+        onward = narrowed(shortcuts.where("from_sound"), _as_sources(improved, *_PATH), _SOURCE)
+        offered = lookup(onward, _as_sources(improved, *_PATH), _SOURCE, "inner").select(
+            *PACKAGE, (F.col("hops") + F.col("up.hops")).alias("hops"), "up.bad_package_id"
+        )
+        known = narrowed(reduce(DataFrame.union, found), offered, PACKAGE)
+        rivals = [known.withColumn("is_new", F.lit(False)), offered.withColumn("is_new", F.lit(True))]
+        improved = materialize_as_table(_shortest(rivals).where("is_new").drop("is_new"))
+        found = [*found, improved] if len(found) < _MAX_PARTS else [materialize_as_table(_shortest([*found, improved]))]
+    return _shortest(found).withColumn("hops", F.col("hops").cast("int"))
+
+
+def _shortcuts(links: DataFrame, sound: DataFrame) -> DataFrame:
+    """The links, each led past the sound packages that have only one source, with the ``hops`` that it stands for."""
+    counted = links.groupBy(PACKAGE).agg(F.count("*").alias("sources"), F.min("source_id").alias("source_id"))
+    ends = _chain_ends(counted.where("sources = 1").join(sound, PACKAGE, "left_semi"))
+    return lookup(links, _as_sources(ends, "source_id", "hops"), _SOURCE).select(
+        *PACKAGE,
+        F.coalesce("up.source_id", "source_id").alias("source_id"),
+        (1 + F.zeroifnull("up.hops")).alias("hops"),
     )
 
-    def through(onward: str, stays_open: bool):
-        hops, source = F.col("hops") + F.col(f"{onward}.hops"), F.col(f"{onward}.source_id")
-        return record(hops=hops, source_id=source, open=F.lit(stays_open), improved=F.lit(not stays_open))
 
-    unchanged = record(hops=F.col("hops"), source_id=F.col("source_id"), open=is_open, improved=F.lit(False))
-    continued = F.when(~is_open | (F.col("up.branches") > 1), unchanged).otherwise(through("up.onward", True))
-    return (
-        lookup(paths, _as_sources(ends, "closed", "onward", "branches"), _SOURCE)
-        .select(*PACKAGE, F.inline(F.array(continued, F.when(is_open, through("up.closed", False)))))
-        .where(F.col("hops").isNotNull())
-        .groupBy(*PACKAGE, "open", F.when(is_open, F.col("source_id")))
-        .agg(F.min(F.struct("hops", "source_id", "improved")).alias("best"))
-        .select(*PACKAGE, "open", "best.*")
-    )
+def _shortest(paths: list[DataFrame]) -> DataFrame:
+    return first_per_key(reduce(DataFrame.union, paths), PACKAGE, _PATH)

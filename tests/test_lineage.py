@@ -47,3 +47,11 @@ def test_tainted_packages_equal_a_breadth_first_search(spark, sources, links):
             expected.append((1, package, hops, min(level & (failed | gone))))
     packages = spark.createDataFrame(register, "organization_id long, package_id long, state string")
     assert rows_of(lineage.tainted_packages(links, packages)) == in_order(expected)
+
+
+def test_a_deep_chain_with_two_sources_per_package(spark):
+    rows = [(1, package, package // 2 * 2 - back, 0) for package in range(2, 82) for back in (1, 2)]
+    links = spark.createDataFrame(rows, "organization_id long, package_id long, source_id long, payload_id long")
+    packages = spark.range(2, 82).selectExpr("1L as organization_id", "id as package_id", "'READY' as state")
+    expected = [(1, package, package // 2, 0) for package in range(2, 82)]
+    assert rows_of(lineage.tainted_packages(links, packages)) == expected
