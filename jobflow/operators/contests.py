@@ -1,112 +1,105 @@
 """Who gets a package that several users of an organization are waiting for.
 
-It goes to the user whose turn for it comes first. A user who loses it reaches all later claims one
-turn sooner, which can decide further contests. Only claims on such packages take part; the others
-are sure and merely hold their place in the user's line.
+It goes to the user whose turn for it comes first. A user who loses it moves on to the next claim, which can
+decide further contests, so users who have rivals must be played through in order. Everything else is kept
+out of that: claims that the free slots cannot reach are removed by ranking, and a user without rivals is a
+group alone. What is left for one task depends on the quota, not on the length of the queue.
 """
 
-import heapq
-from collections import Counter, defaultdict
+import sys
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobflow.functions.identifiers import SMALLEST_BIGINT
 from jobflow.operators import ordered
 from jobflow.operators.eligibility import LOCK
 from jobflow.operators.keyed import USER, lookup
-from jobflow.sources.scratch import materialize_counting
 
-# An organization with more contested claims than this is settled by the whole cluster, not one task.
-TASK_CLAIMS_SETTING = "spark.jobflow.contestClaimsPerTask"
-DEFAULT_TASK_CLAIMS = 200_000
+# The task code below travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_FIRST_TURN = ["last_submitted", "available_at", "job_id"]
+_PICKS = pa.schema({"job_id": pa.string(), "turn": pa.int64(), "first_at": pa.int64(), "first_job_id": pa.string()})
 
-def lost_claims(claims: DataFrame) -> DataFrame:
-    """The ``job_id`` of each claim whose package goes to another user.
 
-    A claim has a user, a package lock, the user's ``last_submitted``, the job's ``age`` and its
-    ``place`` among the user's claims.
+def winning_claims(claims: DataFrame, at_most: int) -> DataFrame:
+    """The claims that get their package, with their ``turn`` and the age of their user's first pick.
+
+    A claim is a user's oldest job on a package, with the user's ``last_submitted`` and the organization's
+    ``free_slots``; there are ``at_most`` so many. The winners include every pick that fits the free slots.
     """
-    contested, oversized_count = materialize_counting(_contested(claims), "oversized")
-    lost = _settle_in_turn_order(contested.where(~F.col("oversized")))
-    return lost.unionByName(_settle_by_passes(contested.where("oversized"))) if oversized_count else lost
-
-
-def _contested(claims: DataFrame) -> DataFrame:
-    """The contested claims, each with the age of its user's ``first_sure`` claim; times as numbers."""
-    task_claims = int(claims.sparkSession.conf.get(TASK_CLAIMS_SETTING, str(DEFAULT_TASK_CLAIMS)))
-    plain = claims.select(
-        "job_id",
-        *USER,
-        "package_lock",
-        "place",
-        F.coalesce(F.unix_micros("last_submitted"), F.lit(SMALLEST_BIGINT)).alias("last_submitted"),
-        F.struct(F.unix_micros("available_at").alias("available_at"), "job_id").alias("age"),
+    slots = F.col("free_slots")
+    # The claim in place n is reached only after n - 1 packages have been taken.
+    lines = ordered.scan_at_most(claims, at_most, USER, ["available_at", "job_id"], place=ordered.row_number())
+    lines = lines.where(F.col("place") <= slots)
+    turns = (
+        lookup(lines, _contenders(lines, at_most), USER, "inner")
+        .withColumn("group", F.concat_ws("/", "organization_id", F.when(~F.col("has_rivals"), F.col("user_id"))))
+        .repartition("group")
+        .sortWithinPartitions("group", *_FIRST_TURN)
+        .select("group", slots, "user_id", "package_lock", F.unix_micros("available_at").alias("at"), "job_id")
+        .mapInArrow(_play_groups, "job_id string, turn bigint, first_at bigint, first_job_id string")
     )
-    shared = plain.groupBy(LOCK).agg(F.count("*").alias("claimants")).where(F.col("claimants") > 1)
-    sizes = shared.groupBy("organization_id").agg((F.sum("claimants") > task_claims).alias("oversized"))
-    sure = lookup(plain, shared, LOCK, "left_anti").groupBy(USER).agg(F.min("age").alias("first_sure"))
-    contested = lookup(lookup(plain, shared, LOCK, "left_semi"), sure, USER)
-    return lookup(contested, sizes, "organization_id")
-
-
-def _settle_in_turn_order(contested: DataFrame) -> DataFrame:
-    """Find each organization's lost claims in one task, visiting its claims as their turns come."""
-
-    # Nested, so that it is shipped with the task and executors need not have this package installed.
-    def settle(claims: pa.Table) -> pa.Table:
-        lines = defaultdict(list)
-        for claim in claims.sort_by([("place", "descending")]).to_pylist():
-            lines[claim["user_id"]].append(claim)
-        losses, first_won, taken, lost = Counter(), {}, set(), []
-
-        def next_turn(user: int) -> tuple:
-            claim = lines[user][-1]
-            oldest = min(tuple(age.values()) for age in (claim["age"], claim["first_sure"]) if age)
-            return claim["place"] - losses[user], claim["last_submitted"], first_won.get(user, oldest), user
-
-        turns = sorted(map(next_turn, lines))
-        while turns:
-            *_, first_age, user = heapq.heappop(turns)
-            claim = lines[user].pop()
-            if claim["package_lock"] in taken:
-                lost.append(claim["job_id"])
-                losses[user] += 1
-            else:
-                taken.add(claim["package_lock"])
-                first_won[user] = first_age
-            if lines[user]:
-                heapq.heappush(turns, next_turn(user))
-        return pa.table({"job_id": pa.array(lost, pa.string())})
-
-    return contested.groupBy("organization_id").applyInArrow(settle, "job_id string")
-
-
-def _settle_by_passes(contested: DataFrame) -> DataFrame:
-    """The same for any number of claims: decide all contests from the last verdicts until none changes.
-
-    Each pass gets at least the earliest undecided contest right, so the passes end, and verdicts that
-    reproduce themselves are the true ones. Scattered contests take a few passes. Users who queue for the
-    same packages in the same order take very many, and are better served by a higher limit per task.
+    return lines.join(turns, "job_id")
+
+
+def _contenders(lines: DataFrame, at_most: int) -> DataFrame:
+    """The users who may get a pick in the first turn, without which they get none, and whether they have rivals.
+
+    With s slots, only the first s claims on a package can win it then. Each pick settles fewer than 2s of
+    those claims, its user's and its package's, so the slots are gone within the first 2s * s.
     """
-    verdicts, changed = contested.withColumn("lost", F.lit(False)), True
-    while changed:
-        timed = ordered.scan_stored(
-            verdicts,
-            USER,
-            ["place"],
-            losses=ordered.running_total(F.col("lost").cast("int")),
-            first_won=ordered.min_before(F.when(~F.col("lost"), F.col("age"))),
-        )
-        winners = timed.groupBy(LOCK).agg(F.min_by("job_id", _turn_order()).alias("winner"))
-        lost = F.col("job_id") != F.col("winner")
-        judged = lookup(verdicts, winners, LOCK).withColumns({"changed": lost != F.col("lost"), "lost": lost})
-        verdicts, changed = materialize_counting(judged.drop("winner"), "changed")
-    return verdicts.where("lost").select("job_id")
-
-
-def _turn_order() -> Column:
-    earlier_losses = F.col("losses") - F.col("lost").cast("int")
-    return F.struct(F.col("place") - earlier_losses, "last_submitted", F.least("first_sure", "first_won", "age"))
+    slots = F.col("free_slots")
+    queued = ordered.scan_at_most(
+        lines, at_most, LOCK, _FIRST_TURN, rank=ordered.row_number(), behind=ordered.next_row("user_id")
+    )
+    is_early = F.col("rank") <= slots
+    counted = ordered.scan_at_most(
+        queued, at_most, ["organization_id"], _FIRST_TURN, position=ordered.running_total(is_early.cast("int"))
+    )
+    users = counted.groupBy(USER).agg(
+        F.bool_or(is_early & (F.col("position") <= 2 * slots * slots)).alias("is_reached"),
+        F.bool_or((F.col("rank") > 1) | F.col("behind").isNotNull()).alias("has_rivals"),
+    )
+    return users.where("is_reached").drop("is_reached")
+
+
+def _play_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read each group's claims only until its slots are used."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    picks = (
+        dict(zip(_PICKS.names, pick))
+        for (_, slots), claims in groupby(rows, itemgetter(0, 1))
+        for pick in islice(_take_turns(claim[2:] for claim in claims), slots)
+    )
+    while some := list(islice(picks, 10_000)):
+        yield pa.RecordBatch.from_pylist(some, _PICKS)
+
+
+def _take_turns(claims: Iterable[tuple]) -> Iterator[tuple]:
+    """The picks among claims that come in the order of the first turn. Later turns repeat its order of users."""
+    taken, lines, rotation = set(), {}, deque()
+    for user, package, available_at, job in claims:
+        if package in taken:
+            continue
+        if user in lines:
+            lines[user].append((package, job))
+        else:
+            taken.add(package)
+            lines[user] = []
+            rotation.append((iter(lines[user]), 2, (available_at, job)))
+            yield job, 1, available_at, job
+    while rotation:
+        line, turn, first = rotation.popleft()
+        for package, job in line:
+            if package not in taken:
+                taken.add(package)
+                rotation.append((line, turn + 1, first))
+                yield job, turn, *first
+                break

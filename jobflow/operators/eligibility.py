@@ -168,8 +168,10 @@ def last_submissions(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
 
 def candidates(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
     """The eligible jobs with the columns of ``FAIR_ORDER``, by the stored submission times."""
-    served = _with_user(jobs).groupBy(USER).agg(_last_stored_submission().alias("last_submitted"))
-    return lookup(eligible_jobs(jobs, job_state, payloads, quotas), served, USER, "inner")
+    eligible = eligible_jobs(jobs, job_state, payloads, quotas)
+    their_jobs = narrowed(_with_user(jobs), eligible, USER)
+    served = their_jobs.groupBy(USER).agg(_last_stored_submission().alias("last_submitted"))
+    return lookup(eligible, served, USER, "inner")
 
 
 def ranked(candidate_jobs: DataFrame) -> DataFrame:

@@ -9,18 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobflow.operators import ordered
-from jobflow.operators.contests import lost_claims
-from jobflow.operators.eligibility import FAIR_ORDER, LOCK, eligible_jobs, last_submissions
-from jobflow.operators.keyed import USER, first_per_key, lookup
+from jobflow.operators.contests import winning_claims
+from jobflow.operators.eligibility import FAIR_ORDER, LOCK, last_submissions
+from jobflow.operators.keyed import USER, first_per_key, lookup, narrowed
+from jobflow.operators.state_log import by_job_id
+from jobflow.sources.scratch import materialize_counting
 
 
 def _share_before_seat() -> Column:
     return (F.col("in_motion_jobs") + F.col("seat") - 1) / F.col("slots_allowed")
 
 
-def _seated(claims: DataFrame, order: list[str]) -> DataFrame:
+def _seated(claims: DataFrame, at_most: int, order: list[str]) -> DataFrame:
     """The claims that fit into their organization's free slots, with their ``seat`` from 1."""
-    numbered = ordered.scan(claims, ["organization_id"], order, seat=ordered.row_number())
+    numbered = ordered.scan_at_most(claims, at_most, ["organization_id"], order, seat=ordered.row_number())
     return numbered.where(F.col("seat") <= F.col("free_slots"))
 
 
@@ -30,33 +32,30 @@ def picks_in_fixed_order(candidates: DataFrame) -> DataFrame:
     An organization's jobs then keep their order: the first for each package is picked while slots last.
     """
     line = ["last_submitted", "available_at", "job_id"]
-    picks = _seated(first_per_key(candidates, LOCK, line), line).withColumn("used_share", _share_before_seat())
-    return ordered.numbered(picks, FAIR_ORDER, "pick_number")
+    claims, claim_count = materialize_counting(first_per_key(candidates, LOCK, line))
+    picks = _seated(claims, claim_count, line).withColumn("used_share", _share_before_seat())
+    return ordered.numbered(picks, FAIR_ORDER, "pick_number", at_most=claim_count)
 
 
-def picks_in_turns(
-    jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quotas: DataFrame, capacity: int
-) -> DataFrame:
-    """The first ``capacity`` picks, numbered, when each pick sends its user to the back of the line.
+def picks_in_turns(eligible: DataFrame, jobs: DataFrame, job_state: DataFrame, capacity: int) -> DataFrame:
+    """The first ``capacity`` picks among the ``eligible_jobs``, when each sends its user to the back of the line.
 
     Users then take turns. In the first turn they go by last submission, their organization's used
     share and the age of their job; every later turn repeats that order.
     """
-    served = last_submissions(jobs, job_state).select(*USER, F.col("logged_at").alias("last_submitted"))
-    eligible = eligible_jobs(jobs, job_state, payloads, quotas).withColumns(
-        {"age": F.struct("available_at", "job_id"), "free_slots": F.least("free_slots", F.lit(capacity))}
+    their_jobs = narrowed(by_job_id(jobs), eligible, USER)
+    served = last_submissions(their_jobs, narrowed(job_state, their_jobs, "job_id"))
+    claims, claim_count = materialize_counting(
+        lookup(
+            first_per_key(eligible, [*USER, "package_lock"], ["available_at", "job_id"]),
+            served.select(*USER, F.col("logged_at").alias("last_submitted")),
+            USER,
+            "inner",
+        ).withColumn("free_slots", F.least("free_slots", F.lit(capacity)))
     )
-    # A user claims each package with one job. The claim in place n needs n picks to be reached.
-    claims = lookup(first_per_key(eligible, [*USER, "package_lock"], ["age"]), served, USER, "inner")
-    claims = ordered.scan(claims, USER, ["age"], place=ordered.row_number())
-    claims = claims.where(F.col("place") <= F.col("free_slots"))
-
-    won = claims.join(lost_claims(claims), "job_id", "left_anti")
-    turns = ordered.scan(won, USER, ["place"], turn=ordered.row_number(), older=ordered.min_before(F.col("age")))
-    turns = turns.withColumn("first_age", F.coalesce("older", "age")).drop("older", "age")
-    picks = _seated(turns, ["turn", "last_submitted", "first_age"])
-
-    first_picks = picks.where(F.col("turn") == 1).select(*USER, _share_before_seat().alias("first_share"))
-    order = ["turn", "last_submitted", "first_share", "first_age"]
-    numbered = ordered.numbered(lookup(picks, first_picks, USER), order, "pick_number")
-    return numbered.where(F.col("pick_number") <= capacity)
+    first_age = ["first_at", "first_job_id"]
+    picks = _seated(winning_claims(claims, claim_count), claim_count, ["turn", "last_submitted", *first_age])
+    picks = ordered.scan_at_most(picks, claim_count, USER, ["turn"], earlier=ordered.min_before(_share_before_seat()))
+    picks = picks.withColumn("first_share", F.coalesce("earlier", _share_before_seat()))
+    order = ["turn", "last_submitted", "first_share", *first_age]
+    return ordered.numbered(picks, order, "pick_number", at_most=claim_count).where(F.col("pick_number") <= capacity)

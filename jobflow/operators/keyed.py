@@ -1,20 +1,24 @@
 """Joins and per-key choices that hold up when one key has a large share of the rows."""
 
 from collections.abc import Callable
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobflow.sources.files import Location
+from jobflow.sources.scratch import materialize_counting
+
 # A user and a package are each identified only together with their organization.
 USER = ["organization_id", "user_id"]
 PACKAGE = ["organization_id", "package_id"]
 
-# The most that ``narrowed`` ever broadcasts, in rows of two bigints. With ten million wanted keys about
-# one other row in twenty gets through.
-FILTER_WORDS = 2**20
+# The most that ``narrowed`` ever broadcasts, in bigints.
+MAX_NARROWING_KEYS = 2_000_000
 # Fewer bytes than this are quicker to join as they are than to filter first.
 FILTER_FROM_SETTING = "spark.jobflow.filterFromBytes"
-DEFAULT_FILTER_FROM = 10 * 2**20
+DEFAULT_FILTER_FROM = 64 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -32,27 +36,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
 def narrowed(rows: DataFrame, wanted: DataFrame, on: str | list[str]) -> DataFrame:
     """All ``rows`` whose key is in ``wanted``, and any others that are not worth removing before a join.
 
-    A batch or a selection then costs a scan of a large table and not a shuffle. The keys travel as a Bloom
-    filter of bounded size: the more there are, the more other rows get through, and no wanted row is ever
-    lost. ``wanted`` is read once more for this, so it should be cheap or materialized.
+    A batch or a selection then costs a scan of a large table and not a shuffle: the hashes of its keys are
+    counted, and broadcast to a semi join. With too many of them the table is left whole for the join that
+    follows. ``wanted`` is read once more for this, so it should be cheap or materialized.
     """
-    if _estimated_bytes(rows) < int(rows.sparkSession.conf.get(FILTER_FROM_SETTING, str(DEFAULT_FILTER_FROM))):
+    if not _is_large(rows):
         return rows
-    keys = [on] if isinstance(on, str) else on
-    digest = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    word = F.pmod(digest, FILTER_WORDS)
-    first, second, third = [
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(digest, start), 64).cast("int"))
-        for start in (40, 46, 52)
-    ]
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_be_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    digest = F.xxhash64(*[F.col(key).cast("string") for key in ([on] if isinstance(on, str) else on)])
+    digests, key_count = materialize_counting(wanted.select(digest.alias("_wanted")).distinct())
+    if key_count > MAX_NARROWING_KEYS:
+        return rows
+    return rows.join(F.broadcast(digests), digest == F.col("_wanted"), "left_semi")
+
+
+def _is_large(rows: DataFrame) -> bool:
+    spark = rows.sparkSession
+    least = int(spark.conf.get(FILTER_FROM_SETTING, str(DEFAULT_FILTER_FROM)))
+    sizes = (Location(spark, unquote(file)).size() for file in rows.inputFiles())
+    return any(total >= least for total in accumulate(sizes, initial=0))
 
 
 def flag_found(rows: DataFrame, table: DataFrame, on: str | list[str], flag: str) -> DataFrame:

@@ -7,6 +7,7 @@ summary of one row per slice. The sample only decides where work is cut; results
 compare the whole order, so even a burst within one instant is divided.
 """
 
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -131,9 +132,22 @@ def scan_stored(rows: DataFrame, keys: list[str], order: list[str], /, **measure
     return _scan(rows, rows.count(), keys, order, measures)
 
 
-def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+def scan_at_most(rows: DataFrame, at_most: int, keys: list[str], order: list[str], /, **measures: Measure) -> DataFrame:
+    """``scan`` for ``at_most`` so many rows. Too few to be cut need not be stored and counted first."""
+    if _slice_count(rows, at_most) < 2:
+        return _scan(rows, at_most, keys, order, measures)
+    return scan(rows, keys, order, **measures)
+
+
+def numbered(rows: DataFrame, order: list[str], name: str, at_most: int = sys.maxsize) -> DataFrame:
     """Add each row's place among all rows, from 1, as the column ``name``."""
-    return scan(rows.withColumn("_all", F.lit(0)), ["_all"], order, **{name: row_number()}).drop("_all")
+    together = rows.withColumn("_all", F.lit(0))
+    return scan_at_most(together, at_most, ["_all"], order, **{name: row_number()}).drop("_all")
+
+
+def _slice_count(rows: DataFrame, row_count: int) -> int:
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    return min(row_count // slice_rows, MAX_SLICES)
 
 
 def _scan(
@@ -165,8 +179,7 @@ def _scan(
 
 def _cut_into_slices(rows: DataFrame, row_count: int, keys: list[str], order: list[str]) -> DataFrame | None:
     """The rows with their slice, or None if no group is long enough to need cutting."""
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_count = min(row_count // slice_rows, MAX_SLICES)
+    slice_count = _slice_count(rows, row_count)
     if slice_count < 2:
         return None
     placed = rows.withColumns({_GROUP: F.struct(*keys), "_position": F.struct(*order)})

@@ -32,7 +32,9 @@ def schedule_and_dispatch(store: Store, run_time: datetime, max_tasks: int = MAX
     def decide(change: Change) -> DataFrame:
         clusters = cluster_capacity(change.before.read("tasks"), max_tasks)
         capacity = clusters.agg(F.zeroifnull(F.sum("spare_tasks"))).first()[0]
-        picks = fair_share.picks_in_turns(*change.before.read_all(*SCHEDULER_TABLES), capacity)
+        jobs, job_state, payloads, quotas = change.before.read_all(*SCHEDULER_TABLES)
+        eligible = eligibility.eligible_jobs(jobs, job_state, payloads, quotas)
+        picks = fair_share.picks_in_turns(eligible, jobs, job_state, capacity)
         runnable = F.col("valid") & F.col("payload_type").isin(DISPATCHED_TYPES)
         return with_payload(picks, change.before.read("payloads")).select(
             *_PICK_COLUMNS,

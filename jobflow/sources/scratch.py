@@ -37,10 +37,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counting(rows: DataFrame, flag: str | None = None) -> tuple[DataFrame, int]:
-    """``materialize``, with the number of rows, or of those whose column ``flag`` is true."""
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows."""
     stored = materialize(rows)
-    return stored, (stored.where(flag) if flag else stored).count()
+    return stored, stored.count()
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:

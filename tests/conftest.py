@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from jobflow import build_session, configure
-from jobflow.operators.contests import TASK_CLAIMS_SETTING
 from jobflow.operators.keyed import FILTER_FROM_SETTING
 from jobflow.operators.ordered import SLICE_ROWS_SETTING
 from tests.odd_world import OddWorld
@@ -25,7 +24,6 @@ def strained_spark(spark) -> SparkSession:
     session = configure(spark.newSession())
     session.conf.set(SLICE_ROWS_SETTING, "10")
     session.conf.set(FILTER_FROM_SETTING, "0")
-    session.conf.set(TASK_CLAIMS_SETTING, "4")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
     return session
@@ -33,6 +31,8 @@ def strained_spark(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -91,6 +91,6 @@ def test_narrowing_keeps_every_wanted_row_and_few_others(strained_spark):
     assert kept.count() < 20_200
 
 
-def test_an_overfull_filter_loses_no_row(strained_spark, monkeypatch):
-    monkeypatch.setattr(keyed, "FILTER_WORDS", 4)
-    assert keyed.narrowed(strained_spark.range(5000), strained_spark.range(5000), "id").count() == 5000
+def test_too_many_keys_to_broadcast_leave_the_table_whole(strained_spark, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_NARROWING_KEYS", 4)
+    assert keyed.narrowed(strained_spark.range(5000), strained_spark.range(5), "id").count() == 5000

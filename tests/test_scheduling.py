@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from jobflow.operators import eligibility, fair_share
+from jobflow.operators import contests, eligibility, fair_share
 from jobflow.plans import dispatch
 from jobflow.queries.common import read
 from tests.comparison import rows_of
@@ -17,7 +17,8 @@ from tests.world import NOW, World, ago, later, payload, uid
 
 def picked(world: World, *columns: str, capacity: int = 1000, session=None) -> list[tuple]:
     tables = read(session or world.spark, world.folder(), *dispatch.SCHEDULER_TABLES)
-    return [row[1:] for row in rows_of(fair_share.picks_in_turns(*tables, capacity), "pick_number", *columns)]
+    picks = fair_share.picks_in_turns(eligibility.eligible_jobs(*tables), *tables[:2], capacity)
+    return [row[1:] for row in rows_of(picks, "pick_number", *columns)]
 
 
 def test_organizations_and_their_users_take_turns(world):
@@ -84,6 +85,33 @@ def test_turns_equal_picking_one_job_at_a_time(world, strained_spark, seed, capa
     assert picked(world, "job_id", capacity=capacity, session=strained_spark if strained else None) == expected
 
 
+def test_two_users_who_queue_for_the_same_packages_alternate(world):
+    world.quota(1, 5000)
+    lines = [[world.job("AVAILABLE", user=user, package=package) for package in range(2000)] for user in (0, 1)]
+    assert picked(world, "job_id", capacity=5000) == [(lines[package % 2][package],) for package in range(2000)]
+
+
+def test_a_contest_of_a_quarter_of_a_million_claims(spark):
+    claims = spark.range(250_000).selectExpr(
+        "cast(id as string) as job_id",
+        "1 as organization_id",
+        "id % 5 as user_id",
+        "cast(id div 5 as string) as package_lock",
+        "timestamp_seconds(id) as available_at",
+        "cast(null as timestamp) as last_submitted",
+        "100000L as free_slots",
+    )
+    won = contests.winning_claims(claims, 250_000).selectExpr("cast(package_lock as int)", "user_id", "turn")
+    assert rows_of(won) == [(package, package % 5, package // 5 + 1) for package in range(50_000)]
+
+
+def test_few_slots_reach_a_user_behind_a_crowd_that_wants_one_package(world):
+    world.quota(1, 2)
+    first, *_ = [world.job("AVAILABLE", user=user, package=1) for user in range(50)]
+    behind, *_ = [world.job("AVAILABLE", user=user, package=user) for user in range(49, 100)]
+    assert picked(world, "job_id") == [(first,), (behind,)]
+
+
 def test_admission_in_fixed_order_equals_picking_one_job_at_a_time(world):
     expected = pick_one_by_one(*crowd(world, seed=4), takes_turns=False)
     candidates = eligibility.candidates(*read(world.spark, world.folder(), *dispatch.SCHEDULER_TABLES))
