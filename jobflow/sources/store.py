@@ -3,7 +3,7 @@
 Every write goes to a new folder, and a small version file lists the folders of each table. Publishing
 that file makes all writes of a job visible together; until then readers see the version before.
 Nothing is overwritten or deleted, so a stopped run leaves at most some folders that no version lists.
-A store has one writer at a time.
+A store has one writer at a time. Each stored row has a column ``_version``, the version that wrote it.
 """
 
 import json
@@ -34,8 +34,7 @@ class Layout:
     """Where a table's rows are: whole rows in ``folders``, overridden per ``key`` by ``changes``.
 
     A table with ``shards`` holds documents for other systems instead: JSON lines, spread over that
-    many subfolders by a hash of the value they are looked up by. ``absorbed`` are the folders that the
-    last consolidation merged into the first one.
+    many subfolders by a hash of the value they are looked up by.
     """
 
     schema: str
@@ -43,7 +42,6 @@ class Layout:
     key: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     shards: int = 0
-    absorbed: list[str] = field(default_factory=list)
 
     @property
     def folder_count(self) -> int:
@@ -62,10 +60,10 @@ class Tables:
     def has(self, name: str) -> bool:
         return name in self.layouts
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows, with its declared schema."""
+    def read(self, name: str, with_version: bool = False) -> DataFrame:
+        """The table's rows, with its declared schema and if asked their ``_version``."""
         layout = self._layout(name)
-        rows = self._rows_in(layout, layout.folders)
+        rows = self._rows_in(_versioned(layout) if with_version else layout, layout.folders)
         if not layout.changes:
             return rows
         changes = _read_changes(self.spark, layout)
@@ -81,14 +79,12 @@ class Tables:
         return self.read(name) if self.has(name) else like.where(F.lit(False))
 
     def added_since(self, name: str, earlier: "Tables") -> DataFrame:
-        """The rows appended after an ``earlier`` version.
-
-        These are all rows if the table has since been replaced, or consolidated more than once.
-        """
+        """The rows appended after an ``earlier`` version; all rows if the table has since been replaced."""
         layout, seen = self._layout(name), set(earlier.layouts[name].folders if earlier.has(name) else [])
-        first, *later = layout.folders
-        folders = [*layout.absorbed, *later] if layout.absorbed and first not in seen else layout.folders
-        return self._rows_in(layout, [folder for folder in folders if folder not in seen])
+        unseen = [folder for folder in layout.folders if folder not in seen]
+        if layout.shards or not seen:
+            return self._rows_in(layout, unseen)
+        return self._rows_in(_versioned(layout), unseen).where(F.col("_version") > earlier.version).drop("_version")
 
     def find_documents(self, name: str, value: str | int) -> DataFrame:
         """The documents whose lookup member has this value. Only one shard is read."""
@@ -212,8 +208,8 @@ class Change:
     def consolidate(self, name: str) -> None:
         """Rewrite a table, with the same rows, into one folder."""
         layout, folder = self.before.layouts[name], self._new_folder(name)
-        self._declare(name, Layout(layout.schema, [folder], absorbed=layout.folders))
-        self._write(self.before.read(name), folder)
+        self._declare(name, Layout(layout.schema, [folder]))
+        self._write(self.before.read(name, with_version=True), folder)
 
     def divide(
         self, rows: DataFrame, accept: Column, accepted: str, rejected: str, searched_by: Sequence[str] = ()
@@ -228,7 +224,7 @@ class Change:
             self._declare(name, Layout(_schema(name, rows), [part]))
 
         def write() -> DataFrame:
-            judged = rows.withColumn("accepted", accept.eqNullSafe(True))
+            judged = self._stamped(rows).withColumn("accepted", accept.eqNullSafe(True))
             judged.sortWithinPartitions("accepted", *searched_by).write.partitionBy("accepted").parquet(folder)
             for part in parts.values():
                 Location(self.before.spark, part).make_folder()
@@ -249,7 +245,7 @@ class Change:
         if removed is not None:
             gone = removed.select(*key, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(self.before.version + 1).cast("bigint"))
+        changes = self._stamped(changes)
         if len(layout.changes) >= MAX_CHANGE_FOLDERS:
             changes = _latest(changes.unionByName(_read_changes(self.before.spark, layout)), key)
             layout = replace(layout, changes=[])
@@ -285,9 +281,13 @@ class Change:
             raise ValueError(f"table {name} is written twice in one change")
         self._layouts[name] = layout
 
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        version = F.lit(self.before.version + 1).cast("bigint")
+        return rows if "_version" in rows.columns else rows.withColumn("_version", version)
+
     def _write(self, rows: DataFrame, folder: str) -> "Future[DataFrame]":
         def write() -> DataFrame:
-            rows.write.parquet(folder)
+            self._stamped(rows).write.parquet(folder)
             return self.before.spark.read.schema(rows.schema).parquet(folder)
 
         return self._start(write)
@@ -302,6 +302,10 @@ def _schema(name: str, rows: DataFrame) -> str:
     return declared or ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
 
 
+def _versioned(layout: Layout) -> Layout:
+    return replace(layout, schema=f"{layout.schema}, _version bigint")
+
+
 def _shard(value: Column, shards: int) -> Column:
     return F.pmod(F.crc32(value.cast("string")), shards)
 

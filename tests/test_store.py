@@ -73,10 +73,11 @@ def test_consolidation_neither_repeats_nor_hides_added_rows(store, pairs):
         return store.tables()
 
     seen = [add(1), add(2)]
-    consolidate_tables(store, max_folders=1)
-    seen.append(store.tables())
-    latest = add(3)
-    assert [rows_of(latest.added_since("outbox", tables), "k") for tables in seen] == [[(2,), (3,)], [(3,)], [(3,)]]
+    for key in (3, 4, 5):
+        consolidate_tables(store, max_folders=1)
+        seen += [store.tables(), add(key)]
+    added = [[key for (key,) in rows_of(store.tables().added_since("outbox", tables), "k")] for tables in seen]
+    assert added == [[2, 3, 4, 5], [3, 4, 5], [3, 4, 5], [4, 5], [4, 5], [5], [5], []]
 
 
 def test_a_store_started_from_another_overrides_its_rows_and_leaves_it_alone(world):
