@@ -3,7 +3,8 @@
 Ids and numbers are masked first. Messages of one level that start with the same word form a family. A
 word is a fixed part if many of the family's different messages have it; runs of other words become a
 wildcard. Counting different messages, not lines, keeps a popular file name from looking fixed. Messages
-that find no template this way try again in families by their last word.
+that find no template this way try again in families by their last word, unless masking alone has shown
+them to recur: those are kinds of their own, however alike they end.
 """
 
 from collections.abc import Sequence
@@ -23,14 +24,20 @@ _FAMILY = ["log_level", "anchor"]
 
 
 def log_templates(
-    log_lines: DataFrame, rules: Sequence[AlarmRule] = ALARM_RULES, min_variants: int = 3, min_share: float = 0.1
+    log_lines: DataFrame,
+    rules: Sequence[AlarmRule] = ALARM_RULES,
+    min_variants: int = 3,
+    min_share: float = 0.1,
+    min_lines: int = 10,
 ) -> DataFrame:
     """One row per level and template, with its lines and how many of them an alarm rule would count.
 
     A fixed word is in ``min_share`` of its family's messages and in ``min_variants`` at least. A template
     keeps most words of ``min_variants`` messages at least; other messages remain templates of their own.
+    A masked message recurs if it stands for ``min_lines`` lines that are not all the same.
     """
     alarmed = contains_any(F.col("line"), [rule.phrase for rule in rules])
+    digest = F.xxhash64("message")
     shapes = (
         lines_of_level(log_lines, ["WARN", "ERROR"])
         .groupBy("log_level", _masked(F.col("message")).alias("shape"))
@@ -39,12 +46,14 @@ def log_templates(
             F.count_if(alarmed).alias("alarmed_lines"),
             F.min("ts").alias("first_seen"),
             F.max("ts").alias("last_seen"),
+            ((F.count("*") >= min_lines) & (F.min(digest) != F.max(digest))).alias("recurs"),
         )
         .withColumn("template", F.lit(None).cast("string"))
     )
     for first_or_last in (1, -1):
         in_families = materialize(shapes.withColumn("anchor", F.substring_index("shape", " ", first_or_last)))
         shapes = _generalize(in_families, min_variants, min_share)
+        shapes = shapes.withColumn("template", F.coalesce("template", F.when(F.col("recurs"), F.col("shape"))))
     return (
         shapes.groupBy("log_level", F.coalesce("template", "shape").alias("template"))
         .agg(
