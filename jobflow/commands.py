@@ -5,6 +5,7 @@ Each command changes the store for good and returns what it decided.
 
 import os
 from datetime import datetime, timedelta
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from jobflow.operators.paging import DEFAULT_PAGE_SIZE
 from jobflow.operators.stuck import MAX_TRIES
 from jobflow.operators.tasks import MAX_TASKS_PER_CLUSTER
-from jobflow.plans import cycle, dispatch, events, exports, loading, maintenance, replication, watchdogs
+from jobflow.plans import (
+    current_states,
+    cycle,
+    dispatch,
+    events,
+    exports,
+    loading,
+    maintenance,
+    predictions,
+    replication,
+    watchdogs,
+)
+from jobflow.plans import requests as request_plans
 from jobflow.plans.watchdogs import MAX_RUNNING_AGE, MAX_UPLOADING_AGE
 from jobflow.sources import listings
 from jobflow.sources.database import Database
@@ -24,7 +37,6 @@ from jobflow.streaming.runner import StreamRun
 # Each streaming job with the table whose rows it is fed.
 STREAMS = {
     "status-monitor": (monitor.monitor_status, "status_messages"),
-    "status-backlog": (monitor.work_off_backlog, "status_messages"),
     "distinct-messages": (aggregates.deduplicate_messages, "status_messages"),
     "task-runtimes": (aggregates.track_task_runtimes, "status_messages"),
     "alarms": (aggregates.watch_alarms, "log_lines"),
@@ -52,16 +64,23 @@ def load_tables(spark: SparkSession, store: str, source: str) -> DataFrame:
 
 
 def copy_database(
-    spark: SparkSession, store: str, url: str, run_time: datetime, schema: str | None = None, connections: int = 8
+    spark: SparkSession,
+    store: str,
+    url: str,
+    run_time: datetime,
+    schema: str | None = None,
+    connections: int = 8,
+    compare: Literal["all-keys", "recent-rows"] = "all-keys",
 ) -> DataFrame:
     """Copy jobs, state log, payloads and quotas over JDBC; later runs copy only what is new.
 
+    Comparing all keys also finds deleted rows and very late commits, at the price of a scan of the keys.
     The credentials come from the environment variables JOBFLOW_DB_USER and JOBFLOW_DB_PASSWORD.
     """
     variables = {"user": "JOBFLOW_DB_USER", "password": "JOBFLOW_DB_PASSWORD"}
     credentials = {name: os.environ[variable] for name, variable in variables.items() if variable in os.environ}
     database = Database(url, schema, connections, credentials)
-    return replication.copy_from_database(Store(spark, store), database, run_time)
+    return replication.copy_from_database(Store(spark, store), database, run_time, reconcile=compare == "all-keys")
 
 
 def load_listing(
@@ -94,13 +113,19 @@ def ingest_manifests(spark: SparkSession, store: str) -> DataFrame:
 
 
 def apply_requests(spark: SparkSession, store: str, source: str, file_format: FileFormat = "parquet") -> DataFrame:
-    """Set quotas, create jobs, update payloads and complete uploads as a batch of requests asks."""
+    """Set quotas, create jobs, update payloads and complete uploads as a batch asks, in order of arrival."""
     target = Store.existing(spark, store)
     start = target.tables()
     cycle.apply_requests(target, read_files(spark, source, "api_requests", file_format))
     return cycle.decision_counts(target.tables(), since=start)
 
 
+def replay_requests(spark: SparkSession, store: str, source: str, file_format: FileFormat = "parquet") -> DataFrame:
+    """Apply a batch of requests in order of arrival, and record what every caller is answered at that moment."""
+    api_requests = read_files(spark, source, "api_requests", file_format)
+    return request_plans.replay_requests(Store.existing(spark, store), api_requests)
+
+
 def apply_events(
     spark: SparkSession, store: str, source: str, run_time: datetime, file_format: FileFormat = "parquet"
 ) -> DataFrame:
@@ -117,6 +142,7 @@ def run_stream(
     store: str,
     source: str,
     checkpoint: str,
+    run_time: datetime,
     interval: timedelta | None = None,
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
     file_format: FileFormat = "parquet",
@@ -124,8 +150,11 @@ def run_stream(
     """Run the status monitor, the alarms or another streaming job on a folder of arriving files.
 
     Without an interval the job works off what has arrived and ends. It resumes from the checkpoint.
+    Timeouts are due by the run time then, and by the clock in a continuous run, even if nothing arrives.
     """
     follow, table = STREAMS[job]
+    if job == "timeouts" and not interval:
+        follow = partial(follow, until=run_time)
     run = StreamRun(Store(spark, store), checkpoint, interval)
     follow(run, read_feed(spark, source, table, files_per_batch, file_format))
     return run.store.tables().describe()
@@ -178,8 +207,12 @@ def run_cycle(
     run_time: datetime,
     max_tasks: int = MAX_TASKS_PER_CLUSTER,
     file_format: FileFormat = "parquet",
+    job_events: str | None = None,
 ) -> DataFrame:
-    """Run requests, status monitor, watchdogs and scheduler, each on the writes of the one before."""
+    """Run requests, status monitor, watchdogs and scheduler, each on the writes of the one before.
+
+    The job events, if there are any, bring back the results of launches.
+    """
     return cycle.run_cycle(
         StreamRun(Store.existing(spark, store), checkpoint),
         read_files(spark, requests, "api_requests", file_format),
@@ -187,6 +220,7 @@ def run_cycle(
         run_time,
         bucket,
         max_tasks,
+        read_files(spark, job_events, "job_events", file_format) if job_events else None,
     )
 
 
@@ -225,7 +259,16 @@ def backfill(
 
 def refresh_current_state(spark: SparkSession, store: str) -> DataFrame:
     """Merge the log rows appended since the last refresh into the table of current states."""
-    return maintenance.refresh_current_state(Store.existing(spark, store))
+    return current_states.refresh_current_state(Store.existing(spark, store))
+
+
+def score_jobs(
+    spark: SparkSession, store: str, model: Literal[*predictions.MODELS], held_out_from: datetime
+) -> DataFrame:
+    """Fit a model to earlier jobs, store its predictions for the later ones, and list the quality of all fits."""
+    target = Store.existing(spark, store)
+    predictions.score_jobs(target, model, held_out_from)
+    return target.read(predictions.MODEL_METRICS)
 
 
 def compact_log(spark: SparkSession, store: str) -> DataFrame:
@@ -254,6 +297,7 @@ COMMANDS = (
     ingest_log,
     ingest_manifests,
     apply_requests,
+    replay_requests,
     apply_events,
     run_stream,
     close_stale_jobs,
@@ -268,6 +312,7 @@ COMMANDS = (
     export_events,
     backfill,
     refresh_current_state,
+    score_jobs,
     compact_log,
     purge,
     consolidate,

@@ -49,6 +49,17 @@ def jobs_in_states(
     return stated.where(F.col("state").isin(wanted))
 
 
+def organization_records(
+    jobs: DataFrame, job_state: DataFrame, quotas: DataFrame, wanted: list[str], organization_id: int | None = None
+) -> DataFrame:
+    """The stored records of the ``jobs_in_states`` of one organization, or else of all that have a quota."""
+    found = jobs_in_states(jobs, job_state, wanted, organization_id)
+    if organization_id is None:
+        found = lookup(found, quotas, "organization_id", "left_semi")
+    times = ["submitted_at", "created_at", "updated_at"]
+    return found.select("job_id", "organization_id", "state", "user_id", "payload_id", "completed", *times)
+
+
 def open_jobs_with_payload(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame) -> DataFrame:
     """Jobs not yet completed, with whatever can be read of their payload, valid or not."""
     open_jobs = jobs.where(~F.col("completed"))

@@ -9,13 +9,16 @@ from jobflow.functions.columns import all_present, computed_once, first_match, m
 from jobflow.functions.identifiers import as_uuid
 from jobflow.functions.tasks import JOB_ENTRY, MANIFEST_ENTRY, has_only_whole_entries, last_value, whole_task
 from jobflow.functions.times import parse_iso_time, seconds_between, utc_day
+from jobflow.operators.job_views import jobs_by_id
 from jobflow.operators.keyed import PACKAGE, flag_found, lookup, narrowed
-from jobflow.operators.payloads import APPEND, by_payload_id, valid_payloads
-from jobflow.operators.state_log import by_job_id, with_current_state
+from jobflow.operators.payloads import APPEND, payload_texts, read_payload
+from jobflow.operators.state_log import by_job_id
 from jobflow.sources.schemas import ENVIRONMENT
 from jobflow.sources.scratch import materialize
 
 DEAD_LETTER_OUTCOMES = ["unreadable", "unknown_job"]
+# The tables that ``reported_jobs`` takes.
+LOOKED_UP = ("jobs", "job_state", "payloads", "packages")
 
 _REPORT = ["job_id", "task_arn", "cluster_arn", "state", "manifest_uri", "sent_at"]
 _BROKEN_ESCAPE = "%(?![0-9a-fA-F]{2})"
@@ -75,12 +78,15 @@ def readable_reports(messages: DataFrame) -> DataFrame:
     return decode(messages).where(F.col("problem").isNull())
 
 
-def monitored_jobs(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame) -> DataFrame:
-    """One narrow row for each job that has state rows, with the ``outcome`` of any delivery for it."""
-    known = lookup(with_current_state(jobs, job_state), valid_payloads(payloads), "payload_id")
+def reported_jobs(
+    reports: DataFrame, jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame
+) -> DataFrame:
+    """One narrow row for each reported job that has state rows, with the ``outcome`` of any delivery for it."""
+    their_payloads = narrowed(payload_texts(payloads), narrowed(by_job_id(jobs), reports, "job_id"), "payload_id")
+    known = read_payload(lookup(jobs_by_id(jobs, job_state, reports), their_payloads, "payload_id"), "payload")
     outcome = first_match(
         {
-            "no_payload": F.col("payload_type").isNull(),
+            "no_payload": ~F.col("valid"),
             "append_skipped": F.col("payload_type") == APPEND,
             "package_gone": ~F.col("registered"),
         },
@@ -92,15 +98,6 @@ def monitored_jobs(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, p
     )
 
 
-def reported_jobs(
-    reports: DataFrame, jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame
-) -> DataFrame:
-    """The ``monitored_jobs``, cut down to little more than those that the ``reports`` name."""
-    their_jobs = narrowed(by_job_id(jobs), reports, "job_id")
-    their_payloads = narrowed(by_payload_id(payloads), their_jobs, "payload_id")
-    return monitored_jobs(their_jobs, narrowed(job_state, reports, "job_id"), their_payloads, packages)
-
-
 def delivery_outcomes(reports: DataFrame, monitored: DataFrame) -> DataFrame:
     """Per decoded delivery its ``outcome``, and what it means for the job's task and package."""
     job_is_known = F.col("outcome").isNotNull()

@@ -1,6 +1,6 @@
 """What the jobs say about packages, and how that compares with the package register."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobflow import states
@@ -22,28 +22,33 @@ def narrowed_to_packages(
     return their_jobs, narrowed(job_state, their_jobs, "job_id"), their_payloads
 
 
-def inferred_states(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Each package's state, from the current state of the job that was last recorded for it.
+def with_telling_dataset(payloads: DataFrame) -> DataFrame:
+    """Add the ``dataset_id`` of each payload whose jobs tell the state of its package; null for the others.
 
     Appends leave a package's state alone. They are known by their list of channels, whatever the type.
     """
     described = json_fields.read_fields(
-        by_payload_id(payloads).where(F.col("package_id").isNotNull()),
-        "payload",
-        dataset_id=json_fields.integer("datasetId"),
-        is_append=json_fields.is_present("channels"),
-    )
-    telling = described.where(F.col("dataset_id").isNotNull() & ~F.col("is_append")).select(
-        "payload_id", "dataset_id", "package_id"
+        payloads, "payload", dataset_id=json_fields.integer("datasetId"), is_append=json_fields.is_present("channels")
     )
+    return described.withColumn("dataset_id", F.when(~F.col("is_append"), F.col("dataset_id"))).drop("is_append")
+
+
+def inferred_state(job_state: Column) -> Column:
+    """The state of a package whose latest job is in this state."""
+    return F.coalesce(mapped(job_state, states.INFERRED_PACKAGE_STATE), F.lit("UNAVAILABLE"))
+
+
+def inferred_states(jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Each package's state, from the current state of the job that was last recorded for it."""
+    described = with_telling_dataset(by_payload_id(payloads).where(F.col("package_id").isNotNull()))
+    telling = described.where(F.col("dataset_id").isNotNull()).select("payload_id", "dataset_id", "package_id")
     recorded = F.max(F.struct(F.col("created_at").isNull(), "created_at", "id")).alias("recorded")
     considered = lookup(with_current_state(jobs, job_state, recorded), telling, "payload_id", "inner")
     latest = last_per_key(
         considered.select(*PACKAGE_IN_DATASET, "recorded", "job_id", "state"), PACKAGE_IN_DATASET, ["recorded"]
     )
-    package_state = F.coalesce(mapped(F.col("state"), states.INFERRED_PACKAGE_STATE), F.lit("UNAVAILABLE"))
     return lookup(latest, quotas, "organization_id", "left_semi").select(
-        *PACKAGE_IN_DATASET, "job_id", "state", package_state.alias("package_state")
+        *PACKAGE_IN_DATASET, "job_id", "state", inferred_state(F.col("state")).alias("package_state")
     )
 
 

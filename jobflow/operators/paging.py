@@ -7,15 +7,17 @@ id. Following the cursors therefore visits every job exactly once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobflow.functions.columns import computed_once, first_match
+from jobflow.functions.columns import computed_once, first_match, record
 from jobflow.functions.cursors import decode_cursor, encode_cursor
 from jobflow.functions.documents import json_object, public_job_json, with_member
+from jobflow.functions.identifiers import SMALLEST_BIGINT
 from jobflow.operators import ordered
 from jobflow.operators.answers import public_jobs
 from jobflow.operators.keyed import lookup
 from jobflow.operators.packages import narrowed_to_packages
 from jobflow.operators.payloads import with_stored_package
-from jobflow.operators.requests import GET_PACKAGE_JOBS, of_operation
+from jobflow.operators.requests import GET_PACKAGE_JOBS, came_after, of_operation, position
+from jobflow.operators.state_log import with_current_state
 from jobflow.sources.scratch import materialize
 
 DEFAULT_PAGE_SIZE = 100
@@ -76,11 +78,88 @@ def page_answers(requests: DataFrame, jobs: DataFrame, job_state: DataFrame, pay
     return lookup(items.unionByName(empty_pages, allowMissingColumns=True), left_over, "request_id")
 
 
+def page_summaries_as_of(requests: DataFrame, jobs: DataFrame, job_state: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Per page request its outcome, job_count and next_cursor, where a job exists only ``since`` some request.
+
+    Such a job is listed under that request's time. A page therefore draws on three stretches: all jobs of
+    ``earlier`` milliseconds than its own request, the ``visible`` ones of the same, and the stored ones of ``later``.
+    """
+    asked = _page_requests(requests)
+    jobs, job_state, payloads = narrowed_to_packages(asked, jobs, job_state, payloads)
+    dated = with_stored_package(with_current_state(jobs.where(F.col("created_at").isNotNull()), job_state), payloads)
+    entry = record(created_millis=F.unix_millis("created_at"), job_id=F.col("job_id"))
+    valid = asked.where((F.col("status") == "ok") & F.col("package_id").isNotNull()).withColumns(
+        {"start": F.coalesce("start", _edge(F.lit(SMALLEST_BIGINT))), "millis": F.unix_millis("at.received_at")}
+    )
+    listing, marks = _count_up_to_marks(dated.select("package_id", entry.alias("entry"), "since"), valid)
+    contemporaries = listing.select("package_id", F.col("entry.created_millis").alias("millis"), "entry", "since")
+    visible = (
+        lookup(valid, contemporaries, ["package_id", "millis"], "inner")
+        .where(came_after("since") & (F.col("entry") >= F.col("start")))
+        .groupBy("request_id")
+        .agg(F.sort_array(F.collect_list("entry")).alias("visible"))
+    )
+
+    size, earlier, n_visible = F.col("size"), F.zeroifnull("earlier"), F.zeroifnull(F.array_size("visible"))
+    pages = asked.join(marks, "request_id", "left").join(visible, "request_id", "left")
+    left_over = {
+        "place": (F.when(size < earlier, F.col("skipped") + size + 1), listing),
+        "stored_place": (
+            F.when(size >= earlier + n_visible, F.col("stored_skipped") + size - earlier - n_visible + 1),
+            listing.where(F.col("since").isNull()),
+        ),
+    }
+    for place, (wanted, entries) in left_over.items():
+        found = entries.select("package_id", place, F.col("entry").alias(f"by_{place}"))
+        pages = lookup(pages.withColumn(place, wanted), found, ["package_id", place])
+    following = F.coalesce("by_place", F.get("visible", (size - earlier).try_cast("int")), "by_stored_place")
+    return pages.select(
+        "request_id",
+        F.col("status").alias("outcome"),
+        F.when(F.col("status") == "ok", F.least(size, earlier + n_visible + F.zeroifnull("later"))).alias("job_count"),
+        encode_cursor(following["job_id"], following["created_millis"]).alias("next_cursor"),
+    )
+
+
+def _edge(millis: Column, job_id: str = "") -> Column:
+    return record(created_millis=millis, job_id=F.lit(job_id))
+
+
+def _count_up_to_marks(listed: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listed jobs with their places, and per request the places and lengths of its first and last stretch."""
+    start, millis = F.col("start"), F.col("millis")
+    bounds = [start, F.greatest(start, _edge(millis)), F.greatest(start, _edge(millis + 1))]
+    marks = F.posexplode(F.array(*bounds, _edge(F.lit(-1 - SMALLEST_BIGINT), "z"))).alias("mark", "entry")
+    line = listed.withColumn("is_job", F.lit(1)).unionByName(
+        asked.select("package_id", "request_id", F.lit(0).alias("is_job"), marks), allowMissingColumns=True
+    )
+    placed = materialize(
+        ordered.scan(
+            line,
+            ["package_id"],
+            ["entry", "is_job", "request_id", "mark"],
+            place=ordered.running_total(F.col("is_job")),
+            stored_place=ordered.running_total(F.col("is_job") * F.col("since").isNull().cast("int")),
+        )
+    )
+
+    def at_mark(place: str, mark: int) -> Column:
+        return F.max(F.when(F.col("mark") == mark, F.col(place)))
+
+    return placed.where("is_job = 1"), placed.where("is_job = 0").groupBy("request_id").agg(
+        at_mark("place", 0).alias("skipped"),
+        (at_mark("place", 1) - at_mark("place", 0)).alias("earlier"),
+        at_mark("stored_place", 2).alias("stored_skipped"),
+        (at_mark("stored_place", 3) - at_mark("stored_place", 2)).alias("later"),
+    )
+
+
 def _page_requests(requests: DataFrame) -> DataFrame:
     asked = of_operation(requests, GET_PACKAGE_JOBS).select(
         "request_id",
         "package_id",
         "page_cursor",
+        position().alias("at"),
         F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE)).cast("bigint").alias("size"),
         computed_once(start=decode_cursor(F.col("page_cursor"))),
     )

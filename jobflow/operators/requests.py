@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from jobflow import states
 from jobflow.functions import json_fields
-from jobflow.functions.columns import first_match, only_if
+from jobflow.functions.columns import first_match, only_if, record
 from jobflow.functions.identifiers import as_uuid
+from jobflow.operators.as_of import with_latest
+from jobflow.operators.job_views import jobs_with_payload
 from jobflow.operators.keyed import PACKAGE, first_per_key, flag_found, last_per_key, lookup, narrowed
-from jobflow.operators.payloads import UPLOAD, by_payload_id, read_payload, with_payload
+from jobflow.operators.payloads import UPLOAD, by_payload_id, read_payload
 from jobflow.operators.state_log import by_job_id, jobs_to_look_up
 from jobflow.sources.scratch import materialize
 
@@ -29,6 +31,22 @@ GET_PACKAGE_JOBS = "getPackageJobs"
 ARRIVAL = ["received_at", "request_id"]
 
 
+def position() -> Column:
+    """A request's place in the order of arrival."""
+    return F.struct(ARRIVAL)
+
+
+def came_after(since: str) -> Column:
+    """Whether the request at position ``at`` sees what holds ``since`` another. Null is before all requests."""
+    return F.col(since).isNull() | (F.col(since) < F.col("at"))
+
+
+def _with_since(jobs: DataFrame) -> DataFrame:
+    """Only the jobs that the batch itself creates come with a position ``since`` which they exist."""
+    always = F.lit(None).cast("struct<received_at: timestamp, request_id: bigint>")
+    return jobs if "since" in jobs.columns else jobs.withColumn("since", always)
+
+
 def of_operation(requests: DataFrame, operation: str) -> DataFrame:
     """The requests for one operation, with ``job_id`` in lower case, or null if it is no UUID."""
     return requests.where(F.col("operation") == operation).withColumn("job_id", as_uuid(F.col("job_id")))
@@ -89,23 +107,38 @@ def creation_outcomes(requests: DataFrame, jobs: DataFrame, job_state: DataFrame
 
 
 def upload_outcomes(
-    requests: DataFrame, jobs: DataFrame, job_state: DataFrame, payloads: DataFrame, packages: DataFrame
+    requests: DataFrame,
+    jobs: DataFrame,
+    job_state: DataFrame,
+    payloads: DataFrame,
+    packages: DataFrame,
+    updates: DataFrame | None = None,
 ) -> DataFrame:
-    """The first result for an uploading job completes it; later ones find the state that it left."""
+    """The first result that finds an uploading job with an upload completes it; later ones find what it left.
+
+    ``updates`` are the ``payload_update_outcomes`` of the same batch, of which a result sees the earlier ones.
+    ``is_latest`` says that no row of the completed job is dated after the request.
+    """
     results = json_fields.read_fields(
         of_operation(requests, COMPLETE_UPLOAD), "body", succeeded=json_fields.boolean("isSuccess")
     )
-    screened = materialize(
-        _screened(results, F.col("succeeded").isNotNull()).select(
-            *ARRIVAL, "rejection", "job_id", F.col("organization_id").alias("asking_organization"), "succeeded"
-        )
+    screened = _screened(results, F.col("succeeded").isNotNull()).select(
+        position().alias("at"), "rejection", "job_id", F.col("organization_id").alias("sender"), "succeeded"
     )
-    firsts = first_per_key(screened.where(F.col("rejection").isNull()), ["job_id"], ARRIVAL)
-    found = with_payload(firsts.join(jobs_to_look_up(screened, jobs, job_state), "job_id"), payloads)
-    completions = _completions(found.where(F.col("payload").isNotNull()), packages)
-
-    completes = F.col("completer") == F.col("request_id")
-    state_found = F.coalesce("new_state", "state")
+    upload = record(package_id=F.when(F.col("valid") & (F.col("payload_type") == UPLOAD), F.col("package_id")))
+    known = jobs_with_payload(_with_since(jobs), job_state, payloads, of_operation(requests, COMPLETE_UPLOAD)).select(
+        "job_id", "organization_id", "payload_id", "since", "last_entry", "last_stored_at", upload.alias("upload")
+    )
+    asked = lookup(screened, known, "job_id").withColumn("state", F.when(came_after("since"), F.col("last_entry.state")))
+    if updates is not None:
+        texts = read_payload(updates.where(F.col("outcome") == "applied"), "body")
+        asked = with_latest(asked, texts.withColumns({"at": position(), "updated": upload}), ["payload_id"], "updated")
+        asked = asked.withColumn("upload", F.coalesce("updated", "upload"))
+    asked = materialize(asked.withColumn("package_id", F.col("upload.package_id")))
+    fitting = asked.where((F.col("state") == states.UPLOADING) & F.col("package_id").isNotNull())
+
+    completes = F.col("completion.at") == F.col("at")
+    state_found = F.when(F.col("completion.at") < F.col("at"), F.col("completion.new_state")).otherwise(F.col("state"))
     outcome = first_match(
         {
             "not_found": F.col("state").isNull(),
@@ -115,36 +148,31 @@ def upload_outcomes(
         },
         "bad_payload",
     )
-    return lookup(screened, completions, "job_id").select(
-        "request_id",
-        "job_id",
-        F.coalesce("rejection", outcome).alias("outcome"),
-        *only_if(completes, "new_state", "package_action", "result_state", *PACKAGE),
-        *only_if(completes, "state_sent_at", "last_stored_at"),
-        "received_at",
+    return (
+        lookup(asked, _completions(first_per_key(fitting, ["job_id"], ["at"]), packages), "job_id")
+        .withColumns({"outcome": F.coalesce("rejection", outcome), "completion": F.when(completes, F.col("completion"))})
+        .select("at.request_id", "job_id", "outcome", "completion.*", "at.received_at")
+        .drop("at")
     )
 
 
-def _completions(first_results: DataFrame, packages: DataFrame) -> DataFrame:
-    """Per job, what its first upload result does; ``completer`` is null if it does nothing."""
-    succeeded = F.col("succeeded")
+def _completions(completing: DataFrame, packages: DataFrame) -> DataFrame:
+    """Per job the struct ``completion``, which says what the result that completes it does."""
+    succeeded, now = F.col("succeeded"), F.col("at.received_at")
     # A failure is reported to the register in the name of whoever sent it.
-    owner = F.when(succeeded, F.col("organization_id")).otherwise(F.col("asking_organization"))
-    checked = flag_found(first_results.withColumn("organization_id", owner), packages, PACKAGE, "registered")
-    applies = (F.col("state") == states.UPLOADING) & F.col("valid") & (F.col("payload_type") == UPLOAD)
+    owner = F.when(succeeded, F.col("organization_id")).otherwise(F.col("sender"))
+    checked = flag_found(completing.withColumn("organization_id", owner), packages, PACKAGE, "registered")
     result_state = first_match({states.NOT_PROCESSING: succeeded}, states.FAILED)
-    package_action = first_match({"UPLOAD_COMPLETE": succeeded}, "UPLOAD_FAILED")
-    return checked.select(
-        "job_id",
-        "state",
-        "state_sent_at",
-        "last_stored_at",
-        *PACKAGE,
-        result_state.alias("result_state"),
-        F.when(applies, F.col("request_id")).alias("completer"),
-        F.when(applies, first_match({states.CANCELLED: ~F.col("registered")}, result_state)).alias("new_state"),
-        F.when(F.col("registered"), package_action).alias("package_action"),
+    completion = record(
+        at=F.col("at"),
+        new_state=first_match({states.CANCELLED: ~F.col("registered")}, result_state),
+        package_action=F.when(F.col("registered"), first_match({"UPLOAD_COMPLETE": succeeded}, "UPLOAD_FAILED")),
+        result_state=result_state,
+        **{name: F.col(name) for name in (*PACKAGE, "last_stored_at")},
+        state_sent_at=F.col("last_entry.sent_at"),
+        is_latest=record(sent_at=now, created_at=now) >= F.struct("last_entry.sent_at", "last_entry.created_at"),
     )
+    return checked.select("job_id", completion.alias("completion"))
 
 
 def quota_outcomes(requests: DataFrame) -> DataFrame:
@@ -176,13 +204,14 @@ def quotas_after(quotas: DataFrame, outcomes: DataFrame) -> DataFrame:
 def payload_update_outcomes(requests: DataFrame, jobs: DataFrame, payloads: DataFrame) -> DataFrame:
     """A payload update is applied if it is valid and its job has a payloads row to replace."""
     updates = of_operation(requests, UPDATE_PAYLOAD)
-    targets = narrowed(by_job_id(jobs).select("job_id", "payload_id"), updates, "job_id")
-    aimed = lookup(read_payload(updates, "body").select(*ARRIVAL, "job_id", "body", "valid"), targets, "job_id")
+    targets = narrowed(by_job_id(_with_since(jobs)).select("job_id", "payload_id", "since"), updates, "job_id")
+    asked = read_payload(updates, "body").select(*ARRIVAL, position().alias("at"), "job_id", "body", "valid")
+    aimed = lookup(asked, targets, "job_id")
     aimed = flag_found(aimed, narrowed(by_payload_id(payloads), targets, "payload_id"), "payload_id", "is_stored")
     outcome = first_match(
         {
             "bad_id": F.col("job_id").isNull(),
-            "unknown_job": F.col("payload_id").isNull(),
+            "unknown_job": F.col("payload_id").isNull() | ~came_after("since"),
             "bad_body": ~F.col("valid"),
             "no_payload": ~F.col("is_stored"),
         },

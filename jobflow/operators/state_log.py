@@ -131,25 +131,34 @@ def without_redeliveries(job_state: DataFrame) -> DataFrame:
 
 
 def last_entries(job_state: DataFrame) -> DataFrame:
-    """The (job_id, last_entry) table from which current states can be carried forward."""
-    return current_state(job_state).select("job_id", "last_entry")
+    """The table, of one row per job, from which ``current_state`` can be carried forward."""
+    return current_state(job_state).select("job_id", "last_entry", "last_stored_at")
 
 
-def merge_last_entries(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """What newly stored log rows do to a ``last_entries`` table, for the jobs that have such rows."""
-    old_entries = narrowed(stored, new_rows, "job_id").select("job_id", F.col("last_entry").alias("old_entry"))
+def as_log_rows(entries: DataFrame) -> DataFrame:
+    """The fewest log rows that have these ``last_entries``.
+
+    Where another row was stored after the last one, a row without a time, which sorts first, stands for it.
+    """
+    stand_in = F.col("last_entry").withField("sent_at", F.lit(None)).withField("created_at", F.col("last_stored_at"))
+    is_needed = ~F.col("last_stored_at").eqNullSafe(F.col("last_entry.created_at"))
+    rows = F.when(is_needed, F.array("last_entry", stand_in)).otherwise(F.array("last_entry"))
+    return entries.select("job_id", F.inline(rows))
+
+
+def merge_last_entries(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """What the ``last_entries`` of newly stored rows do to the stored ones, for the jobs that have such rows."""
+    old = narrowed(stored, new, "job_id").select("job_id", F.struct("last_entry", "last_stored_at").alias("old"))
+    merged = [F.greatest(name, f"old.{name}").alias(name) for name in ("last_entry", "last_stored_at")]
     change_kind = first_match(
-        {"inserted": F.col("old_entry").isNull(), "replaced": F.col("last_entry") > F.col("old_entry")}, "kept"
+        {"inserted": F.col("old").isNull(), "replaced": F.col("last_entry") > F.col("old.last_entry")}, "kept"
     )
-    return (
-        last_entries(new_rows)
-        .join(old_entries, "job_id", "left")
-        .select(
-            "job_id",
-            F.greatest("last_entry", "old_entry").alias("last_entry"),
-            F.col("old_entry.state").alias("old_state"),
-            change_kind.alias("change_kind"),
-        )
+    return new.join(old, "job_id", "left").select(
+        "job_id",
+        *merged,
+        F.col("old.last_entry.state").alias("old_state"),
+        change_kind.alias("change_kind"),
+        (~F.struct(merged).eqNullSafe(F.col("old"))).alias("differs"),
     )
 
 
@@ -158,6 +167,6 @@ def merge_report(stored: DataFrame, merged: DataFrame) -> DataFrame:
     untouched = stored.join(merged, "job_id", "left_anti").withColumns(
         {"old_state": F.col("last_entry.state"), "change_kind": F.lit("untouched")}
     )
-    return merged.unionByName(untouched).select(
+    return merged.drop("differs").unionByName(untouched).select(
         "job_id", "old_state", "last_entry.state", "last_entry.sent_at", "change_kind"
     )

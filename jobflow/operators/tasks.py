@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from jobflow import states
 from jobflow.functions.columns import all_present, computed_once, first_match
 from jobflow.functions.identifiers import as_integer, as_uuid
-from jobflow.functions.tasks import JOB_ENTRY, PAYLOAD_ENTRY, entry_values, whole_environment
+from jobflow.functions.tasks import JOB_ENTRY, PAYLOAD_ENTRY, entry_values, whole_environment, whole_task
 from jobflow.functions.times import instant
 from jobflow.operators import ordered
 from jobflow.operators.job_views import jobs_in_states
-from jobflow.operators.keyed import PACKAGE, flag_found, lookup
+from jobflow.operators.keyed import PACKAGE, flag_found, last_per_key, lookup, narrowed
 from jobflow.operators.payloads import APPEND, with_payload
-from jobflow.operators.state_log import by_job_id, jobs_to_look_up, selection_with_state, with_current_state
+from jobflow.operators.state_log import by_job_id, jobs_to_look_up, log_entry, selection_with_state, with_current_state
 from jobflow.sources.scratch import materialize
 
 # How this service signs the tasks it starts, and how many tasks a cluster may run.
@@ -77,13 +77,54 @@ def cluster_capacity(tasks: DataFrame, max_tasks: int = MAX_TASKS_PER_CLUSTER) -
     return clusters.withColumn("spare_tasks", F.greatest(max_tasks - F.col("running_tasks"), F.lit(0)))
 
 
-def awaiting_launch(jobs: DataFrame, job_state: DataFrame, tasks: DataFrame) -> DataFrame:
-    """The open jobs that are SUBMITTED and have no running task; ``submission`` is the id of that state row."""
-    submitted = selection_with_state(jobs.where(~F.col("completed")), job_state).where(
-        F.col("state") == states.SUBMITTED
+def open_jobs_in_motion(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
+    """The jobs that need or hold a place on a cluster."""
+    moving = selection_with_state(jobs.where(~F.col("completed")), job_state).where(F.col("state").isin(states.IN_MOTION))
+    return moving.select("job_id", "organization_id", "payload_id", "task_id", "state", "state_sent_at", "last_stored_at")
+
+
+def awaiting_launch(moving: DataFrame, job_state: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The ``open_jobs_in_motion`` that are SUBMITTED and show no sign of a launch, with the time of ``submission``.
+
+    A submission is a job's closing run of SUBMITTED rows, however many. The first is its pick, and a later one
+    confirms its launch if the job has a task.
+    """
+    submitted = moving.where(F.col("state") == states.SUBMITTED).drop("state")
+    submitted = submitted.join(_live_tasks(tasks).select("job_id").distinct(), "job_id", "left_anti")
+    rows = lookup(narrowed(job_state, submitted, "job_id"), submitted, "job_id", "left_semi")
+    breaks = rows.where(F.col("state") != states.SUBMITTED).groupBy("job_id").agg(F.max(log_entry()).alias("last_break"))
+    submissions = (
+        lookup(rows, breaks, "job_id")
+        .where(F.col("last_break").isNull() | (log_entry() > F.col("last_break")))
+        .groupBy("job_id")
+        .agg(F.min("sent_at").alias("submission"))
+    )
+    is_confirmed = (F.col("state_sent_at") > F.col("submission")) & whole_task(F.col("task_id")).isNotNull()
+    return submitted.join(submissions, "job_id").where(~is_confirmed).drop("task_id")
+
+
+def not_listed_yet(promises: DataFrame, moving: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Of ``promises`` (job_id, run_at, ...) of a place on a cluster, those that hold one unknown to the listing.
+
+    That is each job's last, while the job is in motion and has no task that runs or was created since.
+    """
+    listed = (
+        _naming_a_job(tasks.where(_is_own() & all_present("task_arn", "cluster_arn")))
+        .groupBy("job_id")
+        .agg(F.bool_or(_is_running()).alias("runs"), F.max("created_at").alias("newest"))
     )
-    return submitted.join(_live_tasks(tasks).select("job_id").distinct(), "job_id", "left_anti").select(
-        "job_id", "payload_id", "state_sent_at", F.col("last_entry.id").alias("submission")
+    held = lookup(narrowed(promises, moving, "job_id"), moving, "job_id", "left_semi")
+    latest = last_per_key(held, ["job_id"], ["run_at"]).join(listed, "job_id", "left")
+    return latest.where(~(F.col("runs") | (F.col("newest") >= F.col("run_at"))).eqNullSafe(True)).select(promises.columns)
+
+
+def with_starting_tasks(clusters: DataFrame, launches: DataFrame) -> DataFrame:
+    """The ``cluster_capacity`` once these launches count as running."""
+    starting = F.zeroifnull("count")
+    return clusters.join(launches.groupBy("cluster_arn").count(), "cluster_arn", "left").select(
+        "cluster_arn",
+        (F.col("running_tasks") + starting).alias("running_tasks"),
+        F.greatest(F.col("spare_tasks") - starting, F.lit(0)).alias("spare_tasks"),
     )
 
 
@@ -91,7 +132,7 @@ def assign_clusters(awaiting: DataFrame, clusters: DataFrame) -> DataFrame:
     """Give each job in order of submission the then emptiest cluster; null once all are full."""
     loads = F.sequence(F.col("running_tasks") + 1, F.col("running_tasks") + F.col("spare_tasks"))
     places = clusters.where(F.col("spare_tasks") > 0).select("cluster_arn", F.explode(loads).alias("load"))
-    return ordered.numbered(awaiting, ["state_sent_at", "job_id"], "launch_number").join(
+    return ordered.numbered(awaiting, ["submission", "job_id"], "launch_number").join(
         ordered.numbered(places, ["load", "cluster_arn"], "launch_number").drop("load"), "launch_number", "left"
     )
 

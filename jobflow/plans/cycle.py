@@ -8,23 +8,27 @@ from pyspark.sql import functions as F
 
 from jobflow.operators.requests import COMPLETE_UPLOAD, CREATE, SET_QUOTA, UPDATE_PAYLOAD
 from jobflow.operators.tasks import MAX_TASKS_PER_CLUSTER
-from jobflow.plans import dead_letters, dispatch, requests, watchdogs
+from jobflow.plans import dead_letters, dispatch, events, requests, watchdogs
 from jobflow.plans.writes import unrecorded
 from jobflow.sources.store import Store, Tables
 from jobflow.streaming import monitor
 from jobflow.streaming.runner import StreamRun
 
-# Per operation its job and that job's table of outcomes. Jobs are created before anything refers to them.
-_REQUEST_JOBS = {
-    SET_QUOTA: (requests.set_quotas, requests.QUOTA_OUTCOMES),
-    CREATE: (requests.create_jobs, requests.CREATE_OUTCOMES),
-    UPDATE_PAYLOAD: (requests.update_payloads, requests.PAYLOAD_UPDATE_OUTCOMES),
-    COMPLETE_UPLOAD: (requests.complete_uploads, requests.UPLOAD_OUTCOMES),
+# Per writing operation its table of outcomes.
+_OUTCOMES = {
+    SET_QUOTA: requests.QUOTA_OUTCOMES,
+    CREATE: requests.CREATE_OUTCOMES,
+    UPDATE_PAYLOAD: requests.PAYLOAD_UPDATE_OUTCOMES,
+    COMPLETE_UPLOAD: requests.UPLOAD_OUTCOMES,
 }
 
 # The table in which each step records its decisions, and the column that holds them.
 _DECISIONS = {
-    **{job.__name__: (outcomes, "outcome") for job, outcomes in _REQUEST_JOBS.values()},
+    "set_quotas": (requests.QUOTA_OUTCOMES, "outcome"),
+    "create_jobs": (requests.CREATE_OUTCOMES, "outcome"),
+    "update_payloads": (requests.PAYLOAD_UPDATE_OUTCOMES, "outcome"),
+    "complete_uploads": (requests.UPLOAD_OUTCOMES, "outcome"),
+    "apply_job_events": (events.EVENT_OUTCOMES, "outcome"),
     "monitor_status": (monitor.DELIVERIES, "outcome"),
     "close_stale_jobs": (watchdogs.STALE_JOBS, "new_state"),
     "resend_stuck_uploads": (watchdogs.STUCK_UPLOADS, "outcome"),
@@ -41,9 +45,11 @@ def run_cycle(
     run_time: datetime,
     bucket: str,
     max_tasks: int = MAX_TASKS_PER_CLUSTER,
+    job_events: DataFrame | None = None,
 ) -> DataFrame:
     """Apply a batch of requests and a stream of status messages, run the watchdogs, then dispatch.
 
+    ``job_events`` bring back the results of earlier launches, so that one that failed frees its slot.
     Each step publishes its writes before the next one reads, and skips what it has done already. To
     resume after a stop, call this again with the same arguments. Returns this call's ``decision_counts``.
     """
@@ -51,6 +57,9 @@ def run_cycle(
         raise ValueError("a cycle works off the messages that have arrived; it takes no interval")
     store, start = run.store, run.store.tables()
     apply_requests(store, api_requests)
+    if job_events is not None:
+        events.apply_job_events(store, job_events, run_time)
+        events.sync_package_states(store, job_events, run_time)
     monitor.monitor_status(run, status_messages)
     watchdogs.close_stale_jobs(store, run_time)
     watchdogs.resend_stuck_uploads(store, run_time)
@@ -61,15 +70,19 @@ def run_cycle(
 
 
 def apply_requests(store: Store, api_requests: DataFrame) -> None:
-    """Apply the new requests that change something, and the status messages that came ahead of their job."""
-    for operation, (job, outcomes) in _REQUEST_JOBS.items():
-        asked = api_requests.where(F.col("operation") == operation)
-        if not unrecorded(store.tables(), asked, outcomes, "request_id").isEmpty():
-            job(store, asked)
+    """Apply the new writing requests in order of arrival, and the status messages that came ahead of their job."""
+    tables = store.tables()
+    new = [
+        unrecorded(tables, api_requests.where(F.col("operation") == operation), outcomes, "request_id")
+        for operation, outcomes in _OUTCOMES.items()
+    ]
+    if not reduce(DataFrame.unionByName, new).isEmpty():
+        requests.apply_in_order(store, api_requests)
     tables = store.tables()
     if tables.has(dead_letters.DEAD_LETTERS) and tables.has(requests.CREATE_OUTCOMES):
         created = tables.read(requests.CREATE_OUTCOMES).where(F.col("outcome") == "created")
-        dead_letters.replay_dead_letters(store, created)
+        if dead_letters.any_recoverable(tables, created):
+            dead_letters.replay_dead_letters(store, created)
 
 
 def decision_counts(tables: Tables, since: Tables) -> DataFrame:

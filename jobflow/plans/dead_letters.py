@@ -7,9 +7,18 @@ from jobflow.functions.columns import first_match
 from jobflow.functions.tasks import whole_task
 from jobflow.operators import messages
 from jobflow.operators.keyed import lookup
-from jobflow.plans.writes import completed_patch, patch, quarantine, state_rows, unrecorded
+from jobflow.plans.current_states import read_current
+from jobflow.plans.writes import (
+    announce_package_states,
+    cancelled_if,
+    completed_patch,
+    patch,
+    quarantine,
+    state_rows,
+    unrecorded,
+)
 from jobflow.sources.scratch import materialize, materialize_as_table
-from jobflow.sources.store import Store
+from jobflow.sources.store import Store, Tables
 
 DEAD_LETTERS = "dead_letters"
 
@@ -22,8 +31,13 @@ def set_aside_unknown_jobs(store: Store, status_messages: DataFrame) -> None:
         quarantine(change, DEAD_LETTERS, status_messages, unknown, "receipt", reason=F.lit("unknown_job"))
 
 
+def any_recoverable(tables: Tables, creations: DataFrame) -> bool:
+    """Whether ``replay_dead_letters`` would change anything."""
+    return not lookup(messages.decode(_for_unknown_jobs(tables)), creations, "job_id", "left_semi").isEmpty()
+
+
 def replay_dead_letters(store: Store, creations: DataFrame) -> DataFrame:
-    """Apply the dead letters of jobs that have been created since, and keep the others.
+    """Apply the dead letters of jobs that have been created since, as the monitor would, and keep the others.
 
     ``creations`` has one row per created job, with its request's id, organization and time. Returns
     every dead letter for an unknown job with its ``outcome``.
@@ -31,16 +45,19 @@ def replay_dead_letters(store: Store, creations: DataFrame) -> DataFrame:
     created = creations.select("job_id", "request_id", "organization_id", F.col("received_at").alias("job_created_at"))
     is_recovered = F.col("request_id").isNotNull()
     with store.change() as change:
-        letters = change.before.read(DEAD_LETTERS).where(F.col("reason") == "unknown_job")
+        letters = _for_unknown_jobs(change.before)
         matched = lookup(messages.decode(letters).drop("body"), created, "job_id")
         replayed = materialize(matched.withColumn("outcome", first_match({"recovered": is_recovered}, "still_unknown")))
         recovered, now = replayed.where(is_recovered), F.greatest("received_at", "job_created_at")
+        reports = recovered.withColumn("received_at", now).drop("outcome", "organization_id")
+        reported = messages.reported_jobs(reports, *read_current(store, *messages.LOOKED_UP))
+        effects = materialize(messages.delivery_outcomes(reports, reported))
         new_states = state_rows(
-            recovered,
+            effects,
             "monitor",
-            [F.col("state")],
+            [F.col("state"), cancelled_if(F.col("outcome") == "package_gone")],
             sent_at=F.col("sent_at"),
-            created_at=now,
+            created_at=F.col("received_at"),
             sequence=F.xxhash64("receipt"),
         )
         jobs = recovered.groupBy(F.col("job_id").alias("id")).agg(
@@ -50,9 +67,14 @@ def replay_dead_letters(store: Store, creations: DataFrame) -> DataFrame:
         )
         change.append("job_state", new_states)
         patch(change, "jobs", jobs, ["id"], updated_at=F.greatest, task_id=_unless_launched)
+        announce_package_states(change, effects, F.col("sent_at"))
         change.upsert(DEAD_LETTERS, letters.where(F.lit(False)), ["receipt"], removed=recovered)
     return replayed
 
 
+def _for_unknown_jobs(tables: Tables) -> DataFrame:
+    return tables.read(DEAD_LETTERS).where(F.col("reason") == "unknown_job")
+
+
 def _unless_launched(reported_task: Column, stored_task: Column) -> Column:
     return F.coalesce(whole_task(stored_task), reported_task)

@@ -1,6 +1,7 @@
 """Submit waiting jobs in fair order, and ask for the tasks that run them."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from jobflow import states
 from jobflow.functions.columns import first_match
 from jobflow.functions.documents import manifest_json, manifest_uri
 from jobflow.functions.times import plus_micros
-from jobflow.operators import eligibility, fair_share
+from jobflow.operators import eligibility, fair_share, tasks
 from jobflow.operators.payloads import DISPATCHED_TYPES, with_payload
-from jobflow.operators.tasks import MAX_TASKS_PER_CLUSTER, assign_clusters, awaiting_launch, cluster_capacity
-from jobflow.plans.writes import after_stored_rows, patch, state_rows, timed_run, unrecorded
+from jobflow.operators.tasks import MAX_TASKS_PER_CLUSTER
+from jobflow.plans.current_states import read_current
+from jobflow.plans.writes import after_stored_rows, not_overtaken, patch, state_rows, timed_run
 from jobflow.sources.scratch import materialize
 from jobflow.sources.store import Change, Store
 
@@ -30,12 +32,9 @@ def schedule_and_dispatch(store: Store, run_time: datetime, max_tasks: int = MAX
     """Fill the clusters' spare capacity and return the picks. One that no task can run fails at once."""
 
     def decide(change: Change) -> DataFrame:
-        clusters = cluster_capacity(change.before.read("tasks"), max_tasks)
-        capacity = clusters.agg(F.zeroifnull(F.sum("spare_tasks"))).first()[0]
-        jobs, job_state, payloads, quotas = change.before.read_all(*SCHEDULER_TABLES)
-        eligible = eligibility.eligible_jobs(jobs, job_state, payloads, quotas)
-        picks = fair_share.picks_in_turns(eligible, jobs, job_state, capacity)
-        runnable = F.col("valid") & F.col("payload_type").isin(DISPATCHED_TYPES)
+        eligible = eligibility.eligible_jobs(*read_current(store, *SCHEDULER_TABLES))
+        history = change.before.read_all("jobs", "job_state")
+        picks, runnable = fair_share.picks_in_turns(eligible, *history, _capacity(store, max_tasks)), _is_runnable()
         return with_payload(picks, change.before.read("payloads")).select(
             *_PICK_COLUMNS,
             F.when(runnable, F.col("payload_type")).alias("manifest_type"),
@@ -55,7 +54,7 @@ def submit_next_job(store: Store, run_time: datetime) -> DataFrame:
     """Mark the job that is first in line as SUBMITTED and return it; no row if none is eligible."""
 
     def decide(change: Change) -> DataFrame:
-        first = eligibility.first_in_line(eligibility.candidates(*change.before.read_all(*SCHEDULER_TABLES)))
+        first = eligibility.first_in_line(eligibility.candidates(*read_current(store, *SCHEDULER_TABLES)))
         return first.withColumn("pick_number", F.lit(1)).select(
             *_PICK_COLUMNS, "payload_id", F.lit(states.SUBMITTED).alias("state"), "last_submitted"
         )
@@ -69,25 +68,75 @@ def submit_next_job(store: Store, run_time: datetime) -> DataFrame:
 def request_launches(
     store: Store, run_time: datetime, bucket: str, max_tasks: int = MAX_TASKS_PER_CLUSTER
 ) -> DataFrame:
-    """Ask once per submission for a task on a cluster with room. Jobs that find none wait for the next run."""
+    """Ask once per submission for a task on a cluster with room. Jobs that find none wait for the next run.
+
+    A request carries the manifest and the URI at which to store it before the task starts. A job whose payload
+    makes no manifest fails instead. Earlier requests take up room until the listing shows their task.
+    """
 
     def decide(change: Change) -> DataFrame:
-        jobs, job_state, tasks = change.before.read_all("jobs", "job_state", "tasks")
-        awaiting = materialize(awaiting_launch(jobs, job_state, tasks))
-        unasked = unrecorded(change.before, awaiting, LAUNCH_REQUESTS, "submission")
-        return assign_clusters(unasked, cluster_capacity(tasks, max_tasks)).withColumns(
-            {
-                "manifest_uri": manifest_uri(bucket, F.col("job_id")),
-                "outcome": first_match({"no_room": F.col("cluster_arn").isNull()}, "requested"),
-            }
+        tables = change.before
+        job_state, listing, payloads = tables.read_all("job_state", "tasks", "payloads")
+        moving = materialize(tasks.open_jobs_in_motion(*read_current(store, "jobs", "job_state")))
+        awaiting = tasks.awaiting_launch(moving, job_state, listing)
+        unasked = not_overtaken(tables, awaiting, LAUNCH_REQUESTS, F.lit(True), ["job_id"], ["submission"])
+        unasked = with_payload(unasked, payloads).select(
+            *awaiting.columns, F.when(_is_runnable(), manifest_json()).alias("manifest")
+        )
+        clusters = tasks.cluster_capacity(listing, max_tasks)
+        if tables.has(LAUNCH_REQUESTS):
+            asked = tables.read(LAUNCH_REQUESTS).select("job_id", "run_at", "cluster_arn")
+            starting = tasks.not_listed_yet(asked, moving.join(unasked, "job_id", "left_anti"), listing)
+            clusters = tasks.with_starting_tasks(clusters, starting)
+        lacks_manifest = F.col("manifest").isNull()
+        outcome = first_match({"no_manifest": lacks_manifest, "no_room": F.col("cluster_arn").isNull()}, "requested")
+        return (
+            tasks.assign_clusters(unasked.where(~lacks_manifest), clusters)
+            .withColumn("manifest_uri", manifest_uri(bucket, F.col("job_id")))
+            .unionByName(unasked.where(lacks_manifest), allowMissingColumns=True)
+            .withColumn("outcome", outcome)
         )
 
     def act(change: Change, planned: DataFrame) -> None:
-        change.append(LAUNCH_REQUESTS, planned.where(F.col("outcome") == "requested").drop("outcome"))
+        requested = planned.where(F.col("outcome") == "requested")
+        change.append(LAUNCH_REQUESTS, requested.drop("outcome", "state_sent_at", "last_stored_at"))
+        _fail(change, planned.where(F.col("outcome") == "no_manifest"))
 
     return timed_run(store, LAUNCH_PLANS, run_time, decide, act)
 
 
+def _is_runnable() -> Column:
+    return F.col("valid") & F.col("payload_type").isin(DISPATCHED_TYPES)
+
+
+def _capacity(store: Store, max_tasks: int) -> int:
+    """The clusters' spare tasks, less the places that earlier runs gave away and the listing does not show yet."""
+    tables = store.tables()
+    listing = tables.read("tasks")
+    spare = tasks.cluster_capacity(listing, max_tasks).agg(F.zeroifnull(F.sum("spare_tasks"))).first()[0]
+    promising = [name for name in (PICKS, SINGLE_PICKS, LAUNCH_REQUESTS) if tables.has(name)]
+    if not promising:
+        return spare
+    promises = reduce(DataFrame.union, [tables.read(name).select("job_id", "run_at") for name in promising])
+    moving = tasks.open_jobs_in_motion(*read_current(store, "jobs", "job_state"))
+    return max(spare - tasks.not_listed_yet(promises, moving, listing).count(), 0)
+
+
+def _fail(change: Change, jobs: DataFrame) -> None:
+    now = F.col("run_at")
+    failures = state_rows(
+        jobs,
+        "launch",
+        [F.lit(states.FAILED)],
+        sent_at=F.greatest(now, "state_sent_at"),
+        created_at=after_stored_rows(now),
+        sequence=F.xxhash64("job_id", now),
+    )
+    flags = jobs.select(F.col("job_id").alias("id"), F.lit(True).alias("completed"), now.alias("updated_at"))
+    change.append("job_state", failures)
+    patch(change, "jobs", flags, ["id"])
+
+
 def _submit(change: Change, picks: DataFrame, origin: str, fails: Column) -> None:
     # A microsecond between picks keeps their order in the log, where the next run looks it up.
     picked_at = F.greatest(plus_micros("run_at", F.col("pick_number") - 1), "available_at")

@@ -12,7 +12,16 @@ from jobflow import states
 from jobflow.functions.times import instant
 from jobflow.operators import events as decide
 from jobflow.operators.keyed import PACKAGE, narrowed
-from jobflow.plans.writes import after_stored_rows, completed_patch, patch, quarantine, state_rows, unrecorded
+from jobflow.plans.current_states import read_current
+from jobflow.plans.writes import (
+    after_stored_rows,
+    completed_patch,
+    not_overtaken,
+    patch,
+    quarantine,
+    state_rows,
+    unrecorded,
+)
 from jobflow.sources.store import Change, Store
 
 EVENT_OUTCOMES = "event_outcomes"
@@ -24,7 +33,7 @@ def apply_job_events(store: Store, events: DataFrame, run_time: datetime) -> Dat
     """Append a state row per acceptable event and carry completion and tasks over to the jobs."""
     with store.change() as change:
         new = unrecorded(change.before, events, EVENT_OUTCOMES, "event_id")
-        decided = decide.event_outcomes(new, *change.before.read_all("jobs", "job_state"))
+        decided = decide.event_outcomes(new, *read_current(store, "jobs", "job_state"))
         outcomes = change.append(EVENT_OUTCOMES, decided).result()
 
         is_applied = F.col("outcome") == "applied"
@@ -38,14 +47,16 @@ def apply_job_events(store: Store, events: DataFrame, run_time: datetime) -> Dat
         )
         quarantine(change, REJECTED_EVENTS, events.distinct(), outcomes.where(~is_applied), "event_id")
         change.append("job_state", new_states)
-        patch(change, "jobs", _job_patches(outcomes.where(is_applied), run_time), ["id"])
+        patch(change, "jobs", _job_patches(change, outcomes, run_time), ["id"])
     return outcomes
 
 
-def _job_patches(applied: DataFrame, run_time: datetime) -> DataFrame:
-    completes, has_task = F.col("state").isin(states.TERMINAL), F.col("task").isNotNull()
+def _job_patches(change: Change, outcomes: DataFrame, run_time: datetime) -> DataFrame:
+    is_applied, has_task = F.col("outcome") == "applied", F.col("task").isNotNull()
+    completing = outcomes.where(is_applied & F.col("state").isin(states.TERMINAL)).drop("task")
     return (
-        applied.where(completes | has_task)
+        not_overtaken(change.before, outcomes, EVENT_OUTCOMES, is_applied & has_task, ["job_id"], ["event_id"])
+        .unionByName(completing, allowMissingColumns=True)
         .groupBy(F.col("job_id").alias("id"))
         .agg(completed_patch(), F.max_by("task", F.when(has_task, F.col("event_id"))).alias("task_id"))
         .withColumn("updated_at", instant(run_time))
@@ -59,7 +70,8 @@ def sync_package_states(store: Store, events: DataFrame, run_time: datetime) ->
         decided = decide.package_effects(new, *change.before.read_all("payloads", "manifests", "packages"))
         effects = change.append(PACKAGE_EFFECTS, decided).result()
 
-        last_states = effects.where("is_last").select(*PACKAGE, F.col("package_state").alias("state"))
+        last_events = not_overtaken(change.before, effects, PACKAGE_EFFECTS, F.col("is_last"), PACKAGE, ["event_id"])
+        last_states = last_events.select(*PACKAGE, F.col("package_state").alias("state"))
         change.append("job_state", _cancellations(change, effects.where(F.col("outcome") == "cancel_job"), run_time))
         patch(change, "packages", last_states, PACKAGE)
     return effects

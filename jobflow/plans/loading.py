@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobflow.operators import integrity, manifests, service_log
+from jobflow.plans import current_states
 from jobflow.sources.schemas import read_checked
 from jobflow.sources.store import Change, Store
 
@@ -34,6 +35,7 @@ def load_job_store(store: Store, source: str) -> DataFrame:
         return written.where(is_loaded)
 
     with store.change() as change:
+        current_states.discard(change)
         loaded_payloads = load(change, "payloads", integrity.judge_payloads(payloads))
         loaded_jobs = load(change, "jobs", integrity.judge_jobs(jobs, loaded_payloads))
         load(change, "job_state", integrity.judge_state_rows(job_state, loaded_jobs))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from jobflow.functions.times import instant
 from jobflow.operators import integrity, packages, state_log
 from jobflow.operators.keyed import lookup
+from jobflow.plans.current_states import LAST_ENTRIES
 from jobflow.plans.writes import patch
 from jobflow.sources.scratch import materialize
-from jobflow.sources.store import Change, Store
+from jobflow.sources.store import Store
 
 BAD_PACKAGE_IDS = "bad_package_ids"
 PURGED_JOBS = "purged_jobs"
-LAST_ENTRIES = "last_entries"
 
 MAX_FOLDERS = 10
 
@@ -67,29 +67,6 @@ def purge_gone_packages(store: Store) -> DataFrame:
     return packages.purge_summary(purged, job_state)
 
 
-def refresh_current_state(store: Store, new_rows: DataFrame | None = None) -> DataFrame:
-    """Merge newly stored log rows into the table of last entries, without reading the rest of the log.
-
-    By default these are the rows appended to the store's log since the last such refresh. Returns the jobs
-    that have new rows, with the ``change_kind`` of each.
-    """
-    with store.change() as change:
-        if new_rows is None:
-            new_rows = _unmerged_rows(store, change)
-        stored = change.before.read_or_empty(LAST_ENTRIES, like=state_log.last_entries(new_rows))
-        merged = materialize(state_log.merge_last_entries(stored, new_rows))
-        change.upsert(LAST_ENTRIES, merged.where(F.col("change_kind") != "kept").select(stored.columns), ["job_id"])
-    return merged
-
-
-def _unmerged_rows(store: Store, change: Change) -> DataFrame:
-    merged_version = change.progress.get(LAST_ENTRIES)
-    change.progress[LAST_ENTRIES] = change.before.version
-    if merged_version is None:
-        return change.before.read("job_state")
-    return change.before.added_since("job_state", store.tables(merged_version))
-
-
 def consolidate_tables(store: Store, max_folders: int = MAX_FOLDERS) -> list[str]:
     """Rewrite the Parquet tables that are spread over more than ``max_folders``. Returns their names."""
     with store.change() as change:

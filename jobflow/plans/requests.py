@@ -4,17 +4,22 @@ Each job keeps a table of outcomes by request id and skips the requests it finds
 be repeated or overlap an earlier one. It returns the outcomes of the requests that were new.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobflow import states
 from jobflow.functions.columns import record
 from jobflow.functions.documents import manifest_json
-from jobflow.operators import ordered
+from jobflow.functions.times import plus_micros
+from jobflow.operators import ordered, replay
 from jobflow.operators import requests as decide
+from jobflow.plans.current_states import read_current
 from jobflow.plans.writes import (
     after_stored_rows,
     cancelled_if,
+    not_overtaken,
     patch,
     quarantine,
     queue_uploads,
@@ -31,19 +36,110 @@ QUOTA_OUTCOMES = "quota_outcomes"
 PAYLOAD_UPDATE_OUTCOMES = "payload_update_outcomes"
 REJECTED_REQUESTS = "rejected_requests"
 PACKAGE_ACTIONS = "package_actions"
+REQUEST_ANSWERS = "request_answers"
+
+_SERVED = ["created", "accepted", "completed", "ignored", "applied", "no_payload"]
+
+
+def apply_in_order(store: Store, requests: DataFrame) -> None:
+    """Apply a mixed batch as if one by one in order of arrival, in one change. Reading requests are passed over."""
+    with store.change() as change:
+        _serve(store, change, requests)
+
+
+def replay_requests(store: Store, requests: DataFrame) -> DataFrame:
+    """``apply_in_order``, and record what every caller, also of a reading request, is answered at that moment."""
+    with store.change() as change:
+        new = _new(change, requests, REQUEST_ANSWERS)
+        answers = replay.answers_in_order(new, _serve(store, change, new), change.before.read("organization_quota"))
+        return change.append(REQUEST_ANSWERS, answers).result()
 
 
 def create_jobs(store: Store, requests: DataFrame) -> DataFrame:
     """Insert the payload, job and first state of each new id, and queue the manifests of uploads."""
     with store.change() as change:
-        new = unrecorded(change.before, requests, CREATE_OUTCOMES, "request_id")
-        decided = decide.creation_outcomes(new, *change.before.read_all("jobs", "job_state"))
-        outcomes = change.append(CREATE_OUTCOMES, decided).result()
-        _quarantine(change, requests, outcomes.where(~F.col("outcome").isin("created", "accepted")))
-        _insert_jobs(change, _with_payload_rows(change.before, requests, outcomes))
+        outcomes, created = _decide_creations(store, change, requests)
+        _quarantine(change, requests, outcomes)
+        for table, rows in _new_rows(created).items():
+            change.append(table, rows.drop("since"))
+    return outcomes
+
+
+def complete_uploads(store: Store, requests: DataFrame) -> DataFrame:
+    """Finish or fail uploading jobs, tell the register, and cancel those whose package is gone."""
+    with store.change() as change:
+        tables = read_current(store, "jobs", "job_state", "payloads", "packages")
+        decided = decide.upload_outcomes(_new(change, requests, UPLOAD_OUTCOMES), *tables)
+        outcomes, now = change.append(UPLOAD_OUTCOMES, decided).result(), F.col("received_at")
+        _quarantine(change, requests, outcomes)
+        change.append("job_state", _result_rows(outcomes, F.greatest(now, "state_sent_at"), after_stored_rows(now)))
+        _complete(change, outcomes)
+    return outcomes
+
+
+def set_quotas(store: Store, requests: DataFrame) -> DataFrame:
+    """Insert or update the quota of each organization from its last usable request, of this or any batch."""
+    with store.change() as change:
+        outcomes = change.append(QUOTA_OUTCOMES, decide.quota_outcomes(_new(change, requests, QUOTA_OUTCOMES))).result()
+        _quarantine(change, requests, outcomes)
+        _set_slots(change, outcomes)
+    return outcomes
+
+
+def update_payloads(store: Store, requests: DataFrame) -> DataFrame:
+    """Replace the text of each payload by the last valid update, of this or any batch, for one of its jobs."""
+    with store.change() as change:
+        new = _new(change, requests, PAYLOAD_UPDATE_OUTCOMES)
+        decided = decide.payload_update_outcomes(new, *change.before.read_all("jobs", "payloads"))
+        outcomes = change.append(PAYLOAD_UPDATE_OUTCOMES, decided).result()
+        _quarantine(change, requests, outcomes)
+        _replace_texts(change, outcomes)
     return outcomes
 
 
+def _serve(store: Store, change: Change, requests: DataFrame) -> replay.Served:
+    """Creations depend on no other request, updates on creations, and upload results on both."""
+    quota_changes = change.append(QUOTA_OUTCOMES, decide.quota_outcomes(_new(change, requests, QUOTA_OUTCOMES)))
+    creations, created = _decide_creations(store, change, requests)
+    added = _new_rows(created)
+    jobs, current_states, payloads = [
+        stored.unionByName(rows, allowMissingColumns=True)
+        for stored, rows in zip(read_current(store, *added), added.values())
+    ]
+    decided = decide.payload_update_outcomes(_new(change, requests, PAYLOAD_UPDATE_OUTCOMES), jobs, payloads)
+    updates = change.append(PAYLOAD_UPDATE_OUTCOMES, decided).result()
+    _replace_texts(change, updates, added["payloads"])
+    _set_slots(change, quota_changes.result())
+
+    results, packages = _new(change, requests, UPLOAD_OUTCOMES), change.before.read("packages")
+    decided = decide.upload_outcomes(results, jobs, current_states, payloads, packages, updates)
+    uploads, now = change.append(UPLOAD_OUTCOMES, decided).result(), F.col("received_at")
+    # A stored row with the same two times would win by its random id, unless the new row is a microsecond younger.
+    ties = F.col("is_latest") & (F.col("state_sent_at") == now) & F.col("since").isNull()
+    their_rows = uploads.join(added["jobs"].select(F.col("id").alias("job_id"), "since"), "job_id", "left")
+    result_rows = _result_rows(their_rows, now, plus_micros(now, ties.cast("int")))
+    change.append("job_state", added["job_state"].unionByName(result_rows))
+    _complete(change, uploads, added["jobs"].drop("since"))
+
+    outcomes = creations, updates, uploads, quota_changes.result()
+    _quarantine(change, requests, *outcomes)
+    return replay.Served(*outcomes, jobs, change.before.read("job_state").unionByName(added["job_state"]), payloads)
+
+
+def _new(change: Change, requests: DataFrame, outcomes: str) -> DataFrame:
+    return unrecorded(change.before, requests, outcomes, "request_id")
+
+
+def _decide_creations(store: Store, change: Change, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Record the outcomes of create requests and queue the new uploads. Also returns the created jobs."""
+    decided = decide.creation_outcomes(_new(change, requests, CREATE_OUTCOMES), *read_current(store, "jobs", "job_state"))
+    outcomes = change.append(CREATE_OUTCOMES, decided).result()
+    created = _with_payload_rows(change.before, requests, outcomes)
+    uploads = created.where(F.col("route") == "upload_queue")
+    queue_uploads(change, uploads, F.concat(F.lit("created-"), "job_id"), F.col("received_at"), manifest_json())
+    return outcomes, created
+
+
 def _with_payload_rows(tables: Tables, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The created jobs with their ``payload`` and a new ``payload_id``."""
     numbered = ordered.numbered(outcomes.where(F.col("outcome") == "created"), decide.ARRIVAL, "number")
@@ -59,7 +155,8 @@ def _unused_payload_id(tables: Tables, number: Column) -> Column:
     return F.coalesce(F.try_add(used["greatest"], number), used["least"] - number)
 
 
-def _insert_jobs(change: Change, created: DataFrame) -> None:
+def _new_rows(created: DataFrame) -> dict[str, DataFrame]:
+    """Per table the rows of the created jobs, those of ``jobs`` with the position ``since`` which they exist."""
     now = F.col("received_at")
     stamps = [now.alias("created_at"), now.alias("updated_at")]
     payloads = created.select(F.col("payload_id").alias("id"), "payload", "package_id", *stamps)
@@ -72,66 +169,51 @@ def _insert_jobs(change: Change, created: DataFrame) -> None:
         F.lit(None).cast(TASK_ID).alias("task_id"),
         F.lit(None).cast("timestamp").alias("submitted_at"),
         *stamps,
+        decide.position().alias("since"),
     )
     first_states = state_rows(
         created, "request", [F.col("state")], sent_at=now, created_at=now, sequence=F.col("request_id")
     )
-    uploads = created.where(F.col("route") == "upload_queue")
-    change.append("payloads", payloads)
-    change.append("jobs", jobs)
-    change.append("job_state", first_states)
-    queue_uploads(change, uploads, F.concat(F.lit("created-"), "job_id"), now, manifest_json())
+    return {"jobs": jobs, "job_state": first_states, "payloads": payloads}
 
 
-def complete_uploads(store: Store, requests: DataFrame) -> DataFrame:
-    """Finish or fail uploading jobs, tell the register, and cancel those whose package is gone."""
-    with store.change() as change:
-        new = unrecorded(change.before, requests, UPLOAD_OUTCOMES, "request_id")
-        decided = decide.upload_outcomes(new, *change.before.read_all("jobs", "job_state", "payloads", "packages"))
-        outcomes = change.append(UPLOAD_OUTCOMES, decided).result()
-        _quarantine(change, requests, outcomes.where(~F.col("outcome").isin("completed", "ignored")))
-
-        completed, now = outcomes.where(F.col("outcome") == "completed"), F.col("received_at")
-        new_states = state_rows(
-            completed,
-            "request",
-            [F.col("result_state"), cancelled_if(F.col("new_state") == states.CANCELLED)],
-            sent_at=F.greatest(now, "state_sent_at"),
-            created_at=after_stored_rows(now),
-            sequence=F.col("request_id"),
-        )
-        flags = completed.select(F.col("job_id").alias("id"), F.lit(True).alias("completed"), now.alias("updated_at"))
-        actions = completed.where(F.col("package_action").isNotNull()).select(
-            "organization_id", "package_id", "package_action", "job_id", now.alias("sent_at")
-        )
-        change.append("job_state", new_states)
-        patch(change, "jobs", flags, ["id"])
-        change.append(PACKAGE_ACTIONS, actions)
-    return outcomes
+def _result_rows(outcomes: DataFrame, sent_at: Column, created_at: Column) -> DataFrame:
+    return state_rows(
+        outcomes.where(F.col("outcome") == "completed"),
+        "request",
+        [F.col("result_state"), cancelled_if(F.col("new_state") == states.CANCELLED)],
+        sent_at=sent_at,
+        created_at=created_at,
+        sequence=F.col("request_id"),
+    )
 
 
-def set_quotas(store: Store, requests: DataFrame) -> DataFrame:
-    """Insert or update the quota of each organization from its last usable request."""
-    with store.change() as change:
-        new = unrecorded(change.before, requests, QUOTA_OUTCOMES, "request_id")
-        outcomes = change.append(QUOTA_OUTCOMES, decide.quota_outcomes(new)).result()
-        _quarantine(change, requests, outcomes.where(F.col("outcome") != "applied"))
-        quotas = decide.quotas_after(change.before.read("organization_quota"), outcomes)
-        changed = quotas.where(F.col("change_kind") != "unchanged").drop("change_kind")
-        change.upsert("organization_quota", changed, ["organization_id"])
-    return outcomes
+def _complete(change: Change, outcomes: DataFrame, new_jobs: DataFrame | None = None) -> None:
+    completed, now = outcomes.where(F.col("outcome") == "completed"), F.col("received_at")
+    flags = completed.select(F.col("job_id").alias("id"), F.lit(True).alias("completed"), now.alias("updated_at"))
+    actions = completed.where(F.col("package_action").isNotNull()).select(
+        "organization_id", "package_id", "package_action", "job_id", now.alias("sent_at")
+    )
+    patch(change, "jobs", flags, ["id"], new_jobs)
+    change.append(PACKAGE_ACTIONS, actions)
 
 
-def update_payloads(store: Store, requests: DataFrame) -> DataFrame:
-    """Replace the text of each payload by the last valid update for one of its jobs."""
-    with store.change() as change:
-        new = unrecorded(change.before, requests, PAYLOAD_UPDATE_OUTCOMES, "request_id")
-        decided = decide.payload_update_outcomes(new, *change.before.read_all("jobs", "payloads"))
-        outcomes = change.append(PAYLOAD_UPDATE_OUTCOMES, decided).result()
-        _quarantine(change, requests, outcomes.where(F.col("outcome") != "applied"))
-        patch(change, "payloads", decide.winning_updates(outcomes).drop("request_id"), ["id"])
-    return outcomes
+def _in_force(change: Change, outcomes: DataFrame, table: str, key: str) -> DataFrame:
+    return not_overtaken(change.before, outcomes, table, F.col("outcome") == "applied", [key], decide.ARRIVAL)
+
+
+def _set_slots(change: Change, outcomes: DataFrame) -> None:
+    applied = _in_force(change, outcomes, QUOTA_OUTCOMES, "organization_id")
+    quotas = decide.quotas_after(change.before.read("organization_quota"), applied)
+    changed = quotas.where(F.col("change_kind") != "unchanged").drop("change_kind")
+    change.upsert("organization_quota", changed, ["organization_id"])
+
+
+def _replace_texts(change: Change, outcomes: DataFrame, new_payloads: DataFrame | None = None) -> None:
+    winners = decide.winning_updates(_in_force(change, outcomes, PAYLOAD_UPDATE_OUTCOMES, "payload_id"))
+    patch(change, "payloads", winners.drop("request_id"), ["id"], new_payloads)
 
 
-def _quarantine(change: Change, requests: DataFrame, rejected: DataFrame) -> None:
-    quarantine(change, REJECTED_REQUESTS, requests, rejected, "request_id")
+def _quarantine(change: Change, requests: DataFrame, *outcomes: DataFrame) -> None:
+    verdicts = reduce(DataFrame.union, [each.select("request_id", "outcome") for each in outcomes])
+    quarantine(change, REJECTED_REQUESTS, requests, verdicts.where(~F.col("outcome").isin(_SERVED)), "request_id")

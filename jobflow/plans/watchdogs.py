@@ -10,7 +10,18 @@ from jobflow import states
 from jobflow.functions.documents import json_object, public_task
 from jobflow.functions.times import instant
 from jobflow.operators import stuck, tasks
-from jobflow.plans.writes import after_stored_rows, announce_package_states, patch, queue_uploads, state_rows, timed_run
+from jobflow.operators.job_views import jobs_in_states
+from jobflow.operators.keyed import narrowed
+from jobflow.plans.current_states import LAST_ENTRIES, read_current
+from jobflow.plans.writes import (
+    after_stored_rows,
+    announce_package_states,
+    patch,
+    queue_uploads,
+    state_rows,
+    timed_run,
+    unrecorded,
+)
 from jobflow.sources.scratch import materialize_counting
 from jobflow.sources.store import Change, Store
 
@@ -25,6 +36,8 @@ MAX_RUNNING_AGE = timedelta(hours=12)
 MAX_UPLOADING_AGE = timedelta(minutes=30)
 TOO_MANY_QUEUED = "too many still queued"
 
+_STOP_KEY = ["task_arn", "cluster_arn", "job_id"]
+
 logger = logging.getLogger(__name__)
 
 
@@ -32,16 +45,20 @@ def close_stale_jobs(store: Store, run_time: datetime, max_age: timedelta = MAX_
     """Mark jobs that have run for ``max_age`` as LOST or FAILED unless a task of theirs still runs."""
 
     def decide(change: Change) -> DataFrame:
-        tables = change.before.read_all("jobs", "job_state", "tasks", "payloads", "packages")
+        tables = read_current(store, "jobs", "job_state", "tasks", "payloads", "packages")
         return tasks.stale_jobs(*tables, run_time - max_age)
 
     def act(change: Change, stale: DataFrame) -> None:
         closed, now = stale.where(F.col("new_state").isNotNull()), F.col("run_at")
+        if change.before.has(STALE_JOBS):
+            # A row dated ahead stays current, so its job is closed once now and again when that time has come.
+            told = change.before.read(STALE_JOBS).where(F.col("state_sent_at") > instant(run_time))
+            closed = closed.join(told, ["job_id", "state_sent_at", "new_state"], "left_anti")
         new_states = state_rows(
             closed,
             "watchdog",
             [F.col("new_state")],
-            sent_at=F.greatest(now, "state_sent_at"),
+            sent_at=now,
             created_at=after_stored_rows(now),
             sequence=F.xxhash64("job_id", now),
         )
@@ -66,6 +83,9 @@ def resend_stuck_uploads(
 
     def decide(change: Change) -> DataFrame:
         jobs, job_state, payloads, queue = change.before.read_all("jobs", "job_state", "payloads", "upload_queue")
+        if LAST_ENTRIES in change.progress:
+            uploading = jobs_in_states(*read_current(store, "jobs", "job_state"), [states.UPLOADING])
+            job_state = narrowed(job_state, uploading, "job_id")
         found = stuck.stuck_jobs(jobs, job_state, [states.UPLOADING], run_time - max_age, max_tries)
         uploads, stuck_count = materialize_counting(found.where(~F.col("exhausted")))
         queued_count = queue.count()
@@ -94,13 +114,14 @@ def _report_backlog(change: Change, run_time: datetime, stuck_count: int, queued
 
 
 def stop_orphan_tasks(store: Store, run_time: datetime, max_age: timedelta = MAX_RUNNING_AGE) -> DataFrame:
-    """Ask for the stop of tasks older than ``max_age`` that belong to no job, and report each."""
+    """Ask for the stop of tasks older than ``max_age`` that belong to no job, and report each, once."""
 
     def decide(change: Change) -> DataFrame:
-        return tasks.orphan_tasks(*change.before.read_all("tasks", "jobs", "job_state"), run_time - max_age)
+        return tasks.orphan_tasks(*read_current(store, "tasks", "jobs", "job_state"), run_time - max_age)
 
     def act(change: Change, orphans: DataFrame) -> None:
-        stopping = orphans.where(F.col("outcome") == "stop").withColumn("task", F.struct("task_arn", "cluster_arn"))
+        unasked = unrecorded(change.before, orphans.where(F.col("outcome") == "stop"), STOP_REQUESTS, _STOP_KEY)
+        stopping = unasked.withColumn("task", F.struct("task_arn", "cluster_arn"))
         anomaly = json_object(
             job_id=F.col("job_id"),
             payload_id=F.col("payload_id"),
@@ -114,4 +135,5 @@ def stop_orphan_tasks(store: Store, run_time: datetime, max_age: timedelta = MAX
 
 
 def _request_stops(change: Change, rows: DataFrame, reason: str) -> None:
-    change.append(STOP_REQUESTS, rows.select("task.*", "job_id", F.lit(reason).alias("reason"), "run_at"))
+    stops = rows.select("task.*", "job_id", F.lit(reason).alias("reason"), "run_at")
+    change.append(STOP_REQUESTS, unrecorded(change.before, stops, STOP_REQUESTS, _STOP_KEY))

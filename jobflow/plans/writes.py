@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from jobflow import states
 from jobflow.functions.identifiers import state_row_id
 from jobflow.functions.times import epoch_micros, instant, plus_micros
-from jobflow.operators.keyed import narrowed
+from jobflow.operators.keyed import lookup, narrowed
+from jobflow.sources.scratch import materialize
 from jobflow.sources.store import Change, Store, Tables
 
 # What the package register and the upload consumer are to be told, by whichever job found it out.
@@ -17,11 +18,26 @@ PACKAGE_UPDATES = "package_updates"
 UPLOAD_MESSAGES = "upload_messages"
 
 
-def unrecorded(tables: Tables, rows: DataFrame, table: str, key: str) -> DataFrame:
+def unrecorded(tables: Tables, rows: DataFrame, table: str, key: str | list[str]) -> DataFrame:
     """The ``rows`` whose ``key`` is not yet in ``table``: what is left to do of a repeated batch."""
     return rows.join(narrowed(tables.read(table), rows, key), key, "left_anti") if tables.has(table) else rows
 
 
+def not_overtaken(
+    tables: Tables, rows: DataFrame, table: str, counts: Column, key: list[str], order: list[str]
+) -> DataFrame:
+    """Of the ``rows`` where ``counts`` holds, those that no such row of their key in ``table`` follows in ``order``.
+
+    A write that comes in a later batch than its successor must not undo it.
+    """
+    rows = rows.where(counts)
+    if not tables.has(table):
+        return rows
+    recorded = narrowed(tables.read(table).where(counts), rows, key)
+    latest = recorded.groupBy(key).agg(F.max(F.struct(order)).alias("_latest"))
+    return lookup(rows, latest, key).where(F.coalesce(F.struct(order) > F.col("_latest"), F.lit(True))).drop("_latest")
+
+
 def quarantine(
     change: Change, table: str, rows: DataFrame, rejected: DataFrame, key: str, reason: Column | str = "outcome"
 ) -> None:
@@ -72,19 +88,35 @@ def after_stored_rows(now: Column) -> Column:
 
 
 def patch(
-    change: Change, table: str, patches: DataFrame, key: list[str], **merges: Callable[[Column, Column], Column]
+    change: Change,
+    table: str,
+    patches: DataFrame,
+    key: list[str],
+    inserts: DataFrame | None = None,
+    **merges: Callable[[Column, Column], Column],
 ) -> None:
     """Set columns of existing rows from ``patches``, one row per key; a null keeps the stored value.
 
-    ``merges`` may name another way to combine a column's new and stored value.
+    ``inserts`` are whole new rows, which are patched like the others. ``merges`` may name another way to
+    combine a column's new and stored value.
     """
     columns = [name for name in patches.columns if name not in key]
-    stored = narrowed(change.before.read(table), patches, key)
-    joined = stored.join(patches.select(*key, F.struct(columns).alias("new")), key)
+    news = patches.select(*key, F.struct(columns).alias("new"))
+    joined = narrowed(change.before.read(table), patches, key).join(news, key)
+    if inserts is not None:
+        joined = joined.unionByName(inserts.join(news, key, "left"))
     merged = {name: merges.get(name, F.coalesce)(F.col("new")[name], F.col(name)) for name in columns}
     change.upsert(table, joined.withColumns(merged).drop("new"), key)
 
 
+def revise(change: Change, table: str, old: DataFrame, new: DataFrame, key: list[str]) -> None:
+    """Put ``new`` in place of the stored rows ``old``, writing only what differs."""
+    rows = [each.select(*key, F.struct(new.columns).alias(name)) for name, each in (("old", old), ("new", new))]
+    changed = materialize(rows[0].join(rows[1], key, "full").where(~F.col("old").eqNullSafe(F.col("new"))))
+    is_gone = F.col("new").isNull()
+    change.upsert(table, changed.where(~is_gone).select("new.*"), key, removed=changed.where(is_gone))
+
+
 def announce_package_states(change: Change, rows: DataFrame, sent_at: Column) -> None:
     """Queue an update for the package register for each row that has a ``package_state``."""
     updates = rows.where(F.col("package_state").isNotNull()).select(

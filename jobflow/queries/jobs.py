@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobflow import states
 from jobflow.operators import job_views, state_log
 from jobflow.queries.common import SNAPSHOT, read
 
@@ -38,6 +39,15 @@ def organization_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_views.organization_activity(*read(spark, data_dir, "jobs", "job_state", "organization_quota"))
 
 
+def organization_jobs_in_state(
+    spark: SparkSession, data_dir: str, organization_id: int | None = None, state: str | None = None
+) -> DataFrame:
+    """An organization's jobs that are now in a state; by default the waiting and running jobs of all with a quota."""
+    wanted = [states.AVAILABLE, states.RUNNING] if state is None else [state]
+    tables = read(spark, data_dir, "jobs", "job_state", "organization_quota")
+    return job_views.organization_records(*tables, wanted, organization_id)
+
+
 def state_retry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each job entered each state, which is what the retry limit counts."""
     return state_log.retry_counts(*read(spark, data_dir, "jobs", "job_state"))

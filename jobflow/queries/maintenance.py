@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobflow.functions.times import instant
 from jobflow.operators import integrity, state_log
-from jobflow.plans import loading, maintenance
+from jobflow.plans import current_states, loading, maintenance
 from jobflow.queries.common import SNAPSHOT, read, trial_store
 
 
@@ -54,7 +54,7 @@ def refresh_current_state(
     """Build the current-state table up to ``new_since``, merge the rows stored since, and show the effect."""
     store = trial_store(spark, data_dir)
     job_state, stored_at = store.read("job_state"), F.col("created_at")
-    maintenance.refresh_current_state(store, job_state.where(stored_at.isNull() | (stored_at < instant(new_since))))
-    before = store.read(maintenance.LAST_ENTRIES)
-    merged = maintenance.refresh_current_state(store, job_state.where(stored_at >= instant(new_since)))
+    current_states.refresh_current_state(store, job_state.where(stored_at.isNull() | (stored_at < instant(new_since))))
+    before = store.read(current_states.LAST_ENTRIES)
+    merged = current_states.refresh_current_state(store, job_state.where(stored_at >= instant(new_since)))
     return state_log.merge_report(before, merged)

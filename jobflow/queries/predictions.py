@@ -1,29 +1,20 @@
-"""Predictions for recent jobs from models of earlier ones. The models' quality goes to the log."""
+"""Predictions for recent jobs from models of earlier ones. The models' quality goes to the table ``model_metrics``."""
 
-import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobflow.learning import job_models
-from jobflow.queries.common import SNAPSHOT, read
+from jobflow.plans.predictions import score_jobs
+from jobflow.queries.common import SNAPSHOT, trial_store
 
 LAST_WEEK = SNAPSHOT - timedelta(days=7)
 
-logger = logging.getLogger(__name__)
-
 
 def predict_job_failure(spark: SparkSession, data_dir: str, held_out_from: datetime = LAST_WEEK) -> DataFrame:
     """Each recent job's chance of failing, beside what has become of it so far."""
-    examples = job_models.job_examples(*read(spark, data_dir, "jobs", "job_state", "payloads"), held_out_from)
-    scored = job_models.score_failure_risk(examples)
-    logger.info("failure model on held-out jobs: %s", scored.metrics)
-    return scored.rows
+    return score_jobs(trial_store(spark, data_dir), "failure_risks", held_out_from)
 
 
 def predict_run_time(spark: SparkSession, data_dir: str, held_out_from: datetime = LAST_WEEK) -> DataFrame:
     """Each recent job's expected run time, to tell an overdue job from one that is merely large."""
-    examples = job_models.job_examples(*read(spark, data_dir, "jobs", "job_state", "payloads"), held_out_from)
-    scored = job_models.score_run_time(examples)
-    logger.info("run time model on held-out jobs: %s", scored.metrics)
-    return scored.rows
+    return score_jobs(trial_store(spark, data_dir), "run_times", held_out_from)

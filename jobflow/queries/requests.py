@@ -35,6 +35,11 @@ def update_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return updated.select(F.col("id").alias("payload_id"), "payload", "package_id", "updated_at", "request_id")
 
 
+def replay_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the mixed requests in order of arrival, and show what each caller was answered at that moment."""
+    return requests.replay_requests(trial_store(spark, data_dir), *read(spark, data_dir, "api_requests"))
+
+
 def answer_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each job lookup with the public record, or with what was not found."""
     return answers.job_answers(*read(spark, data_dir, "api_requests", "jobs", "job_state", "organization_quota"))

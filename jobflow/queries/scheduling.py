@@ -27,7 +27,7 @@ def plan_task_launches(
 ) -> DataFrame:
     """Spread the submitted jobs that have no task yet over the clusters that have room."""
     planned = dispatch.request_launches(trial_store(spark, data_dir), run_time, bucket, max_tasks)
-    return planned.select("job_id", "launch_number", "cluster_arn", "payload_id", "manifest_uri")
+    return planned.select("job_id", "launch_number", "cluster_arn", "payload_id", "manifest_uri", "outcome")
 
 
 def next_job(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT) -> DataFrame:

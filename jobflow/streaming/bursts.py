@@ -2,7 +2,7 @@
 
 Requests are kept per job and span of time as long as the gap. Those within a span are always one burst,
 so bursts are found among a user's spans, whose number is bounded by the calendar however many requests
-the user sends.
+the user sends. A batch recomputes only the bursts that it can reach, and writes those that it changes.
 """
 
 from datetime import timedelta
@@ -10,9 +10,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobflow.functions.times import seconds_between, window_start
-from jobflow.operators.keyed import USER, lookup
+from jobflow.functions.times import MICROS_PER_SECOND, plus_micros, seconds_between, window_start
+from jobflow.operators.keyed import USER, lookup, narrowed
 from jobflow.operators.requests import screened_creations
+from jobflow.plans.writes import revise
 from jobflow.sources.scratch import materialize
 from jobflow.sources.store import Change
 from jobflow.streaming.runner import StreamRun
@@ -35,12 +36,22 @@ def _apply(change: Change, batch: DataFrame, gap_seconds: int) -> None:
         .groupBy(*USER, window_start("received_at", gap_seconds).alias("span"), "job_id")
         .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count("*").alias("requests"))
     )
-    spans = change.append(REQUEST_SPANS, reduced).result()
-    users = spans.select(USER).distinct()
-    history = lookup(change.before.read_or_empty(REQUEST_SPANS, like=spans), users, USER, "left_semi")
-    revised = materialize(_bursts(spans.unionByName(history), gap_seconds))
-    stored = lookup(change.before.read_or_empty(BURSTS, like=revised), users, USER, "left_semi")
-    change.upsert(BURSTS, revised, _KEY, removed=stored.join(revised, _KEY, "left_anti"))
+    spans = change.append(REQUEST_SPANS, reduced.sortWithinPartitions("span")).result()
+    if not change.before.has(BURSTS):
+        change.append(BURSTS, _bursts(spans, gap_seconds))
+        return
+    reach = spans.groupBy(USER).agg(plus_micros(F.min("first"), -gap_seconds * MICROS_PER_SECOND).alias("horizon"))
+    affected = materialize(_from_horizon(change.before.read(BURSTS), "ended_at", reach))
+    starts = affected.groupBy(USER).agg(F.min("started_at").alias("horizon"))
+    history = _from_horizon(change.before.read(REQUEST_SPANS), "first", starts)
+    revise(change, BURSTS, affected, _bursts(spans.unionByName(history), gap_seconds), _KEY)
+
+
+def _from_horizon(rows: DataFrame, time: str, horizons: DataFrame) -> DataFrame:
+    """The rows whose ``time`` is not before their user's ``horizon``. The earliest of all lets Parquet skip files."""
+    earliest = horizons.agg(F.unix_micros(F.min("horizon"))).first()[0]
+    recent = narrowed(rows.where(F.col(time) >= F.timestamp_micros(F.lit(earliest).cast("bigint"))), horizons, USER)
+    return lookup(recent, horizons, USER, "inner").where(F.col(time) >= F.col("horizon")).drop("horizon")
 
 
 def _bursts(spans: DataFrame, gap_seconds: int) -> DataFrame:

@@ -1,14 +1,11 @@
 """The status monitor: task status messages become state rows, job updates and package updates."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobflow.operators import messages
 from jobflow.operators.keyed import first_per_key, narrowed
+from jobflow.plans.current_states import catch_up, read_current
 from jobflow.plans.dead_letters import DEAD_LETTERS
 from jobflow.plans.writes import (
     after_stored_rows,
@@ -19,13 +16,12 @@ from jobflow.plans.writes import (
     quarantine,
     state_rows,
 )
-from jobflow.sources.scratch import materialize, materialize_as_table
-from jobflow.sources.store import Change, Store, Tables
+from jobflow.sources.scratch import materialize
+from jobflow.sources.store import Change, Store
 from jobflow.streaming.runner import StreamRun
 
 DELIVERIES = "deliveries"
 
-_LOOKED_UP = ("jobs", "job_state", "payloads", "packages")
 _OPEN_RUN = "version at which the open monitor run began"
 
 
@@ -34,43 +30,37 @@ def monitor_status(run: StreamRun, status_messages: DataFrame) -> None:
 
     A run without an interval sees the jobs as they were when it began, even after a restart, so neither
     arrival order nor batch size changes an outcome. A continuous run sees them as they are at each batch.
+    Either way a batch looks its jobs up in the table of last entries, not in the log.
     """
-    if run.interval:
-        run.each_batch(status_messages, lambda change, batch: _apply(partial(_look_up, change.before), change, batch))
-    else:
-        with _open_run(run.store) as tables:
-            run.each_batch(status_messages, partial(_apply, partial(_look_up, tables)))
-
-
-def work_off_backlog(run: StreamRun, status_messages: DataFrame) -> None:
-    """The same as ``monitor_status``, but quicker for many batches: all jobs are looked up once, at the start."""
-    if run.interval:
-        raise ValueError("a backlog is worked off to its end; it takes no interval")
-    with _open_run(run.store) as tables:
-        monitored = materialize_as_table(messages.monitored_jobs(*tables.read_all(*_LOOKED_UP)))
-        run.each_batch(status_messages, partial(_apply, lambda reports: narrowed(monitored, reports, "job_id")))
+    store = run.store
 
+    def apply_to_latest(change: Change, batch: DataFrame) -> None:
+        catch_up(store, change)
+        _apply(store, change.before.version, change, batch)
 
-@contextmanager
-def _open_run(store: Store) -> Iterator[Tables]:
-    """The tables as they were when the run began. A run that is stopped stays open for the next to resume."""
     with store.change() as change:
-        version = change.progress.setdefault(_OPEN_RUN, change.before.version)
-    yield store.tables(version)
+        catch_up(store, change)
+        # A run that is stopped stays open for the next to resume.
+        if not run.interval:
+            version = change.progress.setdefault(_OPEN_RUN, change.before.version + 1)
+    if run.interval:
+        run.each_batch(status_messages, apply_to_latest)
+        return
+    run.each_batch(status_messages, lambda change, batch: _apply(store, version, change, batch))
     with store.change() as change:
         del change.progress[_OPEN_RUN]
 
 
-def _look_up(tables: Tables, reports: DataFrame) -> DataFrame:
-    return messages.reported_jobs(reports, *tables.read_all(*_LOOKED_UP))
-
-
-def _apply(look_up: Callable[[DataFrame], DataFrame], change: Change, batch: DataFrame) -> None:
+def _apply(store: Store, seen_version: int, change: Change, batch: DataFrame) -> None:
     reports = materialize(messages.decode(batch).drop("message_id", "body", "manifest_uri"))
-    deliveries = change.append(DELIVERIES, messages.delivery_outcomes(reports, look_up(reports))).result()
+    reported = messages.reported_jobs(reports, *read_current(store, *messages.LOOKED_UP, version=seen_version))
+    deliveries = change.append(DELIVERIES, messages.delivery_outcomes(reports, reported)).result()
 
     is_dead = F.col("outcome").isin(messages.DEAD_LETTER_OUTCOMES)
-    applied, earlier = deliveries.where(~is_dead), change.before.read_or_empty(DELIVERIES, like=deliveries)
+    applied = deliveries.where(~is_dead)
+    earlier = applied.limit(0)
+    if change.before.has(DELIVERIES):
+        earlier = narrowed(change.before.added_since(DELIVERIES, store.tables(seen_version)), applied, "job_id")
     new_states = state_rows(
         applied,
         "monitor",
@@ -86,7 +76,7 @@ def _apply(look_up: Callable[[DataFrame], DataFrame], change: Change, batch: Dat
 
 
 def _job_patches(applied: DataFrame, earlier: DataFrame) -> DataFrame:
-    """A job without a task adopts that of its first delivery, in whichever batch that came."""
+    """A job without a task adopts that of its first delivery, in whichever batch of the run that came."""
     arrival = ["received_at", "receipt"]
     offers = applied.unionByName(earlier).where("brings_task").select("job_id", *arrival, "task")
     adopted = F.when(F.col("lacks_task"), F.col("task"))

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -21,16 +22,23 @@ class StreamRun:
     checkpoint: str
     interval: timedelta | None = None
 
-    def each_batch(self, stream: DataFrame, apply: Callable[[Change, DataFrame], None]) -> None:
+    def each_batch(
+        self,
+        stream: DataFrame,
+        apply: Callable[[Change, DataFrame], None],
+        when_idle: Callable[[Change], None] | None = None,
+    ) -> None:
         """Apply each batch in one change of the store.
 
         The change also records the batch number. A batch that Spark repeats, because it was stopped
-        between that change and its own checkpoint, is thereby recognized and skipped.
+        between that change and its own checkpoint, is thereby recognized and skipped. A continuous run
+        calls ``when_idle``, in a change of its own, for each interval in which nothing arrives.
         """
+        sole_writer = Lock()
 
         def apply_once(batch: DataFrame, batch_number: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with self.store.change() as change:
+            with sole_writer, self.store.change() as change:
                 if change.advance(f"stream {stream_id}", batch_number):
                     apply(change, batch)
                 else:
@@ -42,7 +50,16 @@ class StreamRun:
             writer = writer.trigger(processingTime=f"{self.interval.total_seconds()} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        writer.foreachBatch(apply_once).start().awaitTermination()
+        query = writer.foreachBatch(apply_once).start()
+        try:
+            while when_idle and self.interval and not query.awaitTermination(self.interval.total_seconds()):
+                status = query.status
+                if status["message"].startswith("Waiting") and not status["isDataAvailable"]:
+                    with sole_writer, self.store.change() as change:
+                        when_idle(change)
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def keep_table(self, updates: DataFrame, table: str, key: list[str]) -> None:
         """Keep ``table`` equal to a streaming aggregate by upserting the rows that each batch changes."""

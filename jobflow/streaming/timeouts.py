@@ -3,7 +3,8 @@
 A late row can close a gap that was already reported, so alerts are revised from each job's history.
 That history is kept short: time is cut into spans no longer than the shortest limit, and as no row but
 a span's last can time out, only its first and last row are stored. Even a job that floods the log thus
-has a number of rows bounded by the calendar.
+has a number of rows bounded by the calendar. A batch reads the spans from its own earliest on, which lets
+Parquet skip all older files, and writes only the alerts that it changes.
 """
 
 from collections.abc import Mapping
@@ -14,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobflow import states
-from jobflow.functions.columns import mapped
+from jobflow.functions.columns import mapped, record
 from jobflow.functions.times import epoch_micros, plus_micros, window_start
+from jobflow.operators.keyed import narrowed
 from jobflow.operators.state_log import log_entry
 from jobflow.plans.watchdogs import MAX_RUNNING_AGE, MAX_UPLOADING_AGE
-from jobflow.sources.scratch import materialize
+from jobflow.plans.writes import revise
 from jobflow.sources.store import Change, Store
 from jobflow.streaming.runner import StreamRun
 
@@ -37,32 +39,59 @@ def watch_timeouts(
 
     The clock is the latest ``sent_at`` seen. It stops at ``until``, and is moved there when the run ends.
     Without ``until`` it stops at the present, so that one row dated far ahead does not time out every job.
+    A continuous run also moves it to where it would stop whenever the feed is idle.
     """
-    run.each_batch(job_state, lambda change, batch: _apply(change, batch, until, limits))
-    with run.store.change() as change:
-        if until and change.before.has(SILENCES) and change.advance(_CLOCK, epoch_micros(until)):
-            change.upsert(SILENCES, _newly_due(change, change.before.read(SILENCES)), _KEY)
+
+    def latest_time() -> int:
+        return epoch_micros(until or datetime.now(UTC))
+
+    run.each_batch(
+        job_state,
+        lambda change, batch: _apply(change, batch, latest_time(), limits),
+        when_idle=lambda change: _move_clock(change, latest_time()),
+    )
+    if until:
+        with run.store.change() as change:
+            _move_clock(change, latest_time())
 
 
 def alerts(store: Store) -> DataFrame:
     """The alerts that stand."""
-    return store.read(SILENCES).where("alerted").drop("alerted")
+    return store.read(SILENCES).where("alerted").drop("alerted", "next_sent_at")
+
 
+def _move_clock(change: Change, micros: int) -> None:
+    """Raise the alerts that are due by then. Where none is, the store is left as it is."""
+    if change.before.has(SILENCES):
+        due = _newly_due(change.before.read(SILENCES), micros)
+        if not due.isEmpty():
+            change.advance(_CLOCK, micros)
+            change.upsert(SILENCES, due, _KEY)
 
-def _apply(change: Change, batch: DataFrame, until: datetime | None, limits: Mapping[str, timedelta]) -> None:
+
+def _apply(change: Change, batch: DataFrame, latest_time: int, limits: Mapping[str, timedelta]) -> None:
     span = window_start("sent_at", int(min(limits.values()).total_seconds())).alias("span")
     reduced = batch.groupBy("job_id", span).agg(F.min(log_entry()).alias("first"), F.max(log_entry()).alias("last"))
-    spans = change.append(ACTIVITY_SPANS, reduced).result()
-    latest = spans.agg(F.unix_micros(F.max("last.sent_at"))).first()[0]
+    spans = change.append(ACTIVITY_SPANS, reduced.sortWithinPartitions("span")).result()
+    earliest, latest = spans.agg(F.unix_micros(F.min("span")), F.unix_micros(F.max("last.sent_at"))).first()
     if latest is not None:
-        change.advance(_CLOCK, min(latest, epoch_micros(until or datetime.now(UTC))))
+        change.advance(_CLOCK, min(latest, latest_time))
+    horizon, clock = F.timestamp_micros(F.lit(earliest).cast("bigint")), change.progress.get(_CLOCK)
+
+    def touched(rows: DataFrame) -> DataFrame:
+        return narrowed(rows, spans, "job_id").join(spans, "job_id", "left_semi")
+
+    def judged(history: DataFrame) -> DataFrame:
+        return _silences(history, limits).withColumn("alerted", _is_due(clock))
 
-    history = change.before.read_or_empty(ACTIVITY_SPANS, like=spans).join(spans, "job_id", "left_semi")
-    revised = materialize(_silences(spans.unionByName(history), limits).withColumn("alerted", _is_due(change)))
-    stored = change.before.read_or_empty(SILENCES, like=revised)
-    withdrawn = stored.join(spans, "job_id", "left_semi").join(revised, _KEY, "left_anti")
-    due = _newly_due(change, stored).join(spans, "job_id", "left_anti")
-    change.upsert(SILENCES, revised.unionByName(due), _KEY, removed=withdrawn)
+    # A new row only shortens gaps. Of the rows before the horizon it can thus change just a silence that spans it.
+    stored = change.before.read_or_empty(SILENCES, like=judged(spans))
+    affected = touched(stored.where(F.col("next_sent_at").isNull() | (F.col("next_sent_at") >= horizon)))
+    entry = record(sent_at=F.col("sent_at"), created_at=F.col("sent_at"), id=F.lit(""), state=F.col("state"))
+    spanning = affected.where(F.col("sent_at") < horizon).select("job_id", span, entry, entry)
+    recent = touched(change.before.read_or_empty(ACTIVITY_SPANS, like=spans).where(F.col("span") >= horizon))
+    due = _newly_due(stored, clock).join(affected, _KEY, "left_anti")
+    revise(change, SILENCES, affected, judged(spans.union(recent).union(spanning)).unionByName(due), _KEY)
 
 
 def _silences(spans: DataFrame, limits: Mapping[str, timedelta]) -> DataFrame:
@@ -74,13 +103,14 @@ def _silences(spans: DataFrame, limits: Mapping[str, timedelta]) -> DataFrame:
         .withColumn("next", F.lead("first").over(Window.partitionBy("job_id").orderBy("span")))
         .withColumn("deadline", plus_micros("last.sent_at", mapped(F.col("last.state"), micros)))
         .where(F.col("deadline").isNotNull() & (F.col("next").isNull() | (F.col("next.sent_at") > F.col("deadline"))))
-        .select("job_id", "last.sent_at", "last.state", "deadline", F.col("next.state").alias("next_state"))
+        .withColumns({"next_state": F.col("next.state"), "next_sent_at": F.col("next.sent_at")})
+        .select("job_id", "last.sent_at", "last.state", "deadline", "next_state", "next_sent_at")
     )
 
 
-def _is_due(change: Change) -> Column:
-    return F.unix_micros("deadline") <= F.lit(change.progress.get(_CLOCK))
+def _is_due(clock: int | None) -> Column:
+    return F.col("deadline") <= F.timestamp_micros(F.lit(clock).cast("bigint"))
 
 
-def _newly_due(change: Change, silences: DataFrame) -> DataFrame:
-    return silences.where(~F.col("alerted") & _is_due(change)).withColumn("alerted", F.lit(True))
+def _newly_due(silences: DataFrame, clock: int | None) -> DataFrame:
+    return silences.where(~F.col("alerted") & _is_due(clock)).withColumn("alerted", F.lit(True))

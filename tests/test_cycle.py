@@ -4,7 +4,7 @@ from jobflow.plans import cycle, dispatch
 from jobflow.sources.feeds import read_feed
 from jobflow.streaming.runner import StreamRun
 from tests.comparison import rows_of
-from tests.stores import histories, stopped
+from tests.stores import by_key, histories, stopped
 from tests.world import ago, later, payload, status_body, uid
 
 
@@ -13,20 +13,22 @@ def test_each_step_builds_on_the_ones_before_and_a_stopped_cycle_resumes(world):
     world.package(1)
     world.task(uid("unknown"))
     finishing, stale = world.job("RUNNING", package=1), world.job("RUNNING", package=2, submitted_at=ago(days=1))
-    first, second, upload = uid("first"), uid("second"), uid("upload")
+    first, second, third, upload = map(uid, ["first", "second", "third", "upload"])
     world.request("setQuota", body='{"slotsAllowed": 2}')
     world.request("create", first, payload(package=1))
     world.request("create", second, payload(package=2))
+    world.request("create", third, payload(package=3))
     world.request("create", upload, payload("Upload"))
     world.request("completeUpload", upload, '{"isSuccess": true}')
     world.message(status_body(finishing, "SUCCEEDED", later(minutes=1)))
+    world.event(first, "TaskCreationFailed", sent_at=later(minutes=61))
     store, folder = world.store(), world.feed("status_messages", world.rows["status_messages"])
 
-    def run_cycle():
+    def run_cycle(hours: int = 1, **more):
         run, messages = StreamRun(store, f"{store.root}/checkpoint"), read_feed(store.spark, folder, "status_messages")
-        return cycle.run_cycle(run, store.read("api_requests"), messages, later(hours=1), "bucket")
+        return cycle.run_cycle(run, store.read("api_requests"), messages, later(hours=hours), "bucket", **more)
 
-    with stopped(store, at_change=6, published=True):
+    with stopped(store, at_change=4, published=True):
         run_cycle()
     resumed = run_cycle()
 
@@ -37,16 +39,22 @@ def test_each_step_builds_on_the_ones_before_and_a_stopped_cycle_resumes(world):
         upload: ["UPLOADING", "NOT_PROCESSING"],
         first: ["AVAILABLE", "SUBMITTED"],
         second: ["AVAILABLE", "SUBMITTED"],
+        third: ["AVAILABLE"],
     }
     assert rows_of(store.read(dispatch.LAUNCH_REQUESTS), "launch_number", "job_id") == [(1, first), (2, second)]
     assert ("create_jobs",) not in rows_of(resumed, "step")
     assert rows_of(cycle.decision_counts(store.tables(), since=store.tables(0))) == [
         ("close_stale_jobs", "LOST", 1),
         ("complete_uploads", "completed", 1),
-        ("create_jobs", "created", 3),
+        ("create_jobs", "created", 4),
         ("monitor_status", "package_updated", 1),
         ("request_launches", "requested", 2),
         ("schedule_and_dispatch", "SUBMITTED", 2),
         ("set_quotas", "applied", 1),
         ("stop_orphan_tasks", "stop", 1),
     ]
+
+    # The first launch has failed, which frees its slot for the job that was left waiting.
+    run_cycle(hours=2, job_events=store.read("job_events"))
+    assert [histories(store)[job][-1] for job in (first, third)] == ["FAILED", "SUBMITTED"]
+    assert sorted(by_key(store.read(dispatch.LAUNCH_REQUESTS), "job_id", "run_at")) == sorted([first, second, third])

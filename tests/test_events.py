@@ -46,3 +46,17 @@ def test_packages_follow_their_last_event_and_a_missing_one_cancels_the_job(worl
 
     assert rows_of(store.read("packages"), "package_id", "state") == [(1, "READY"), (2, "READY")]
     assert histories(store)[jobs[2]] == ["RUNNING", "SUCCEEDED", "CANCELLED"]
+
+
+def test_an_older_event_in_a_later_batch_undoes_nothing(world):
+    world.package(1)
+    job = world.job("SUBMITTED")
+    older = world.event(job, state="RUNNING", task_id=task_id("old"), payload_id=1, sent_at=ago(minutes=1))
+    world.event(job, state="FAILED", task_id=task_id("new"), payload_id=1)
+    store = world.store()
+    feed = store.read("job_events")
+    for batch in (feed.where(feed.event_id != older), feed):
+        events.apply_job_events(store, batch, NOW)
+        events.sync_package_states(store, batch, NOW)
+    assert rows_of(store.read("jobs"), "task_id.task_arn") == [("new",)]
+    assert rows_of(store.read("packages"), "state") == [("PROCESSING_FAILED",)]

@@ -5,6 +5,7 @@ import statistics
 
 import pytest
 
+from jobflow import commands
 from jobflow.learning import job_models
 from jobflow.queries import predictions
 from jobflow.queries.common import read
@@ -76,3 +77,21 @@ def test_templates_keep_the_fixed_words_and_show_what_no_alarm_covers(world):
         ("could not read <*> after <number> tries", "ERROR", 55, False),
         ("disk full", "WARN", 1, False),
     ]
+
+
+def test_recurring_failures_that_end_alike_stay_apart(world):
+    steps = ["GetJob failed to get", "CreateJob failed to create", "UploadComplete failed to complete"]
+    for step in steps:
+        for number in range(10):
+            world.log(f"{step} {uid(number)} as the store is busy")
+    templates = rows_of(world.ask(learn_log_templates), "template")
+    assert templates == sorted((f"{step} <id> as the store is busy",) for step in steps)
+
+
+def test_the_quality_of_a_model_is_stored_with_its_predictions(world):
+    world.job(("RUNNING", ago(days=20)), ("SUCCEEDED", ago(days=19)), created_at=ago(days=20))
+    world.job(("RUNNING", ago(days=2)), ("SUCCEEDED", ago(days=0)))
+    store = world.store()
+    metrics = commands.score_jobs(world.spark, store.root, "run_times", ago(days=7))
+    assert by_key(metrics, "metric", "value") == pytest.approx(dict.fromkeys(["log_error", "log_error_of_median"], math.log(2)))
+    assert store.read("run_times").count() == 1

@@ -8,7 +8,7 @@ import pytest
 
 from jobflow import Store
 from jobflow.operators.state_log import current_state, last_entries
-from jobflow.plans import loading, maintenance
+from jobflow.plans import current_states, loading, maintenance
 from jobflow.sources.schemas import SchemaError
 from tests.comparison import rows_of
 from tests.stores import by_key, histories, stopped
@@ -90,9 +90,22 @@ def test_a_refresh_reads_only_appended_rows_and_equals_recomputation(world, odd_
     for part in (log.where("id < 'e'"), log.where("id >= 'e'")):
         with store.change() as change:
             change.append("job_state", part)
-        assert maintenance.refresh_current_state(store).count() == part.select("job_id").distinct().count()
-    assert set(rows_of(maintenance.refresh_current_state(store, log), "change_kind")) == {("kept",)}
-    assert rows_of(store.read(maintenance.LAST_ENTRIES)) == rows_of(last_entries(log))
+        assert current_states.refresh_current_state(store).count() == part.select("job_id").distinct().count()
+    assert set(rows_of(current_states.refresh_current_state(store, log), "change_kind")) == {("kept",)}
+    assert rows_of(store.read(current_states.LAST_ENTRIES)) == rows_of(last_entries(log))
+
+
+def test_last_entries_and_the_rows_since_stand_in_for_the_log(world, odd_folder):
+    log = Store(world.spark, str(world.root / "source"), odd_folder).read("job_state")
+    store = Store(world.spark, str(world.root / "store"))
+    for part in ("id < '8'", "id between '8' and 'e'", "id > 'e'"):
+        if store.tables().has("job_state"):
+            current_states.refresh_current_state(store)
+        with store.change() as change:
+            change.append("job_state", log.where(part))
+    maintenance.consolidate_tables(store, max_folders=1)
+    (short,) = current_states.read_current(store, "job_state")
+    assert short.count() < log.count() and rows_of(current_state(short)) == rows_of(current_state(log))
 
 
 def test_unreadable_lines_and_manifests_are_kept_as_they_came(world):

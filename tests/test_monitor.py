@@ -7,21 +7,20 @@ from jobflow.plans import cycle, events
 from jobflow.plans.dead_letters import DEAD_LETTERS
 from jobflow.plans.writes import PACKAGE_UPDATES
 from jobflow.sources.feeds import read_feed
-from jobflow.streaming.monitor import monitor_status, work_off_backlog
+from jobflow.streaming.monitor import monitor_status
 from jobflow.streaming.runner import StreamRun
 from tests.comparison import rows_of
 from tests.stores import by_key, histories, stopped
 from tests.world import NOW, ago, later, payload, status_body, task_id, uid
 
 
-def monitor(store: Store, folder: str, mode=monitor_status) -> None:
+def monitor(store: Store, folder: str) -> None:
     run = StreamRun(store, f"{store.root}/checkpoint")
-    mode(run, read_feed(store.spark, folder, "status_messages", files_per_batch=1))
+    monitor_status(run, read_feed(store.spark, folder, "status_messages", files_per_batch=1))
 
 
 @pytest.mark.parametrize("published", [False, True])
-@pytest.mark.parametrize("mode", [monitor_status, work_off_backlog])
-def test_each_delivery_takes_effect_once_although_the_monitor_is_stopped(world, mode, published):
+def test_each_delivery_takes_effect_once_although_the_monitor_is_stopped(world, published):
     world.package(1)
     job, append = world.job("SUBMITTED"), world.job("SUBMITTED", kind="Append", task_id=task_id("stored"))
     orphaned = world.job("SUBMITTED", package=2)
@@ -35,8 +34,8 @@ def test_each_delivery_takes_effect_once_although_the_monitor_is_stopped(world,
     store, folder = world.store(), world.feed("status_messages", deliveries[:2], deliveries[2:])
 
     with stopped(store, at_change=3, published=published):
-        monitor(store, folder, mode)
-    monitor(store, folder, mode)
+        monitor(store, folder)
+    monitor(store, folder)
 
     assert histories(store) == {
         job: ["SUBMITTED", "SUCCEEDED", "FAILED"],
@@ -70,15 +69,19 @@ def test_a_relaunched_job_keeps_its_new_task(world):
 
 
 def test_a_message_that_overtook_its_job_is_recovered_once(world):
-    early = uid("early")
+    early, orphaned = uid("early"), uid("orphaned")
     world.message(status_body(early, "SUCCEEDED", later(hours=1)))
     stray, damaged = world.message(status_body(uid("stray"), "RUNNING", NOW)), world.message("{")
+    world.message(status_body(orphaned, "RUNNING", later(hours=1)))
+    world.package(1)
     world.request("create", early, payload())
+    world.request("create", orphaned, payload(package=2))
     store = world.store()
     monitor(store, world.feed("status_messages", world.rows["status_messages"]))
     for _ in range(2):
         cycle.apply_requests(store, store.read("api_requests"))
 
-    assert histories(store) == {early: ["AVAILABLE", "SUCCEEDED"]}
-    assert by_key(store.read("jobs"), "id", "completed", "task_id") == {early: (True, task_id())}
+    assert histories(store) == {early: ["AVAILABLE", "SUCCEEDED"], orphaned: ["AVAILABLE", "RUNNING", "CANCELLED"]}
+    assert rows_of(store.read(PACKAGE_UPDATES), "job_id", "package_state") == [(early, "READY")]
+    assert by_key(store.read("jobs"), "id", "completed", "task_id")[early] == (True, task_id())
     assert by_key(store.read(DEAD_LETTERS), "receipt", "reason") == {stray: "unknown_job", damaged: "not_json"}

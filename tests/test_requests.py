@@ -85,8 +85,9 @@ def test_the_last_usable_quota_request_wins(world):
     world.request("setQuota", body='{"slotsAllowed": "-1"}', organization_id=3)
     too_large = world.request("setQuota", body=f'{{"slotsAllowed": {2**31}}}', received_at=later(hours=3))
     store = world.store()
-    for _ in range(2):
-        requests.set_quotas(store, store.read("api_requests"))
+    feed = store.read("api_requests")
+    for batch in (feed.where("body like '%20%'"), feed, feed):
+        requests.set_quotas(store, batch)
     assert by_key(store.read("organization_quota"), "organization_id", "slots_allowed") == {1: 20, 2: 4, 3: -1}
     assert by_key(store.read(requests.REJECTED_REQUESTS), "request_id", "reason") == {too_large: "bad_body"}
 
@@ -94,13 +95,15 @@ def test_the_last_usable_quota_request_wins(world):
 def test_a_payload_update_replaces_the_text_but_not_the_package(world):
     job, new_text = world.job(package=4), f" {payload('Export', 9)}\n"
     world.request("updatePayload", job.upper(), new_text, received_at=later(hours=1))
+    overtaken = world.request("updatePayload", job, payload("Upload"))
     rejected = {
         world.request("updatePayload", "nonsense", new_text): "bad_id",
         world.request("updatePayload", uid("unknown"), new_text): "unknown_job",
         world.request("updatePayload", job, "{}", received_at=later(hours=2)): "bad_body",
     }
     store = world.store()
-    for _ in range(2):
-        requests.update_payloads(store, store.read("api_requests"))
+    feed = store.read("api_requests")
+    for batch in (feed.where(feed.request_id != overtaken), feed):
+        requests.update_payloads(store, batch)
     assert rows_of(store.read("payloads"), "payload", "package_id", "updated_at") == [(new_text, 4, later(hours=1))]
     assert by_key(store.read(requests.REJECTED_REQUESTS), "request_id", "reason") == rejected

@@ -8,11 +8,11 @@ from datetime import datetime
 import pytest
 
 from jobflow.operators import contests, eligibility, fair_share
-from jobflow.plans import dispatch
+from jobflow.plans import dispatch, events
 from jobflow.queries.common import read
 from tests.comparison import rows_of
 from tests.stores import by_key, documents, histories, stopped
-from tests.world import NOW, World, ago, later, payload, uid
+from tests.world import NOW, World, ago, later, manifest, payload, task_id, uid
 
 
 def picked(world: World, *columns: str, capacity: int = 1000, session=None) -> list[tuple]:
@@ -140,9 +140,11 @@ def test_dispatch_writes_everything_once_although_it_is_stopped(world):
     assert rows_of(store.read("jobs").where("completed"), "id") == [(unsupported,)]
     stamps = by_key(store.read("organization_quota"), "organization_id", "submitted_at")
     assert stamps == {1: later(microseconds=1), 2: None}
-    manifest = {"type": "Export", "importId": runnable, "organizationId": 1, "content": json.loads(text)}
-    assert documents(store.read(dispatch.DISPATCHED_MANIFESTS)) == [manifest]
-    assert documents(store.tables().find_documents(dispatch.DISPATCHED_MANIFESTS, runnable)) == [manifest]
+    written = {"type": "Export", "importId": runnable, "organizationId": 1, "content": json.loads(text)}
+    assert documents(store.read(dispatch.DISPATCHED_MANIFESTS)) == [written]
+    assert documents(store.tables().find_documents(dispatch.DISPATCHED_MANIFESTS, runnable)) == [written]
+    # The listing still shows no task, but the first pick holds one of the places.
+    assert dispatch.schedule_and_dispatch(store, later(seconds=10), max_tasks=1).isEmpty()
 
 
 def test_single_picks_remember_who_was_served(world):
@@ -159,11 +161,33 @@ def test_each_submission_is_launched_once_on_the_emptiest_cluster(world):
     world.task(uid("other"), "RUNNING", cluster_arn="busy")
     world.task(uid("finished"), cluster_arn="idle")
     jobs = [world.job("AVAILABLE", "SUBMITTED") for _ in range(4)]
+    # The first launch is confirmed, the second fails, and the third job is queued and picked anew.
+    world.event(jobs[0], state="SUBMITTED", sent_at=later(seconds=1), task_id=task_id())
+    world.event(jobs[1], "TaskCreationFailed", sent_at=later(seconds=1))
+    world.event(jobs[2], state="AVAILABLE", sent_at=later(seconds=1))
+    for _ in range(2):
+        world.event(jobs[2], state="SUBMITTED", sent_at=later(seconds=2))
     store = world.store()
 
     def launched(run_time: datetime) -> dict:
         return by_key(dispatch.request_launches(store, run_time, "bucket", max_tasks=2), "job_id", "cluster_arn")
 
     assert launched(NOW) == dict(zip(jobs, ["idle", "busy", "idle", None]))
-    assert launched(later(seconds=10)) == {jobs[3]: "idle"}
-    assert store.read(dispatch.LAUNCH_REQUESTS).count() == 4
+    assert launched(later(seconds=10)) == {jobs[3]: None}
+    events.apply_job_events(store, store.read("job_events"), later(seconds=15))
+    assert launched(later(seconds=20)) == {jobs[3]: "busy", jobs[2]: "idle"}
+    assert store.read(dispatch.LAUNCH_REQUESTS).count() == 5
+
+
+def test_a_launch_carries_its_manifest_and_a_job_without_one_fails(world):
+    world.task(uid("finished"))
+    runnable = world.job("SUBMITTED")
+    unfit = [world.job("SUBMITTED", kind="Upload"), world.job("SUBMITTED", payload_id=-1)]
+    launched_before = world.job("SUBMITTED", "SUBMITTED", task_id=task_id())
+    store = world.store()
+    planned = dispatch.request_launches(store, NOW, "bucket")
+    assert by_key(planned, "job_id", "outcome") == {runnable: "requested"} | dict.fromkeys(unfit, "no_manifest")
+    ((uri, text),) = rows_of(store.read(dispatch.LAUNCH_REQUESTS), "manifest_uri", "manifest")
+    assert (uri, json.loads(text)) == (f"s3://bucket/jobs/{runnable}/manifest.json", json.loads(manifest(runnable)))
+    ends = {job: history[-1] for job, history in histories(store).items()}
+    assert ends == {runnable: "SUBMITTED", launched_before: "SUBMITTED"} | dict.fromkeys(unfit, "FAILED")

@@ -9,7 +9,7 @@ from operator import methodcaller
 
 import pytest
 
-from jobflow import Store
+from jobflow import Store, commands
 from jobflow.queries.catalog import defining_sql
 from jobflow.sources.feeds import read_feed, replay_table
 from jobflow.streaming import aggregates, bursts, counts, timeouts
@@ -62,6 +62,44 @@ def test_a_silent_job_is_alerted_as_time_passes_and_a_late_row_withdraws_the_ale
     assert alerted == [[], [(silent, ago(minutes=90))], []]
 
 
+def test_an_idle_feed_raises_alerts_by_the_run_time(world):
+    silent = world.job(("UPLOADING", ago(minutes=10)))
+    store, folder, alerted = world.store(), world.feed("job_state", world.rows["job_state"]), []
+    for run_time in (NOW, later(minutes=20)):
+        commands.run_stream(world.spark, "timeouts", store.root, folder, f"{store.root}/checkpoint", run_time)
+        alerted.append(rows_of(timeouts.alerts(store), "job_id"))
+    assert alerted == [[], [(silent,)]]
+
+
+def test_a_continuous_run_raises_alerts_while_its_feed_is_idle(world):
+    silent = world.job(("UPLOADING", NOW))
+    store, folder = world.store(), world.feed("job_state", world.rows["job_state"])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(follow, timeouts.watch_timeouts, store, "job_state", folder, timedelta(seconds=0.2))
+        deadline = time.monotonic() + 60
+        while store.tables().version < 2 and time.monotonic() < deadline and not running.done():
+            time.sleep(0.1)
+        for query in world.spark.streams.active:
+            query.stop()
+        running.result()
+    assert rows_of(timeouts.alerts(store), "job_id") == [(silent,)]
+
+
+def test_a_batch_of_one_row_writes_only_the_alerts_and_bursts_that_it_changes(world):
+    job = world.job()
+    for hours in range(10):
+        world.state(job, "UPLOADING", later(hours=hours))
+        world.request("create", uid(hours), payload(), received_at=later(hours=hours))
+    for follower, feed, output, changed in [
+        (timeouts.watch_timeouts, "job_state", timeouts.SILENCES, 2),
+        (bursts.track_bursts, "api_requests", bursts.BURSTS, 1),
+    ]:
+        store = world.store()
+        follow(follower, store, feed, world.feed(feed, world.rows[feed][:-1], world.rows[feed][-1:]))
+        versions = store.tables().read(output, with_version=True).groupBy("_version").count()
+        assert rows_of(versions) == [(1, 10 - changed), (2, changed)]
+
+
 def test_a_row_dated_far_ahead_times_out_no_other_job(world):
     world.job(("RUNNING", datetime(3000, 1, 1)))
     world.job(("AVAILABLE", datetime(9000, 1, 1)))

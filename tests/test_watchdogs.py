@@ -31,6 +31,15 @@ def test_stale_jobs_fail_with_a_stopped_task_and_are_lost_without_one(world):
     assert rows_of(store.read(PACKAGE_UPDATES)) == [(1, 1, "PROCESSING_FAILED", failed, NOW)]
 
 
+def test_a_job_is_lost_at_the_run_time_even_if_its_last_row_is_dated_ahead(world):
+    world.job(("RUNNING", later(minutes=30)), submitted_at=ago(days=1))
+    store = world.store()
+    for minutes in (0, 1, 31):
+        watchdogs.close_stale_jobs(store, later(minutes=minutes))
+    log = [(NOW, "LOST"), (later(minutes=30), "RUNNING"), (later(minutes=31), "LOST")]
+    assert rows_of(store.read("job_state"), "sent_at", "state") == log
+
+
 def test_a_stuck_upload_is_resent_until_the_queue_holds_it(world, caplog):
     tried = ("UPLOADING", ago(minutes=15))
     stuck = world.job(tried, tried, kind="Upload")
@@ -58,8 +67,8 @@ def test_only_old_stopped_tasks_of_this_service_without_a_job_are_stopped(world)
     world.task(unknown, task_arn="foreign", started_by="someone")
     world.task(world.job("FAILED"), task_arn="known")
     store = world.store()
-    for _ in range(2):
-        watchdogs.stop_orphan_tasks(store, NOW)
+    for run_time in (NOW, NOW, later(seconds=10)):
+        watchdogs.stop_orphan_tasks(store, run_time)
 
     assert rows_of(store.read(watchdogs.STOP_REQUESTS), "task_arn", "reason") == [("task-1", "orphan_task")]
     (report,) = documents(store.read(watchdogs.TASK_ANOMALIES))

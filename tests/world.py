@@ -37,6 +37,11 @@ def payload(kind: str = "Workflow", package: object = 1, dataset: object = 1, us
     return json.dumps({"type": kind, "packageId": package, "datasetId": dataset, "userId": user, **channels, **more})
 
 
+def manifest(job: str, org: int = 1, content: str | None = None) -> str:
+    described = json.loads(content or payload())
+    return json.dumps({"type": described["type"], "importId": job, "organizationId": org, "content": described})
+
+
 def task_id(task: str | None = "task-1", cluster: str | None = "cluster-1") -> dict:
     return {"task_arn": task, "cluster_arn": cluster}
 
