@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobflow.functions.columns import record
@@ -17,16 +17,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes. The order changes every second pass, so stars vanish in two passes and chains shrink geometrically.
     A node may have any number of edges, since its neighbours are only ever aggregated.
     """
+    node, other = F.col("node"), F.col("other")
+    both_ways = F.inline(F.array(record(node=node, other=other), record(node=other, other=node)))
     merges = []
     for number in count():
-        ends = [record(node=F.col(a), other=F.col(b)) for a, b in (("node", "other"), ("other", "node"))]
-        first = F.least(*[_ranked(name, number // 2) for name in ("node", "other")])
-        merged = materialize_as_table(
-            edges.select(F.inline(F.array(*ends))).groupBy("node").agg(F.min(first)["node"].alias("component"))
-        )
+        first = F.min(F.least(_ranked(node, number // 2), _ranked(other, number // 2)))["node"]
+        merged = materialize_as_table(edges.select(both_ways).groupBy("node").agg(first.alias("component")))
         merges.append(merged)
-        for _ in ends:
-            edges = lookup(edges, merged, "node").select(F.col("other").alias("node"), F.col("component").alias("other"))
+        for end in ("node", "other"):
+            renamed = lookup(edges, merged.toDF(end, "component"), end)
+            edges = renamed.withColumn(end, F.col("component")).select(node, other)
         edges = materialize_as_table(edges.where("node != other").distinct())
         if edges.isEmpty():
             break
@@ -34,10 +34,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop()
     for merged in reversed(merges):
         later = components.toDF("component", "final")
-        components = lookup(merged, later, "component").select("node", F.coalesce("final", "component").alias("component"))
+        components = lookup(merged, later, "component").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
     return components
 
 
-def _ranked(name: str, order: int):
+def _ranked(node: Column, order: int) -> Column:
     """The node with its rank. The first order is the natural one, in which a spanning forest is already merged."""
-    return record(rank=F.xxhash64(F.lit(order), name) if order else F.lit(0), node=F.col(name))
+    return record(rank=F.xxhash64(F.lit(order), node) if order else F.lit(0), node=node)

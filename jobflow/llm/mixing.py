@@ -74,7 +74,9 @@ def _sampled_units(
         .agg(F.count("*").alias("n_rows"))
         .withColumn("origin", F.struct("key.source"))
     )
-    weights = weights.where("weight > 0").groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").alias("weight"))
+    weights = (
+        weights.where("weight > 0").groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").alias("weight"))
+    )
     sources = materialize_as_table(
         units.groupBy("origin")
         .agg(F.sum(F.col("size") * F.col("n_rows")).alias("source_size"), F.count("*").alias("n_units"))
@@ -96,7 +98,8 @@ def _target(sources: DataFrame, volume: float, max_copies: int) -> Column:
     while True:
         is_full = ceiling <= level * weight
         to_share = volume * F.sum("source_size") - F.zeroifnull(F.sum(F.when(is_full, ceiling)))
-        raised, now_full = sources.agg(F.try_divide(to_share, F.sum(F.when(~is_full, weight))), F.count_if(is_full)).first()
+        per_weight = F.try_divide(to_share, F.sum(F.when(~is_full, weight)))
+        raised, now_full = sources.agg(per_weight, F.count_if(is_full)).first()
         if raised is None or now_full == n_full:
             return F.least(ceiling, level * weight)
         level, n_full = max(raised, level), now_full

@@ -7,7 +7,7 @@ every island's best packing to the next island in a ring. Only lengths take part
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -160,7 +160,7 @@ def _sequences(short: DataFrame, n_short: int, capacity: int, search: Search) ->
     )
 
 
-def _evolution(epoch: int, capacity: int, search: Search):
+def _evolution(epoch: int, capacity: int, search: Search) -> Callable[[pa.Table], pa.Table]:
     """The function that takes an island's packings through one epoch. The first epoch gets only lengths."""
 
     def evolve(packings: pa.Table) -> pa.Table:

@@ -144,9 +144,8 @@ def _disclosures(
     entities: DataFrame, vocabulary: DataFrame, n_documents: int, max_disclosure: float, min_support: int
 ) -> DataFrame:
     """The (entity, term) pairs in which the term reveals too much, and whether even its stem might."""
-    entity_counts = (
-        entities.select("entity", "digest", "copies").distinct().groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    )
+    mentions = entities.select("entity", "digest", "copies").distinct()
+    entity_counts = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
     pairs = (
         entities.select("entity", "digest", "copies", F.explode("terms").alias("term"))
         .distinct()

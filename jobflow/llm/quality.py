@@ -5,7 +5,7 @@ document stays if it is probably good. One odd figure therefore does not cost a
 would if all rules had to pass. Texts are measured where they lie; only counts of vote patterns are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import inf
 
@@ -147,7 +147,7 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
-def _with_equals(items: Column, leading_part) -> Column:
+def _with_equals(items: Column, leading_part: Callable[[Column], Column]) -> Column:
     """The items that share their ``leading_part``, by which they sort first, with another one."""
 
     def among(ordered: Column) -> Column:

@@ -60,7 +60,9 @@ def _climb(stretches: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         if n_climbing in (0, n_before):
             return reduce(DataFrame.union, rooted), jumps
         jumps.append(climbing.select("message", "above"))
-        upper = reduce(DataFrame.union, rooted, climbing).select(F.col("message").alias("above"), F.struct("*").alias("up"))
+        upper = reduce(DataFrame.union, rooted, climbing).select(
+            F.col("message").alias("above"), F.struct("*").alias("up")
+        )
         stretches = materialize_as_table(
             lookup(climbing, upper, "above").select(
                 "message",

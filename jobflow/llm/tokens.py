@@ -71,7 +71,8 @@ class Encoder:
             is_plain = pc.and_not(is_plain, pc.match_substring(words, token))
         is_plain = is_plain.to_numpy(zero_copy_only=False)
         encoded = [pa.array([], _IDS)]
-        for some, encode in ((words.filter(~is_plain), self._encode_whole), (words.filter(is_plain), self._encode_plain)):
+        for chosen, encode in ((~is_plain, self._encode_whole), (is_plain, self._encode_plain)):
+            some = words.filter(chosen)
             encoded += [encode(some[rows]) for rows in portions(pc.binary_length(some).to_numpy(), _STEP_BYTES // 8)]
         places = np.where(is_plain, np.count_nonzero(~is_plain) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
         return pa.concat_arrays(encoded).take(places)

@@ -67,8 +67,10 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, **opt
     originals = matched.where(is_original).dropDuplicates(["content"]).withColumn("record_id", F.col("original_id"))
     copies = matched.drop("payload").groupBy("page_id", "url", "size", "digest", "original", "original_id").count()
     revisits = repeated(copies.withColumn("count", F.col("count") - is_original.cast("int")), "count", "copy")
-    kinds = [described.join(shared, "content", "left_anti"), originals, revisits.withColumn("refers_to", F.col("original_id"))]
-    write_warc(_records(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), kinds)), path, **options)
+    unique = described.join(shared, "content", "left_anti")
+    responses = unique.unionByName(originals, allowMissingColumns=True)
+    referring = revisits.withColumnRenamed("original_id", "refers_to")
+    write_warc(_records(responses.unionByName(referring, allowMissingColumns=True)), path, **options)
 
 
 def read_pages(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -94,7 +96,9 @@ def read_pages(spark: SparkSession, path: str, **options) -> DataFrame:
         )
     )
     originals = responses.select("record_id", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to"))
-    revisits = of_type(REVISIT, blocks=False).select("page_id", "record_type", "url", F.col("refers_to").alias("record_id"))
+    revisits = of_type(REVISIT, blocks=False).select(
+        "page_id", "record_type", "url", F.col("refers_to").alias("record_id")
+    )
     return responses.unionByName(lookup(revisits, originals, "record_id")).drop("record_id")
 
 

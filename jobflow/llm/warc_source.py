@@ -67,7 +67,9 @@ class WarcSource(api.DataSource):
     def schema(self) -> StructType:
         wanted = self.options.get("blocks", "true").lower() == "true"
         columns = dict.fromkeys(self._header_columns(), pa.string()) | _OTHER_COLUMNS
-        return from_arrow_schema(pa.schema([each for each in columns.items() if wanted or each[0] not in _BLOCK_COLUMNS]))
+        return from_arrow_schema(
+            pa.schema([each for each in columns.items() if wanted or each[0] not in _BLOCK_COLUMNS])
+        )
 
     def reader(self, schema: StructType) -> "WarcReader":
         partition_bytes = int(self.options.get("partitionBytes", 128 * 2**20))

@@ -16,7 +16,9 @@ REPORT = ["doc_id", "n_shingles", "component_id", "n_links"]
 
 def all_pairs(rows: list[tuple], width: int, percent: int) -> list[tuple]:
     texts = [words_of(ascii_lower(row[1])) for row in rows]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in texts]
+    sets = [
+        {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in texts
+    ]
     classes, links = [{at} for at in range(len(rows))], [0] * len(rows)
     for (a, first), (b, second) in combinations(enumerate(sets), 2):
         shared = len(first & second)
@@ -53,7 +55,9 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, width, percent, block
 
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(random.Random(2), 100)
-    rows = [(5, text, "a"), (3, text + " end", "b"), (3, text + " end", "b"), (None, text, "c"), (7, "", "d"), (8, "", "e")]
+    rows = [
+        (5, text, "a"), (3, text + " end", "b"), (3, text + " end", "b"), (None, text, "c"), (7, "", "d"), (8, "", "e")
+    ]
     docs = documents(spark, rows)
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns

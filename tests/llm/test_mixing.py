@@ -35,7 +35,9 @@ def test_sources_reach_their_targets_in_words_and_documents(spark):
     rows = uneven_corpus()
     docs = documents(spark, rows)
     planned = plan_mix(docs, rotating_weights(docs), block_units=64).collect()
-    assert in_order((row.doc_id, row.size) for row in planned) == in_order((row[0], len(words_of(row[1]))) for row in rows)
+    assert in_order((row.doc_id, row.size) for row in planned) == in_order(
+        (row[0], len(words_of(row[1]))) for row in rows
+    )
     assert all(0 <= row.copies <= 3 and row.taken == row.copies * row.size for row in planned)
     sizes = Counter()
     for _, text, source in rows:
@@ -49,7 +51,9 @@ def test_sources_reach_their_targets_in_words_and_documents(spark):
 
 def test_the_mix_follows_the_plan_however_rows_are_partitioned(spark):
     docs = documents(spark, uneven_corpus())
-    weights = table(spark, [("hot", 1.0), ("Z", 0.5), ("Z", 0.5), (None, 1.0), ("b", None)], "source string, weight double")
+    weights = table(
+        spark, [("hot", 1.0), ("Z", 0.5), ("Z", 0.5), (None, 1.0), ("b", None)], "source string, weight double"
+    )
     wanted = Counter()
     for row in plan_mix(docs, weights, volume=0.5).collect():
         wanted[row.doc_id, row.source] += row.copies

@@ -18,7 +18,9 @@ PLAIN_PATTERNS = {
 def is_valid(kind: str, value: str) -> bool:
     digits = [int(char) for char in reversed(value) if char.isdigit()]
     if kind == "card":
-        return 12 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        return 12 <= len(digits) <= 19 and (
+            sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])
+        ) % 10 == 0
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     return kind == "email" or 9 <= len(digits) <= 15
@@ -31,7 +33,9 @@ def plain_entities(text: str | None) -> list[tuple]:
 
 def test_entities_equal_a_plain_search(spark):
     rng = random.Random(1)
-    pieces = ["a@b.example", "x_", "@", "10.0.0.255", "256", "0000000000001", "4111 1111 1111 1111", "+1 (202) 555-0100"]
+    pieces = [
+        "a@b.example", "x_", "@", "10.0.0.255", "256", "0000000000001", "4111 1111 1111 1111", "+1 (202) 555-0100"
+    ]
     texts = ["".join(rng.choices([*pieces, *" .-+é😀\n7"], k=rng.randint(1, 12))) for _ in range(1500)]
     rows = numbered(texts) + ODD_DOCUMENTS + [(None, "a@b.example", None)] * 2
     found = [
@@ -59,7 +63,9 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert [tuple(span) for span in found[0].spans] == [("generalised", 9, 16), ("removed", 17, 21), ("email", 37, 49)]
     assert found[3].sanitised == "[REMOVED]" + " the" * 100 + " [EMAIL]"
     assert found[5].sanitised == "Onceonly at [EMAIL]"
-    assert all(found[doc_id].sanitised == text and not found[doc_id].spans for doc_id, text, _ in rows if "@" not in text)
+    assert all(
+        found[doc_id].sanitised == text and not found[doc_id].spans for doc_id, text, _ in rows if "@" not in text
+    )
 
 
 def test_an_empty_table(spark):

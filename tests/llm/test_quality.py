@@ -24,7 +24,9 @@ def plain_counts(text: str | None) -> tuple:
 
 def test_counts_equal_plain_counting(spark):
     rng = random.Random(1)
-    texts = ["".join(rng.choices(["a", "b", "é#", "<", " ", " ", "\n", "\r\n"], k=rng.randint(0, 300))) for _ in range(200)]
+    texts = [
+        "".join(rng.choices(["a", "b", "é#", "<", " ", " ", "\n", "\r\n"], k=rng.randint(0, 300))) for _ in range(200)
+    ]
     rows = numbered([*texts, "a a a", "a a a a", "spam " * 200_000, prose(rng, 200_000)]) + ODD_DOCUMENTS
     judged = judge_quality(documents(spark, rows))
     assert rows_of(judged, "doc_id", *COUNTS) == in_order((doc_id, *plain_counts(text)) for doc_id, text, _ in rows)

@@ -29,11 +29,14 @@ def test_odd_urls(spark):
     urls = [
         *(None, "", "example.org/es/", "://", "://org/", "http://example.org", "http://example.org?/es/"),
         *("HTTP://WWW.Example.ORG/es/x", "http://example.org/ES/", "http://notexample.org/es/", "http://a.com/de/#x"),
-        *("http://example.org:80/es/", "http://a.net/?to=http://a.com/de/", "http://example.org/en/12\n", "x://É.com/fr/"),
+        *("http://example.org:80/es/", "http://a.net/?to=http://a.com/de/"),
+        *("http://example.org/en/12\n", "x://É.com/fr/"),
         "http://" + "a." * 100_000 + "com/de/" + "b" * 100_000,
     ]
     rows = [*enumerate(urls), (None, urls[7]), (7, urls[7])]
-    judged = judge_urls(table(spark, rows, PAGES), table(spark, [*URL_RULES, (None, None, None), ("x", "net", "")], RULES))
+    judged = judge_urls(
+        table(spark, rows, PAGES), table(spark, [*URL_RULES, (None, None, None), ("x", "net", "")], RULES)
+    )
     assert rows_of(judged) == in_order((*row, *plain_verdict(row[1], URL_RULES)) for row in rows)
 
 

@@ -22,7 +22,9 @@ def plain_report(rows: list[tuple], min_bytes: int = 0) -> list[tuple]:
     for page_id, _, html in reversed(in_order(rows)):
         payload = (html or "").encode()
         kind = "revisit" if payload in originals else "response"
-        expected.append((page_id, len(payload), b32encode(sha1(payload).digest()).decode(), kind, originals.get(payload)))
+        expected.append(
+            (page_id, len(payload), b32encode(sha1(payload).digest()).decode(), kind, originals.get(payload))
+        )
         if len(payload) >= min_bytes:
             originals.setdefault(payload, page_id)
     return in_order(expected)
@@ -38,7 +40,9 @@ def test_pages_come_back_from_the_archives(spark, tmp_path, min_bytes):
     payloads = [None, "", "\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\n\r\n", "é😀\x00", "abc", "<p>long</p>" * 200_000]
     urls = [None, "http://a.example/\r\nWARC-Type: x", "", "http://é.example/a b"]
     rows = [(page_id, urls[page_id % 4], payloads[page_id % 6]) for page_id in range(-3, 15)]
-    rows += [rows[-1], rows[-2], (None, None, "abc"), (None, None, "no id"), (None, None, "no id"), (2**63 - 1, "", "x")]
+    rows += [
+        rows[-1], rows[-2], (None, None, "abc"), (None, None, "no id"), (None, None, "no id"), (2**63 - 1, "", "x")
+    ]
     folder = tmp_path / "with space%20"
     archive_pages(table(spark, rows, PAGES), str(folder), min_bytes, fileBytes=1000)
     assert rows_of(read_pages(spark, str(folder), partitionBytes=8000), *REPORT) == plain_report(rows, min_bytes)
