@@ -43,7 +43,9 @@ def answers_in_order(requests: DataFrame, served: Served, quotas: DataFrame) ->
     """The ``ANSWER_COLUMNS`` of every request. ``quotas`` is that table as it was before the batch."""
     granted = served.quota_changes.where("outcome = 'applied'").select("organization_id", position().alias("since"))
     owners = quotas.select("organization_id").unionByName(granted, allowMissingColumns=True)
-    owners = first_per_key(owners, ["organization_id"], ["since"]).select("organization_id", F.struct("since").alias("quota"))
+    owners = first_per_key(owners, ["organization_id"], ["since"]).select(
+        "organization_id", F.struct("since").alias("quota")
+    )
     # An update of a job without a payloads row changes nothing, but its sender is not at fault.
     applied = first_match({"applied": F.col("outcome").isin("applied", "no_payload")}, "rejected").alias("outcome")
     by_operation = {
@@ -64,7 +66,9 @@ def answers_in_order(requests: DataFrame, served: Served, quotas: DataFrame) ->
 
 def _asked(requests: DataFrame, operation: str, owners: DataFrame) -> DataFrame:
     """The requests for an operation, and whether their organization ``has_quota`` by then."""
-    asked = of_operation(requests, operation).select("request_id", position().alias("at"), "job_id", *PACKAGE_IN_DATASET)
+    asked = of_operation(requests, operation).select(
+        "request_id", position().alias("at"), "job_id", *PACKAGE_IN_DATASET
+    )
     has_quota = F.col("quota").isNotNull() & came_after("quota.since")
     return lookup(asked, owners, "organization_id").withColumn("has_quota", has_quota).drop("quota")
 
@@ -151,7 +155,9 @@ def _records(jobs: DataFrame, job_state: DataFrame, served: Served) -> DataFrame
 def _telling_periods(payloads: DataFrame, updates: DataFrame) -> DataFrame:
     """Each text of a payload that tells of a package, with its dataset, from its position ``at`` ``until`` the next."""
     in_packages = payloads.where(F.col("package_id").isNotNull())
-    replaced = updates.where("outcome = 'applied'").select("payload_id", F.col("body").alias("payload"), position().alias("at"))
+    replaced = updates.where("outcome = 'applied'").select(
+        "payload_id", F.col("body").alias("payload"), position().alias("at")
+    )
     texts = in_packages.select("payload_id", "payload", "package_id").unionByName(replaced, allowMissingColumns=True)
     periods = ordered.scan(
         with_telling_dataset(texts).drop("payload"),

@@ -129,7 +129,9 @@ def upload_outcomes(
     known = jobs_with_payload(_with_since(jobs), job_state, payloads, of_operation(requests, COMPLETE_UPLOAD)).select(
         "job_id", "organization_id", "payload_id", "since", "last_entry", "last_stored_at", upload.alias("upload")
     )
-    asked = lookup(screened, known, "job_id").withColumn("state", F.when(came_after("since"), F.col("last_entry.state")))
+    asked = lookup(screened, known, "job_id").withColumn(
+        "state", F.when(came_after("since"), F.col("last_entry.state"))
+    )
     if updates is not None:
         texts = read_payload(updates.where(F.col("outcome") == "applied"), "body")
         asked = with_latest(asked, texts.withColumns({"at": position(), "updated": upload}), ["payload_id"], "updated")
@@ -150,7 +152,9 @@ def upload_outcomes(
     )
     return (
         lookup(asked, _completions(first_per_key(fitting, ["job_id"], ["at"]), packages), "job_id")
-        .withColumns({"outcome": F.coalesce("rejection", outcome), "completion": F.when(completes, F.col("completion"))})
+        .withColumns(
+            {"outcome": F.coalesce("rejection", outcome), "completion": F.when(completes, F.col("completion"))}
+        )
         .select("at.request_id", "job_id", "outcome", "completion.*", "at.received_at")
         .drop("at")
     )

@@ -79,8 +79,10 @@ def cluster_capacity(tasks: DataFrame, max_tasks: int = MAX_TASKS_PER_CLUSTER) -
 
 def open_jobs_in_motion(jobs: DataFrame, job_state: DataFrame) -> DataFrame:
     """The jobs that need or hold a place on a cluster."""
-    moving = selection_with_state(jobs.where(~F.col("completed")), job_state).where(F.col("state").isin(states.IN_MOTION))
-    return moving.select("job_id", "organization_id", "payload_id", "task_id", "state", "state_sent_at", "last_stored_at")
+    stated = selection_with_state(jobs.where(~F.col("completed")), job_state)
+    return stated.where(F.col("state").isin(states.IN_MOTION)).select(
+        "job_id", "organization_id", "payload_id", "task_id", "state", "state_sent_at", "last_stored_at"
+    )
 
 
 def awaiting_launch(moving: DataFrame, job_state: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -92,7 +94,9 @@ def awaiting_launch(moving: DataFrame, job_state: DataFrame, tasks: DataFrame) -
     submitted = moving.where(F.col("state") == states.SUBMITTED).drop("state")
     submitted = submitted.join(_live_tasks(tasks).select("job_id").distinct(), "job_id", "left_anti")
     rows = lookup(narrowed(job_state, submitted, "job_id"), submitted, "job_id", "left_semi")
-    breaks = rows.where(F.col("state") != states.SUBMITTED).groupBy("job_id").agg(F.max(log_entry()).alias("last_break"))
+    breaks = (
+        rows.where(F.col("state") != states.SUBMITTED).groupBy("job_id").agg(F.max(log_entry()).alias("last_break"))
+    )
     submissions = (
         lookup(rows, breaks, "job_id")
         .where(F.col("last_break").isNull() | (log_entry() > F.col("last_break")))
@@ -115,7 +119,8 @@ def not_listed_yet(promises: DataFrame, moving: DataFrame, tasks: DataFrame) ->
     )
     held = lookup(narrowed(promises, moving, "job_id"), moving, "job_id", "left_semi")
     latest = last_per_key(held, ["job_id"], ["run_at"]).join(listed, "job_id", "left")
-    return latest.where(~(F.col("runs") | (F.col("newest") >= F.col("run_at"))).eqNullSafe(True)).select(promises.columns)
+    is_listed = F.coalesce(F.col("runs") | (F.col("newest") >= F.col("run_at")), F.lit(False))
+    return latest.where(~is_listed).select(promises.columns)
 
 
 def with_starting_tasks(clusters: DataFrame, launches: DataFrame) -> DataFrame:

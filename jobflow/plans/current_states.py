@@ -1,7 +1,6 @@
 """The table of each job's last log entry, which spares periodic jobs the whole log."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobflow.operators import state_log
 from jobflow.sources.scratch import materialize

@@ -24,7 +24,9 @@ def score_jobs(store: Store, model: str, held_out_from: datetime) -> DataFrame:
         examples = job_models.job_examples(*change.before.read_all("jobs", "job_state", "payloads"), held_out_from)
         scored = MODELS[model](examples)
         logger.info("%s on held-out jobs: %s", model, scored.metrics)
-        figures = [record(metric=F.lit(name), value=F.lit(value).cast("double")) for name, value in scored.metrics.items()]
+        figures = [
+            record(metric=F.lit(name), value=F.lit(value).cast("double")) for name, value in scored.metrics.items()
+        ]
         metrics = store.spark.range(1, numPartitions=1).select(
             F.lit(model).alias("model"), instant(held_out_from).alias("held_out_from"), F.inline(F.array(*figures))
         )

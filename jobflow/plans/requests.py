@@ -132,7 +132,9 @@ def _new(change: Change, requests: DataFrame, outcomes: str) -> DataFrame:
 
 def _decide_creations(store: Store, change: Change, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Record the outcomes of create requests and queue the new uploads. Also returns the created jobs."""
-    decided = decide.creation_outcomes(_new(change, requests, CREATE_OUTCOMES), *read_current(store, "jobs", "job_state"))
+    decided = decide.creation_outcomes(
+        _new(change, requests, CREATE_OUTCOMES), *read_current(store, "jobs", "job_state")
+    )
     outcomes = change.append(CREATE_OUTCOMES, decided).result()
     created = _with_payload_rows(change.before, requests, outcomes)
     uploads = created.where(F.col("route") == "upload_queue")

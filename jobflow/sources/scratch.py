@@ -62,10 +62,11 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """The table replaces the shuffles that led to it, so their files go now and not at some garbage collection."""
     spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         rows.write.parquet(folder)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -35,8 +35,12 @@ def test_every_problem_of_a_message_and_every_way_to_a_state(world):
     }
     encoded = world.message(with_environment(("IMPORT_ID", JOB.upper()), ("PARAMS_FILE", "a+%C3%A9%2520")))
     precise = world.message(status_body(JOB, "RUNNING", NOW, updatedAt="2025-03-01T02:00:00.000001999+02:00"))
-    decoded = by_key(world.ask(feeds.decode_status_messages), "receipt", "problem", "state", "job_id", "manifest_uri", "sent_at")
-    assert {receipt: decoded[receipt] for receipt in problems} == {key: (why, *[None] * 4) for key, why in problems.items()}
+    decoded = by_key(
+        world.ask(feeds.decode_status_messages), "receipt", "problem", "state", "job_id", "manifest_uri", "sent_at"
+    )
+    assert {receipt: decoded[receipt] for receipt in problems} == {
+        key: (why, *[None] * 4) for key, why in problems.items()
+    }
     assert {receipt: decoded[receipt][1] for receipt in states} == states
     assert decoded[encoded] == (None, "RUNNING", JOB, "a é%20", NOW)
     assert decoded[precise][4] == later(microseconds=1)
@@ -60,7 +64,9 @@ def test_reports_that_the_log_lacks(world):
     for reported in (stateless, uid("unknown")):
         world.message(status_body(reported, "RUNNING", NOW))
     gaps = [(job, "FAILED", 2, True), (job, "PENDING", 1, False), (stateless, "RUNNING", 1, True)]
-    assert rows_of(world.ask(feeds.message_log_gaps), "job_id", "state", "deliveries", "would_be_current") == in_order(gaps)
+    assert rows_of(
+        world.ask(feeds.message_log_gaps), "job_id", "state", "deliveries", "would_be_current"
+    ) == in_order(gaps)
 
 
 def test_a_task_runs_from_its_first_start_to_its_last_stop(world):

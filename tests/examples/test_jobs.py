@@ -28,7 +28,9 @@ def test_histories_have_steps_without_gaps_and_ties_of_no_length(world):
     world.state(job, "AVAILABLE", ago(hours=1), created_at=later(days=1))
     world.state(uid("unknown"), "RUNNING", NOW)
     columns = ["completed", "step_number", "state", "valid_from", "valid_to"]
-    steps = [(False, 1, "AVAILABLE", ago(hours=1), NOW), (False, 2, "runing", NOW, NOW), (False, 3, "RUNNING", NOW, None)]
+    steps = [
+        (False, 1, "AVAILABLE", ago(hours=1), NOW), (False, 2, "runing", NOW, NOW), (False, 3, "RUNNING", NOW, None)
+    ]
     assert rows_of(world.ask(jobs.open_job_history), *columns) == steps
     assert rows_of(world.ask(jobs.job_state_history), *columns) == [*steps, (True, 1, "LOST", later(hours=1), None)]
 
@@ -65,12 +67,16 @@ def test_redeliveries_count_as_retries_but_not_as_notifications(world):
         (job, "LOST", 1, 1, later(hours=1), later(hours=1)),
         (job, "NOT_PROCESSING", 1, 1, NOW, NOW),
     ]
-    notifications = [(job, *early, 1, None, False), (job, *late, 1, None, False), (job, "NOT_PROCESSING", NOW, 1, None, True)]
+    notifications = [
+        (job, *early, 1, None, False), (job, *late, 1, None, False), (job, "NOT_PROCESSING", NOW, 1, None, True)
+    ]
     assert rows_of(world.ask(jobs.terminal_notifications)) == notifications
 
 
 def test_a_past_state_differs_from_what_was_known_then(world):
-    behind, unknown, unstamped = world.job(("AVAILABLE", ago(hours=2)), ("FAILED", later(seconds=1))), world.job(), world.job()
+    behind, unknown, unstamped = world.job(
+        ("AVAILABLE", ago(hours=2)), ("FAILED", later(seconds=1))
+    ), world.job(), world.job()
     for job, stored_at in [(behind, later(seconds=1)), (unknown, later(seconds=1)), (unstamped, None)]:
         world.state(job, "RUNNING", NOW, created_at=stored_at)
     world.job(("AVAILABLE", later(microseconds=1)))

@@ -65,5 +65,7 @@ def test_an_upload_is_ready_at_the_first_success_of_a_workflow_from_then_on(worl
     world.job(("SUCCEEDED", ago(hours=2)))
     world.job(("SUCCEEDED", later(hours=3)), kind="Export")
     world.job(("SUCCEEDED", later(hours=3)), org=2)
-    found = by_key(world.ask(reports.upload_to_ready_latency), "job_id", "workflow_job_id", "ready_at", "latency_seconds")
+    found = by_key(
+        world.ask(reports.upload_to_ready_latency), "job_id", "workflow_job_id", "ready_at", "latency_seconds"
+    )
     assert found == {first: (workflow, NOW, 3600), exact: (workflow, NOW, 0), never: (None, None, None)}

@@ -38,7 +38,9 @@ def test_ranking_goes_by_last_submission_then_share_then_age(world):
     served = world.job(("AVAILABLE", ago(days=3)))
     loaded = world.job(("AVAILABLE", ago(days=2)), user=2)
     younger, older = [world.job(("AVAILABLE", ago(hours=hours)), org=2) for hours in (1, 2)]
-    assert rows_of(world.ask(scheduling.ranked_eligible_jobs), "queue_rank", "job_id", "last_submitted", "used_share") == [
+    assert rows_of(
+        world.ask(scheduling.ranked_eligible_jobs), "queue_rank", "job_id", "last_submitted", "used_share"
+    ) == [
         (1, older, NEVER, 0),
         (2, younger, NEVER, 0),
         (3, loaded, NEVER, 0.5),
@@ -113,7 +115,9 @@ def test_every_reason_why_a_task_cannot_be_identified(world):
 def test_every_verdict_on_a_queued_upload(world):
     uploading, done, stateless = world.job("UPLOADING"), world.job("UPLOADING", "FAILED"), world.job()
     # The first body is deliberately cut.
-    bodies = [manifest(uploading)[:-1], manifest(stateless), manifest(done), manifest(uploading.upper()), manifest(uploading)]
+    bodies = [
+        manifest(uploading)[:-1], manifest(stateless), manifest(done), manifest(uploading.upper()), manifest(uploading)
+    ]
     for number, body in enumerate(bodies):
         world.add("upload_queue", message_id=str(number), sent_at=NOW, body=body)
     assert rows_of(world.ask(watchdogs.upload_queue_audit)) == [

@@ -18,7 +18,8 @@ def test_phases_are_those_of_the_first_pass_and_never_negative(world):
     first_pass = at_seconds(AVAILABLE=0, SUBMITTED=1, RUNNING=3, CANCELLED=7)
     requeued = world.job(*first_pass, *at_seconds(AVAILABLE=8, SUCCEEDED=9))
     backwards = world.job(*at_seconds(RUNNING=0, SUBMITTED=1, LOST=2))
-    found = by_key(world.ask(reports.job_phase_durations), "job_id", *[f"{phase}_seconds" for phase in ("wait", "startup", "run", "total")])
+    phases = ["wait_seconds", "startup_seconds", "run_seconds", "total_seconds"]
+    found = by_key(world.ask(reports.job_phase_durations), "job_id", *phases)
     assert found == {requeued: (1, 2, 4, 7), backwards: (None, None, 2, 2)}
 
 

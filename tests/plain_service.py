@@ -30,7 +30,9 @@ class PlainService:
         self.packages = {(row["organization_id"], row["package_id"]) for row in world.rows["packages"]}
         self.log, self.upload_results, self.written = {}, {}, 0
         for row in world.rows["job_state"]:
-            self.log.setdefault(row["job_id"], []).append((row["sent_at"], row["created_at"], 0, row["id"], row["state"]))
+            self.log.setdefault(row["job_id"], []).append(
+                (row["sent_at"], row["created_at"], 0, row["id"], row["state"])
+            )
 
     def serve(self, request: dict) -> tuple:
         methods = {
@@ -78,7 +80,9 @@ class PlainService:
             return ("bad_id",)
         if job_id not in self.log or not self.payload_of(job_id):
             return ("not_found",)
-        state, content = self.upload_results.get(job_id, self.state(job_id)), json.loads(self.payload_of(job_id)["payload"])
+        state, content = self.upload_results.get(job_id, self.state(job_id)), json.loads(
+            self.payload_of(job_id)["payload"]
+        )
         if state != "UPLOADING":
             return ("ignored" if state in states.TERMINAL else "bad_state",)
         if content.get("type") != "Upload":
@@ -140,4 +144,6 @@ class PlainService:
         return "ok", None, len(listed[:size]), cursor(*listed[size][1:]) if listed[size:] else None
 
     def in_package(self, package_id: int | None) -> list[str]:
-        return [job for job in self.log if package_id is not None and self.payload_of(job).get("package_id") == package_id]
+        return [
+            job for job in self.log if package_id is not None and self.payload_of(job).get("package_id") == package_id
+        ]

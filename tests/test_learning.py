@@ -93,5 +93,7 @@ def test_the_quality_of_a_model_is_stored_with_its_predictions(world):
     world.job(("RUNNING", ago(days=2)), ("SUCCEEDED", ago(days=0)))
     store = world.store()
     metrics = commands.score_jobs(world.spark, store.root, "run_times", ago(days=7))
-    assert by_key(metrics, "metric", "value") == pytest.approx(dict.fromkeys(["log_error", "log_error_of_median"], math.log(2)))
+    assert by_key(metrics, "metric", "value") == pytest.approx(
+        dict.fromkeys(["log_error", "log_error_of_median"], math.log(2))
+    )
     assert store.read("run_times").count() == 1

@@ -30,7 +30,9 @@ def fill_with_traffic(world: World, seed: int) -> None:
     for _ in range(40):
         shared = choice([{}, {}, {}, {"payload_id": 1}, {"payload_id": -1}])
         created_at = choice([None, *instants])
-        job = world.job(org=choice([1, 2]), package=choice([None, *range(4)]), text=body(), created_at=created_at, **shared)
+        job = world.job(
+            org=choice([1, 2]), package=choice([None, *range(4)]), text=body(), created_at=created_at, **shared
+        )
         for _ in range(choice([0, 1, 1, 2])):
             state = choice(["UPLOADING", "UPLOADING", "UPLOADING", "RUNNING", "SUCCEEDED"])
             world.state(job, state, choice(instants[:8]), created_at=choice([None, *instants[:8] * 3]))
@@ -61,7 +63,9 @@ def fill_with_traffic(world: World, seed: int) -> None:
 def test_answers_and_tables_equal_serving_one_request_at_a_time(world, seed, batches):
     fill_with_traffic(world, seed)
     service, store = PlainService(world), world.store()
-    expected = [service.serve(row) for row in sorted(world.rows["api_requests"], key=itemgetter("received_at", "request_id"))]
+    expected = [
+        service.serve(row) for row in sorted(world.rows["api_requests"], key=itemgetter("received_at", "request_id"))
+    ]
     feed = store.read("api_requests")
     for batch in [feed.where("unix_micros(received_at) % 1000000 < 2000"), feed][-batches:]:
         requests.replay_requests(store, batch)
