@@ -10,6 +10,10 @@ all of the product unseen:
 3. Each tile, a pair of row blocks, gets the rows that share a key column with a row of fitting size in the
    other block. A task multiplies them, and returns link counts and a spanning forest instead of pairs.
 
+Counting links needs every tile of a crowd of near copies, a number that grows with the square of its blocks.
+Classes alone do not: each block first meets only the crowd's most central rows, and tiles within a class
+that is connected by then are left out.
+
 No step samples or caps anything. Shingles are compared by 64-bit hashes, and texts by 128 bits of SHA-256.
 """
 
@@ -33,17 +37,20 @@ from jobflow.sources.scratch import materialize_as_table, temporary_table
 
 # In a row block, a text counts as at least this many shingles.
 _SHINGLES_PER_ROW = 1024
+# So many central rows of a crowd are added to each of its blocks.
+_HUBS = 16
 
 
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_rows: int = 1024
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_rows: int = 1024, count_links: bool = True
 ) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, n_links, leads and key.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text is its set of distinct
     shingles, or with fewer words their one sequence. Rows link if the Jaccard similarity of their sets reaches
     ``threshold``, a tie included. ``component_id`` is the smallest doc_id that links lead to, null last, and
-    ``leads`` marks that document. ``n_links`` counts the other rows that a row links with, copies too.
+    ``leads`` marks that document. ``n_links`` counts the other rows that a row links with, copies too; it is left
+    out without ``count_links``.
 
     A null, empty or blank text has no shingles and no links. Texts of any length are compared whole. Rows with
     null or repeated ids each get their own result, and repeated rows link with each other. Other columns are
@@ -64,13 +71,21 @@ def similarity_classes(
     sets = _with_shingles(texts.join(wanted, "key"), shingle_words, share=1).dropDuplicates(["digest"])
     with temporary_table(sets.withColumn("node", F.monotonically_increasing_id())) as rows:
         nodes = materialize_as_table(rows.select("node", "digest", "first"))
-        links = materialize_as_table(_multiply(rows, _tiles(rows, similarity, block_rows), similarity))
-    return _classes(members, distinct, nodes, links)
+        keys = materialize_as_table(_shared_keys(rows, similarity))
+        labelled = materialize_as_table(_label_by_anchor(keys))
+        if not count_links:
+            labelled = _settle_crowds(rows, labelled, similarity, block_rows)
+        tiles = _tiles(keys, _in_blocks(labelled, block_rows), similarity)
+        links = materialize_as_table(_multiply(rows, tiles, similarity))
+    settled = labelled.where("is_settled").select("node", F.col("label").alias("other"), F.lit(0).alias("n_links"))
+    classes = _classes(members, distinct, nodes, links.unionByName(settled))
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, **options) -> DataFrame:
     """One row, with all its columns, for the document that leads each of the ``similarity_classes``."""
-    return one_row_of(docs, materialize_as_table(similarity_classes(docs, **options).where("leads").select("key")))
+    leaders = similarity_classes(docs, count_links=False, **options).where("leads")
+    return one_row_of(docs, materialize_as_table(leaders.select("key")))
 
 
 def _need(size: str, similarity: Fraction) -> Column:
@@ -122,44 +137,73 @@ def _distinct_texts(probed: DataFrame, similarity: Fraction) -> DataFrame:
     )
 
 
-def _key_columns(rows: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each row's shared shingles from its ``need``-th commonest on. The rarest one of any link is among them."""
+def _shared_keys(rows: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each row's key columns that are keys of another row too, with the first of these rows as their ``anchor``."""
     entries = rows.select("node", "size", F.explode("shingles").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n_rows"), "shingle")
-    return (
+    keys = materialize_as_table(
         lookup(entries, shared, "shingle", "inner")
         .withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") >= _need("size", similarity))
-        .select("node", "size", "shingle")
+        .drop("place")
     )
+    anchors = keys.groupBy("shingle").agg(F.min("node").alias("anchor"), F.count("*").alias("n_keys"))
+    return lookup(keys, anchors.where("n_keys > 1").drop("n_keys"), "shingle", "inner")
 
 
-def _tiles(rows: DataFrame, similarity: Fraction, block_rows: int) -> DataFrame:
-    """Each node's row ``block``, and the ``others``, its own perhaps among them, that it is multiplied with."""
-    keys = materialize_as_table(_key_columns(rows, similarity))
-    anchors = keys.groupBy("shingle").agg(F.min("node").alias("anchor"), F.count("*").alias("n")).where("n > 1")
-    keys = materialize_as_table(lookup(keys, anchors.drop("n"), "shingle", "inner"))
+def _label_by_anchor(keys: DataFrame) -> DataFrame:
+    """Near copies mostly get the same ``label``. Those that are altered least have the commonest keys."""
+    centrality = (F.sum("n_rows") / F.col("size")).alias("centrality")
+    return keys.groupBy("node", "size").agg(
+        F.min("anchor").alias("label"), centrality, F.lit(False).alias("is_settled")
+    )
+
 
-    anchored = keys.groupBy("node", "size").agg(F.min("anchor").alias("anchor"))
+def _in_blocks(labelled: DataFrame, block_rows: int) -> DataFrame:
+    """Deal each label's rows into ``n_parts`` row blocks."""
     load = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_ROW))) / (_SHINGLES_PER_ROW * block_rows)
-    splits = anchored.groupBy("anchor").agg(F.ceil(load).alias("n_parts"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "n_parts"))
-    placed = keys.join(lookup(anchored, splits, "anchor").select("node", block.alias("block")), "node")
+    splits = labelled.groupBy("label").agg(F.ceil(load).alias("n_parts"))
+    return lookup(labelled, splits, "label").withColumn("block", _block(F.pmod(F.xxhash64("node"), "n_parts")))
 
-    holders = (
-        placed.groupBy("shingle", "block")
-        .agg(F.min(_need("size", similarity)).alias("least_need"), F.max("size").alias("largest"))
-        .groupBy("shingle")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "least_need", "largest"))).alias("holders"))
+
+def _block(part: Column) -> Column:
+    return F.xxhash64("label", part)
+
+
+def _settle_crowds(rows: DataFrame, labelled: DataFrame, similarity: Fraction, block_rows: int) -> DataFrame:
+    """Where a label fills several blocks, find classes in linear work, and make each a settled label of its own."""
+    crowds = _in_blocks(labelled, block_rows).where("n_parts > 1")
+    if crowds.isEmpty():
+        return labelled
+    hubs = (
+        crowds.groupBy("label", "n_parts", F.pmod(F.hash("node"), _HUBS))
+        .agg(F.max(F.struct("centrality", "node"))["node"].alias("node"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .select("node", _block(F.col("part")))
     )
-    fitting = F.filter(
-        "holders", lambda each: (each["largest"] >= _need("size", similarity)) & (each["least_need"] <= F.col("size"))
+    tiles = crowds.select("node", "block").union(hubs).distinct().withColumn("others", F.array("block"))
+    forest = materialize_as_table(_multiply(rows, tiles, similarity).where("node != other"))
+    found = labelled.join(connected_components(forest), "node", "left")
+    settled = {"label": F.coalesce("component", "label"), "is_settled": F.col("component").isNotNull()}
+    return materialize_as_table(found.withColumns(settled).drop("component"))
+
+
+def _tiles(keys: DataFrame, blocks: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each node's row ``block``, and the ``others``, its own perhaps among them, that it is multiplied with."""
+    settled_as = F.when(F.col("is_settled"), F.col("label")).alias("class")
+    placed = keys.join(blocks.select("node", "label", "block", settled_as), "node")
+    holders = placed.groupBy("shingle", F.col("label").alias("their_label"), F.col("class").alias("their_class")).agg(
+        F.sort_array(F.collect_set("block")).alias("their_blocks"),
+        F.min(_need("size", similarity)).alias("least_need"),
+        F.max("size").alias("largest"),
     )
+    sizes_fit = (F.col("largest") >= _need("size", similarity)) & (F.col("least_need") <= F.col("size"))
     return (
-        lookup(placed, holders, "shingle")
+        lookup(placed, holders, "shingle", "inner")
+        .where(sizes_fit & F.coalesce(F.col("class") != F.col("their_class"), F.lit(True)))
         .groupBy("node", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set(fitting["block"]))).alias("others"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("their_blocks"))).alias("others"))
     )
 
 

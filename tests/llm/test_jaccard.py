@@ -4,7 +4,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from jobflow.llm import jaccard
 from jobflow.llm.components import connected_components
 from jobflow.llm.incidence import overlaps
 from jobflow.llm.jaccard import drop_near_copies, similarity_classes
@@ -53,6 +55,29 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, width, percent, block
     assert rows_of(found, *REPORT) == all_pairs(rows, width, percent)
 
 
+def test_classes_are_the_same_without_counting_links(spark):
+    rows = near_copies()
+    found = similarity_classes(documents(spark, rows), block_rows=4, count_links=False)
+    assert rows_of(found, *REPORT[:3]) == in_order(row[:3] for row in all_pairs(rows, 5, 80))
+
+
+def test_a_crowd_that_links_only_through_its_original_takes_linear_work(spark, monkeypatch):
+    rng, shipped, multiply = random.Random(3), [], jaccard._multiply
+
+    def counting(rows, tiles, similarity):
+        shipped.append(tiles.select(F.explode("others")).count())
+        return multiply(rows, tiles, similarity)
+
+    words = prose(rng, 60).split()
+    edited = [
+        [*words[:at], f"edit{number}", *words[at + 1 :]] for number, at in enumerate(rng.choices(range(60), k=2000))
+    ]
+    docs = documents(spark, numbered([" ".join(text) for text in (*edited, words)]))
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    assert rows_of(drop_near_copies(docs, block_rows=50), "doc_id") == [(0,)]
+    assert sum(shipped) < 2 * 2000
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(random.Random(2), 100)
     rows = [
