@@ -20,36 +20,44 @@ _TEXT_CODES = {"\\": r"\b", "###": r"\h", "</turn>": r"\e"}
 _ROLE_CODES = _TEXT_CODES | {":": r"\c"}
 
 
-def format_conversations(messages: DataFrame, branches: int | None = 1, trained_role: str = "assistant") -> DataFrame:
-    """One row per chosen path: conv_id, branch, score, formatted and loss_spans.
+def format_turns(messages: DataFrame, branches: int | None = 1, trained_role: str = "assistant") -> DataFrame:
+    """One row per turn of each chosen path: conv_id, branch, score, position, block and loss_length.
 
     ``messages`` has conv_id, message_id, parent_id, score, role and text; ``best_paths`` says how paths are
-    ranked, and what becomes of ties, missing parents and cycles. ``loss_spans`` gives the start (code points
-    from 0) and length of each text of the ``trained_role`` in ``formatted``.
+    ranked, and what becomes of ties, missing parents and cycles. ``block`` is the formatted turn. For the
+    ``trained_role``, its last ``loss_length`` characters before the end mark are its text. No step gathers a
+    conversation in one task, so trees and paths may have any size.
 
-    A null role or text is empty, and null is a conv_id like any other. Of rows with the same ids, the first by
-    parent, score, role and text counts. Nothing is cut: a tree may have any size, but a path must fit the one row
-    that it becomes. Other columns are ignored, and an empty table gives an empty result.
+    A null role or text is empty, texts of any length stay whole, and null is a conv_id like any other. Of rows
+    with the same ids, the first by parent, score, role and text counts. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     contents = messages.select(message_key().alias("message"), "parent_id", "score", "role", "text")
+    role, body = _escaped(or_empty("role"), _ROLE_CODES), _escaped(or_empty(), _TEXT_CODES)
     turns = first_per_key(contents, ["message"], ["parent_id", "score", "role", "text"]).select(
         "message",
-        F.concat(F.lit(TURN_START), _escaped(or_empty("role"), _ROLE_CODES), F.lit(ROLE_END)).alias("head"),
-        _escaped(or_empty(), _TEXT_CODES).alias("body"),
-        F.col("role").eqNullSafe(trained_role).alias("is_trained"),
+        F.concat(F.lit(TURN_START), role, F.lit(ROLE_END), body, F.lit(TURN_END)).alias("block"),
+        F.when(F.col("role") == trained_role, F.length(body)).alias("loss_length"),
     )
+    return best_paths(messages, branches).join(turns, "message").drop("message")
+
+
+def format_conversations(messages: DataFrame, branches: int | None = 1, trained_role: str = "assistant") -> DataFrame:
+    """The ``format_turns`` of each path as one row: conv_id, branch, score, formatted and loss_spans.
+
+    ``loss_spans`` gives the start (code points from 0) and length of each trained text in ``formatted``. A tree
+    may have any size, but here a path must fit the one row that it becomes.
+    """
     so_far = Window.partitionBy("conv_id", "branch").orderBy("position")
-    tail_length = F.length("body") + len(TURN_END)
-    loss_span = F.when(F.col("is_trained"), record(start=F.col("start"), length=F.length("body")))
-    block = F.struct("position", F.concat("head", "body", F.lit(TURN_END)).alias("block"))
+    length = F.col("loss_length")
     return (
-        best_paths(messages, branches)
-        .join(turns, "message")
-        .withColumn("start", (F.sum(F.length("head") + tail_length).over(so_far) - tail_length).cast("int"))
+        format_turns(messages, branches, trained_role)
+        .withColumn("start", (F.sum(F.length("block")).over(so_far) - len(TURN_END) - length).cast("int"))
+        .withColumn("span", F.when(length.isNotNull(), record(start=F.col("start"), length=length)))
         .groupBy("conv_id", "branch", "score")
         .agg(
-            F.array_join(F.sort_array(F.collect_list(block))["block"], "").alias("formatted"),
-            F.sort_array(F.collect_list(loss_span)).alias("loss_spans"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("position", "block")))["block"], "").alias("formatted"),
+            F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
     )
 
