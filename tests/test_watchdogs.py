@@ -67,10 +67,15 @@ def test_only_old_stopped_tasks_of_this_service_without_a_job_are_stopped(world)
     world.task(unknown, task_arn="foreign", started_by="someone")
     world.task(world.job("FAILED"), task_arn="known")
     store = world.store()
-    for run_time in (NOW, NOW, later(seconds=10)):
-        watchdogs.stop_orphan_tasks(store, run_time)
+    for _ in range(2):
+        watchdogs.stop_orphan_tasks(store, NOW)
 
     assert rows_of(store.read(watchdogs.STOP_REQUESTS), "task_arn", "reason") == [("task-1", "orphan_task")]
     (report,) = documents(store.read(watchdogs.TASK_ANOMALIES))
     assert report.pop("throwable")
     assert report == {"job_id": unknown, "payload_id": 7, "task_id": {"taskArn": "task-1", "clusterArn": "cluster-1"}}
+
+    # A later tick on the same listing adds only the task that has become old since.
+    watchdogs.stop_orphan_tasks(store, later(seconds=10))
+    assert rows_of(store.read(watchdogs.STOP_REQUESTS), "task_arn") == [("new",), ("task-1",)]
+    assert store.read(watchdogs.TASK_ANOMALIES).count() == 2
