@@ -29,8 +29,9 @@ def track_load(run: StreamRun, job_state: DataFrame) -> None:
 
 
 def _adjust_load(change: Change, batch: DataFrame) -> None:
-    counted = change.before.read_or_empty(COUNTED_ENTRIES, like=last_entries(batch))
-    displaced = merge_last_entries(counted, batch).where(F.col("change_kind") != "kept")
+    entries = last_entries(batch)
+    counted = change.before.read_or_empty(COUNTED_ENTRIES, like=entries)
+    displaced = merge_last_entries(counted, entries).where(F.col("change_kind") != "kept")
     moved = materialize(_owners(change, batch).join(displaced, "job_id"))
     change.upsert(COUNTED_ENTRIES, moved.select(counted.columns), ["job_id"])
 
