@@ -41,7 +41,7 @@ def job_answers(requests: DataFrame, jobs: DataFrame, job_state: DataFrame, quot
 def requested_organizations(requests: DataFrame, quotas: DataFrame) -> DataFrame:
     """The organizations whose jobs were asked for; one is ``found`` if it has a quota row."""
     asked = of_operation(requests, GET_ALL_JOBS).select("organization_id").dropna().distinct()
-    return flag_found(asked, quotas, "organization_id", "found")
+    return flag_found(asked, quotas, "organization_id", "found", hot=False)
 
 
 def organization_jobs(organizations: DataFrame, jobs: DataFrame, job_state: DataFrame) -> DataFrame:

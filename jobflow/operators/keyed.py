@@ -56,10 +56,14 @@ def _is_large(rows: DataFrame) -> bool:
     return any(total >= least for total in accumulate(sizes, initial=0))
 
 
-def flag_found(rows: DataFrame, table: DataFrame, on: str | list[str], flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether ``table``, which repeats no key, has the row's key."""
+def flag_found(rows: DataFrame, table: DataFrame, on: str | list[str], flag: str, hot: bool = True) -> DataFrame:
+    """Add the boolean ``flag``: whether ``table``, which repeats no key, has the row's key.
+
+    Where no key of ``rows`` can be ``hot``, a plain join keeps the partitioning that they have.
+    """
     found = table.select(on).withColumn(flag, F.lit(True))
-    return lookup(rows, found, on).withColumn(flag, F.col(flag).isNotNull())
+    joined = lookup(rows, found, on) if hot else rows.join(found, on, "left")
+    return joined.withColumn(flag, F.col(flag).isNotNull())
 
 
 def first_per_key(rows: DataFrame, keys: list[str], order: list[str], *aggregates: Column) -> DataFrame:

@@ -203,7 +203,7 @@ def reconciliation(jobs: DataFrame, job_state: DataFrame, tasks: DataFrame) -> D
     live = _live_tasks(tasks).select("job_id", "task_arn").distinct()
     launched = by_job_id(jobs).select("job_id", "task_id.task_arn")
     per_job = (
-        flag_found(live, launched, ["job_id", "task_arn"], "is_stored")
+        flag_found(live, launched, ["job_id", "task_arn"], "is_stored", hot=False)
         .groupBy("job_id")
         .agg(F.count("*").alias("live_tasks"), F.bool_or("is_stored").alias("is_stored"))
     )
