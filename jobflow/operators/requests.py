@@ -113,11 +113,13 @@ def upload_outcomes(
     payloads: DataFrame,
     packages: DataFrame,
     updates: DataFrame | None = None,
+    recorded: DataFrame | None = None,
 ) -> DataFrame:
     """The first result that finds an uploading job with an upload completes it; later ones find what it left.
 
     ``updates`` are the ``payload_update_outcomes`` of the same batch, of which a result sees the earlier ones.
-    ``is_latest`` says that no row of the completed job is dated after the request.
+    ``is_latest`` says that no row of the completed job is dated after the request. Where one is, the log still
+    shows the job as uploading, and only the outcomes ``recorded`` for earlier batches keep it from completing again.
     """
     results = json_fields.read_fields(
         of_operation(requests, COMPLETE_UPLOAD), "body", succeeded=json_fields.boolean("isSuccess")
@@ -129,9 +131,15 @@ def upload_outcomes(
     known = jobs_with_payload(_with_since(jobs), job_state, payloads, of_operation(requests, COMPLETE_UPLOAD)).select(
         "job_id", "organization_id", "payload_id", "since", "last_entry", "last_stored_at", upload.alias("upload")
     )
-    asked = lookup(screened, known, "job_id").withColumn(
-        "state", F.when(came_after("since"), F.col("last_entry.state"))
-    )
+    known = known.withColumn("state", F.col("last_entry.state"))
+    if recorded is not None:
+        outranked = recorded.where(~F.col("is_latest")).groupBy("job_id", "state_sent_at")
+        known = (
+            known.withColumn("state_sent_at", F.when(F.col("state") == states.UPLOADING, F.col("last_entry.sent_at")))
+            .join(outranked.agg(F.max("new_state").alias("result")), ["job_id", "state_sent_at"], "left")
+            .withColumn("state", F.coalesce("result", "state"))
+        )
+    asked = lookup(screened, known, "job_id").withColumn("state", F.when(came_after("since"), F.col("state")))
     if updates is not None:
         texts = read_payload(updates.where(F.col("outcome") == "applied"), "body")
         asked = with_latest(asked, texts.withColumns({"at": position(), "updated": upload}), ["payload_id"], "updated")

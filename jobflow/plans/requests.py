@@ -112,7 +112,8 @@ def _serve(store: Store, change: Change, requests: DataFrame) -> replay.Served:
     _set_slots(change, quota_changes.result())
 
     results, packages = _new(change, requests, UPLOAD_OUTCOMES), change.before.read("packages")
-    decided = decide.upload_outcomes(results, jobs, current_states, payloads, packages, updates)
+    recorded = change.before.read(UPLOAD_OUTCOMES) if change.before.has(UPLOAD_OUTCOMES) else None
+    decided = decide.upload_outcomes(results, jobs, current_states, payloads, packages, updates, recorded)
     uploads, now = change.append(UPLOAD_OUTCOMES, decided).result(), F.col("received_at")
     # A stored row with the same two times would win by its random id, unless the new row is a microsecond younger.
     ties = F.col("is_latest") & (F.col("state_sent_at") == now) & F.col("since").isNull()
