@@ -8,9 +8,19 @@ from jobflow import build_session, configure
 from jobflow.operators.keyed import FILTER_FROM_SETTING
 from jobflow.operators.ordered import SLICE_ROWS_SETTING
 from tests.odd_world import OddWorld
+from tests.side_by_side import run_with_module
 from tests.world import World
 
 
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    return run_with_module(pyfuncitem, pyfuncitem.funcargs["fixture_source"]) or None
+
+
+@pytest.fixture(autouse=True)
+def fixture_source(request) -> pytest.FixtureRequest:
+    return request
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})

@@ -31,6 +31,7 @@ def comparisons(request, spark, strained_spark, data_root, odd_folder, tmp_path_
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.alone
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()

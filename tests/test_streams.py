@@ -71,6 +71,7 @@ def test_an_idle_feed_raises_alerts_by_the_run_time(world):
     assert alerted == [[], [(silent,)]]
 
 
+@pytest.mark.alone
 def test_a_continuous_run_raises_alerts_while_its_feed_is_idle(world):
     silent = world.job(("UPLOADING", NOW))
     store, folder = world.store(), world.feed("job_state", world.rows["job_state"])
@@ -129,6 +130,7 @@ def test_a_late_request_joins_two_bursts(world):
     assert rows_of(store.read(bursts.BURSTS)) == [(1, 1, NOW, later(minutes=20), 3, 2)]
 
 
+@pytest.mark.alone
 def test_a_continuous_run_picks_up_files_as_they_arrive(world):
     world.log("Scheduler completed without processing all events")
     store, folder = world.store(), world.feed("log_lines", world.rows["log_lines"])
