@@ -29,7 +29,7 @@ def read_warc(
     next scan of the same DataFrame, so filters added later are held back by a generator.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcSource)
+    _register(spark)
     reader = spark.read.format(WarcSource.name()).options(headers=",".join(headers), **options)
     found = reader.load(Location(spark, path).absolute())
     return (found if where is None else found.where(where)).select(F.inline(F.array(F.struct(*found.columns))))
@@ -38,7 +38,7 @@ def read_warc(
 def write_warc(records: DataFrame, path: str, **options) -> None:
     """Add ``records`` to the archives in the folder ``path``; ``WarcSource`` lists the columns and options."""
     spark = records.sparkSession
-    spark.dataSource.register(WarcSource)
+    _register(spark)
     records.write.format(WarcSource.name()).options(**options).mode("append").save(Location(spark, path).absolute())
 
 
@@ -111,6 +111,12 @@ def sha1_base32(data: Column) -> Column:
     return F.translate(let(F.sha1(data), convert), (digits + ascii_uppercase)[:32], ascii_uppercase + "234567")
 
 
+def _register(spark: SparkSession) -> None:
+    """Spark looks for Python sources in the calling thread's active session, which a new thread lacks."""
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(WarcSource)
+
+
 def _records(captures: DataFrame) -> DataFrame:
     is_revisit = F.col("refers_to").isNotNull()
     uri = reduce(lambda url, space: F.replace(url, F.lit(space), F.lit(f"%{ord(space):02X}")), " \t\r\n", F.col("url"))
