@@ -5,7 +5,7 @@ import pytest
 from jobflow.queries import reports
 from tests.comparison import rows_of
 from tests.stores import by_key
-from tests.world import NOW, ago, later, uid
+from tests.world import NOW, ago, later, payload, uid
 
 YESTERDAY, DAY_BEFORE = ago(days=1).date(), ago(days=2).date()
 
@@ -74,3 +74,18 @@ def test_overtaking_and_fairness_between_users(world):
     assert by_key(world.ask(reports.queue_order_violations), "job_id", "first_passed_at") == passed
     fairness = [(1, 2, 5, 4, 0.75, pytest.approx(0.98)), (2, 1, 1, 0, 0, None)]
     assert rows_of(world.ask(reports.user_service_fairness)) == fairness
+
+
+def test_outcomes_add_up_from_level_to_level(world):
+    for state, file_type in [("SUCCEEDED", "CSV"), ("LOST", "CSV"), ("CANCELLED", 7)]:
+        world.job(state, text=payload("Export", fileType=file_type))
+    world.job("RUNNING", kind="Upload")
+    world.job("FAILED", text="{}")
+    assert rows_of(world.ask(reports.job_outcome_rollup)) == [
+        (0, None, None, 4, 1, 1, 1, 0.5),
+        (1, "Export", None, 3, 1, 1, 1, 0.5),
+        (1, "Upload", None, 1, 0, 0, 0, None),
+        (2, "Export", "(none)", 1, 0, 0, 1, None),
+        (2, "Export", "CSV", 2, 1, 1, 0, 0.5),
+        (2, "Upload", "(none)", 1, 0, 0, 0, None),
+    ]
