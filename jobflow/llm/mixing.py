@@ -55,7 +55,7 @@ def mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     Rows that agree in id, text and source are taken for repeats of one of them.
     """
     taken = _sampled_units(docs, weights, **options).where("copies > 0").select("key", "copies")
-    rows = keyed(docs, _unit_key()).dropDuplicates(["key"]).join(taken, "key")
+    rows = keyed(docs, _unit_key(), taken).dropDuplicates(["key"]).join(taken, "key")
     return repeated(rows, "copies", "copy").select("row.*")
 
 

@@ -14,20 +14,27 @@ def document_key() -> Column:
     return record(doc_id=F.col("doc_id"), text_hash=F.xxhash64(or_empty()))
 
 
-def keyed(docs: DataFrame, key: Column) -> DataFrame:
-    """``key`` and the struct ``row``, in which no column of ``docs`` can clash with an operator's own."""
-    return docs.select(key.alias("key"), F.struct("*").alias("row"))
+def keyed(docs: DataFrame, key: Column, like: DataFrame) -> DataFrame:
+    """``key`` and the struct ``row``, in which no column of ``docs`` can clash with an operator's own.
+
+    The key gets the very type that it has in ``like``. If their fields differed in being nullable, the join would
+    cast it, and could not share its shuffle of the texts with an aggregate on the key.
+    """
+    return docs.select(key.cast(like.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
 
 
 def every_row_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``document_key`` is a ``key`` of ``chosen``."""
-    return keyed(docs, document_key()).join(chosen.select("key"), "key", "left_semi").select("row.*")
+    return _matching(docs, chosen).select("row.*")
 
 
 def one_row_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """``every_row_of``, but only one of the rows that repeat both id and text."""
-    wanted = keyed(docs, document_key()).join(chosen.select("key"), "key", "left_semi")
-    return wanted.dropDuplicates(["key"]).select("row.*")
+    return _matching(docs, chosen).dropDuplicates(["key"]).select("row.*")
+
+
+def _matching(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    return keyed(docs, document_key(), chosen).join(chosen.select("key"), "key", "left_semi")
 
 
 def repeated(rows: DataFrame, times: str, index: str) -> DataFrame:
