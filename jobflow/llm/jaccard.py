@@ -172,7 +172,10 @@ def _block(part: Column) -> Column:
 
 
 def _settle_crowds(rows: DataFrame, labelled: DataFrame, similarity: Fraction, block_rows: int) -> DataFrame:
-    """Where a label fills several blocks, find classes in linear work, and make each a settled label of its own."""
+    """Where a label fills several blocks, find classes in linear work, and give the large ones a settled label.
+
+    Small classes go on sharing blocks. With a block each, they would need a tile for every pair of them.
+    """
     crowds = _in_blocks(labelled, block_rows).where("n_parts > 1")
     if crowds.isEmpty():
         return labelled
@@ -184,7 +187,9 @@ def _settle_crowds(rows: DataFrame, labelled: DataFrame, similarity: Fraction, b
     )
     tiles = crowds.select("node", "block").union(hubs).distinct().withColumn("others", F.array("block"))
     forest = materialize_as_table(_multiply(rows, tiles, similarity).where("node != other"))
-    found = labelled.join(connected_components(forest), "node", "left")
+    components = connected_components(forest)
+    large = components.groupBy("component").count().where(2 * F.col("count") >= block_rows)
+    found = labelled.join(lookup(components, large, "component", "left_semi"), "node", "left")
     settled = {"label": F.coalesce("component", "label"), "is_settled": F.col("component").isNotNull()}
     return materialize_as_table(found.withColumns(settled).drop("component"))
 
