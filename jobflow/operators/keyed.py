@@ -40,7 +40,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame, on: str | list[str]) -> DataFra
     counted, and broadcast to a semi join. With too many of them the table is left whole for the join that
     follows. ``wanted`` is read once more for this, so it should be cheap or materialized.
     """
-    if not _is_large(rows):
+    if not is_large(rows):
         return rows
     digest = F.xxhash64(*[F.col(key).cast("string") for key in ([on] if isinstance(on, str) else on)])
     digests, key_count = materialize_counting(wanted.select(digest.alias("_wanted")).distinct())
@@ -49,7 +49,8 @@ def narrowed(rows: DataFrame, wanted: DataFrame, on: str | list[str]) -> DataFra
     return rows.join(F.broadcast(digests), digest == F.col("_wanted"), "left_semi")
 
 
-def _is_large(rows: DataFrame) -> bool:
+def is_large(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are worth being ``narrowed``."""
     spark = rows.sparkSession
     least = int(spark.conf.get(FILTER_FROM_SETTING, str(DEFAULT_FILTER_FROM)))
     sizes = (Location(spark, unquote(file)).size() for file in rows.inputFiles())

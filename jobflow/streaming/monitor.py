@@ -1,10 +1,14 @@
 """The status monitor: task status messages become state rows, job updates and package updates."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobflow.operators import messages
-from jobflow.operators.keyed import first_per_key, narrowed
+from jobflow.operators.keyed import first_per_key, is_large, narrowed
+from jobflow.operators.state_log import by_job_id
 from jobflow.plans.current_states import catch_up, read_current
 from jobflow.plans.dead_letters import DEAD_LETTERS
 from jobflow.plans.writes import (
@@ -16,8 +20,8 @@ from jobflow.plans.writes import (
     quarantine,
     state_rows,
 )
-from jobflow.sources.scratch import materialize
-from jobflow.sources.store import Change, Store
+from jobflow.sources.scratch import materialize, materialize_as_table
+from jobflow.sources.store import Change, Store, Tables
 from jobflow.streaming.runner import StreamRun
 
 DELIVERIES = "deliveries"
@@ -36,7 +40,7 @@ def monitor_status(run: StreamRun, status_messages: DataFrame) -> None:
 
     def apply_to_latest(change: Change, batch: DataFrame) -> None:
         catch_up(store, change)
-        _apply(store, change.before.version, change, batch)
+        _apply(change.before, _job_lookup(store, change.before.version), change, batch)
 
     with store.change() as change:
         catch_up(store, change)
@@ -46,21 +50,30 @@ def monitor_status(run: StreamRun, status_messages: DataFrame) -> None:
     if run.interval:
         run.each_batch(status_messages, apply_to_latest)
         return
-    run.each_batch(status_messages, lambda change, batch: _apply(store, version, change, batch))
+    seen, look_up = store.tables(version), _job_lookup(store, version)
+    run.each_batch(status_messages, lambda change, batch: _apply(seen, look_up, change, batch))
     with store.change() as change:
         del change.progress[_OPEN_RUN]
 
 
-def _apply(store: Store, seen_version: int, change: Change, batch: DataFrame) -> None:
+def _job_lookup(store: Store, version: int) -> Callable[[DataFrame], DataFrame]:
+    """Gives a batch its ``reported_jobs``. Tables that every batch would read whole are looked up only once."""
+    tables = read_current(store, *messages.LOOKED_UP, version=version)
+    if any(map(is_large, tables)):
+        return lambda reports: messages.reported_jobs(reports, *tables)
+    all_jobs = cache(lambda: materialize_as_table(messages.reported_jobs(by_job_id(tables[0]), *tables)))
+    return lambda _: all_jobs()
+
+
+def _apply(seen: Tables, look_up: Callable[[DataFrame], DataFrame], change: Change, batch: DataFrame) -> None:
     reports = materialize(messages.decode(batch).drop("message_id", "body", "manifest_uri"))
-    reported = messages.reported_jobs(reports, *read_current(store, *messages.LOOKED_UP, version=seen_version))
-    deliveries = change.append(DELIVERIES, messages.delivery_outcomes(reports, reported)).result()
+    deliveries = change.append(DELIVERIES, messages.delivery_outcomes(reports, look_up(reports))).result()
 
     is_dead = F.col("outcome").isin(messages.DEAD_LETTER_OUTCOMES)
     applied = deliveries.where(~is_dead)
     earlier = applied.limit(0)
     if change.before.has(DELIVERIES):
-        earlier = narrowed(change.before.added_since(DELIVERIES, store.tables(seen_version)), applied, "job_id")
+        earlier = narrowed(change.before.added_since(DELIVERIES, seen), applied, "job_id")
     new_states = state_rows(
         applied,
         "monitor",
