@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobflow.functions.columns import computed_once, record
 from jobflow.llm.reply_trees import best_paths, message_key
-from jobflow.llm.texts import or_empty
+from jobflow.llm.texts import let, or_empty
 from jobflow.operators.keyed import first_per_key
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
@@ -45,15 +45,26 @@ def format_turns(messages: DataFrame, branches: int | None = 1, trained_role: st
 def format_conversations(messages: DataFrame, branches: int | None = 1, trained_role: str = "assistant") -> DataFrame:
     """The ``format_turns`` of each path as one row: conv_id, branch, score, formatted and loss_spans.
 
-    ``loss_spans`` gives the start (code points from 0) and length of each trained text in ``formatted``. A tree
-    may have any size, but here a path must fit the one row that it becomes.
+    ``loss_spans`` gives the start (from 0) and length of each trained text in ``formatted``, in code points and,
+    as byte_start and byte_length, in UTF-8. A tree may have any size, but here a path must fit the one row that
+    it becomes.
     """
     so_far = Window.partitionBy("conv_id", "branch").orderBy("position")
-    length = F.col("loss_length")
+    block, length = F.col("block"), F.col("loss_length")
+    byte_length = F.octet_length(F.right(block, length + len(TURN_END))) - len(TURN_END)
+
+    def start(block_size: Column, text_size: Column) -> Column:
+        return (F.sum(block_size).over(so_far) - len(TURN_END) - text_size).cast("int")
+
+    span = record(
+        start=start(F.length(block), length),
+        length=length,
+        byte_start=start(F.octet_length(block), byte_length),
+        byte_length=byte_length,
+    )
     return (
         format_turns(messages, branches, trained_role)
-        .withColumn("start", (F.sum(F.length("block")).over(so_far) - len(TURN_END) - length).cast("int"))
-        .withColumn("span", F.when(length.isNotNull(), record(start=F.col("start"), length=length)))
+        .withColumn("span", F.when(length.isNotNull(), span))
         .groupBy("conv_id", "branch", "score")
         .agg(
             F.array_join(F.sort_array(F.collect_list(F.struct("position", "block")))["block"], "").alias("formatted"),
@@ -104,10 +115,16 @@ def parsed_turns(formatted: Column) -> Column:
 
 
 def texts_under_loss(formatted: Column, loss_spans: Column) -> Column:
-    """The original texts that the ``loss_spans`` cover."""
-    return F.transform(
-        loss_spans, lambda span: _unescaped(F.substr(formatted, span["start"] + 1, span["length"]), _TEXT_CODES)
-    )
+    """The original texts that the ``loss_spans`` cover.
+
+    They are cut out by bytes. A code point can only be found by counting from the start, and doing so for every
+    turn would take time quadratic in the length of the conversation.
+    """
+
+    def cut(data: Column, span: Column) -> Column:
+        return _unescaped(F.substr(data, span["byte_start"] + 1, span["byte_length"]).cast("string"), _TEXT_CODES)
+
+    return let(formatted.cast("binary"), lambda data: F.transform(loss_spans, lambda span: cut(data, span)))
 
 
 def _escaped(text: Column, codes: dict[str, str]) -> Column:

@@ -5,7 +5,8 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from jobflow.llm.chat import as_reply_chains, audit_conversations, format_conversations, parsed_turns
+from jobflow.functions.columns import record
+from jobflow.llm.chat import as_reply_chains, audit_conversations, format_conversations, parsed_turns, texts_under_loss
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import table
 
@@ -53,6 +54,26 @@ def test_the_template(spark):
     assert [row.formatted[span.start :][: span.length] for span in row.loss_spans] == ["é\\e"]
 
 
+def test_spans_in_bytes_and_in_code_points_cover_the_same_texts(spark):
+    texts = ["😀 é", "", "plain", None, "日本語"]
+    rows = [(1, turn, role, text) for turn, text in enumerate(texts) for role in ("assistant", "usér")]
+    row = format_conversations(as_reply_chains(table(spark, rows, TURNS))).first()
+    by_code_points = [row.formatted[span.start :][: span.length] for span in row.loss_spans]
+    by_bytes = [row.formatted.encode()[span.byte_start :][: span.byte_length].decode() for span in row.loss_spans]
+    assert by_code_points == by_bytes == [text or "" for text in texts]
+
+
+def test_the_mask_of_a_huge_conversation_is_read_whole(spark):
+    n_turns, head, text = 200_000, "### assistant: ", "é" * 20
+    block = f"{head}{text}</turn>\n"
+    spans = F.transform(
+        F.sequence("id", F.lit(n_turns - 1)),
+        lambda turn: record(byte_start=turn * len(block.encode()) + len(head), byte_length=F.lit(len(text.encode()))),
+    )
+    texts = texts_under_loss(F.repeat(F.lit(block), F.col("id") + n_turns), spans)
+    assert spark.range(1).select(texts).first()[0] == [text] * n_turns
+
+
 def test_branches_rank_as_a_walk_of_the_tree_ranks_them(spark):
     rng = random.Random(2)
     rows, expected = [], []
