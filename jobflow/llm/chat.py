@@ -13,6 +13,7 @@ from jobflow.functions.columns import computed_once, record
 from jobflow.llm.reply_trees import best_paths, message_key
 from jobflow.llm.texts import let, or_empty
 from jobflow.operators.keyed import first_per_key
+from jobflow.sources.scratch import materialize_as_table
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 # The backslash comes first, so that every backslash of an escaped text starts one of these codes.
@@ -32,14 +33,17 @@ def format_turns(messages: DataFrame, branches: int | None = 1, trained_role: st
     with the same ids, the first by parent, score, role and text counts. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    contents = messages.select(message_key().alias("message"), "parent_id", "score", "role", "text")
+    paths = best_paths(messages, branches)
+    # With keys of the very same type, the join shares the shuffle of the texts that removes repeated ids.
+    message = message_key().cast(paths.schema["message"].dataType)
+    contents = messages.select(message.alias("message"), "parent_id", "score", "role", "text")
     role, body = _escaped(or_empty("role"), _ROLE_CODES), _escaped(or_empty(), _TEXT_CODES)
     turns = first_per_key(contents, ["message"], ["parent_id", "score", "role", "text"]).select(
         "message",
         F.concat(F.lit(TURN_START), role, F.lit(ROLE_END), body, F.lit(TURN_END)).alias("block"),
         F.when(F.col("role") == trained_role, F.length(body)).alias("loss_length"),
     )
-    return best_paths(messages, branches).join(turns, "message").drop("message")
+    return paths.join(turns, "message").drop("message")
 
 
 def format_conversations(messages: DataFrame, branches: int | None = 1, trained_role: str = "assistant") -> DataFrame:
@@ -76,10 +80,12 @@ def format_conversations(messages: DataFrame, branches: int | None = 1, trained_
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Linear chat logs (conv_id, turn, role, text) as trees in which each row answers the one before.
 
-    Rows go by turn, null last, then by role and text. Repeated rows are all kept.
+    Rows go by turn, null last, then by role and text. Repeated rows are all kept. The chains are stored, since
+    formatting reads them twice: first only their links, then their texts.
     """
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    chains = turns.select("conv_id", "role", "text", F.row_number().over(in_order).alias("message_id"))
+    message_id = F.row_number().over(in_order).alias("message_id")
+    chains = materialize_as_table(turns.select("conv_id", "role", "text", message_id))
     return chains.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
 
 
