@@ -29,6 +29,10 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream that runs for months must not keep the intermediate results of every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A cycle generates far more classes than the 100 that Spark keeps, and would compile them all on every tick.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream runs in a session of its own. With one class loader for all, they share that compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
