@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobflow.functions.columns import computed_once, record
 from jobflow.llm.reply_trees import best_paths, message_key
+from jobflow.llm.rows import repeated
 from jobflow.llm.texts import let, or_empty
 from jobflow.operators.keyed import first_per_key
 from jobflow.sources.scratch import materialize_as_table
@@ -20,6 +21,10 @@ TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 _TEXT_CODES = {"\\": r"\b", "###": r"\h", "</turn>": r"\e"}
 _ROLE_CODES = _TEXT_CODES | {":": r"\c"}
 
+# The most text of one tree that a task gets whole. A message counts as at least _MESSAGE_BYTES.
+TREE_BYTES = 16 * 2**20
+_MESSAGE_BYTES = 16 * 2**10
+
 
 def format_turns(messages: DataFrame, branches: int | None = 1, trained_role: str = "assistant") -> DataFrame:
     """One row per turn of each chosen path: conv_id, branch, score, position, block and loss_length.
@@ -33,60 +38,39 @@ def format_turns(messages: DataFrame, branches: int | None = 1, trained_role: st
     with the same ids, the first by parent, score, role and text counts. Other columns are ignored, and an
     empty table gives an empty result.
     """
-    paths = best_paths(messages, branches)
-    # With keys of the very same type, the join shares the shuffle of the texts that removes repeated ids.
-    message = message_key().cast(paths.schema["message"].dataType)
-    contents = messages.select(message.alias("message"), "parent_id", "score", "role", "text")
-    role, body = _escaped(or_empty("role"), _ROLE_CODES), _escaped(or_empty(), _TEXT_CODES)
-    turns = first_per_key(contents, ["message"], ["parent_id", "score", "role", "text"]).select(
-        "message",
-        F.concat(F.lit(TURN_START), role, F.lit(ROLE_END), body, F.lit(TURN_END)).alias("block"),
-        F.when(F.col("role") == trained_role, F.length(body)).alias("loss_length"),
-    )
-    return paths.join(turns, "message").drop("message")
+    return _turns_by_message(best_paths(messages, branches), messages, trained_role)
 
 
-def format_conversations(messages: DataFrame, branches: int | None = 1, trained_role: str = "assistant") -> DataFrame:
+def format_conversations(
+    messages: DataFrame, branches: int | None = 1, trained_role: str = "assistant", tree_bytes: int = TREE_BYTES
+) -> DataFrame:
     """The ``format_turns`` of each path as one row: conv_id, branch, score, formatted and loss_spans.
 
     ``loss_spans`` gives the start (from 0) and length of each trained text in ``formatted``, in code points and,
     as byte_start and byte_length, in UTF-8. A tree may have any size, but here a path must fit the one row that
-    it becomes.
+    it becomes. ``tree_bytes`` changes no result: the texts of a tree up to that size are shuffled once, and those
+    of a larger one are first spread over all tasks.
     """
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("position")
-    block, length = F.col("block"), F.col("loss_length")
-    byte_length = F.octet_length(F.right(block, length + len(TURN_END))) - len(TURN_END)
+    return _format_paths(best_paths(messages, branches), messages, trained_role, tree_bytes)
 
-    def start(block_size: Column, text_size: Column) -> Column:
-        return (F.sum(block_size).over(so_far) - len(TURN_END) - text_size).cast("int")
 
-    span = record(
-        start=start(F.length(block), length),
-        length=length,
-        byte_start=start(F.octet_length(block), byte_length),
-        byte_length=byte_length,
-    )
-    return (
-        format_turns(messages, branches, trained_role)
-        .withColumn("span", F.when(length.isNotNull(), span))
-        .groupBy("conv_id", "branch", "score")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(F.struct("position", "block")))["block"], "").alias("formatted"),
-            F.sort_array(F.collect_list("span")).alias("loss_spans"),
-        )
-    )
+def format_logs(turns: DataFrame, trained_role: str = "assistant", tree_bytes: int = TREE_BYTES) -> DataFrame:
+    """``format_conversations`` of the ``as_reply_chains`` of linear chat logs (conv_id, turn, role, text).
+
+    The links of a chain follow from its number of rows, so its path is found without moving a text.
+    """
+    places = repeated(turns.groupBy("conv_id").count(), "count", "place")
+    links = _chained(places.select("conv_id", (F.col("place") + 1).alias("message_id")))
+    return _format_paths(best_paths(links), as_reply_chains(turns), trained_role, tree_bytes)
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Linear chat logs (conv_id, turn, role, text) as trees in which each row answers the one before.
 
-    Rows go by turn, null last, then by role and text. Repeated rows are all kept. The chains are stored, since
-    formatting reads them twice: first only their links, then their texts.
+    Rows go by turn, null last, then by role and text. Repeated rows are all kept. Each log is sorted by one task.
     """
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    message_id = F.row_number().over(in_order).alias("message_id")
-    chains = materialize_as_table(turns.select("conv_id", "role", "text", message_id))
-    return chains.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
+    return _chained(turns.select("conv_id", "role", "text", F.row_number().over(in_order).alias("message_id")))
 
 
 def audit_conversations(conversations: DataFrame) -> DataFrame:
@@ -133,6 +117,84 @@ def texts_under_loss(formatted: Column, loss_spans: Column) -> Column:
     return let(formatted.cast("binary"), lambda data: F.transform(loss_spans, lambda span: cut(data, span)))
 
 
+def _chained(numbered: DataFrame) -> DataFrame:
+    return numbered.withColumns({"parent_id": F.nullifzero(F.col("message_id") - 1), "score": F.lit(0.0)})
+
+
+def _format_paths(paths: DataFrame, messages: DataFrame, trained_role: str, tree_bytes: int) -> DataFrame:
+    """The tree without a conv_id is spread like a large one, since no join on that column finds it."""
+    conv_id, tree = F.col("conv_id"), F.col("tree")
+    size = F.sum(F.greatest(F.octet_length(or_empty()), F.lit(_MESSAGE_BYTES))).alias("size")
+    sizes = messages.groupBy(conv_id.alias("tree")).agg(size)
+    spread = materialize_as_table(sizes.where((F.col("size") > tree_bytes) | tree.isNull()).select(tree))
+    sides = materialize_as_table(paths), messages.select("conv_id", "message_id", "parent_id", "score", "role", "text")
+    small = [side.where(conv_id.isNotNull()).join(spread, conv_id == tree, "left_anti") for side in sides]
+    formatted = _conversations(_turns_by_tree(*small, trained_role))
+    if spread.isEmpty():
+        return formatted
+    large = [side.join(spread, conv_id.eqNullSafe(tree), "left_semi") for side in sides]
+    return formatted.unionByName(_conversations(_turns_by_message(*large, trained_role)))
+
+
+def _turns_by_message(paths: DataFrame, messages: DataFrame, trained_role: str) -> DataFrame:
+    """Texts meet their places on the paths in a shuffle by message, which no tree can skew."""
+    return paths.join(_blocks(messages, paths, trained_role), "message").drop("message")
+
+
+def _turns_by_tree(paths: DataFrame, messages: DataFrame, trained_role: str) -> DataFrame:
+    """Texts meet their places in a shuffle by tree, which already is the one that gathers the paths."""
+    places = (
+        paths.repartition("conv_id")
+        .groupBy("conv_id", "message")
+        .agg(F.collect_list(F.struct("branch", "score", "position")).alias("places"))
+        .groupBy("conv_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("message", "places"))).alias("places"))
+    )
+    return (
+        _blocks(messages.repartition("conv_id"), paths, trained_role, "conv_id")
+        .join(places, "conv_id")
+        .select("conv_id", F.inline(F.try_element_at("places", "message")), "block", "loss_length")
+    )
+
+
+def _blocks(messages: DataFrame, paths: DataFrame, trained_role: str, *dealt_by: str) -> DataFrame:
+    """Each message once, as a formatted turn under the key that it has in ``paths``."""
+    # With keys of the very same type, a join shares the shuffle of the texts that removes repeated ids.
+    message = message_key().cast(paths.schema["message"].dataType)
+    contents = messages.select(*dealt_by, message.alias("message"), "parent_id", "score", "role", "text")
+    role, body = _escaped(or_empty("role"), _ROLE_CODES), _escaped(or_empty(), _TEXT_CODES)
+    return first_per_key(contents, [*dealt_by, "message"], ["parent_id", "score", "role", "text"]).select(
+        *dealt_by,
+        "message",
+        F.concat(F.lit(TURN_START), role, F.lit(ROLE_END), body, F.lit(TURN_END)).alias("block"),
+        F.when(F.col("role") == trained_role, F.length(body)).alias("loss_length"),
+    )
+
+
+def _conversations(turns: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy("conv_id", "branch").orderBy("position")
+    block, length = F.col("block"), F.col("loss_length")
+    byte_length = F.octet_length(F.right(block, length + len(TURN_END))) - len(TURN_END)
+
+    def start(block_size: Column, text_size: Column) -> Column:
+        return (F.sum(block_size).over(so_far) - len(TURN_END) - text_size).cast("int")
+
+    span = record(
+        start=start(F.length(block), length),
+        length=length,
+        byte_start=start(F.octet_length(block), byte_length),
+        byte_length=byte_length,
+    )
+    return (
+        turns.withColumn("span", F.when(length.isNotNull(), span))
+        .groupBy("conv_id", "branch", "score")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(F.struct("position", "block")))["block"], "").alias("formatted"),
+            F.sort_array(F.collect_list("span")).alias("loss_spans"),
+        )
+    )
+
+
 def _escaped(text: Column, codes: dict[str, str]) -> Column:
     return reduce(lambda so_far, plain: F.replace(so_far, F.lit(plain), F.lit(codes[plain])), codes, text)
 

@@ -1,18 +1,31 @@
 """All chat turns here are made up for the tests."""
 
 import random
+import re
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobflow.functions.columns import record
-from jobflow.llm.chat import as_reply_chains, audit_conversations, format_conversations, parsed_turns, texts_under_loss
+from jobflow.llm.chat import (
+    TREE_BYTES,
+    as_reply_chains,
+    audit_conversations,
+    format_conversations,
+    format_logs,
+    format_turns,
+    parsed_turns,
+    texts_under_loss,
+)
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, score double, role string, text string"
 DIGESTS = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256"]
+# Limits under which no tree, some trees and all trees are spread over the tasks.
+TREE_LIMITS = [TREE_BYTES, 100_000, 0]
 
 
 def plain_digests(rows: list[tuple]) -> list[tuple]:
@@ -26,12 +39,13 @@ def plain_digests(rows: list[tuple]) -> list[tuple]:
     return in_order(expected)
 
 
-def paths_of(spark, rows: list[tuple], branches: int | None) -> list[tuple]:
-    formatted = format_conversations(table(spark, rows, MESSAGES), branches)
+def paths_of(spark, rows: list[tuple], branches: int | None, tree_bytes: int) -> list[tuple]:
+    formatted = format_conversations(table(spark, rows, MESSAGES), branches, tree_bytes=tree_bytes)
     return rows_of(formatted.select("conv_id", "branch", parsed_turns(F.col("formatted"))["text"]))
 
 
-def test_hostile_and_odd_turns_are_read_back_exactly(spark):
+@pytest.mark.parametrize("tree_bytes", TREE_LIMITS)
+def test_hostile_and_odd_turns_are_read_back_exactly(spark, tree_bytes):
     rng = random.Random(1)
     pieces = ["\\", r"\b", r"\h", "e", "c", "#", "### ", "assistant: ", "</turn>", "</turn", ">", "\n", "😀", ":"]
 
@@ -43,7 +57,7 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
         for _ in range(400)
     ]
     rows += [*rows[:20], (99, 0, "assistant", "long ### " * 200_000), *[(98, at, "user", str(at)) for at in range(70)]]
-    audit = audit_conversations(format_conversations(as_reply_chains(table(spark, rows, TURNS))))
+    audit = audit_conversations(format_logs(table(spark, rows, TURNS), tree_bytes=tree_bytes))
     assert rows_of(audit, *DIGESTS) == plain_digests(rows)
 
 
@@ -74,7 +88,8 @@ def test_the_mask_of_a_huge_conversation_is_read_whole(spark):
     assert spark.range(1).select(texts).first()[0] == [text] * n_turns
 
 
-def test_branches_rank_as_a_walk_of_the_tree_ranks_them(spark):
+@pytest.mark.parametrize("tree_bytes", TREE_LIMITS)
+def test_branches_rank_as_a_walk_of_the_tree_ranks_them(spark, tree_bytes):
     rng = random.Random(2)
     rows, expected = [], []
     for conv_id in range(25):
@@ -87,10 +102,11 @@ def test_branches_rank_as_a_walk_of_the_tree_ranks_them(spark):
         leaves = [path for node, path in paths.items() if node not in inner]
         leaves.sort(key=lambda path: (-sum(scores[node] for node in path) / len(path), -len(path), path[-1]))
         expected += [(conv_id, rank, [str(node) for node in path]) for rank, path in enumerate(leaves[:3], 1)]
-    assert paths_of(spark, rows, branches=3) == expected
+    assert paths_of(spark, rows, 3, tree_bytes) == expected
 
 
-def test_cycles_missing_parents_and_repeated_ids(spark):
+@pytest.mark.parametrize("tree_bytes", TREE_LIMITS)
+def test_cycles_missing_parents_and_repeated_ids(spark, tree_bytes):
     rows = [
         *[(1, node, (node + 1) % 3, 1.0, "user", "cycle") for node in range(3)],
         (1, 3, 0, 9.0, "user", "hangs on the cycle"),
@@ -100,8 +116,27 @@ def test_cycles_missing_parents_and_repeated_ids(spark):
         (1, 6, 5, float("nan"), "user", "second"),
         (1, None, 5, 1.0, "user", "no id"),
     ]
-    assert paths_of(spark, rows, branches=None) == [(1, 1, ["orphan", "no id"]), (1, 2, ["orphan", "first"])]
+    assert paths_of(spark, rows, None, tree_bytes) == [(1, 1, ["orphan", "no id"]), (1, 2, ["orphan", "first"])]
+
+
+def test_turns_can_stay_rows_of_their_own(spark):
+    rows = [(1, 1, None, 0.0, "user", "q"), (1, 2, 1, 1.0, "assistant", "worse"), (1, 3, 1, 2.0, "assistant", "ok")]
+    assert rows_of(format_turns(table(spark, rows, MESSAGES)), "position", "block", "loss_length") == [
+        (0, "### user: q</turn>\n", None),
+        (1, "### assistant: ok</turn>\n", 2),
+    ]
+
+
+def test_texts_are_shuffled_once(strained_spark, tmp_path, capsys):
+    rows = [(1, 1, None, 0.0, "user", "q", 0), (1, 2, 1, 0.0, "assistant", "a", 1)]
+    table(strained_spark, rows, f"{MESSAGES}, turn bigint").write.parquet(str(tmp_path / "chats"))
+    stored = strained_spark.read.parquet(str(tmp_path / "chats"))
+    for formatted in (format_logs(stored), format_conversations(stored)):
+        formatted.explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        assert sum("text#" in columns or "block#" in columns for columns in shuffled) == 1
 
 
 def test_an_empty_table(spark):
+    assert format_logs(table(spark, [], TURNS)).collect() == []
     assert format_conversations(as_reply_chains(table(spark, [], TURNS))).collect() == []
