@@ -63,20 +63,16 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> BloomCascade:
         return BloomCascade(())
     # The estimate only sizes the first filter, so that it makes about as many mistakes as it has keys.
     n_universe = universe.agg(F.approx_count_distinct(F.xxhash64("key"))).first()[0]
-    levels = [_build_filter(held, n_held, ceil(log2(max(n_universe / n_held, 2))), seed=0)]
+    levels = [build_filter(held, n_held, ceil(log2(max(n_universe / n_held, 2))), seed=0)]
     mistakes = universe.select("key").where(levels[0].may_contain(F.col("key"))).distinct().subtract(held)
     while n_mistakes := (mistakes := materialize_as_table(mistakes)).count():
-        levels.append(_build_filter(mistakes, n_mistakes, _LATER_PROBES, seed=len(levels)))
+        levels.append(build_filter(mistakes, n_mistakes, _LATER_PROBES, seed=len(levels)))
         held, mistakes = mistakes, held.where(levels[-1].may_contain(F.col("key")))
     return BloomCascade(tuple(levels))
 
 
-def _address(key: Column, probe: Column, seed: int, n_words: int) -> tuple[Column, Column]:
-    digest = F.xxhash64(F.lit(seed), probe, key)
-    return F.pmod(F.shiftright(digest, 6), n_words).cast("int"), digest.bitwiseAND(63).cast("int")
-
-
-def _build_filter(keys: DataFrame, n_keys: int, probes: int, seed: int) -> BloomFilter:
+def build_filter(keys: DataFrame, n_keys: int, probes: int, seed: int) -> BloomFilter:
+    """The filter for at most ``n_keys`` values of the column ``key``. It passes one other in 2 ** ``probes``."""
     n_words = ceil(n_keys * probes / log(2) / 64)
     word, bit = _address(F.col("key"), F.col("probe"), seed, n_words)
     filled = dict(
@@ -86,3 +82,8 @@ def _build_filter(keys: DataFrame, n_keys: int, probes: int, seed: int) -> Bloom
         .collect()
     )
     return BloomFilter(tuple(filled.get(index, 0) for index in range(n_words)), probes, seed)
+
+
+def _address(key: Column, probe: Column, seed: int, n_words: int) -> tuple[Column, Column]:
+    digest = F.xxhash64(F.lit(seed), probe, key)
+    return F.pmod(F.shiftright(digest, 6), n_words).cast("int"), digest.bitwiseAND(63).cast("int")

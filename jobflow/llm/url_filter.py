@@ -3,6 +3,9 @@
 Each URL spells out the rules that would fit it: an ending of its host with a beginning of its path, in the
 shapes that the list has. Those of all URLs are the universe of the cascade, so looking them up is exact, and
 judging a page is a projection without any join or shuffle. A hot host costs nothing extra.
+
+A long list has hundreds of shapes, but most URLs are on none of its hosts. A plain Bloom filter of the listed
+hosts therefore comes first, and paths are spelled out only under the endings that it lets through.
 """
 
 from math import ceil
@@ -11,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobflow.functions.columns import computed_once, record
-from jobflow.llm.bloom_cascade import MAX_KEYS, build_cascade
+from jobflow.llm.bloom_cascade import MAX_KEYS, build_cascade, build_filter
 from jobflow.llm.texts import ascii_lower, or_empty
 from jobflow.sources.scratch import materialize_as_table
 
@@ -20,6 +23,8 @@ ALLOW, BLOCK = "allow", "block"
 MAX_HOST_CHARS, MAX_PATH_CHARS = 253, 2048
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+# The filter of hosts lets through one unlisted ending in 2 ** _HOST_PROBES, and takes 12 bits per host.
+_HOST_PROBES = 8
 
 
 def judge_urls(
@@ -80,13 +85,20 @@ def _apply_rules(urls: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _candidates(listed: DataFrame) -> Column:
-    """The rules that would fit a row's host and path, one for each shape of rule in the list."""
-    shape = record(labels=F.size(F.split("key.host", r"\.")), chars=F.length("key.path"), action=F.col("key.action"))
-    found = listed.agg(F.to_json(F.sort_array(F.collect_set(shape)))).first()[0]
-    shapes = F.from_json(F.lit(found), "array<struct<labels: int, chars: int, action: string>>")
+    """The rules that would fit a row's host and path: per ending that may be listed, one for each shape it can have."""
+    shape = record(chars=F.length("key.path"), action=F.col("key.action"))
+    by_depth = listed.groupBy(F.size(F.split("key.host", r"\.")).alias("labels")).agg(
+        F.sort_array(F.collect_set(shape)).alias("shapes"), F.count_distinct("key.host").alias("n_hosts")
+    )
+    found, n_hosts = by_depth.agg(F.to_json(F.collect_list(F.struct("labels", "shapes"))), F.sum("n_hosts")).first()
+    depths = F.from_json(F.lit(found), "array<struct<labels: int, shapes: array<struct<chars: int, action: string>>>>")
+    hosts = build_filter(listed.select(F.col("key.host").alias("key")), n_hosts or 1, _HOST_PROBES, seed=-1)
+
+    def ending(depth: Column) -> Column:
+        return F.call_function("substring_index", F.col("host"), F.lit("."), -depth["labels"])
 
-    def cut_to(each: Column) -> Column:
-        ending = F.call_function("substring_index", F.col("host"), F.lit("."), -each["labels"])
-        return _rule(ending, F.left("path", each["chars"]), each["action"])
+    def rules_at(depth: Column) -> Column:
+        shapes = F.filter(depth["shapes"], lambda each: each["chars"] <= F.octet_length("path"))
+        return F.transform(shapes, lambda each: _rule(ending(depth), F.left("path", each["chars"]), each["action"]))
 
-    return F.transform(shapes, cut_to)
+    return F.flatten(F.transform(F.filter(depths, lambda depth: hosts.may_contain(ending(depth))), rules_at))

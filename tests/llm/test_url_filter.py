@@ -58,6 +58,14 @@ def test_a_long_list_equals_trying_every_rule(spark, options, capsys):
     assert "Join" not in capsys.readouterr().out
 
 
+def test_paths_beyond_ascii_and_hosts_that_only_look_listed(spark):
+    rules = [("block", f"site{number}.example", "/é😀"[: number % 4]) for number in range(300)]
+    paths = ["", "/", "/é", "/é😀", "/é😀/more", "/e"]
+    rows = [(page_id, f"http://www.site{page_id // 6}.example{paths[page_id % 6]}") for page_id in range(12_000)]
+    judged = judge_urls(table(spark, rows, PAGES), table(spark, rules, RULES))
+    assert rows_of(judged) == [(*row, *plain_verdict(row[1], rules)) for row in rows]
+
+
 def test_later_levels_correct_the_mistakes_of_the_first(spark):
     universe, key = spark.range(100_000).toDF("key"), F.col("key")
     cascade = build_cascade(spark.range(0, 200_000, 50).toDF("key"), universe)
