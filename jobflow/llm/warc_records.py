@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -15,6 +16,9 @@ _HEADER_BYTES = struct.calcsize(_SIZED_HEADER)
 _SIZES_FIELD = (12, b"sl", 8)
 _PEEK_BYTES = 512
 _MAX_LINE_BYTES = 2**26
+# Deflate keeps at most this many bytes in a row as they are, so no archive inside a payload shows for longer.
+_STORED_BLOCK_BYTES = 65_535
+_SEARCH_BYTES = 2**16
 
 
 def encode_record(headers: dict[str, str], block: bytes, level: int) -> bytes:
@@ -68,6 +72,45 @@ def records(file: BinaryIO) -> Iterator[Record]:
         file.seek(start + member_bytes)
 
 
+def records_between(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
+    """The ``records`` of a gzip file that belong to a range of its bytes. Adjoining ranges get each record once.
+
+    Both ends move on to the next member that opens a record. A file that is one member belongs to its first range.
+    """
+    size = file.seek(0, io.SEEK_END)
+    first = _next_opening(file, start, end, size) if start else 0
+    if first < end:
+        stretch = _Until(file, _next_opening(file, end, size, size))
+        stretch.seek(first)
+        yield from records(stretch)
+
+
+def _next_opening(file: BinaryIO, start: int, end: int, size: int) -> int:
+    """The first offset from ``start`` on at which a member opens a record; ``end`` if there is none before it."""
+    magic = _GZIP_START[:3]
+    for offset in range(start, end, _SEARCH_BYTES):
+        file.seek(offset)
+        window = file.read(min(_SEARCH_BYTES, end - offset) + len(magic) - 1)
+        for found in re.finditer(magic, window):
+            if _opens_record(file, offset + found.start(), size):
+                return offset + found.start()
+    return end
+
+
+def _opens_record(file: BinaryIO, offset: int, size: int) -> bool:
+    """Whether a record starts here, and sound members follow for longer than they could inside a payload."""
+    try:
+        file.seek(offset)
+        if io.BufferedReader(_Member(file), _PEEK_BYTES).read(5) != b"WARC/":
+            return False
+        file.seek(offset)
+        while file.tell() < min(offset + _STORED_BLOCK_BYTES + 1, size):
+            _Member(file).pass_over()
+    except (zlib.error, EOFError):
+        return False
+    return True
+
+
 def _parse(stream: BinaryIO) -> Iterator[Record]:
     while line := stream.readline(_MAX_LINE_BYTES):
         if line.isspace():
@@ -115,3 +158,25 @@ class _Member(io.RawIOBase):
         buffer[: len(plain)] = plain
         self._position += len(plain)
         return len(plain)
+
+    def pass_over(self) -> None:
+        """Verify the rest of the member, and leave the file at its end."""
+        while self.read(_SEARCH_BYTES):
+            pass
+        if not self._inflater.eof:
+            raise EOFError("a gzip member is cut off")
+        self._file.seek(-len(self._inflater.unused_data), io.SEEK_CUR)
+
+
+class _Until(io.BufferedIOBase):
+    """A file as if it ended at the offset ``end``."""
+
+    def __init__(self, file: BinaryIO, end: int):
+        self._file, self._end = file, end
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._end - self.tell(), 0)
+        return self._file.read(left if size < 0 else min(size, left))

@@ -1,7 +1,8 @@
 """The Spark data source ``warc``, on any file system that pyarrow reaches.
 
-Files are planned into partitions by size. Conditions on the record type and other headers are pushed down:
-a task parses each record's headers first, and steps over the block unless the record is wanted.
+Files are planned into partitions by size: small ones share a partition, and large gzip files are cut into byte
+ranges. Conditions on the record type and other headers are pushed down: a task parses each record's headers
+first, and steps over the block unless the record is wanted.
 """
 
 import io
@@ -10,6 +11,8 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import pairwise
+from math import ceil
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -19,7 +22,7 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from jobflow.llm.warc_records import Record, encode_record, records
+from jobflow.llm.warc_records import Record, encode_record, records, records_between
 
 # The headers that are always columns. Option ``headers`` names more, whose columns are spelled likewise.
 HEADER_COLUMNS = {
@@ -86,6 +89,14 @@ class WarcSource(api.DataSource):
         return HEADER_COLUMNS | {name.lower().replace("-", "_"): name for name in further}
 
 
+@dataclass(frozen=True)
+class _Range:
+    path: str
+    start: int
+    end: int
+    is_whole: bool
+
+
 class WarcReader(api.DataSourceReader):
     def __init__(self, path: str, columns: list[str], header_columns: dict[str, str], partition_bytes: int):
         self._path, self._partition_bytes = path, partition_bytes
@@ -99,19 +110,20 @@ class WarcReader(api.DataSourceReader):
         return [each for each in filters if each not in self._conditions]
 
     def partitions(self) -> list[api.InputPartition]:
-        """Whole files, largest first, with small ones sharing a partition."""
+        """Ranges of files, largest first, with small ones sharing a partition."""
         system, path = _resolve(self._path)
         files = [system.get_file_info(path)]
         if not files[0].is_file:
             listed = system.get_file_info(fs.FileSelector(path, recursive=True))
             files = [file for file in listed if file.is_file and file.path.endswith((".warc", ".warc.gz"))]
+        ranges = [part for file in files for part in _ranges(file, self._partition_bytes)]
         groups, room = [], -1
-        for file in sorted(files, key=lambda file: (-file.size, file.path)):
-            if file.size > room:
+        for part in sorted(ranges, key=lambda part: (part.start - part.end, part.path, part.start)):
+            if part.end - part.start > room:
                 groups.append([])
                 room = self._partition_bytes
-            groups[-1].append(file.path)
-            room -= file.size
+            groups[-1].append(part)
+            room -= part.end - part.start
         return [api.InputPartition(group) for group in groups or [[]]]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
@@ -125,18 +137,18 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _rows(self, paths: list[str]) -> Iterator[dict]:
+    def _rows(self, ranges: list[_Range]) -> Iterator[dict]:
         system, _ = _resolve(self._path)
         needs_block = any(name in self._schema.names for name in _BLOCK_COLUMNS)
-        for path in paths:
-            with io.BufferedReader(system.open_input_file(path), 2**20) as file:
+        for part in ranges:
+            with io.BufferedReader(system.open_input_file(part.path), 2**20) as file:
                 try:
-                    for record in records(file):
-                        row = self._header_row(record, path)
+                    for record in records(file) if part.is_whole else records_between(file, part.start, part.end):
+                        row = self._header_row(record, part.path)
                         if all(_holds(condition, row) for condition in self._conditions):
                             yield row | dict(zip(_BLOCK_COLUMNS, record.read())) if needs_block else row
                 except (ValueError, EOFError, zlib.error) as error:
-                    raise ValueError(f"{path}: {error}") from error
+                    raise ValueError(f"{part.path}: {error}") from error
 
     def _header_row(self, record: Record, path: str) -> dict:
         row = {column: record.headers.get(header) for column, header in self._header_of.items()}
@@ -194,6 +206,13 @@ class WarcWriter(api.DataSourceArrowWriter):
         return encode_record(headers, head + (row.get("payload") or b""), self._level)
 
 
+def _ranges(file: fs.FileInfo, most_bytes: int) -> list[_Range]:
+    """Even parts of a gzip file. A plain file stays whole, since a payload in it can look just like a record."""
+    n_parts = max(ceil(file.size / most_bytes), 1) if file.path.endswith(".gz") else 1
+    cuts = [file.size * part // n_parts for part in range(n_parts + 1)]
+    return [_Range(file.path, start, end, n_parts == 1) for start, end in pairwise(cuts)]
+
+
 def _as_dicts(batch: pa.RecordBatch) -> Iterator[dict]:
     for start in range(0, len(batch), 256):
         yield from batch.slice(start, 256).to_pylist()

@@ -1,6 +1,7 @@
 import gzip
 import io
 import random
+import re
 from base64 import b32encode
 from hashlib import sha1
 
@@ -9,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from jobflow.llm.warc import archive_pages, read_pages, read_warc
-from jobflow.llm.warc_records import encode_record, records
+from jobflow.llm.warc_records import encode_record, records, records_between
 from tests.comparison import in_order, rows_of
 from tests.llm.corpus import table
 
@@ -90,6 +91,57 @@ def test_a_cut_file_is_an_error(unpack):
         [record.read() for record in records(io.BytesIO(unpack(member("response", None, b"payload"))[:-6]))]
 
 
+def nested_archive() -> tuple[bytes, list[bytes]]:
+    """An archive and its payloads, some of which are made-up archives themselves, stored byte for byte."""
+    rng = random.Random(3)
+    inner = [member("response", "http://inner.example/", rng.randbytes(3000)) for _ in range(60)]
+    payloads = [rng.randbytes(rng.choice([0, 10, 5000, 90_000])) for _ in range(20)]
+    payloads[4:4] = [b"".join(inner), inner[0]]
+    payloads.append(b"".join(inner[:3]))
+    return b"".join(encode_record({"WARC-Type": "resource"}, each, level=0) for each in payloads), payloads
+
+
+def in_members_of(n_bytes: int, plain: bytes) -> bytes:
+    return b"".join(gzip.compress(plain[start : start + n_bytes]) for start in range(0, len(plain), n_bytes))
+
+
+PACKINGS = {
+    "members that state their size": bytes,
+    "a member per record": lambda packed: b"".join(
+        gzip.compress(record) for record in re.split(rb"(?=WARC/1.1\r\nWARC-Type: resource)", gzip.decompress(packed))
+    ),
+    "members that ignore records": lambda packed: in_members_of(10_000, gzip.decompress(packed)),
+    "one member": lambda packed: gzip.compress(gzip.decompress(packed)),
+}
+
+
+@pytest.mark.parametrize("packing", PACKINGS)
+@pytest.mark.parametrize("step", [997, 65_536, 300_000])
+def test_adjoining_ranges_get_each_record_once(packing, step):
+    archive, payloads = nested_archive()
+    data = PACKINGS[packing](archive)
+    assert payloads == [
+        record.read()[1]
+        for start in range(0, len(data), step)
+        for record in records_between(io.BytesIO(data), start, min(start + step, len(data)))
+    ]
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, tmp_path):
+    archive, payloads = nested_archive()
+    (tmp_path / "large.warc.gz").write_bytes(archive)
+    found = read_warc(spark, str(tmp_path), partitionBytes=100_000).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.payload for row in found) == sorted(payloads)
+    assert len({row.task for row in found}) > 3
+
+
+def test_a_cut_file_is_an_error_in_ranges_too():
+    data = nested_archive()[0][:-6]
+    with pytest.raises(ValueError, match="cut off"):
+        for start in range(0, len(data), 50_000):
+            list(records_between(io.BytesIO(data), start, min(start + 50_000, len(data))))
+
+
 def test_folded_and_repeated_headers():
     data = b"WARC/1.0\r\nA: one\r\n two\r\na: three\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
     assert [record.headers["a"] for record in records(io.BytesIO(data))] == ["one two, three"]
