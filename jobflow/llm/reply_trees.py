@@ -2,11 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobflow.functions.columns import record
-from jobflow.operators.keyed import first_per_key, lookup
+from jobflow.operators import ordered
+from jobflow.operators.keyed import first_per_key, flag_found, lookup, narrowed
 from jobflow.sources.scratch import materialize_as_table
 
 
@@ -21,7 +22,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     ``messages`` has conv_id, message_id, parent_id and score. Branches rank from 1 by the mean score of their
     messages, then by length, then by the smallest leaf; ``branches=None`` takes them all. A null or NaN score
     is 0. A message whose parent is null or missing is a root. One that leads only into a cycle is on no path.
-    Of rows with the same ids, the first by parent and score counts.
+    Of rows with the same ids, the first by parent and score counts. A tree may have any number of leaves: many
+    are ranked in slices.
     """
     links = messages.select(message_key().alias("message"), "parent_id", "score")
     links = materialize_as_table(
@@ -36,14 +38,17 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     )
     rooted, jumps = _climb(links)
     parents = links.select(F.col("above").alias("message")).distinct()
-    ranking = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("length"), "message")
+    # An anti join would be copied into each part of ``rooted``, and read all parents once per pass.
     leaves = (
-        rooted.join(parents, "message", "left_anti")
+        flag_found(rooted, parents, "message", "is_parent", hot=False)
+        .where("not is_parent")
         .select("message.conv_id", "message", "length", (F.col("total") / F.col("length")).alias("score"))
-        .withColumn("branch", F.row_number().over(ranking))
+        .withColumns({"weakness": -F.col("score"), "shortness": -F.col("length")})
     )
-    chosen = leaves if branches is None else leaves.where(F.col("branch") <= branches)
-    return _fill_in(chosen.withColumn("position", F.col("length") - 1).drop("length"), jumps)
+    ranked = ordered.scan(leaves, ["conv_id"], ["weakness", "shortness", "message"], branch=ordered.row_number())
+    chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
+    ends = chosen.select("conv_id", "branch", "score", "message", (F.col("length") - 1).alias("position"))
+    return _fill_in(materialize_as_table(ends), jumps)
 
 
 def _climb(stretches: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -64,7 +69,7 @@ def _climb(stretches: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
             F.col("message").alias("above"), F.struct("*").alias("up")
         )
         stretches = materialize_as_table(
-            lookup(climbing, upper, "above").select(
+            lookup(climbing, narrowed(upper, climbing, "above"), "above").select(
                 "message",
                 "up.above",
                 (F.col("length") + F.zeroifnull("up.length")).alias("length"),
@@ -74,11 +79,17 @@ def _climb(stretches: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         n_before = n_climbing
 
 
-def _fill_in(paths: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """From each leaf, add the ancestors at ever finer steps. Every join at most doubles a path's rows."""
+def _fill_in(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """From each leaf, add the ancestors at ever finer steps. Every join at most doubles a path's rows.
+
+    A leaf enters at the longest step that fits its path, so short paths skip the joins that only deep ones need.
+    """
+    position = F.col("position")
+    paths = leaves.limit(0)
     for power, jump in reversed(list(enumerate(jumps))):
-        here = F.struct("message", "position")
-        there = record(message=F.col("above"), position=F.col("position") - 2**power)
-        both = F.when(there["position"] >= 0, F.array(here, there)).otherwise(F.array(here))
+        step = 2**power
+        paths = paths.unionByName(leaves.where(position.between(step, 2 * step - 1)))
+        here, there = F.struct("message", position), record(message=F.col("above"), position=position - step)
+        both = F.when(position >= step, F.array(here, there)).otherwise(F.array(here))
         paths = lookup(paths, jump, "message").select("conv_id", "branch", "score", F.inline(both))
-    return paths
+    return paths.unionByName(leaves.where(position == 0))

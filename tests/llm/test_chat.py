@@ -119,6 +119,14 @@ def test_cycles_missing_parents_and_repeated_ids(spark, tree_bytes):
     assert paths_of(spark, rows, None, tree_bytes) == [(1, 1, ["orphan", "no id"]), (1, 2, ["orphan", "first"])]
 
 
+def test_all_branches_of_a_wide_tree_are_ranked_in_slices(strained_spark):
+    replies = [(1, node, 0, float(node % 7), "assistant", str(node)) for node in range(1, 301)]
+    rows = [(1, 0, None, 0.0, "user", "q"), (2, 0, None, 0.0, "user", "alone"), *replies]
+    best_first = sorted(replies, key=lambda reply: (-reply[3], reply[1]))
+    expected = [(1, rank, ["q", reply[5]]) for rank, reply in enumerate(best_first, 1)]
+    assert paths_of(strained_spark, rows, None, 100_000) == [*expected, (2, 1, ["alone"])]
+
+
 def test_turns_can_stay_rows_of_their_own(spark):
     rows = [(1, 1, None, 0.0, "user", "q"), (1, 2, 1, 1.0, "assistant", "worse"), (1, 3, 1, 2.0, "assistant", "ok")]
     assert rows_of(format_turns(table(spark, rows, MESSAGES)), "position", "block", "loss_length") == [
