@@ -5,7 +5,7 @@ import inspect
 import logging
 import re
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from types import UnionType
 from typing import Literal, get_args, get_origin
@@ -21,7 +21,11 @@ _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
 def main(arguments: list[str] | None = None) -> None:
-    options = parser().parse_args(arguments)
+    execute(parser().parse_args(arguments))
+
+
+def execute(options: argparse.Namespace) -> None:
+    """Run the command that a ``parser_for`` has read, once or at its interval."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("jobflow").setLevel(logging.INFO)
     spark = build_session(options.master)
@@ -32,14 +36,21 @@ def main(arguments: list[str] | None = None) -> None:
 
 
 def parser() -> argparse.ArgumentParser:
-    top = argparse.ArgumentParser(prog="jobflow", description="Schedule, monitor and analyse jobs on Spark.")
+    return parser_for("jobflow", "Schedule, monitor and analyse jobs on Spark.", COMMANDS, all_queries())
+
+
+def parser_for(
+    program: str, description: str, functions: Iterable[Callable], reports: Mapping[str, Callable]
+) -> argparse.ArgumentParser:
+    """A command per function, and the command ``query`` for the ``reports``."""
+    top = argparse.ArgumentParser(prog=program, description=description)
     top.add_argument("--master", help="the Spark master, unless spark-submit names it")
     commands = top.add_subparsers(required=True, metavar="COMMAND")
-    for function in COMMANDS:
+    for function in functions:
         _add_command(commands.add_parser, function.__name__.replace("_", "-"), function)
     query = commands.add_parser("query", help="Run a report, or try a job out without changing anything.")
     queries = query.add_subparsers(required=True, metavar="NAME")
-    for name, function in all_queries().items():
+    for name, function in reports.items():
         _add_command(queries.add_parser, name, function)
     return top
 
