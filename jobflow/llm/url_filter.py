@@ -9,6 +9,7 @@ hosts therefore comes first, and paths are spelled out only under the endings th
 """
 
 from math import ceil
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from jobflow.llm.bloom_cascade import MAX_KEYS, build_cascade, build_filter
 from jobflow.llm.texts import ascii_lower, or_empty
 from jobflow.sources.scratch import materialize_as_table
 
+Action = Literal["allow", "block"]
 ALLOW, BLOCK = "allow", "block"
 # The longest host name in the DNS, and the longest path of a rule. They bound the number of shapes.
 MAX_HOST_CHARS, MAX_PATH_CHARS = 253, 2048
@@ -28,7 +30,7 @@ _HOST_PROBES = 8
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, rules_per_cascade: int = MAX_KEYS * 9 // 10
+    pages: DataFrame, rules: DataFrame, default: Action = ALLOW, rules_per_cascade: int = MAX_KEYS * 9 // 10
 ) -> DataFrame:
     """One row per row of ``pages`` (page_id, url): page_id, url, host, path, rule and verdict.
 
