@@ -29,16 +29,14 @@ TERM = r"[a-z\p{L}\p{M}\p{N}]+"
 _STEM_CHARS = 3
 
 
-def sanitise(
-    docs: DataFrame, max_disclosure: float = 0.8, min_support: int = 3, context_chars: int = 200
-) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.8, context_chars: int = 200) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, spans and sanitised, the text with all spans replaced.
 
     ``spans`` lists kind, start and end (code points from 0, end exclusive) by start, then in the order of
     ``KINDS``. Entities of different kinds may overlap. A term co-occurs with an entity if it stands within
     ``context_chars`` of it, short of the next match of that kind. It is sanitised throughout the texts that
-    have the entity if it does so in ``min_support`` different texts and reveals more than the share
-    ``max_disclosure`` of the entity's information. Texts without an entity stay as they are.
+    have the entity if it reveals more than the share ``max_disclosure`` of the entity's information, however
+    few texts have the two. Texts without an entity stay as they are.
 
     A null text counts as empty. Texts of any length are searched whole. Rows with null or repeated ids, and
     repeated rows, each count in the probabilities and get their own result. Other columns are ignored, and an
@@ -52,9 +50,7 @@ def sanitise(
     )
     with temporary_table(suspects) as texts, temporary_table(_term_counts(rows)) as vocabulary:
         entities = materialize_as_table(_entities(texts, context_chars))
-        disclosures = materialize_as_table(
-            _disclosures(entities, vocabulary, rows.count(), max_disclosure, min_support)
-        )
+        disclosures = materialize_as_table(_disclosures(entities, vocabulary, rows.count(), max_disclosure))
         masks = entities.select("digest", "kind", "start", "end", _placeholder(F.col("kind")).alias("replacement"))
         edits = materialize_as_table(_edits(masks.unionByName(_term_spans(texts, entities, disclosures))))
     found = F.coalesce("edits", F.array())
@@ -140,9 +136,7 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, value: total + value) % 10 == 0
 
 
-def _disclosures(
-    entities: DataFrame, vocabulary: DataFrame, n_documents: int, max_disclosure: float, min_support: int
-) -> DataFrame:
+def _disclosures(entities: DataFrame, vocabulary: DataFrame, n_documents: int, max_disclosure: float) -> DataFrame:
     """The (entity, term) pairs in which the term reveals too much, and whether even its stem might."""
     mentions = entities.select("entity", "digest", "copies").distinct()
     entity_counts = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
@@ -150,15 +144,17 @@ def _disclosures(
         entities.select("entity", "digest", "copies", F.explode("terms").alias("term"))
         .distinct()
         .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("support"))
-        .where(F.col("support") >= min_support)
+        .agg(F.sum("copies").alias("n_both"))
     )
 
     def information(count: str) -> Column:
         return F.log2(n_documents / F.col(count))
 
     allowed = max_disclosure * information("n_entity")
-    mutual = information("n_entity") + information("n_term") - information("n_both")
+    # Smoothed as if the term stood in one more text, which has the entity by chance alone. That tempers the
+    # estimate for a rare term and hardly moves that for a common one.
+    chance = F.col("n_entity") / n_documents
+    mutual = F.log2((F.col("n_both") + chance) / (F.col("n_term") + 1) / chance)
     risky = lookup(lookup(pairs, entity_counts, "entity", "inner"), vocabulary, "term", "inner").where(mutual > allowed)
     # A stem is in at least as many texts as its commonest term, and reveals no more than its own information.
     stem = F.left("term", F.lit(_STEM_CHARS)).alias("stem")

@@ -62,11 +62,18 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert found[0].sanitised == "write to Mar* [REMOVED] of the town at [EMAIL] !"
     assert [tuple(span) for span in found[0].spans] == [("generalised", 9, 16), ("removed", 17, 21), ("email", 37, 49)]
     assert found[3].sanitised == "[REMOVED]" + " the" * 100 + " [EMAIL]"
-    assert found[5].sanitised == "Onceonly at [EMAIL]"
+    assert found[5].sanitised == "[REMOVED] [REMOVED] [EMAIL]"
     assert all(
         found[doc_id].sanitised == text and not found[doc_id].spans for doc_id, text, _ in rows if "@" not in text
     )
 
 
+def test_a_name_is_sanitised_however_few_texts_have_it(spark):
+    ordinary = [f"write to the market of town {number}" for number in range(200)]
+    telling = ["write to Zyxq zq@a.example", "write to Quorv qv@b.test", "write to Quorv qv@b.test!"]
+    found = {row.doc_id: row.sanitised for row in sanitise(documents(spark, numbered(telling + ordinary))).collect()}
+    assert [found[doc_id] for doc_id in range(3)] == [f"write to [REMOVED] [EMAIL]{end}" for end in ("", "", "!")]
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
