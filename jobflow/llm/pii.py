@@ -10,7 +10,7 @@ common enough to be harmless, and removed otherwise.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobflow.functions.columns import computed_once, record
+from jobflow.functions.columns import record
 from jobflow.llm.texts import all_matches, let, or_empty
 from jobflow.operators.keyed import lookup
 from jobflow.sources.scratch import materialize_as_table, temporary_table
@@ -29,14 +29,14 @@ TERM = r"[a-z\p{L}\p{M}\p{N}]+"
 _STEM_CHARS = 3
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.8, context_chars: int = 200) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.8) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, spans and sanitised, the text with all spans replaced.
 
     ``spans`` lists kind, start and end (code points from 0, end exclusive) by start, then in the order of
-    ``KINDS``. Entities of different kinds may overlap. A term co-occurs with an entity if it stands within
-    ``context_chars`` of it, short of the next match of that kind. It is sanitised throughout the texts that
-    have the entity if it reveals more than the share ``max_disclosure`` of the entity's information, however
-    few texts have the two. Texts without an entity stay as they are.
+    ``KINDS``. Entities of different kinds may overlap. A term co-occurs with an entity if it stands anywhere
+    in the same text. It is sanitised throughout the texts that have the entity if it reveals more than the share
+    ``max_disclosure`` of the entity's information, however few texts have the two. Texts without an entity stay
+    as they are.
 
     A null text counts as empty. Texts of any length are searched whole. Rows with null or repeated ids, and
     repeated rows, each count in the probabilities and get their own result. Other columns are ignored, and an
@@ -49,10 +49,11 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.8, context_chars: int =
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     )
     with temporary_table(suspects) as texts, temporary_table(_term_counts(rows)) as vocabulary:
-        entities = materialize_as_table(_entities(texts, context_chars))
-        disclosures = materialize_as_table(_disclosures(entities, vocabulary, rows.count(), max_disclosure))
+        entities = materialize_as_table(_entities(texts))
+        mentions = materialize_as_table(_mentions(entities))
+        disclosures = materialize_as_table(_disclosures(texts, mentions, vocabulary, rows.count(), max_disclosure))
         masks = entities.select("digest", "kind", "start", "end", _placeholder(F.col("kind")).alias("replacement"))
-        edits = materialize_as_table(_edits(masks.unionByName(_term_spans(texts, entities, disclosures))))
+        edits = materialize_as_table(_edits(masks.unionByName(_term_spans(texts, mentions, disclosures))))
     found = F.coalesce("edits", F.array())
     return rows.join(edits, "digest", "left").select(
         "doc_id",
@@ -80,13 +81,13 @@ def _term_counts(rows: DataFrame) -> DataFrame:
 
 
 def _matches(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """A row per match, with its number and the stretches ``before`` and ``after`` it, up to the next matches."""
+    """A row per match, with its number and the stretch ``before`` it, back to the previous match."""
     text = F.col("text")
     searches = [
         record(kind=F.lit(kind), value=all_matches(text, pattern), before=F.split(text, pattern))
         for kind, pattern in patterns.items()
     ]
-    framed = F.arrays_zip("value", "before", F.slice("before", 2, F.size("before")).alias("after"))
+    framed = F.arrays_zip("value", "before")
     return (
         texts.select("digest", "copies", F.inline(F.array(*searches)))
         .select("digest", "copies", "kind", F.posexplode(framed).alias("number", "match"))
@@ -96,17 +97,17 @@ def _matches(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
 
 
 def _positioned(matches: DataFrame) -> DataFrame:
-    """Replace the stretches around each match by its start and end."""
+    """Replace the stretch before each match by its start and end."""
     so_far = Window.partitionBy("digest", "kind").orderBy("number")
     return (
         matches.withColumn("end", F.sum(F.length("before") + F.length("value")).over(so_far))
         .withColumn("start", F.col("end") - F.length("value"))
-        .drop("number", "before", "after")
+        .drop("number", "before")
     )
 
 
-def _entities(texts: DataFrame, context_chars: int) -> DataFrame:
-    """The valid matches, each with the entity that it spells and the whole terms near it."""
+def _entities(texts: DataFrame) -> DataFrame:
+    """The valid matches, each with the entity that it spells."""
     kind, value, digits = F.col("kind"), F.col("value"), F.col("digits")
     is_valid = (
         F.when(kind == "ip", F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255))
@@ -114,17 +115,12 @@ def _entities(texts: DataFrame, context_chars: int) -> DataFrame:
         .when(kind == "phone", F.length(digits).between(9, 15))
         .otherwise(True)
     )
-    # One character more than the context shows whether its outermost term is cut off.
-    reach = F.lit(context_chars + 1)
-    sides = [(F.right("before", reach), rf"\A{TERM}"), (F.left("after", reach), rf"{TERM}\z")]
-    context = [F.when(F.length(side) < reach, side).otherwise(F.regexp_replace(side, cut, "")) for side, cut in sides]
     entity = F.concat_ws(":", kind, F.when(kind.isin("card", "phone"), digits).otherwise(F.lower(value)))
     return (
-        _positioned(_matches(texts, PATTERNS).select("*", computed_once(context=F.concat_ws(" ", *context))))
+        _positioned(_matches(texts, PATTERNS))
         .withColumn("digits", F.regexp_replace(value, "[^0-9]", ""))
         .where(is_valid)
-        .withColumns({"entity": entity, "terms": _terms(F.col("context"))})
-        .select("digest", "copies", "kind", "start", "end", "entity", "terms")
+        .select("digest", "copies", "kind", "start", "end", entity.alias("entity"))
     )
 
 
@@ -136,26 +132,48 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, value: total + value) % 10 == 0
 
 
-def _disclosures(entities: DataFrame, vocabulary: DataFrame, n_documents: int, max_disclosure: float) -> DataFrame:
-    """The (entity, term) pairs in which the term reveals too much, and whether even its stem might."""
+def _mentions(entities: DataFrame) -> DataFrame:
+    """A row per entity and text, with the number ``n_entity`` of rows that have the entity.
+
+    Entities that stand in the very same texts are disclosed by the same terms, so one of them stands for all.
+    A list of addresses is thus paired with its terms once, and not once per address.
+    """
     mentions = entities.select("entity", "digest", "copies").distinct()
-    entity_counts = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    pairs = (
-        entities.select("entity", "digest", "copies", F.explode("terms").alias("term"))
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("n_both"))
+    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)])
+    representatives = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("n_entity"), fingerprint.alias("fingerprint"))
+        .groupBy("fingerprint", "n_entity")
+        .agg(F.min("entity").alias("entity"))
     )
+    return lookup(mentions, representatives.drop("fingerprint"), "entity", "inner")
+
+
+def _disclosures(
+    texts: DataFrame, mentions: DataFrame, vocabulary: DataFrame, n_documents: int, max_disclosure: float
+) -> DataFrame:
+    """The (entity, term) pairs in which the term reveals too much, and whether even its stem might."""
 
     def information(count: str) -> Column:
         return F.log2(n_documents / F.col(count))
 
     allowed = max_disclosure * information("n_entity")
-    # Smoothed as if the term stood in one more text, which has the entity by chance alone. That tempers the
-    # estimate for a rare term and hardly moves that for a common one.
-    chance = F.col("n_entity") / n_documents
-    mutual = F.log2((F.col("n_both") + chance) / (F.col("n_term") + 1) / chance)
-    risky = lookup(lookup(pairs, entity_counts, "entity", "inner"), vocabulary, "term", "inner").where(mutual > allowed)
+
+    def discloses(n_both: Column) -> Column:
+        # Smoothed as if the term stood in one more text, which has the entity by chance alone. That tempers the
+        # estimate for a rare term and hardly moves that for a common one.
+        chance = F.col("n_entity") / n_documents
+        return F.log2((n_both + chance) / (F.col("n_term") + 1) / chance) > allowed
+
+    terms = texts.join(mentions, "digest", "left_semi").select("digest", F.explode(_terms(F.col("text"))).alias("term"))
+    risky = (
+        lookup(lookup(terms, vocabulary, "term", "inner"), mentions, "digest", "inner")
+        # A pair need not be counted if it is harmless even when the rarer of the two never stands alone.
+        .where(discloses(F.least("n_entity", "n_term")))
+        .groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.sum("copies").alias("n_both"))
+        .where(discloses(F.col("n_both")))
+    )
     # A stem is in at least as many texts as its commonest term, and reveals no more than its own information.
     stem = F.left("term", F.lit(_STEM_CHARS)).alias("stem")
     stems = vocabulary.groupBy(stem).agg(F.max("n_term").alias("n_stem"))
@@ -163,10 +181,10 @@ def _disclosures(entities: DataFrame, vocabulary: DataFrame, n_documents: int, m
     return lookup(risky.select("*", stem), stems, "stem").select("entity", "term", must_go.alias("must_go"))
 
 
-def _term_spans(texts: DataFrame, entities: DataFrame, disclosures: DataFrame) -> DataFrame:
+def _term_spans(texts: DataFrame, mentions: DataFrame, disclosures: DataFrame) -> DataFrame:
     """Every place where a text has a term that discloses one of its entities."""
     forbidden = materialize_as_table(
-        lookup(entities.select("digest", "entity").distinct(), disclosures, "entity", "inner")
+        lookup(mentions, disclosures, "entity", "inner")
         .groupBy("digest", "term")
         .agg(F.bool_or("must_go").alias("must_go"))
     )
@@ -188,14 +206,21 @@ def _term_spans(texts: DataFrame, entities: DataFrame, disclosures: DataFrame) -
 def _edits(spans: DataFrame) -> DataFrame:
     """Each text's spans in order, with the point up to which earlier ones have ``covered`` it.
 
-    A term that lies inside an entity needs no span of its own.
+    A term that lies inside an entity needs no span of its own. One that lies partly inside is removed, because
+    its first letters could be the entity's.
     """
-    earlier = Window.partitionBy("digest").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("digest").orderBy("start", "rank")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    next_start = F.lead("start").over(in_order)
+    overlaps = (F.col("start") < F.col("covered")) | (F.col("next_start") < F.col("end"))
+    must_go = (F.col("kind") == GENERALISED) & overlaps
+    removal = {"kind": F.lit(REMOVED), "replacement": _placeholder(F.lit(REMOVED))}
     edit = F.struct("start", "rank", "end", "kind", "covered", "replacement")
     return (
         spans.withColumn("rank", F.array_position(F.lit(list(KINDS)), F.col("kind")))
-        .withColumn("covered", F.zeroifnull(F.max("end").over(earlier)))
+        .withColumns({"covered": F.zeroifnull(F.max("end").over(earlier)), "next_start": next_start})
         .where(F.col("kind").isin(*PATTERNS) | (F.col("end") > F.col("covered")))
+        .withColumns({name: F.when(must_go, value).otherwise(F.col(name)) for name, value in removal.items()})
         .groupBy("digest")
         .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     )

@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from math import log2
 
 from jobflow.llm.pii import sanitise
 from tests.comparison import in_order
@@ -75,5 +77,54 @@ def test_a_name_is_sanitised_however_few_texts_have_it(spark):
     assert [found[doc_id] for doc_id in range(3)] == [f"write to [REMOVED] [EMAIL]{end}" for end in ("", "", "!")]
 
 
+def test_a_name_is_sanitised_wherever_it_stands_in_the_text(spark):
+    ordinary = [f"write to the market of town {number} 999.1.1.1" for number in range(200)]
+    body = " the" * 500
+    letters = [f"Zyxq{body} zq@a.example{ending}" for ending in "!?;"]
+    telling = [*letters, "Quorv 999.1.1.1 10.0.0.7", "the4111111111111111", "5555555555554444the"]
+    rows = numbered(telling + [f"{text} 555" for text in ordinary])
+    found = {row.doc_id: row.sanitised for row in sanitise(documents(spark, rows)).collect()}
+    assert found[0] == f"[REMOVED]{body} [EMAIL]!"
+    assert found[3] == "[REMOVED] 999.1.1.1 [IP]"
+    assert (found[4], found[5]) == ("[REMOVED][CARD]", "[CARD][REMOVED]")
+
+
+def test_disclosing_terms_equal_a_plain_count_of_all_pairs(spark):
+    rng = random.Random(2)
+    addresses = [[f"u{number}@b.example", f"v{number // 2}@b.example", f"x{number}@b.example"] for number in range(40)]
+    drawn = [
+        ([f"w{int(rng.paretovariate(0.4))}x" for _ in range(80)], rng.choice(addresses) if number % 3 == 0 else [])
+        for number in range(300)
+    ]
+    drawn += drawn[:10] * 4
+    n_term = Counter(term for terms, _ in drawn for term in set(terms))
+    n_entity = Counter(entity for _, entities in drawn for entity in entities)
+    n_both = Counter((entity, term) for terms, entities in drawn for entity in entities for term in set(terms))
+
+    def discloses(entity: str, term: str) -> bool:
+        chance = n_entity[entity] / len(drawn)
+        return log2((n_both[entity, term] + chance) / (n_term[term] + 1) / chance) > 0.8 * log2(1 / chance)
+
+    as_letters = str.maketrans("0123456789", "abcdefghij")
+    texts = [" ".join([" ".join(terms).translate(as_letters), *entities]) for terms, entities in drawn]
+    expected = {
+        doc_id: [term.translate(as_letters) for term in terms if any(discloses(entity, term) for entity in entities)]
+        for doc_id, (terms, entities) in enumerate(drawn)
+    }
+    found = {
+        row.doc_id: [texts[row.doc_id][span.start : span.end] for span in row.spans if span.kind != "email"]
+        for row in sanitise(documents(spark, numbered(texts))).collect()
+    }
+    assert any(expected.values()) and found == expected
+
+
+def test_every_name_in_a_long_list_of_addresses_is_sanitised(spark):
+    names = [f"zq{number}" for number in range(10_000)]
+    listing = " ".join([*names, *[f"{name}@b.example" for name in names]])
+    rows = numbered([listing, listing + "!", *[f"town {number}" for number in range(200)]])
+    found = {row.doc_id: row.sanitised for row in sanitise(documents(spark, rows)).collect()}
+    assert Counter(found[0].split()) == {"[REMOVED]": len(names), "[EMAIL]": len(names)}
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
