@@ -110,7 +110,7 @@ def patch(
 
 
 def revise(change: Change, table: str, old: DataFrame, new: DataFrame, key: list[str]) -> None:
-    """Put ``new`` in place of the stored rows ``old``, writing only what differs."""
+    """Put ``new`` in place of the stored rows ``old``, upserting only what differs."""
     rows = [each.select(*key, F.struct(new.columns).alias(name)) for name, each in (("old", old), ("new", new))]
     changed = materialize(rows[0].join(rows[1], key, "full").where(~F.col("old").eqNullSafe(F.col("new"))))
     is_gone = F.col("new").isNull()

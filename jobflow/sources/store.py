@@ -21,31 +21,26 @@ from jobflow.session import configure
 from jobflow.sources.files import Location
 from jobflow.sources.schemas import SCHEMAS
 
-# With more folders of changed rows than this, the next upsert merges them into one.
-MAX_CHANGE_FOLDERS = 16
-
 _VERSIONS = "_versions"
-_CHANGE_COLUMNS = "_version bigint, _removed boolean"
 _DOCUMENT_COLUMNS = "document string"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a table's rows are: whole rows in ``folders``, overridden per ``key`` by ``changes``.
+    """Where a table's rows are: the table is all rows in its ``folders``.
 
     A table with ``shards`` holds documents for other systems instead: JSON lines, spread over that
-    many subfolders by a hash of the value they are looked up by.
+    many subfolders by a hash of the member ``key`` that they are looked up by.
     """
 
     schema: str
     folders: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
     shards: int = 0
 
     @property
     def folder_count(self) -> int:
-        return len(self.folders) + len(self.changes)
+        return len(self.folders)
 
 
 @dataclass(frozen=True)
@@ -63,13 +58,7 @@ class Tables:
     def read(self, name: str, with_version: bool = False) -> DataFrame:
         """The table's rows, with its declared schema and if asked their ``_version``."""
         layout = self._layout(name)
-        rows = self._rows_in(_versioned(layout) if with_version else layout, layout.folders)
-        if not layout.changes:
-            return rows
-        changes = _read_changes(self.spark, layout)
-        unchanged = rows.join(changes, layout.key, "left_anti").select(rows.columns)
-        latest = _latest(changes, layout.key) if len(layout.changes) > 1 else changes
-        return unchanged.unionByName(latest.where(~F.col("_removed")).select(rows.columns))
+        return self._rows_in(_versioned(layout) if with_version else layout, layout.folders)
 
     def read_all(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]
@@ -79,7 +68,7 @@ class Tables:
         return self.read(name) if self.has(name) else like.where(F.lit(False))
 
     def added_since(self, name: str, earlier: "Tables") -> DataFrame:
-        """The rows appended after an ``earlier`` version; all rows if the table has since been replaced."""
+        """The rows written after an ``earlier`` version; all rows if the table has since been replaced."""
         layout, seen = self._layout(name), set(earlier.layouts[name].folders if earlier.has(name) else [])
         unseen = [folder for folder in layout.folders if folder not in seen]
         if layout.shards or not seen:
@@ -95,8 +84,8 @@ class Tables:
         return documents.where(F.get_json_object("document", f"$.{layout.key[0]}") == str(value))
 
     def describe(self) -> DataFrame:
-        """Per table the number of folders that a read has to open."""
-        rows = [(name, self.version, len(layout.folders), len(layout.changes)) for name, layout in self.layouts.items()]
+        """Per table the number of folders that a read has to open. None holds changes that are yet to be merged."""
+        rows = [(name, self.version, len(layout.folders), 0) for name, layout in self.layouts.items()]
         return self.spark.createDataFrame(sorted(rows), "table string, version bigint, folders int, change_folders int")
 
     def _layout(self, name: str) -> Layout:
@@ -235,23 +224,25 @@ class Change:
     def upsert(self, name: str, rows: DataFrame, key: list[str], removed: DataFrame | None = None) -> None:
         """Insert or overwrite one row per ``key`` and drop the keys in ``removed``.
 
-        Only these rows are written; the rest of the table stays where it is.
+        The table is written anew, as two folders: ``rows``, and the other stored rows with the ``_version`` they had.
         """
         if not self.before.has(name):
             self.append(name, rows)
             return
-        layout = replace(self.before.layouts[name], key=key)
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            gone = removed.select(*key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        changes = self._stamped(changes)
-        if len(layout.changes) >= MAX_CHANGE_FOLDERS:
-            changes = _latest(changes.unionByName(_read_changes(self.before.spark, layout)), key)
-            layout = replace(layout, changes=[])
-        folder = self._new_folder(name)
-        self._declare(name, replace(layout, changes=[*layout.changes, folder]))
-        self._write(changes, folder)
+        kept_folder, new_folder = self._new_folder(name), self._new_folder(name)
+        self._declare(name, Layout(self.before.layouts[name].schema, [kept_folder, new_folder]))
+
+        def write() -> None:
+            self._stamped(rows).write.parquet(new_folder)
+            # Read back, the rows are not computed twice, and the join knows their size.
+            touched = self.before.spark.read.schema(rows.schema).parquet(new_folder).select(key)
+            if removed is not None:
+                touched = touched.unionByName(removed.select(key))
+            stored = self.before.read(name, with_version=True).alias("stored")
+            same_key = [F.col(f"stored.{column}").eqNullSafe(F.col(f"touched.{column}")) for column in key]
+            stored.join(touched.alias("touched"), same_key, "left_anti").write.parquet(kept_folder)
+
+        self._start(write)
 
     def export(self, name: str, rows: DataFrame, text: Column | str, by: tuple[str, str], keep: bool = False) -> None:
         """Write the JSON in ``text`` as a table of documents, in place of the earlier ones unless ``keep``.
@@ -310,15 +301,6 @@ def _shard(value: Column, shards: int) -> Column:
     return F.pmod(F.crc32(value.cast("string")), shards)
 
 
-def _read_changes(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.schema(f"{layout.schema}, {_CHANGE_COLUMNS}").parquet(*layout.changes)
-
-
-def _latest(changes: DataFrame, key: list[str]) -> DataFrame:
-    row = F.max_by(F.struct(*changes.columns), "_version").alias("row")
-    return changes.groupBy(*key).agg(row).select("row.*")
-
-
 def _version_file(version: int) -> str:
     return f"{version:012d}.json"
 
@@ -329,5 +311,9 @@ def _read_version(spark: SparkSession, root: str, version: int | None = None) ->
     if text is None:
         return None
     listed = json.loads(text)
+    for name, layout in listed["layouts"].items():
+        # Reading such a table without its changes would bring back overwritten and removed rows.
+        if layout.pop("changes", None):
+            raise ValueError(f"table {name} has unmerged changes; consolidate {root} with the release that wrote it")
     layouts = {name: Layout(**layout) for name, layout in listed["layouts"].items()}
     return Tables(spark, listed["version"], layouts, listed["progress"])

@@ -1,7 +1,7 @@
 """Tables that follow a streaming aggregate.
 
 Every aggregate here is indifferent to arrival order, and none has a watermark: a row counts however
-late it comes. Each task reduces a hot key before the shuffle, and each batch writes only what changed.
+late it comes. Each task reduces a hot key before the shuffle, and each batch upserts only what changed.
 """
 
 from collections.abc import Sequence

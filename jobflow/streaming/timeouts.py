@@ -4,7 +4,7 @@ A late row can close a gap that was already reported, so alerts are revised from
 That history is kept short: time is cut into spans no longer than the shortest limit, and as no row but
 a span's last can time out, only its first and last row are stored. Even a job that floods the log thus
 has a number of rows bounded by the calendar. A batch reads the spans from its own earliest on, which lets
-Parquet skip all older files, and writes only the alerts that it changes.
+Parquet skip all older files, and upserts only the alerts that it changes.
 """
 
 from collections.abc import Mapping

@@ -1,5 +1,7 @@
 """Versions of a store appear whole or not at all."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from jobflow import Store, open_tables
 from jobflow.functions.documents import json_object
 from jobflow.plans.maintenance import consolidate_tables
 from jobflow.sources import scratch
-from jobflow.sources import store as store_module
+from jobflow.sources.files import Location
 from tests.comparison import rows_of
 from tests.stores import documents
 
@@ -45,8 +47,7 @@ def test_of_two_writers_the_second_fails(store, pairs):
     assert rows_of(store.read("table")) == [(1, "faster")]
 
 
-def test_upserts_and_removals_survive_merging_and_consolidation(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
+def test_upserts_and_removals_survive_merging_and_consolidation(store, pairs):
     steps = [((1, 2, 3, 4), "a", 9), ((2, 5), "b", 3), ((2,), "c", 4), ((4,), "d", 5)]
     for keys, value, removed in steps:
         with store.change() as change:
@@ -58,6 +59,33 @@ def test_upserts_and_removals_survive_merging_and_consolidation(store, pairs, mo
     assert rows_of(store.tables().describe()) == [("table", 5, 1, 0)]
 
 
+def test_an_updated_table_is_plain_parquet(store, pairs):
+    for keys, value in [((1, 2, 3), "a"), ((2, 4), "b")]:
+        with store.change() as change:
+            change.upsert("table", pairs(*keys, value=value), ["k"], removed=pairs(3, value=""))
+    files = store.spark.read.parquet(*store.tables().layouts["table"].folders)
+    assert rows_of(files) == [(1, "a", 1), (2, "b", 2), (4, "b", 2)]
+
+
+def test_a_removed_key_can_be_appended_again(store, pairs):
+    with store.change() as change:
+        change.append("table", pairs(1, 2, value="a"))
+    with store.change() as change:
+        change.upsert("table", pairs(2, value="b"), ["k"], removed=pairs(1, value=""))
+    with store.change() as change:
+        change.append("table", pairs(1, value="c"))
+    assert rows_of(store.read("table")) == [(1, "c"), (2, "b")]
+
+
+def test_a_version_that_lists_unmerged_changes_is_refused(store):
+    for version, changes in [(1, []), (2, ["folder"])]:
+        listed = {"version": version, "layouts": {"table": {"schema": "k int", "changes": changes}}, "progress": {}}
+        Location(store.spark, f"{store.root}/_versions").publish(f"{version:012d}.json", json.dumps(listed))
+    assert store.tables(1).has("table")
+    with pytest.raises(ValueError, match="unmerged changes"):
+        store.tables(2)
+
+
 def test_a_reader_can_take_only_what_was_added(store, pairs):
     for key in (1, 2):
         with store.change() as change:
